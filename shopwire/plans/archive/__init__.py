@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from shopwire.functions.times import WEEK, hour_start, utc
 from shopwire.maintenance import recovery
 from shopwire.maintenance.compaction import compact_event_files
-from shopwire.model import ACTIVITY, INVENTORY, ORDERS, STRING, column
+from shopwire.model import ACTIVITY, INVENTORY, ORDERS, SPECS, STRING, column
 from shopwire.operators.orders import item_count, order_overview
-from shopwire.operators.reshape import stack
+from shopwire.operators.reshape import per_table, stack
 from shopwire.plans.workspace import PERIOD_END, Workspace
+from shopwire.session import run_together
 from shopwire.sources.archive import scan_event_files
 from shopwire.sources.datasets import read_all_events, read_archive_export, read_orders
 
@@ -71,6 +73,26 @@ def restore_orders_from_archive(
     return order_overview(changes, "change")
 
 
+def restore_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    start: datetime = PERIOD_END - WEEK,
+    end: datetime = PERIOD_END,
+) -> DataFrame:
+    """Store all three tables, restore a range of each, and count the changes per day."""
+    warehouse = Workspace(spark, output_dir).warehouse
+    warehouse.replace_tables(read_all_events(spark, data_dir))
+    restore = partial(recovery.restore_from_archive, _files(spark, data_dir), warehouse)
+    changes = run_together(spark, [partial(restore, spec, start, end) for spec in SPECS])
+    return (
+        per_table(dict(zip(SPECS, changes)), lambda rows, _: rows.select("change", "ingestion_time"))
+        .groupBy("table_name", F.to_date("ingestion_time").alias("ingestion_date"))
+        .agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in ("recovered", "removed")))
+    )
+
+
 def reconcile_archive_with_tables(
     spark: SparkSession, data_dir: str, *, start: datetime = ARCHIVE_START
 ) -> DataFrame:

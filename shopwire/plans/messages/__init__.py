@@ -1,4 +1,4 @@
-"""Look at the backlog as ingestion would see it, stage by stage, without storing anything."""
+"""Reports on what is wrong with the messages in the backlog."""
 
 from __future__ import annotations
 

@@ -1,11 +1,5 @@
--- uses: judged_messages, checked_fields
-SELECT event_type, field, 'type_mismatch' AS problem, count(DISTINCT id) AS messages
-FROM checked_fields WHERE NOT fits AND id IN (SELECT id FROM judged_messages)
-GROUP BY ALL
+-- uses: validate_schema, enforce_required_fields
+SELECT event_type, field, 'type_mismatch' AS problem, count(*) AS messages
+FROM validate_schema GROUP BY ALL
 UNION ALL
-SELECT event_type, event_type || '_id', 'missing_required', count(*)
-FROM judged_messages AS m
-WHERE event_type IN ('order', 'inventory') AND NOT EXISTS (
-    SELECT 1 FROM checked_fields AS f
-    WHERE f.id = m.id AND f.field = m.event_type || '_id' AND f.kind <> 'null')
-GROUP BY ALL
+SELECT event_type, field, 'missing_required', count(*) FROM enforce_required_fields GROUP BY ALL

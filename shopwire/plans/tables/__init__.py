@@ -12,9 +12,11 @@ from shopwire.maintenance.daily_revenue import DailyRevenue
 from shopwire.maintenance.deduplication import deduplicate_tables
 from shopwire.maintenance.redrive import redrive_outcomes, redrive_rejects
 from shopwire.model import ORDERS, EventSpec
+from shopwire.operators import layout
 from shopwire.operators.reshape import flatten, per_table
 from shopwire.operators.validation import accepted_events, judge_messages, rejected_records
 from shopwire.plans.workspace import PERIOD_END, THREE_DAYS_AGO, Workspace
+from shopwire.quality.layout import clustering_report
 from shopwire.sources.datasets import read_all_events, read_backlog, read_orders
 from shopwire.sources.messages import BROKER_CLOCK
 
@@ -36,6 +38,32 @@ def recreate_event_tables(
     )
 
 
+def partition_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the day partitions that the history falls into: their rows, and when each last grew."""
+    return _day_partitions(read_all_events(spark, data_dir))
+
+
+def cluster_within_partitions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the history, and show per day how large it is and how well its files are clustered."""
+    warehouse = Workspace(spark, output_dir).warehouse
+    warehouse.replace_tables(read_all_events(spark, data_dir))
+    return clustering_report(warehouse.read_tables())
+
+
+def table_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    instant: datetime = THREE_DAYS_AGO,
+    now: datetime = PERIOD_END,
+) -> DataFrame:
+    """Show the day partitions of all three tables as they stood at an instant of the last week."""
+    tables = read_all_events(spark, data_dir)
+    return _day_partitions({s: time_travel.table_as_of(t, instant, now) for s, t in tables.items()})
+
+
 def orders_as_of(
     spark: SparkSession,
     data_dir: str,
@@ -86,3 +114,10 @@ def refresh_daily_revenue(
         revenue.build(read_orders(spark, data_dir))
     revenue.refresh(accepted_events(read_backlog(spark, data_dir), ORDERS, BROKER_CLOCK), 1)
     return revenue.read().withColumn("refreshed", F.isnotnull("refresh_no")).drop("refresh_no")
+
+
+def _day_partitions(tables: dict[EventSpec, DataFrame]) -> DataFrame:
+    days = per_table(tables, layout.partition_by_event_date).groupBy("table_name", "event_date")
+    return days.agg(
+        F.count("*").alias("row_count"), F.max("ingestion_time").alias("last_ingestion_time")
+    )

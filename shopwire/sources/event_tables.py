@@ -136,7 +136,8 @@ class EventTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new query reads, for the storage's retention policy to expire."""
-        *folders, generation = self._generations.committed()
+        generation = self._generation()
+        folders = self._generations.committed()[:-1]
         rewrites = self._rewrites(generation)
         committed = {f"rewrite-{basename(folder)}": folder for folder in rewrites.committed()}
         for rewrite in committed.values():

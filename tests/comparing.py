@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,13 @@ def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after an action, the one that adaptive execution ended up with."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same column names, types and rows as the statement gives."""
     expected = duck(data_dir).sql(statement)

@@ -45,6 +45,10 @@ def parse_strictly(text: Column) -> Column:
     return _let(listed, first_if_alone)
 
 
+def is_object(value: Column) -> Column:
+    return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
+
+
 def members(value: Column) -> Column:
     """The keys and values of an object as a map; null for any other value."""
     return F.try_variant_get(value, "$", "map<string,variant>")
@@ -109,39 +113,56 @@ _SCALAR_READERS = {
 }
 
 
-def as_type(value: Column, data_type: DataType) -> Column:
-    """A value as ``data_type``, with null in place of each part that is absent or doesn't fit."""
+def unpack(value: Column, data_type: DataType) -> Column:
+    """Take a value apart, in one pass, into the structs and lists of ``data_type``.
+
+    The plain fields stay variants. A struct or list that is absent or of another kind is null.
+    """
+    return F.try_variant_get(value, "$", _with_variant_fields(data_type))
+
+
+def as_type(parts: Column, data_type: DataType) -> Column:
+    """An unpacked value as ``data_type``, with null for each part that is absent or doesn't fit."""
     if isinstance(data_type, ArrayType):
-        return F.transform(elements(value), lambda item: as_type(item, data_type.elementType))
+        return F.transform(parts, lambda item: as_type(item, data_type.elementType))
     if isinstance(data_type, StructType):
-        fields = [as_type(member(value, f.name), f.dataType).alias(f.name) for f in data_type]
-        return F.when(F.isnotnull(F.try_variant_get(value, "$", "struct<>")), F.struct(*fields))
+        fields = [as_type(parts[f.name], f.dataType).alias(f.name) for f in data_type]
+        return F.when(F.isnotnull(parts), F.struct(*fields))
     if data_type.simpleString() not in _SCALAR_READERS:
         raise TypeError(f"Messages cannot carry a field of type {data_type.simpleString()}")
-    return _SCALAR_READERS[data_type.simpleString()](value)
+    return _SCALAR_READERS[data_type.simpleString()](parts)
 
 
-def single_line(document: Column) -> Column:
+def single_line(text: Column) -> Column:
     """Valid JSON text on one line. It can hold raw line breaks only as white space."""
-    return F.replace(F.replace(document, F.lit("\n")), F.lit("\r"))
+    return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
 
 
-def append_member(document: Column, key: str, value_text: Column) -> Column:
+def append_member(text: Column, key: str, value_text: Column) -> Column:
     """The text of a non-empty object with one more member, which overrides any of the same key."""
-    unclosed = F.regexp_replace(document, r"\}\s*\z", "")
+    unclosed = F.regexp_replace(text, r"\}\s*\z", "")
     return F.concat(unclosed, F.lit(f',"{key}":'), value_text, F.lit("}"))
 
 
-def render_with(document: Column, fields: Column, key: str, value: Column) -> Column:
+def render_with(text: Column, document: Column, key: str, value: Column) -> Column:
     """A non-empty object as one line of text, with ``key`` set to a variant.
 
-    ``fields`` are the parsed members of ``document``, and rendering them resolves duplicate keys. A
-    document with a number that parsing may have altered keeps its own text instead.
+    ``document`` is the parsed ``text``, and rendering it resolves duplicate keys. A document with a
+    number that parsing may have altered keeps its own text instead.
     """
-    others = F.map_filter(fields, lambda name, _: name != key)
+    others = F.map_filter(members(document), lambda name, _: name != key)
     rendered = F.to_json(F.map_concat(others, F.create_map(F.lit(key), value)))
-    verbatim = append_member(single_line(document), key, F.to_json(value))
-    return F.when(document.rlike(_OVERSIZED_NUMBER), verbatim).otherwise(rendered)
+    verbatim = append_member(single_line(text), key, F.to_json(value))
+    return F.when(text.rlike(_OVERSIZED_NUMBER), verbatim).otherwise(rendered)
+
+
+def _with_variant_fields(data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"array<{_with_variant_fields(data_type.elementType)}>"
+    if isinstance(data_type, StructType):
+        fields = (f"`{f.name}`:{_with_variant_fields(f.dataType)}" for f in data_type)
+        return f"struct<{','.join(fields)}>"
+    return "variant"
 
 
 def _text(value: Column) -> Column:

@@ -52,9 +52,9 @@ class EventSpec:
         return f"{self.event_type}_events"
 
     @property
-    def message_fields(self) -> list[StructField]:
+    def message_schema(self) -> StructType:
         """The columns to read from a message; routing and stamping supply the other two."""
-        return [f for f in self.schema if f.name not in ("event_type", "ingestion_time")]
+        return record(*(f for f in self.schema if f.name not in ("event_type", "ingestion_time")))
 
     def with_column(self, field: StructField) -> EventSpec:
         """The same event type with one more column at the end."""

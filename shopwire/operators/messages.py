@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwire.functions.json_values import as_string, members, parse_strictly, render_with
+from shopwire.functions.json_values import as_string, is_object, member, parse_strictly, render_with
 from shopwire.model import EVENT_TYPES, EventSpec
 
 INVALID_UTF8 = "invalid_utf8"
@@ -33,26 +33,25 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def parse_messages(messages: DataFrame, payload: str = "value") -> DataFrame:
     """Decode each payload as strict UTF-8 and parse it as exactly one JSON object.
 
-    Adds ``fields``, the object's members as variants; ``error``, which says why there are none; and
+    Adds ``document``, the parsed payload as a variant; ``error``, if that is not an object; and
     ``event_type``, if that member is a string. Of duplicate keys the last wins.
     """
-    text = F.col(payload).cast("string")
-    document = F.col("_document")
-    parsed = with_columns_once(
-        messages.withColumn("_document", parse_strictly(F.try_validate_utf8(text))),
-        {"_is_json": F.isnotnull(document), "fields": members(document)},
-    )
-    fault = (
-        F.when(F.col("_is_json"), NOT_AN_OBJECT)
+    text, document = F.col(payload).cast("string"), F.col("document")
+    error = (
+        F.when(is_object(document), None)
+        .when(F.isnotnull(document), NOT_AN_OBJECT)
         .when(~F.is_valid_utf8(text), INVALID_UTF8)
         .otherwise(INVALID_JSON)
     )
-    return parsed.withColumns(
-        {
-            "error": F.when(F.isnull("fields"), fault),
-            "event_type": as_string(F.col("fields")["event_type"]),
-        }
-    ).drop("_document", "_is_json")
+    return with_columns_once(
+        messages.withColumn("document", parse_strictly(F.try_validate_utf8(text))),
+        {"error": error, "event_type": as_string(sent("event_type"))},
+    )
+
+
+def sent(key: str) -> Column:
+    """What a parsed message has under a top-level key, as a variant; null if the key is absent."""
+    return member(F.col("document"), key)
 
 
 def stamp_ingestion_time(messages: DataFrame, clock: Column | str | None = None) -> DataFrame:
@@ -68,7 +67,7 @@ def stamp_ingestion_time(messages: DataFrame, clock: Column | str | None = None)
 
 def drop_invalid_messages(parsed: DataFrame) -> DataFrame:
     """The messages that are JSON objects."""
-    return parsed.where(F.isnotnull("fields"))
+    return parsed.where(F.isnull("error"))
 
 
 def is_routed() -> Column:
@@ -96,7 +95,7 @@ def route(messages: DataFrame, spec: EventSpec) -> DataFrame:
 def archive_body() -> Column:
     """A routed, stamped message as one line of JSON, with its nulls and unknown keys."""
     stamp = F.date_format("ingestion_time", STAMP_TEXT_FORMAT).cast("variant")
-    return render_with(F.col("value").cast("string"), F.col("fields"), "ingestion_time", stamp)
+    return render_with(F.col("value").cast("string"), F.col("document"), "ingestion_time", stamp)
 
 
 def serialize_events(messages: DataFrame, clock: Column | str | None = None) -> DataFrame:

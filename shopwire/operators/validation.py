@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from shopwire.functions.json_values import as_type, elements, is_present, member
+from shopwire.functions.json_values import as_type, is_present, unpack
 from shopwire.model import SPECS, EventSpec
 from shopwire.operators.messages import (
     is_routed,
     parse_messages,
     route,
+    sent,
     stamp_ingestion_time,
     with_columns_once,
 )
@@ -29,29 +31,33 @@ def conform(parsed: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
 
     Unknown keys are left out. A field that is absent or doesn't fit is null, or empty if a list.
     """
-    return with_columns_once(parsed, {spec.event_type: _typed_row(spec) for spec in specs})
+    return _conform(parsed, specs).drop(*map(_parts, specs))
 
 
 def validate(parsed: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
     """Conform parsed messages and give each its verdict.
 
-    ``mismatched`` lists the fields of the wrong type and ``missing`` the required ones not sent.
     ``reason`` is the first ground for rejecting the message, or null if it is accepted. Unknown
     keys and values outside a declared domain are no ground.
     """
-    checked = conform(parsed, specs).withColumns(
-        {
-            "mismatched": F.coalesce(*map(_mismatched_fields, specs)),
-            "missing": F.coalesce(*map(_missing_fields, specs)),
-        }
-    )
-    reason = (
-        F.when(F.isnotnull("error"), F.col("error"))
-        .when(~is_routed(), UNROUTED)
-        .when(F.array_size("mismatched") > 0, TYPE_MISMATCH)
-        .when(F.array_size("missing") > 0, MISSING_REQUIRED)
-    )
-    return with_columns_once(checked, {"reason": reason})
+    reason = F.coalesce("error", F.when(~is_routed(), UNROUTED), *map(_first_problem, specs))
+    return with_columns_once(_conform(parsed, specs), {"reason": reason}).drop(*map(_parts, specs))
+
+
+def faulty_fields(parsed: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
+    """Repeat each routed message for every ``field`` that has a ``problem``; others give no row.
+
+    Nested names are dotted, and the fields inside one that doesn't fit are not checked.
+    """
+    faults = [
+        _if_type(spec, F.when(found, F.array(F.lit(name), F.lit(problem))))
+        for spec in specs
+        for problem, checks in _checks(spec).items()
+        for name, found in checks.items()
+    ]
+    listed = _conform(parsed, specs).withColumn("_fault", F.explode(F.array_compact(F.array(faults))))
+    fault = F.col("_fault")
+    return listed.select(*parsed.columns, fault[0].alias("field"), fault[1].alias("problem"))
 
 
 def judge_messages(messages: DataFrame, clock: Column | str | None = None) -> DataFrame:
@@ -62,8 +68,8 @@ def judge_messages(messages: DataFrame, clock: Column | str | None = None) -> Da
 def accepted_rows(judged: DataFrame, spec: EventSpec, *also: str) -> DataFrame:
     """The accepted messages of one type as rows of its table, followed by the ``also`` columns."""
     accepted = judged.where(F.isnull("reason") & F.isnotnull(spec.event_type))
-    sent = {field.name for field in spec.message_fields}
-    columns = [f"{spec.event_type}.{name}" if name in sent else name for name in spec.schema.names]
+    typed = spec.message_schema.names
+    columns = [f"{spec.event_type}.{name}" if name in typed else name for name in spec.schema.names]
     return accepted.select(*columns, *also)
 
 
@@ -81,65 +87,72 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     return rejected.select("message_id", "value", "event_type", "reason", "ingestion_time")
 
 
+def _conform(parsed: DataFrame, specs: Sequence[EventSpec]) -> DataFrame:
+    """Add, per event type, the message's known parts as they were sent and as typed values."""
+    document = F.col("document")
+    parts = {_parts(spec): _if_type(spec, unpack(document, spec.message_schema)) for spec in specs}
+    typed = {spec.event_type: _typed_row(spec) for spec in specs}
+    return parsed.withColumns(parts).withColumns(typed)
+
+
+def _parts(spec: EventSpec) -> str:
+    return f"_{spec.event_type}_parts"
+
+
 # The next three are cached because each takes hundreds of calls into the JVM to build.
 
 
 @cache
 def _typed_row(spec: EventSpec) -> Column:
-    columns = []
-    for field in spec.message_fields:
-        value = as_type(_sent(field.name), field.dataType)
+    parts, columns = F.col(_parts(spec)), []
+    for field in spec.message_schema:
+        value = as_type(parts[field.name], field.dataType)
         if isinstance(field.dataType, ArrayType):
             value = F.coalesce(value, F.array())
         columns.append(value.alias(field.name))
-    return _if_type(spec, F.struct(*columns))
+    return F.when(F.isnotnull(parts), F.struct(*columns))
 
 
 @cache
-def _mismatched_fields(spec: EventSpec) -> Column:
-    row = F.col(spec.event_type)
-    checks = {}
-    for field in spec.message_fields:
-        checks.update(_type_checks(field, _sent(field.name), row[field.name]))
-    return _if_type(spec, _names_where(checks))
+def _checks(spec: EventSpec) -> dict[str, dict[str, Column]]:
+    """For each problem, gravest first, the test of every field that can have it."""
+    return {
+        TYPE_MISMATCH: dict(_type_checks(spec)),
+        MISSING_REQUIRED: {name: ~is_present(sent(name)) for name in spec.required},
+    }
 
 
 @cache
-def _missing_fields(spec: EventSpec) -> Column:
-    return _if_type(spec, _names_where({name: ~is_present(_sent(name)) for name in spec.required}))
-
-
-def _type_checks(field: StructField, sent: Column, typed: Column) -> Iterator[tuple[str, Column]]:
-    """The dotted name and the mismatch test of a column and of each field nested in it."""
-    if isinstance(field.dataType, ArrayType):
-        yield field.name, _lost(sent, elements(sent)) | F.exists(typed, F.isnull)
-        for name in field.dataType.elementType.names:
-            yield f"{field.name}.{name}", _lost_in_any_item(sent, typed, name)
-        return
-    yield field.name, _lost(sent, typed)
-    if isinstance(field.dataType, StructType):
-        for name in field.dataType.names:
-            yield f"{field.name}.{name}", _lost(member(sent, name), typed[name])
-
-
-def _lost(sent: Column, typed: Column) -> Column:
+def _first_problem(spec: EventSpec) -> Column:
+    found = [
+        F.when(reduce(operator.or_, checks.values()), problem)
+        for problem, checks in _checks(spec).items()
+        if checks
+    ]
+    return _if_type(spec, F.coalesce(*found))
+
+
+def _type_checks(spec: EventSpec) -> Iterator[tuple[str, Column]]:
+    """The dotted name and the mismatch test of each column and of each field nested in one."""
+    for column in spec.message_schema:
+        name, data_type = column.name, column.dataType
+        parts, typed = F.col(f"{_parts(spec)}.{name}"), F.col(f"{spec.event_type}.{name}")
+        if isinstance(data_type, ArrayType):
+            yield name, _lost(sent(name), parts) | F.exists(typed, F.isnull)
+            for field in data_type.elementType.names:
+                lost = F.zip_with(parts[field], typed[field], _lost)
+                yield f"{name}.{field}", F.array_contains(lost, True)
+        elif isinstance(data_type, StructType):
+            yield name, _lost(sent(name), parts)
+            for field in data_type.names:
+                yield f"{name}.{field}", _lost(parts[field], typed[field])
+        else:
+            yield name, _lost(parts, typed)
+
+
+def _lost(value: Column, typed: Column) -> Column:
     """A value doesn't fit if it was sent, yet nothing is left of it after typing."""
-    return F.isnull(typed) & is_present(sent)
-
-
-def _lost_in_any_item(sent: Column, typed: Column, name: str) -> Column:
-    lost = F.zip_with(elements(sent), typed, lambda raw, item: _lost(member(raw, name), item[name]))
-    # The cheap test first: most lists have no null in this field and needn't be unpacked again.
-    return F.exists(typed[name], F.isnull) & F.array_contains(lost, True)
-
-
-def _names_where(checks: dict[str, Column]) -> Column:
-    names = F.array(*(F.when(failed, name) for name, failed in checks.items()))
-    return F.array_compact(names.cast("array<string>"))
-
-
-def _sent(name: str) -> Column:
-    return F.col("fields")[name]
+    return F.isnull(typed) & is_present(value)
 
 
 def _if_type(spec: EventSpec, value: Column) -> Column:

@@ -8,9 +8,9 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwire.functions.json_values import append_member, as_string, members, parse_strictly
+from shopwire.functions.json_values import append_member, as_string, is_object, parse_strictly
 from shopwire.model import ACTIVITY
-from shopwire.operators.messages import parse_messages
+from shopwire.operators.messages import parse_messages, sent
 
 
 def repair_payloads(messages: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def repair_payloads(messages: DataFrame) -> DataFrame:
     retyped = append_member(text, "event_type", F.to_json(event_type.cast("variant")))
     text = F.when(event_type != F.col("event_type"), retyped).otherwise(text)
 
-    metadata = as_string(F.col("fields")["metadata"])
-    is_quoted = (event_type == ACTIVITY.event_type) & F.isnotnull(members(parse_strictly(metadata)))
+    metadata = as_string(sent("metadata"))
+    is_quoted = (event_type == ACTIVITY.event_type) & is_object(parse_strictly(metadata))
     text = F.when(is_quoted, append_member(text, "metadata", metadata)).otherwise(text)
     return parsed.withColumn("value", text.cast("binary")).select(*messages.columns)

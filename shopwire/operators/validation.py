@@ -108,7 +108,7 @@ def _typed_row(spec: EventSpec) -> Column:
     for field in spec.message_schema:
         value = as_type(parts[field.name], field.dataType)
         if isinstance(field.dataType, ArrayType):
-            value = F.coalesce(value, F.array())
+            value = F.when(F.isnull(parts[field.name]), F.array()).otherwise(value)
         columns.append(value.alias(field.name))
     return F.when(F.isnotnull(parts), F.struct(*columns))
 

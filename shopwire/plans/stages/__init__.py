@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwire.functions.archive_paths import DEFAULT_BASE, archive_path
+from shopwire.functions.json_values import members
 from shopwire.functions.times import hour_start
 from shopwire.model import ACTIVITY, INVENTORY, ORDERS, EventSpec
 from shopwire.operators import messages, validation
@@ -36,7 +37,7 @@ def read_message_stream(
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each delivery its parse error, or else its type and number of keys."""
-    keys = F.array_size(F.map_keys("fields")).alias("keys")
+    keys = F.array_size(F.map_keys(members(F.col("document")))).alias("keys")
     return _parsed(spark, data_dir).select("message_id", "error", "event_type", keys)
 
 
@@ -47,7 +48,7 @@ def drop_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each valid delivery its stamp, and tell whether that overrides the producer's own."""
-    overrides = F.map_contains_key("fields", "ingestion_time").alias("overrides_producer")
+    overrides = F.isnotnull(messages.sent("ingestion_time")).alias("overrides_producer")
     valid = messages.drop_invalid_messages(_parsed(spark, data_dir))
     return valid.select("message_id", "ingestion_time", overrides)
 
@@ -90,12 +91,12 @@ def conform_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enforce_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each routed delivery with each required field that it lacks."""
-    return _faulty_fields(spark, data_dir, "missing")
+    return _faulty_fields(spark, data_dir, validation.MISSING_REQUIRED)
 
 
 def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each routed delivery with each field that it sends in the wrong type."""
-    return _faulty_fields(spark, data_dir, "mismatched")
+    return _faulty_fields(spark, data_dir, validation.TYPE_MISMATCH)
 
 
 def archive_paths(spark: SparkSession, data_dir: str, *, base: str = DEFAULT_BASE) -> DataFrame:
@@ -132,7 +133,6 @@ def _conformed(spark: SparkSession, data_dir: str, spec: EventSpec) -> DataFrame
     return flatten(typed.select("message_id", f"{spec.event_type}.*"))
 
 
-def _faulty_fields(spark: SparkSession, data_dir: str, fault: str) -> DataFrame:
-    judged = validation.validate(_parsed(spark, data_dir))
-    fields = judged.select("message_id", "event_type", F.explode_outer(fault).alias("field"))
-    return fields.where(F.isnotnull("field"))
+def _faulty_fields(spark: SparkSession, data_dir: str, problem: str) -> DataFrame:
+    faults = validation.faulty_fields(_parsed(spark, data_dir))
+    return faults.where(F.col("problem") == problem).select("message_id", "event_type", "field")

@@ -8,8 +8,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shopwire.functions.json_values import elements, json_kind, members
 from shopwire.model import SPECS, EventSpec
-from shopwire.operators.messages import PARSE_ERRORS, split_unrouted
-from shopwire.operators.validation import MISSING_REQUIRED, TYPE_MISMATCH, validate
+from shopwire.operators.messages import PARSE_ERRORS, sent, split_unrouted
+from shopwire.operators.validation import faulty_fields
 
 
 def count_invalid_messages(parsed: DataFrame) -> DataFrame:
@@ -23,22 +23,15 @@ def count_invalid_messages(parsed: DataFrame) -> DataFrame:
 
 def schema_violations(parsed: DataFrame) -> DataFrame:
     """How many routed messages have each field in the wrong type, or lack a required one."""
-    problems = F.create_map(F.lit(TYPE_MISMATCH), "mismatched", F.lit(MISSING_REQUIRED), "missing")
-    return (
-        validate(parsed)
-        .select("event_type", F.explode(problems).alias("problem", "names"))
-        .withColumn("field", F.explode_outer("names"))
-        .where(F.isnotnull("field"))
-        .groupBy("event_type", "field", "problem")
-        .agg(F.count("*").alias("messages"))
-    )
+    faults = faulty_fields(parsed).groupBy("event_type", "field", "problem")
+    return faults.agg(F.count("*").alias("messages"))
 
 
 def unrouted_event_types(parsed: DataFrame) -> DataFrame:
     """What the well-formed messages that match no route have as ``event_type``, and since when."""
     _, unrouted = split_unrouted(parsed)
     return unrouted.groupBy(
-        json_kind(F.col("fields")["event_type"]).alias("json_kind"),
+        json_kind(sent("event_type")).alias("json_kind"),
         F.col("event_type").alias("type_name"),
     ).agg(*_sightings())
 
@@ -55,13 +48,13 @@ def schema_drift(parsed: DataFrame) -> DataFrame:
 
 def _unknown_keys(spec: EventSpec) -> Column:
     """A message's distinct unknown keys, at the top level and inside the known nested columns."""
-    found = [_unknown_members(F.array("fields"), spec.schema, parent="")]
-    for field in spec.message_fields:
-        sent = F.col("fields")[field.name]
+    found = [_unknown_members(F.array(members(F.col("document"))), spec.schema, parent="")]
+    for field in spec.message_schema:
+        value = sent(field.name)
         if isinstance(field.dataType, StructType):
-            found.append(_unknown_members(F.array(members(sent)), field.dataType, field.name))
+            found.append(_unknown_members(F.array(members(value)), field.dataType, field.name))
         elif isinstance(field.dataType, ArrayType):
-            items = F.transform(elements(sent), members)
+            items = F.transform(elements(value), members)
             found.append(_unknown_members(items, field.dataType.elementType, field.name))
     return F.array_distinct(_concatenated(F.array(*found)))
 

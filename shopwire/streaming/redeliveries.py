@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shopwire.analytics.stock import PLACE
 from shopwire.functions.aggregates import total
@@ -34,7 +33,7 @@ class UniqueEvents(LiveView):
 
     @property
     def log(self) -> RecordLog:
-        events = (f"`{s.event_type}` {StructType(s.message_fields).simpleString()}" for s in SPECS)
+        events = (f"`{s.event_type}` {s.message_schema.simpleString()}" for s in SPECS)
         schema = f"message_id BIGINT, event_type STRING, ingestion_time TIMESTAMP, {', '.join(events)}"
         return RecordLog(self.spark, f"{self.folder}/events", schema)
 

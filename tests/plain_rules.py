@@ -44,7 +44,7 @@ def judge(payload: bytes) -> tuple[str | None, dict | None]:
     if spec is None:
         return "unrouted", None
     try:
-        fields = _typed(sent, StructType(spec.message_fields))
+        fields = _typed(sent, spec.message_schema)
     except Unfit:
         return "type_mismatch", None
     if any(fields[name] is None for name in spec.required):

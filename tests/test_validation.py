@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from shopwire.functions.times import utc
 from shopwire.model import ACTIVITY, EVENT_TYPES, INVENTORY, ORDERS, SPECS
+from shopwire.operators.messages import parse_messages
 from shopwire.operators.repair import repair_payloads
-from shopwire.operators.validation import accepted_events, judge_messages
+from shopwire.operators.validation import accepted_events, faulty_fields, judge_messages
 from shopwire.sources.datasets import read_backlog
 from shopwire.sources.messages import BROKER_CLOCK
 from tests import plain_rules
@@ -131,10 +132,14 @@ def test_only_the_outermost_unfit_field_is_named(spark):
         payload(ORDERS, items={"price": "x"}, shipping_address=[{"city": 1}]),
         payload(ORDERS, order_id=1, items=[{"price": "x"}, 3, {"price": [], "quantity": None}]),
     ]
-    judged = judge_messages(messages(spark, *sent)).orderBy("message_id")
-    assert [tuple(row) for row in judged.select("mismatched", "missing").collect()] == [
-        (["items", "shipping_address"], ["order_id"]),
-        (["order_id", "items", "items.price"], []),
+    faults = faulty_fields(parse_messages(messages(spark, *sent)))
+    assert sorted(faults.select("message_id", "problem", "field").collect()) == [
+        (0, "missing_required", "order_id"),
+        (0, "type_mismatch", "items"),
+        (0, "type_mismatch", "shipping_address"),
+        (1, "type_mismatch", "items"),
+        (1, "type_mismatch", "items.price"),
+        (1, "type_mismatch", "order_id"),
     ]
 
 

@@ -7,11 +7,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwire.functions.times import DAY, in_range, seconds_between, time_slice, week_start
+from shopwire.functions.times import DAY, in_range, seconds_between, week_start
 from shopwire.operators.graph import connected_components
 from shopwire.operators.joins import lookup
 from shopwire.operators.reshape import calendar, fill_with_zeros
-from shopwire.operators.timeline import with_neighbours
+from shopwire.operators.timeline import hot_key_slices, with_neighbours
+from shopwire.session import materialize
 
 ROLLING_DAYS = (1, 7, 28)
 
@@ -46,9 +47,10 @@ def session_summary(activity: DataFrame) -> DataFrame:
 def activity_transitions(activity: DataFrame) -> DataFrame:
     """How often and how fast one activity follows another in a session; null marks the exit."""
     order = ["timestamp", "activity_type"]
-    steps = session_events(activity).select("session_id", *order).dropna().distinct()
+    steps = session_events(activity).select("session_id", *order).dropna()
+    slices = hot_key_slices(steps.select("session_id"), "timestamp")
     moves = (
-        with_neighbours(steps, ["session_id"], order, time_slice("timestamp"))
+        with_neighbours(steps.distinct(), ["session_id"], order, slices)
         .groupBy(
             F.col("activity_type").alias("from_activity"),
             F.col("next.activity_type").alias("to_activity"),
@@ -129,14 +131,10 @@ def linked_user_groups(activity: DataFrame, max_users_per_address: int = 5) -> D
     user is linked only to the least user of a session or address, which connects the same people
     as linking them all to each other would.
     """
-    known = activity.where(F.isnotnull("user_id"))
+    clients = activity.select("user_id", "metadata.session_id", "ip_address")
+    known = materialize(clients.where(F.isnotnull("user_id")).distinct())
     token = ["kind", "value"]
-    uses = (
-        known.select("user_id", "metadata.session_id", "ip_address")
-        .unpivot("user_id", ["session_id", "ip_address"], *token)
-        .where(F.col("value") != "")
-        .distinct()
-    )
+    uses = known.unpivot("user_id", None, *token).where(F.col("value") != "").distinct()
     is_private = (F.col("kind") == "session_id") | (F.col("users") <= max_users_per_address)
     shared = (
         uses.groupBy(*token)

@@ -17,7 +17,7 @@ from shopwire.functions.times import DAY, in_range
 from shopwire.operators.joins import lookup
 from shopwire.operators.orders import current_orders
 from shopwire.operators.reshape import stack
-from shopwire.operators.timeline import look_back
+from shopwire.operators.timeline import hot_key_slices, look_back
 
 
 def orders_with_activity(orders: DataFrame, activity: DataFrame) -> DataFrame:
@@ -94,7 +94,9 @@ def order_last_touch(
         ).alias("action"),
     )
     placed = current_orders(orders, "customer_id", "order_date")
-    touched = look_back(placed, touches, "customer_id", "order_date", touch=(F.max, F.col("action")))
+    slices = hot_key_slices(stack([orders, touches]).select("customer_id"), "order_date")
+    latest = (F.max, F.col("action"))
+    touched = look_back(placed, touches, "customer_id", "order_date", slices, touch=latest)
     is_recent = F.col("touch.touch_time") >= F.col("order_date") - look_back_for
     recent = touched.withColumn("touch", F.when(is_recent, F.col("touch")))
     return recent.select(*placed.columns, "touch.*")
@@ -107,22 +109,20 @@ def abandoned_carts(
 
     A cart is what one user added in one session. Carts whose time isn't up yet are left out.
     """
-    carts = (
-        session_events(activity)
-        .where((F.col("activity_type") == "add_to_cart") & F.isnotnull("user_id"))
-        .groupBy("user_id", "session_id")
-        .agg(
-            F.min("timestamp").alias("first_added"),
-            F.max("timestamp").alias("last_added"),
-            F.count_distinct("timestamp").alias("additions"),
-        )
+    is_addition = (F.col("activity_type") == "add_to_cart") & F.isnotnull("user_id")
+    additions, order_times = session_events(activity).where(is_addition), _order_times(orders)
+    carts = additions.groupBy("user_id", "session_id").agg(
+        F.min("timestamp").alias("first_added"),
+        F.max("timestamp").alias("last_added"),
+        F.count_distinct("timestamp").alias("additions"),
     )
     deadlines = carts.withColumn("timestamp", F.col("last_added") + patience)
     expired = look_back(
         deadlines.where(in_range("timestamp", end=now)),
-        _order_times(orders),
+        order_times,
         "user_id",
         "timestamp",
+        hot_key_slices(stack([additions, order_times]).select("user_id"), "timestamp"),
         last_order=(F.max, F.col("timestamp")),
     )
     return expired.where("last_order IS NULL OR last_order < first_added").select(*carts.columns)

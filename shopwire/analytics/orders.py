@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwire.functions.aggregates import total
-from shopwire.functions.times import hours_between, time_slice
+from shopwire.functions.times import hours_between
 from shopwire.operators.joins import lookup
 from shopwire.operators.orders import current_orders, order_overview, sequence_key, status_rank
 from shopwire.operators.reshape import calendar, fill_with_zeros
-from shopwire.operators.timeline import with_neighbours, with_running
+from shopwire.operators.timeline import hot_key_slices, with_neighbours, with_running
 
 OPEN_STATUSES = ("pending", "processing", "shipped")
 FULFILMENT_STAGES = ("shipped", "delivered")
@@ -33,7 +33,8 @@ def order_status_periods(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("messages"))
         .withColumn("rank", status_rank())
     )
-    timeline = (["order_id"], ["ingestion_time", "rank", "status"], time_slice("ingestion_time"))
+    slices = hot_key_slices(orders.select("order_id"), "ingestion_time")
+    timeline = (["order_id"], ["ingestion_time", "rank", "status"], slices)
     opens = F.isnull("previous") | ~F.equal_null("previous.status", "status")
     ends_at = F.when(~F.equal_null("next.status", "status"), F.col("next.ingestion_time"))
     marked = with_neighbours(steps, *timeline).withColumn("ends_at", ends_at)
@@ -52,16 +53,17 @@ def order_fulfilment_times(orders: DataFrame) -> DataFrame:
     Spark's exact percentile holds a group's values in memory, and one country has a third of the
     orders. So the durations are ranked in slices, and the percentiles are read off the ranks.
     """
-    reached = (
-        orders.where(F.col("status").isin(*FULFILMENT_STAGES))
-        .groupBy("order_id", F.col("status").alias("stage"))
-        .agg(F.min("ingestion_time").alias("reached_at"))
-    )
+    reached = [
+        F.min(F.when(F.col("status") == stage, F.col("ingestion_time"))).alias(stage)
+        for stage in FULFILMENT_STAGES
+    ]
     group = ["country", "stage"]
-    hours = hours_between("order_date", "reached_at").alias("hours")
     durations = (
-        reached.join(current_orders(orders, "order_date", "shipping_address"), "order_id")
-        .select("shipping_address.country", "stage", hours)
+        orders.groupBy("order_id")
+        .agg(F.max(sequence_key("order_date", "shipping_address")).alias("row"), *reached)
+        .select("row.shipping_address.country", "row.order_date", *FULFILMENT_STAGES)
+        .unpivot(["country", "order_date"], FULFILMENT_STAGES, "stage", "reached_at")
+        .select(*group, hours_between("order_date", "reached_at").alias("hours"))
         .where("hours >= 0")
         .groupBy(*group, "hours")
         .count()
@@ -123,9 +125,10 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
 
     ``level`` is the number of columns grouped by, which tells a subtotal from a real null.
     """
-    current = current_orders(
-        orders, "status", "customer_id", "order_date", "total_amount", "shipping_address"
-    ).withColumns({"order_day": F.to_date("order_date"), "country": F.col("shipping_address.country")})
+    columns = ["status", "customer_id", "order_date", "total_amount", "shipping_address"]
+    current = current_orders(orders, *columns).withColumns(
+        {"order_day": F.to_date("order_date"), "country": F.col("shipping_address.country")}
+    )
     dimensions = ["order_day", "country", "status"]
     groups = current.rollup(*dimensions).agg(
         (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),

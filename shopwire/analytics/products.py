@@ -9,9 +9,11 @@ from shopwire.functions.aggregates import total
 from shopwire.operators.baskets import frequent_pairs, memberships, order_baskets, partner_counts
 from shopwire.operators.joins import lookup
 from shopwire.operators.orders import current_orders, order_lines
-from shopwire.session import materialize
+from shopwire.session import cached, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
+# A score is three numbers, so this many make a broadcast of under 100 MB. More are shuffled.
+_MAX_BROADCAST_SCORES = 1_000_000
 
 
 def top_products_by_country(orders: DataFrame, top: int = 10) -> DataFrame:
@@ -74,30 +76,33 @@ def product_rank(orders: DataFrame, iterations: int = 15, damping: float = 0.85)
     baskets = order_baskets(orders)
     members = memberships(baskets)
     link_weight = F.sum(F.col("weight") * (F.col("size") - 1)).alias("link_weight")
-    products = materialize(members.groupBy("product").agg(link_weight))
+    linked = members.groupBy("product").agg(link_weight)
+    products = materialize(linked.withColumn("node", F.monotonically_increasing_id()))
     is_alone = F.col("link_weight") == 0
     count, alone = products.agg(F.count("*"), F.count_if(is_alone)).first()
     count = max(count, 1)
 
     # All that an unlinked product ever gets is the even share, so one number stands for them all.
     even_share = 1 / count
-    scores = products.where(~is_alone).withColumn("score", F.lit(even_share))
-    shared = members.where("size > 1")
+    scores = products.where(~is_alone).drop("product").withColumn("score", F.lit(even_share))
+    shared = lookup(members.where("size > 1"), products, ["product"], "inner")
     offer = F.col("score") / F.col("link_weight")
     from_others = (F.sum(offer).over(Window.partitionBy("basket")) - offer) * F.col("weight")
-    for iteration in range(1, iterations + 1):
-        even_share = (1 - damping + damping * alone * even_share) / count
-        scores = (
-            lookup(shared, scores, ["product"], "inner")
-            .withColumn("received", from_others)
-            .groupBy("product", "link_weight")
-            .agg((F.sum("received") * damping + even_share).alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    with cached(shared.select("basket", "weight", "node").repartition("basket")) as lines:
+        for iteration in range(1, iterations + 1):
+            even_share = (1 - damping + damping * alone * even_share) / count
+            offers = F.broadcast(scores) if count <= _MAX_BROADCAST_SCORES else scores
+            scores = (
+                lookup(lines, offers, ["node"], "inner")
+                .withColumn("received", from_others)
+                .groupBy("node", "link_weight")
+                .agg((F.sum("received") * damping + even_share).alias("score"))
+            )
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = materialize(scores)
 
     return (
-        products.join(scores, "product", "left")
+        products.join(scores, "node", "left")
         .join(partner_counts(baskets), "product", "left")
         .select(
             F.col("product").alias("product_id"),

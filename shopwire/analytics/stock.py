@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwire.functions.aggregates import total
-from shopwire.functions.times import DAY, in_range, time_slice, utc, week_start
+from shopwire.functions.times import DAY, in_range, utc, week_start
 from shopwire.model import MOVEMENT_REASONS
-from shopwire.operators.timeline import with_running
+from shopwire.operators.timeline import hot_key_slices, with_running
 
 PLACE = ["product_id", "warehouse_id"]
 
@@ -62,12 +62,9 @@ def stockout_periods(inventory: DataFrame) -> DataFrame:
 
     Movements of one instant apply together. A period that hasn't ended has no ``out_until``.
     """
-    timeline = (PLACE, ["timestamp"], time_slice("timestamp"))
-    instants = (
-        inventory.dropna(subset=[*PLACE, "timestamp"])
-        .groupBy(*PLACE, "timestamp")
-        .agg(total("quantity_change").alias("change"))
-    )
+    movements = inventory.dropna(subset=[*PLACE, "timestamp"])
+    timeline = (PLACE, ["timestamp"], hot_key_slices(movements.select(*PLACE), "timestamp"))
+    instants = movements.groupBy(*PLACE, "timestamp").agg(total("quantity_change").alias("change"))
     time, level, change = F.col("timestamp"), F.col("level"), F.col("change")
     levels = with_running(instants, *timeline, level=(F.sum, change), first_moved=(F.min, time))
     is_out = level <= 0
@@ -129,10 +126,14 @@ def stock_age_fifo(inventory: DataFrame, now: datetime) -> DataFrame:
     daily = (
         _placed_before(inventory, now)
         .groupBy(*PLACE, F.to_date("timestamp").alias("received_date"))
-        .agg(total(change, change > 0).alias("units_received"), total(change, change < 0).alias("out"))
+        .agg(
+            total(change, change > 0).alias("units_received"),
+            total(change, change < 0).alias("out"),
+        )
     )
     all_days = Window.partitionBy(*PLACE)
-    not_used_up = F.sum(received).over(all_days.orderBy("received_date")) + F.sum("out").over(all_days)
+    received_by_then = F.sum(received).over(all_days.orderBy("received_date"))
+    not_used_up = received_by_then + F.sum("out").over(all_days)
     return daily.select(
         *PLACE,
         "received_date",

@@ -10,7 +10,7 @@ from shopwire.functions.aggregates import total
 from shopwire.operators.joins import join_many_to_many, lookup
 from shopwire.operators.orders import current_orders, order_lines, sequence_key
 from shopwire.operators.reshape import stack
-from shopwire.operators.timeline import look_back, with_blocks, with_running
+from shopwire.operators.timeline import hot_key_slices, look_back, with_blocks, with_running
 
 UNSHIPPED_STATUSES = ("pending", "processing")
 SHIPPED_STATUSES = ("shipped", "delivered")
@@ -46,9 +46,10 @@ def stock_at_order_time(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """For each order line, the product's stock in all warehouses when the order was placed."""
     lines = order_lines(current_orders(orders, "order_date", "items")).select(*_LINE, "order_date")
     movements = inventory.withColumnRenamed("timestamp", "order_date")
-    moved = look_back(
-        lines, movements, "product_id", "order_date", moved=(F.sum, F.col("quantity_change"))
-    )
+    products = inventory.select("product_id").union(orders.select(F.explode("items.product_id")))
+    slices = hot_key_slices(products, "order_date")
+    net_change = (F.sum, F.col("quantity_change"))
+    moved = look_back(lines, movements, "product_id", "order_date", slices, moved=net_change)
     is_known = F.isnotnull("product_id") & F.isnotnull("order_date")
     stock_then = F.when(is_known, F.coalesce("moved", F.lit(0)))
     return moved.select(

@@ -5,19 +5,28 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from shopwire.functions.times import utc
 from shopwire.maintenance.compaction import compact_table
-from shopwire.maintenance.recovery import replay_archive, restore_from_archive
+from shopwire.maintenance.recovery import (
+    backfill_column,
+    reconcile_archive,
+    replay_archive,
+    restore_from_archive,
+)
 from shopwire.maintenance.redrive import redrive_outcomes, redrive_rejects
-from shopwire.model import EVENT_TYPES, SPECS
+from shopwire.maintenance.time_travel import create_views
+from shopwire.model import INVENTORY, ORDERS, SPECS, column
 from shopwire.plans.catalog import PLANS
 from shopwire.session import build_session
 from shopwire.sources.archive import Archive
+from shopwire.sources.datasets import CATALOG
 from shopwire.sources.messages import BROKER_CLOCK, read_message_stream
 from shopwire.sources.warehouse import Warehouse
 from shopwire.streaming.activity import ActivityWindows, UserSessions
@@ -36,6 +45,10 @@ VIEWS = {
     "orders_with_recent_views": OrdersWithRecentViews,
     "stalled_orders": StalledOrders,
 }
+# The views that can start from the rows of an event table.
+_VIEW_HISTORY = {"order_status": ORDERS, "stock_levels": INVENTORY}
+
+_SPECS = {spec.event_type: spec for spec in SPECS}
 
 # How to read a plan's parameter, by the type of its default. Anything else is text.
 _PARAMETER_READERS = {
@@ -47,101 +60,132 @@ _PARAMETER_READERS = {
 }
 
 
-def ingest(args: argparse.Namespace) -> None:
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream messages into the event tables, the archive and the reject log."""
-    spark = build_session()
     clock = BROKER_CLOCK if args.clock == "broker" else None
-    sinks = (_warehouse(spark, args), _archive(spark, args))
+    sinks = (Warehouse(spark, args.namespace, args.tables), _archive(spark, args))
     query = start_ingest(_messages(spark, args), *sinks, args.checkpoint, clock, args.interval)
     query.awaitTermination()
 
 
-def follow(args: argparse.Namespace) -> None:
+def seed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill a new live view from the history in its event table."""
+    history = _warehouse(spark, args).table(_VIEW_HISTORY[args.view]).read()
+    VIEWS[args.view](spark, args.folder).load_history(history)
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live view up to date from the message stream."""
-    spark = build_session()
     view = VIEWS[args.view](spark, args.folder)
     view.start(_messages(spark, args), args.interval).awaitTermination()
-    view.read().show(truncate=False)
+    _deliver(view.read(), args)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Query the tables in Spark SQL, as they are or as they stood within the last week."""
+    create_views(_warehouse(spark, args), args.as_of)
+    _deliver(spark.sql(args.query), args)
+
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a plan on the stored tables."""
+    _run_plan(spark, CATALOG + _warehouse(spark, args).namespace, args)
 
-def compact(args: argparse.Namespace) -> None:
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a plan on a folder of Parquet exports."""
+    _run_plan(spark, args.data, args)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the days that are scattered over many loads."""
-    warehouse = _warehouse(build_session(), args)
+    warehouse = _warehouse(spark, args)
     for spec in SPECS:
         days = compact_table(warehouse.table(spec), args.max_loads)
         print(f"{spec.table}: {len(days)} days rewritten")
 
 
-def redrive(args: argparse.Namespace) -> None:
+def redrive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair rejected messages and load those that then pass."""
-    spark = build_session()
     warehouse = _warehouse(spark, args)
     redrive_rejects(warehouse, _archive(spark, args))
-    redrive_outcomes(warehouse).groupBy("reason_before", "reason_after").count().show(50)
+    _deliver(redrive_outcomes(warehouse).groupBy("reason_before", "reason_after").count(), args)
 
 
-def replay(args: argparse.Namespace) -> None:
-    """Rebuild all three tables from the whole archive."""
-    spark = build_session()
-    replay_archive(_archive(spark, args).scan(), _warehouse(spark, args))
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the hours of a range in which the tables and the archive disagree."""
+    files = _archive(spark, args).scan(start=args.start, end=args.end)
+    hours = reconcile_archive(files, _warehouse(spark, args).read_tables(), args.start, args.end)
+    _deliver(hours.where("only_in_table > 0 OR only_in_archive > 0"), args)
 
 
-def restore(args: argparse.Namespace) -> None:
+def restore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make one table agree with the archive over a range of ingestion time."""
-    spark = build_session()
-    warehouse = _warehouse(spark, args)
-    spec = SPECS[EVENT_TYPES.index(args.event_type)]
-    warehouse.table(spec).create_if_needed()
-    files = _archive(spark, args).scan([args.event_type], args.start, args.end)
-    restore_from_archive(files, warehouse, spec, args.start, args.end).groupBy("change").count().show()
+    warehouse, spec = _warehouse(spark, args), _SPECS[args.event_type]
+    files = _archive(spark, args).scan([spec.event_type], args.start, args.end)
+    _deliver(restore_from_archive(files, warehouse, spec, args.start, args.end), args)
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild all three tables from the whole archive."""
+    replay_archive(_archive(spark, args).scan(), Warehouse(spark, args.namespace, args.tables))
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a column to a table and fill it from the archive."""
+    table = _warehouse(spark, args).table(_SPECS[args.event_type])
+    field = column(args.key, DataType.fromDDL(args.type), args.description)
+    backfill_column(table.read(), _archive(spark, args).scan([args.event_type]), table, field)
 
 
-def superseded(args: argparse.Namespace) -> None:
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the table folders that are no longer read and may be expired."""
-    warehouse = _warehouse(build_session(), args)
+    warehouse = _warehouse(spark, args)
     for spec in SPECS:
         for folder in warehouse.table(spec).superseded_folders():
             print(folder)
 
 
-def plans(_: argparse.Namespace) -> None:
+def plans() -> None:
     """List the plans."""
     for name, plan in PLANS.items():
         print(f"{name:32} {inspect.getdoc(plan)}")
 
 
-def run(args: argparse.Namespace) -> None:
-    """Run a plan on a data folder, and show or save its result."""
-    plan = PLANS[args.plan]
-    parameters = {name: _read_parameter(plan, name, text) for name, text in args.set}
-    result = plan(build_session(), args.data, **parameters)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=60)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.job(args)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("shopwire").setLevel(logging.INFO)
+    if args.job is plans:
+        plans()
+    else:
+        args.job(build_session(f"shopwire {args.job.__name__}"), args)
 
 
 def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
+    source, tables, archive, period, plan, result = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
     source.add_argument("--source", required=True, help="folder, glob or Kafka topic")
     source.add_argument("--format", choices=["parquet", "text", "kafka"], default="parquet")
     source.add_argument("--option", **_pairs("an option for Spark's stream reader"))
     source.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
 
-    tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--namespace", required=True, help="catalog namespace of the tables")
     tables.add_argument("--tables", required=True, help="absolute path or URI of their folder")
 
-    archive = argparse.ArgumentParser(add_help=False)
     archive.add_argument("--archive", required=True, help="root folder of the archive")
     archive.add_argument("--by-minute", action="store_true", help="folder it by minute, not hour")
     archive.add_argument("--compression", default="none", help="codec of its files, such as gzip")
 
+    period.add_argument("--start", type=utc, required=True, help="inclusive, ISO 8601")
+    period.add_argument("--end", type=utc, required=True, help="exclusive, ISO 8601")
+
+    plan.add_argument("plan", choices=PLANS, metavar="PLAN")
+    plan.add_argument("--set", **_pairs("a parameter of the plan; an empty value means none"))
+
+    result.add_argument("--save", help="write the result to this new folder, as Parquet")
+
     parser = argparse.ArgumentParser(prog="shopwire")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -154,27 +198,35 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     options.add_argument("--clock", choices=["now", "broker"], default="now", help="stamp to use")
 
-    options = command(follow, source)
-    options.add_argument("view", choices=VIEWS)
-    options.add_argument("--folder", required=True, help="where the view keeps its state")
+    for options, views in (
+        (command(seed, tables), _VIEW_HISTORY),
+        (command(follow, source, result), VIEWS),
+    ):
+        options.add_argument("view", choices=views)
+        options.add_argument("--folder", required=True, help="where the view keeps its state")
 
-    options = command(compact, tables)
-    options.add_argument("--max-loads", type=int, default=1, help="loads that a day may keep")
+    options = command(sql, tables, result)
+    options.add_argument("query", help="with the tables' plain names, such as order_events")
+    options.add_argument("--as-of", type=utc, help="a past instant, ISO 8601")
 
-    command(redrive, tables, archive)
-    command(replay, tables, archive)
-    options = command(restore, tables, archive)
-    options.add_argument("event_type", choices=EVENT_TYPES)
-    options.add_argument("--start", type=utc, required=True, help="inclusive, ISO 8601")
-    options.add_argument("--end", type=utc, required=True, help="exclusive, ISO 8601")
+    command(plans)
+    command(report, plan, tables, result)
+    command(run, plan, result).add_argument("--data", required=True, help="the folder of exports")
 
+    command(compact, tables).add_argument(
+        "--max-loads", type=int, default=1, help="loads that a day may keep"
+    )
     command(superseded, tables)
-    command(plans)
-    options = command(run)
-    options.add_argument("plan", choices=PLANS, metavar="PLAN")
-    options.add_argument("--data", required=True, help="the data folder")
-    options.add_argument("--set", **_pairs("a parameter of the plan; an empty value means none"))
-    options.add_argument("--save", help="a new folder for the result, as Parquet")
+    command(redrive, tables, archive, result)
+    command(reconcile, tables, archive, period, result)
+    command(restore, tables, archive, period, result).add_argument("event_type", choices=_SPECS)
+    command(replay, tables, archive)
+
+    options = command(backfill, tables, archive)
+    options.add_argument("event_type", choices=_SPECS)
+    options.add_argument("key", help="the top-level key of the messages that becomes a column")
+    options.add_argument("--type", default="string", help="or bigint, double or timestamp")
+    options.add_argument("--description", required=True, help="what the column holds")
     return parser
 
 
@@ -185,7 +237,13 @@ def _pairs(meaning: str) -> dict:
         name, value = text.split("=", 1)
         return name, value
 
-    return {"action": "append", "default": [], "type": pair, "metavar": "NAME=VALUE", "help": meaning}
+    return dict(action="append", default=[], type=pair, metavar="NAME=VALUE", help=meaning)
+
+
+def _run_plan(spark: SparkSession, data_dir: str, args: argparse.Namespace) -> None:
+    plan = PLANS[args.plan]
+    parameters = {name: _read_parameter(plan, name, text) for name, text in args.set}
+    _deliver(plan(spark, data_dir, **parameters), args)
 
 
 def _read_parameter(plan: Callable, name: str, text: str) -> object:
@@ -195,12 +253,19 @@ def _read_parameter(plan: Callable, name: str, text: str) -> object:
     return _PARAMETER_READERS.get(type(defaults[name]), str)(text) if text else None
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(50, truncate=60)
+
+
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_message_stream(spark, args.source, args.format, **dict(args.option))
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.namespace, args.tables)
+    return Warehouse.open(spark, args.namespace, args.tables)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> Archive:

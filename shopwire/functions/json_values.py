@@ -133,24 +133,32 @@ def as_type(parts: Column, data_type: DataType) -> Column:
     return _SCALAR_READERS[data_type.simpleString()](parts)
 
 
+def may_hold_string(text: Column, string: str) -> Column:
+    """A test without parsing: JSON text can spell a key or string only literally or by escapes."""
+    return text.contains(f'"{string}"') | text.contains("\\")
+
+
 def single_line(text: Column) -> Column:
-    """Valid JSON text on one line. It can hold raw line breaks only as white space."""
-    return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
+    """Valid JSON text on one line and trimmed. It has raw breaks and tabs only as white space."""
+    for space in "\n\r\t":
+        text = F.replace(text, F.lit(space))
+    return F.trim(text)
 
 
 def append_member(text: Column, key: str, value_text: Column) -> Column:
-    """The text of a non-empty object with one more member, which overrides any of the same key."""
-    unclosed = F.regexp_replace(text, r"\}\s*\z", "")
+    """The trimmed text of a non-empty object with one more member, which overrides any namesake."""
+    # Cut as bytes, because finding a string's last character means walking through all of them.
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
     return F.concat(unclosed, F.lit(f',"{key}":'), value_text, F.lit("}"))
 
 
-def render_with(text: Column, document: Column, key: str, value: Column) -> Column:
-    """A non-empty object as one line of text, with ``key`` set to a variant.
+def render_with(text: Column, key: str, value: Column) -> Column:
+    """The text of a non-empty object on one line, without duplicate keys and with ``key`` set.
 
-    ``document`` is the parsed ``text``, and rendering it resolves duplicate keys. A document with a
-    number that parsing may have altered keeps its own text instead.
+    An object with a number that parsing might alter keeps its own text instead.
     """
-    others = F.map_filter(members(document), lambda name, _: name != key)
+    value = value.cast("variant")
+    others = F.map_filter(members(F.try_parse_json(text)), lambda name, _: name != key)
     rendered = F.to_json(F.map_concat(others, F.create_map(F.lit(key), value)))
     verbatim = append_member(single_line(text), key, F.to_json(value))
     return F.when(text.rlike(_OVERSIZED_NUMBER), verbatim).otherwise(rendered)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shopwire.functions.json_values import single_line
 from shopwire.operators.joins import lookup
-from shopwire.operators.messages import parse_messages
+from shopwire.operators.messages import screen_messages
 from shopwire.session import cached, materialize
-from shopwire.sources.archive import Archive
+from shopwire.sources.archive import Archive, as_messages
 from shopwire.sources.event_tables import EventTable, day_name_of
 from shopwire.sources.loads import RecordLog
 
@@ -68,10 +68,9 @@ def compact_event_files(
     Every body that is a JSON object is kept as it is, fit or not, less its line breaks. Any other
     is set aside with its path. Running the same ``load_id`` again replaces that load.
     """
-    parsed = parse_messages(files.withColumnRenamed("event_type", "filed_under"), "body")
-    checked = parsed.select(
+    checked = screen_messages(as_messages(files)).select(
         "path",
-        "body",
+        F.col("value").alias("body"),
         F.col("filed_under").alias("event_type"),
         F.col("error").alias("reason"),
         "ingestion_time",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwire.model import EventSpec
-from shopwire.operators.bags import count_copies
 from shopwire.operators.reshape import per_table
+from shopwire.session import materialize
 from shopwire.sources.warehouse import Warehouse
 
 
@@ -22,14 +22,18 @@ def first_copies(events: DataFrame, spec: EventSpec) -> DataFrame:
 
 def deduplicate_tables(tables: Mapping[EventSpec, DataFrame], target: Warehouse) -> DataFrame:
     """Store the tables in ``target`` without their copies, and count per day what was removed."""
+    # Counted first, since ``target`` may hold the very tables that are being replaced.
+    before = materialize(_rows_per_day(tables, "rows_before"))
     target.replace_tables({spec: first_copies(events, spec) for spec, events in tables.items()})
-
-    def ingestion_dates(events: DataFrame, _: EventSpec) -> DataFrame:
-        return events.select(F.to_date("ingestion_time").alias("ingestion_date"))
-
-    kept = {spec: target.table(spec).read() for spec in tables}
+    kept = _rows_per_day({spec: target.table(spec).read() for spec in tables}, "rows_kept")
     return (
-        count_copies(per_table(tables, ingestion_dates), per_table(kept, ingestion_dates))
-        .withColumnsRenamed({"in_left": "rows_before", "in_right": "rows_kept"})
+        before.join(kept, ["table_name", "ingestion_date"], "left")
+        .fillna(0, "rows_kept")
         .withColumn("rows_removed", F.col("rows_before") - F.col("rows_kept"))
     )
+
+
+def _rows_per_day(tables: Mapping[EventSpec, DataFrame], name: str) -> DataFrame:
+    day = F.to_date("ingestion_time").alias("ingestion_date")
+    days = per_table(tables, lambda events, _: events.select(day))
+    return days.groupBy(*days.columns).agg(F.count("*").alias(name))

@@ -6,12 +6,13 @@ finished, and records beside it what became of every message.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwire.model import EVENT_TYPES, SPECS
+from shopwire.model import EVENT_TYPES, EventSpec
 from shopwire.operators.messages import archive_body
 from shopwire.operators.repair import repair_payloads
 from shopwire.operators.validation import accepted_rows, judge_messages
@@ -43,11 +44,12 @@ def redrive_rejects(warehouse: Warehouse, archive: Archive | None = None) -> Non
     # An interrupted run left no commit, so the next takes the same id and replaces its loads.
     load_id = f"redrive-{len(finished) + 1}"
     warehouse.create_missing_tables()
-    with cached(_judge_again(rejects.where(F.col("load_id").isin(waiting)))) as judged:
+    specs = warehouse.stored_specs()
+    with cached(_judge_again(rejects.where(F.col("load_id").isin(waiting)), specs)) as judged:
         run = runs.draft()
         outcomes = judged.drop("event_type", "body", *EVENT_TYPES)
         outcomes.withColumnRenamed("reason", "reason_after").write.parquet(run)
-        loads = [(warehouse.table(spec), accepted_rows(judged, spec)) for spec in SPECS]
+        loads = [(warehouse.table(spec), accepted_rows(judged, spec)) for spec in specs]
         if archive is not None:
             loads.append((archive, judged.where(F.isnull("reason"))))
         run_together(warehouse.spark, [partial(sink.append, rows, load_id) for sink, rows in loads])
@@ -65,7 +67,7 @@ def _runs(warehouse: Warehouse) -> Versions:
     return Versions(warehouse.spark, f"{warehouse.root}/redrives")
 
 
-def _judge_again(rejects: DataFrame) -> DataFrame:
+def _judge_again(rejects: DataFrame, specs: Sequence[EventSpec]) -> DataFrame:
     originals = rejects.select(
         "message_id",
         "ingestion_time",
@@ -74,8 +76,8 @@ def _judge_again(rejects: DataFrame) -> DataFrame:
         F.col("reason").alias("reason_before"),
     )
     is_accepted = F.isnull("reason")
-    table = F.coalesce(*(F.when(F.col("event_type") == s.event_type, s.table) for s in SPECS))
-    return judge_messages(repair_payloads(originals), clock="ingestion_time").select(
+    table = F.coalesce(*(F.when(F.col("event_type") == s.event_type, s.table) for s in specs))
+    return judge_messages(repair_payloads(originals), "ingestion_time", specs).select(
         "message_id",
         "ingestion_time",
         "reason_before",

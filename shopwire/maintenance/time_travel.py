@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopwire.functions.times import WEEK, utc
 from shopwire.operators.orders import order_overview, sequence_key
+from shopwire.sources.warehouse import Warehouse
 
 
 def table_as_of(
@@ -27,6 +28,13 @@ def table_as_of(
     return table.where(F.col("ingestion_time") <= instant)
 
 
+def create_views(warehouse: Warehouse, instant: datetime | None = None) -> None:
+    """Let SQL read the tables and the reject log by their plain names, as of now or ``instant``."""
+    tables = {spec.table: rows for spec, rows in warehouse.read_tables().items()}
+    for name, rows in (tables | {"rejected_records": warehouse.rejects.read()}).items():
+        (table_as_of(rows, instant) if instant else rows).createOrReplaceTempView(name)
+
+
 def snapshot_diff(orders: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
     """How the order book changed between two instants, as ``removed`` and ``added`` rows.
 

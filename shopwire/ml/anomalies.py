@@ -32,13 +32,13 @@ def detect_unusual_sessions(activity: DataFrame, threshold: float = 3.0) -> Data
     raises no flag, unlike with a fixed share of worst sessions.
     """
     sessions = materialize(session_signals(activity))
-    percentiles = sessions.agg(*(F.percentile_approx(name, [0.5, 0.99]) for name in SIGNALS)).first()
+    normals = sessions.agg(*(F.percentile_approx(name, [0.5, 0.99]) for name in SIGNALS)).first()
 
     def deviation(name: str, normal: list[float] | None) -> Column:
         median, high = normal or (0, 0)
         return F.greatest((F.col(name) - median) / max(high - median, SIGNALS[name]), F.lit(0.0))
 
-    deviations = dict(zip(SIGNALS, map(deviation, SIGNALS, percentiles)))
+    deviations = dict(zip(SIGNALS, map(deviation, SIGNALS, normals)))
     score = F.sqrt(sum(value**2 for value in deviations.values()))
     named = [F.struct(v.alias("size"), F.lit(name).alias("name")) for name, v in deviations.items()]
     return sessions.withColumns(
@@ -55,13 +55,10 @@ def session_signals(activity: DataFrame) -> DataFrame:
 
     ``agent_rarity`` is in bits: 10 means that one event in 1024 has that family of client.
     """
-    events = session_events(activity).withColumn(
-        "agent_family", F.lower(F.substring_index("user_agent", "/", 1))
-    )
+    events = session_events(activity)
     all_events = events.count()
-    return _pace(events).join(_mix(events, all_events), "session_id").join(
-        _origin(events, all_events), "session_id"
-    )
+    behaviour = _pace(events).join(_mix(events, all_events), "session_id")
+    return behaviour.join(_origin(events, all_events), "session_id")
 
 
 def _pace(events: DataFrame) -> DataFrame:
@@ -83,10 +80,17 @@ def _mix(events: DataFrame, all_events: int) -> DataFrame:
 
 def _origin(events: DataFrame, all_events: int) -> DataFrame:
     address = F.when(~F.col("ip_address").isin("", "unknown"), F.col("ip_address"))
-    clients = events.groupBy(
-        "session_id", "user_id", address.alias("address"), "user_agent", "agent_family"
-    ).count()
-    families = clients.groupBy("agent_family").agg(F.log2(all_events / F.sum("count")).alias("bits"))
+    origins = {
+        "user_id": F.col("user_id"),
+        "address": address,
+        "user_agent": F.col("user_agent"),
+        "agent_family": F.lower(F.substring_index("user_agent", "/", 1)),
+    }
+    # Agents can be kilobytes long, and all four need only be told apart.
+    hashed = [F.when(F.isnotnull(v), F.xxhash64(v)).alias(name) for name, v in origins.items()]
+    clients = materialize(events.groupBy("session_id", *hashed).count())
+    rarity = F.log2(all_events / F.sum("count")).alias("bits")
+    families = clients.groupBy("agent_family").agg(rarity)
     addresses = (
         clients.where(F.isnotnull("address"))
         .groupBy("address")

@@ -1,27 +1,29 @@
-"""Suggest products that a customer has not bought yet."""
+"""Suggest products that a customer has not bought yet.
+
+Customers are sorted into taste groups by label propagation over who bought what (Raghavan et al.,
+"Near linear time algorithm to detect community structures in large-scale networks", 2007). Each is
+then offered the favourites of their group. No step pairs products or customers with each other, so
+the work is linear in the purchases, even for the guest account and the best seller.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwire.functions.times import in_range, time_slice
+from shopwire.functions.times import in_range
 from shopwire.operators.bags import count_up_to
 from shopwire.operators.joins import lookup
 from shopwire.operators.reshape import stack
 from shopwire.operators.timeline import with_blocks, with_running
 from shopwire.session import materialize
 
-# A purchase is evidence about the customer's purchases this many places before and after it.
-CONTEXT = 5
-# The size of the model: each product keeps this many of its strongest associations.
-RELATED_PRODUCTS = 30
-# Added to a product's evidence, so that one chance pairing doesn't make a strong association.
-SHRINKAGE = 10
-# The score of the best seller for a customer about whom the associations say nothing.
-POPULARITY_WEIGHT = 1e-3
+# A product that more than this share of customers buy says too little about taste to found a group.
+STAPLE_SHARE = 0.1
+# Groups merge with every iteration, and too many would leave a single one.
+ITERATIONS = 2
 
 _PAIR = ["customer_id", "product_id"]
 
@@ -29,75 +31,74 @@ _PAIR = ["customer_id", "product_id"]
 def recommend_products(orders: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
     """``count`` new products for each customer, learned from the orders ingested before ``cutoff``.
 
-    A product scores by its associations with what the customer owns. Best sellers fill up the
-    list, so it is short only if the customer has bought nearly everything.
+    The favourites of the customer's group score above 1. The whole shop's follow with 1 or less, so
+    a list is short only if the customer has bought nearly everything.
     """
-    purchases = materialize(_numbered_purchases(orders.where(in_range("ingestion_time", end=cutoff))))
-    owned = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    associated = lookup(purchases, _associations(purchases, owned), ["product_id"], "inner")
-    evidence = [
-        associated.select("customer_id", F.col("related").alias("product_id"), "score"),
-        _best_sellers(purchases, owned, count),
-        purchases.select(*_PAIR, F.lit(True).alias("is_owned")),
-    ]
-    candidates = (
-        stack(evidence)
+    purchases = _purchases(orders.where(in_range("ingestion_time", end=cutoff)))
+    customers = materialize(_taste_groups(purchases))
+    charts = _charts(lookup(purchases, customers.drop("owned"), ["customer_id"], "inner"))
+
+    # A customer owns at most ``owned`` of a chart's products, so its best new ones lie this high.
+    ranks = count_up_to(customers.withColumn("depth", F.col("owned") + count), "depth", "rank")
+    places = ranks.withColumn("group", F.explode(F.array("group", F.lit(None))))
+    score = F.isnotnull("group").cast("int") + 1 / F.col("rank")
+    offers = lookup(places, charts, ["group", "rank"], "inner").select(*_PAIR, score.alias("score"))
+
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"))
+    return (
+        stack([offers, purchases.select(*_PAIR, F.lit(True).alias("is_owned"))])
         .groupBy(*_PAIR)
-        .agg(F.sum("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
+        .withColumn("suggestion_no", F.row_number().over(best_first))
+        .where(F.col("suggestion_no") <= count)
+        .select("customer_id", "suggestion_no", "product_id", "score")
     )
-    best = _best(candidates, "customer_id", "product_id", count)
-    return best.select("customer_id", F.col("place").alias("suggestion_no"), "product_id", "score")
 
 
-def _numbered_purchases(orders: DataFrame) -> DataFrame:
-    """Each customer's distinct products, with their ``position`` in the sequence of first buying."""
-    purchases = (
-        orders.withColumn("product_id", F.explode("items.product_id"))
-        .dropna(subset=_PAIR)
-        .groupBy(*_PAIR)
-        .agg(F.min("ingestion_time").alias("bought_at"))
-    )
-    timeline = (["customer_id"], ["bought_at", "product_id"], time_slice("bought_at"))
-    return with_running(purchases, *timeline, position=(F.sum, F.lit(1))).drop("bought_at")
+def _purchases(orders: DataFrame) -> DataFrame:
+    """Each distinct purchase, with the products ``owned`` by its customer and its ``buyers``."""
+    lines = orders.select("customer_id", F.explode("items.product_id").alias("product_id"))
+    pairs = lines.dropna().distinct()
+    owned = pairs.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    buyers = pairs.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    return materialize(lookup(lookup(pairs, buyers, ["product_id"]), owned, ["customer_id"]))
 
 
-def _associations(purchases: DataFrame, owned: DataFrame) -> DataFrame:
-    """For each product, the ``related`` ones and the share of its context that they make up.
+def _taste_groups(purchases: DataFrame) -> DataFrame:
+    """Each customer's ``group``, which is named by the hash of the product that founded it.
 
-    Pairing nearby purchases keeps the work linear even for the guest account. The more a customer
-    owns, the less each pair says about taste, and the less it weighs.
+    A customer starts in the group of their most popular product. Then, in turn, products follow
+    most of their buyers and customers follow most of their products.
     """
-    offsets = [n for n in range(-CONTEXT, CONTEXT + 1) if n]
-    nearby = (
-        lookup(purchases, owned, ["customer_id"], "inner")
-        .withColumn("offset", F.explode(F.lit(offsets)))
-        .withColumn("position", F.col("position") + F.col("offset"))
-    )
-    pairs = (
-        nearby.join(purchases.withColumnRenamed("product_id", "related"), ["customer_id", "position"])
-        .groupBy("product_id", "related")
-        .agg(F.sum(1 / F.sqrt("owned")).alias("weight"))
+    customers = purchases.agg(F.count_distinct("customer_id")).first()[0]
+    popularity = F.when(F.col("buyers") <= customers * STAPLE_SHARE, F.col("buyers"))
+    founders = purchases.withColumns({"group": F.xxhash64("product_id"), "votes": popularity})
+    members = _most_voted(founders, "customer_id", "owned")
+    for _ in range(ITERATIONS):
+        by_buyer = lookup(purchases, members.drop("owned"), ["customer_id"], "inner")
+        votes = by_buyer.groupBy("product_id", "group").agg(F.sum(_weight()).alias("votes"))
+        by_product = lookup(purchases, _most_voted(votes, "product_id"), ["product_id"], "inner")
+        votes = by_product.groupBy("customer_id", "owned", "group").agg(F.count("*").alias("votes"))
+        members = _most_voted(votes, "customer_id", "owned")
+    return members
+
+
+def _most_voted(votes: DataFrame, *voter: str) -> DataFrame:
+    return votes.groupBy(*voter).agg(F.max(F.struct("votes", "group"))["group"].alias("group"))
+
+
+def _charts(purchases: DataFrame) -> DataFrame:
+    """The ``rank`` of each product in each group, and under a null group in the whole shop."""
+    totals = purchases.rollup("product_id", "group").agg(
+        (-F.sum(_weight())).alias("less_weight"), (-F.max("buyers")).alias("fewer_buyers")
     )
-    context = pairs.groupBy("product_id").agg((F.sum("weight") + SHRINKAGE).alias("context"))
-    strongest = _best(pairs.withColumn("score", F.col("weight")), "product_id", "related", RELATED_PRODUCTS)
-    return strongest.join(context, "product_id").select(
-        "product_id", "related", (F.col("weight") / F.col("context")).alias("score")
-    )
-
-
-def _best_sellers(purchases: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """For each customer, so many best sellers that ``count`` of them must be new."""
-    buyers = purchases.groupBy("product_id").agg((-F.count("*")).alias("fewer_buyers"))
-    order = ["fewer_buyers", "product_id"]
-    blocks = with_blocks(buyers, *order)
-    chart = with_running(blocks, [], order, F.col("block"), rank=(F.sum, F.lit(1)))
-    ranks = count_up_to(owned.withColumn("needed", F.col("owned") + count), "needed", "rank")
-    score = (POPULARITY_WEIGHT / F.col("rank")).alias("score")
-    return lookup(ranks, chart, ["rank"], "inner").select(*_PAIR, score)
+    order = ["less_weight", "fewer_buyers", "product_id"]
+    blocks = with_blocks(totals.where(F.isnotnull("product_id")), "group", *order)
+    ranked = with_running(blocks, ["group"], order, F.col("block"), rank=(F.sum, F.lit(1)))
+    return ranked.select("group", "rank", "product_id")
 
 
-def _best(rows: DataFrame, group: str, item: str, count: int) -> DataFrame:
-    # Spark cuts each task's rows to the best few per group before it shuffles for this window.
-    place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("score"), item))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+def _weight() -> Column:
+    """The more a customer owns, the less each purchase says. Whole numbers add up reproducibly."""
+    return F.ceil(1000 / F.sqrt("owned"))

@@ -17,7 +17,9 @@ from shopwire.operators.orders import current_orders
 from shopwire.session import materialize
 
 
-def segment_customers(orders: DataFrame, now: datetime, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_customers(
+    orders: DataFrame, now: datetime, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Each customer's recency, orders and spend, and the k-means segment that they fall in.
 
     The three enter as standardized logarithms, so that neither their units nor a few very large
@@ -42,6 +44,8 @@ def segment_customers(orders: DataFrame, now: datetime, segments: int = 5, seed:
     points = customers.withColumn("point", array_to_vector(measures))
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=1e-2),
+        # The block solver fails if there are fewer distinct points than segments.
+        KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=1e-2, solver="row"),
     ]
-    return Pipeline(stages=stages).fit(points).transform(points).select(*customers.columns, "segment")
+    model = Pipeline(stages=stages).fit(points)
+    return model.transform(points).select(*customers.columns, "segment")

@@ -22,14 +22,16 @@ SMALL_BASKET = 64
 def order_baskets(orders: DataFrame) -> DataFrame:
     """Each distinct, non-empty set of ``products`` in a current order, materialized.
 
-    ``weight`` counts the orders that have this set and ``basket`` names it after one of them.
+    ``weight`` counts the orders that have this set and ``basket`` numbers it.
     """
     products = F.sort_array(F.array_distinct(F.array_compact("items.product_id")))
-    sets = current_orders(orders, "items").select("order_id", products.alias("products"))
-    baskets = sets.groupBy("products").agg(
-        F.min("order_id").alias("basket"), F.count("*").alias("weight")
+    return materialize(
+        current_orders(orders, "items")
+        .groupBy(products.alias("products"))
+        .agg(F.count("*").alias("weight"))
+        .withColumns({"size": F.array_size("products"), "basket": F.monotonically_increasing_id()})
+        .where("size > 0")
     )
-    return materialize(baskets.withColumn("size", F.array_size("products")).where("size > 0"))
 
 
 def memberships(baskets: DataFrame) -> DataFrame:

@@ -5,11 +5,22 @@ A message is a row with its payload in ``value``. Other columns pass through.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwire.functions.json_values import as_string, is_object, member, parse_strictly, render_with
-from shopwire.model import EVENT_TYPES, EventSpec
+from shopwire.functions.json_values import (
+    append_member,
+    as_string,
+    is_object,
+    may_hold_string,
+    member,
+    parse_strictly,
+    render_with,
+)
+from shopwire.functions.regular_payloads import is_regular, regular_event_type
+from shopwire.model import EVENT_TYPES, SPECS, EventSpec
 
 INVALID_UTF8 = "invalid_utf8"
 INVALID_JSON = "invalid_json"
@@ -30,27 +41,26 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
-def parse_messages(messages: DataFrame, payload: str = "value") -> DataFrame:
+def payload_text() -> Column:
+    return F.col("value").cast("string")
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
     """Decode each payload as strict UTF-8 and parse it as exactly one JSON object.
 
     Adds ``document``, the parsed payload as a variant; ``error``, if that is not an object; and
     ``event_type``, if that member is a string. Of duplicate keys the last wins.
     """
-    text, document = F.col(payload).cast("string"), F.col("document")
-    error = (
-        F.when(is_object(document), None)
-        .when(F.isnotnull(document), NOT_AN_OBJECT)
-        .when(~F.is_valid_utf8(text), INVALID_UTF8)
-        .otherwise(INVALID_JSON)
-    )
-    return with_columns_once(
-        messages.withColumn("document", parse_strictly(F.try_validate_utf8(text))),
-        {"error": error, "event_type": as_string(sent("event_type"))},
-    )
+    return _parse_irregular(messages.withColumn("is_regular", F.lit(False))).drop("is_regular")
+
+
+def screen_messages(messages: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
+    """Like ``parse_messages``, but a payload that ``is_regular`` needs and gets no ``document``."""
+    return _parse_irregular(messages.withColumn("is_regular", is_regular(payload_text(), specs)))
 
 
 def sent(key: str) -> Column:
-    """What a parsed message has under a top-level key, as a variant; null if the key is absent."""
+    """What a ``document`` has under a top-level key, as a variant; null if the key is absent."""
     return member(F.col("document"), key)
 
 
@@ -82,23 +92,35 @@ def split_unrouted(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def route(messages: DataFrame, spec: EventSpec) -> DataFrame:
-    """Parse and keep the messages of one type.
-
-    A payload can name a type only literally or with a Unicode escape, so all other payloads are
-    skipped without being parsed.
-    """
-    text = F.col("value").cast("string")
-    candidates = messages.where(text.contains(f'"{spec.event_type}"') | text.contains("\\u00"))
-    return parse_messages(candidates).where(F.col("event_type") == spec.event_type)
+    """Screen and keep the messages of one type. Those that cannot name it aren't even parsed."""
+    candidates = messages.where(may_hold_string(payload_text(), spec.event_type))
+    return screen_messages(candidates, [spec]).where(F.col("event_type") == spec.event_type)
 
 
 def archive_body() -> Column:
-    """A routed, stamped message as one line of JSON, with its nulls and unknown keys."""
-    stamp = F.date_format("ingestion_time", STAMP_TEXT_FORMAT).cast("variant")
-    return render_with(F.col("value").cast("string"), F.col("document"), "ingestion_time", stamp)
+    """A screened, routed, stamped message as one line of JSON, with its nulls and unknown keys."""
+    text, stamp = payload_text(), F.date_format("ingestion_time", STAMP_TEXT_FORMAT)
+    lacks_only_stamp = F.col("is_regular") & ~text.contains('"ingestion_time"')
+    stamped = append_member(text, "ingestion_time", F.concat(F.lit('"'), stamp, F.lit('"')))
+    return F.when(lacks_only_stamp, stamped).otherwise(render_with(text, "ingestion_time", stamp))
 
 
 def serialize_events(messages: DataFrame, clock: Column | str | None = None) -> DataFrame:
-    """Raw messages to what the archive keeps of the routed ones, whether or not they fit a table."""
-    routed, _ = split_unrouted(parse_messages(stamp_ingestion_time(messages, clock)))
+    """Raw messages to what the archive keeps of the routed ones, fit for a table or not."""
+    routed, _ = split_unrouted(screen_messages(stamp_ingestion_time(messages, clock)))
     return routed.select("event_type", "ingestion_time", archive_body().alias("body"))
+
+
+def _parse_irregular(messages: DataFrame) -> DataFrame:
+    text, regular, document = payload_text(), F.col("is_regular"), F.col("document")
+    parsed = F.when(~regular, parse_strictly(F.try_validate_utf8(text)))
+    error = (
+        F.when(regular | is_object(document), None)
+        .when(F.isnotnull(document), NOT_AN_OBJECT)
+        .when(~F.is_valid_utf8(text), INVALID_UTF8)
+        .otherwise(INVALID_JSON)
+    )
+    event_type = F.when(regular, regular_event_type(text)).otherwise(as_string(sent("event_type")))
+    return with_columns_once(
+        messages.withColumn("document", parsed), {"error": error, "event_type": event_type}
+    )

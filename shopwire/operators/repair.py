@@ -8,7 +8,13 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwire.functions.json_values import append_member, as_string, is_object, parse_strictly
+from shopwire.functions.json_values import (
+    append_member,
+    as_string,
+    is_object,
+    parse_strictly,
+    single_line,
+)
 from shopwire.model import ACTIVITY
 from shopwire.operators.messages import parse_messages, sent
 
@@ -29,11 +35,12 @@ def repair_payloads(messages: DataFrame) -> DataFrame:
     parsed = parse_messages(messages.withColumn("value", unmarked))
 
     event_type = F.translate(F.trim("event_type"), string.ascii_uppercase, string.ascii_lowercase)
-    text = value.cast("string")
+    text = single_line(value.cast("string"))
     retyped = append_member(text, "event_type", F.to_json(event_type.cast("variant")))
     text = F.when(event_type != F.col("event_type"), retyped).otherwise(text)
 
     metadata = as_string(sent("metadata"))
     is_quoted = (event_type == ACTIVITY.event_type) & is_object(parse_strictly(metadata))
     text = F.when(is_quoted, append_member(text, "metadata", metadata)).otherwise(text)
-    return parsed.withColumn("value", text.cast("binary")).select(*messages.columns)
+    repaired = F.when(F.isnotnull("event_type"), text.cast("binary")).otherwise(value)
+    return parsed.withColumn("value", repaired).select(*messages.columns)

@@ -1,11 +1,12 @@
-"""Ordered work per key that never puts all of a key's rows into one task.
+"""Ordered work per key that never puts all of a hot key's rows into one task.
 
 A plain window over ``user_id`` would sort the guest account's whole history on one core. These
-operators cut each key's rows into slices, usually hours, and work on the slices in parallel. Only a
-summary of one or two rows per slice goes to a window over the whole key, so the size of that window
-depends on the time span and not on the traffic. Results are those of the plain window.
+operators cut such a key's rows into slices and work on the slices in parallel. Only a summary of
+one or two rows per slice goes to a window over the whole key, so the size of that window depends on
+the time span and not on the traffic. Results are those of the plain window, however rows are cut.
 
-``slice_of`` must not be null and must never decrease along ``order``.
+``slice_of`` numbers the slices and must never decrease along ``order``. It is null for all rows of
+a key that needs no slicing, and None if no key does. ``hot_key_slices`` gives such a column.
 """
 
 from __future__ import annotations
@@ -15,87 +16,117 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwire.functions.times import time_slice
-from shopwire.session import materialize
+from shopwire.functions.times import DAY, time_slice
+from shopwire.operators.reshape import stack
+from shopwire.session import materialize, shuffle_tasks
 
 # An aggregate that can be applied to its own results (sum, min or max), and what it aggregates.
 type Running = tuple[Callable[[Column | str], Column], Column]
 
+_SAMPLED_SHARE = 0.01
+_SLICES_PER_TASK_AND_DAY = 4
 _BEFORE_ALL_SLICES = -(2**62)
 
 
+def hot_key_slices(keys: DataFrame, time: str) -> Column | None:
+    """Slices of ``time`` for each key that alone makes up over half of a task's fair share.
+
+    ``keys`` holds the key columns of the input. They are counted in a sample, which chooses only
+    how the work is divided. Fewer than two keys per task can be that hot, so the list is short.
+    """
+    tasks, key = shuffle_tasks(keys.sparkSession), F.xxhash64(*keys.columns)
+    counts = keys.sample(_SAMPLED_SHARE, seed=0).rollup(key.alias("key")).count()
+    largest = dict(counts.orderBy(F.desc("count")).take(2 * tasks))
+    sampled = largest.pop(None, 0)
+    hot = [hashed for hashed, rows in largest.items() if rows > sampled / tasks / 2]
+    width = DAY / (tasks * _SLICES_PER_TASK_AND_DAY)
+    return F.when(key.isin(hot), time_slice(time, width)) if hot else None
+
+
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, **totals: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_of: Column | None,
+    **totals: Running,
 ) -> DataFrame:
     """Add, under each given name, an aggregate over the key's rows up to and including this one."""
-    values = {name: value for name, (_, value) in totals.items()}
+    valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
     folded = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
-    sliced = rows.withColumns({"_slice": slice_of, **values})
 
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    def running(by: Sequence[str], along: Sequence[Column | str], until: int) -> dict[str, Column]:
+        frame = Window.partitionBy(*by).orderBy(*along).rowsBetween(Window.unboundedPreceding, until)
+        return {name: value.over(frame) for name, value in folded.items()}
+
+    if slice_of is None:
+        return valued.withColumns(running(keys, order, until=0))
+
+    sliced = valued.withColumn("_slice", slice_of)
     carried_in = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where(F.isnotnull("_slice"))
+        .groupBy(*keys, "_slice")
         .agg(*(value.alias(name) for name, value in folded.items()))
-        .withColumns({name: value.over(earlier) for name, value in folded.items()})
+        .withColumns(running(keys, ["_slice"], until=-1))
         .dropna(how="all", subset=list(totals))
         .withColumn("_carried", F.lit(True))
     )
-
     is_own_row = F.isnull("_carried")
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(is_own_row, *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     return (
-        sliced.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns({name: value.over(so_far) for name, value in folded.items()})
+        stack([sliced, carried_in])
+        .withColumns(running([*keys, "_slice"], [is_own_row, *order], until=0))
         .where(is_own_row)
         .drop("_slice", "_carried")
     )
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column | None
 ) -> DataFrame:
     """Add ``previous`` and ``next``: the ``order`` columns of the key's adjacent rows, as structs.
 
     ``order`` must be unique within a key.
     """
-    step = F.struct(*order)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = rows.withColumn("_slice", slice_of).withColumns(
-        {"previous": F.lag(step).over(in_slice), "next": F.lead(step).over(in_slice)}
-    )
+
+    def neighbours(*within: Column) -> dict[str, Column]:
+        step, window = F.struct(*order), Window.partitionBy(*keys, *within).orderBy(*order)
+        return {"previous": F.lag(step).over(window), "next": F.lead(step).over(window)}
+
+    if slice_of is None:
+        return rows.withColumns(neighbours())
+
+    own_slice = F.col("_slice")
+    local = rows.withColumn("_slice", slice_of).withColumns(neighbours(own_slice))
     # The first and last rows of a key's slices meet to find each other; the rest stay spread out.
-    inner_slice = F.when(F.isnotnull("previous") & F.isnotnull("next"), F.col("_slice"))
-    across = Window.partitionBy(*keys, inner_slice).orderBy(*order)
-    return local.withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(step).over(across)),
-            "next": F.coalesce("next", F.lead(step).over(across)),
-        }
-    ).drop("_slice")
+    inner_slice = F.when(F.isnotnull("previous") & F.isnotnull("next"), own_slice)
+    completed = {name: F.coalesce(name, across) for name, across in neighbours(own_slice).items()}
+    return local.withColumn("_slice", inner_slice).withColumns(completed).drop("_slice")
 
 
 def look_back(
-    probes: DataFrame, facts: DataFrame, key: str, time: str, **totals: Running
+    probes: DataFrame,
+    facts: DataFrame,
+    key: str,
+    time: str,
+    slice_of: Column | None,
+    **totals: Running,
 ) -> DataFrame:
     """An as-of join: give each probe aggregates over its key's facts at or before its time.
 
     Both sides have the columns ``key`` and ``time``, and nulls in them match nothing. The two are
     merged into one timeline rather than paired, so the work is linear in their rows.
     """
-    instants = (
-        facts.dropna(subset=[key, time])
-        .groupBy(key, time)
-        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in totals.items()))
-    )
-    timeline = probes.withColumn("_probe", F.hash("*")).unionByName(
-        instants, allowMissingColumns=True
-    )
-    # Undated probes are scattered ahead of all facts, where they find nothing and crowd no task.
-    slice_of = F.coalesce(time_slice(time), F.col("_probe") + _BEFORE_ALL_SLICES)
+    values = (value.alias(name) for name, (_, value) in totals.items())
+    dated = facts.dropna(subset=[key, time]).select(key, time, *values)
+    if slice_of is not None:
+        # No slice can split the facts of one instant, so those are combined beforehand.
+        folded = (aggregate(name).alias(name) for name, (aggregate, _) in totals.items())
+        instants = dated.where(F.isnotnull(slice_of)).groupBy(key, time).agg(*folded)
+        dated = dated.where(F.isnull(slice_of)).unionByName(instants)
+        # Undated probes are scattered ahead of all facts, where they find nothing.
+        scattered = F.col("_probe") % (8 * shuffle_tasks(probes.sparkSession)) + _BEFORE_ALL_SLICES
+        slice_of = F.when(F.isnull(time), scattered).otherwise(slice_of)
+
+    timeline = stack([probes.withColumn("_probe", F.hash("*")), dated])
     running = {name: (aggregate, F.col(name)) for name, (aggregate, _) in totals.items()}
     answered = with_running(timeline, [key], [time, "_probe"], slice_of, **running)
     return answered.where(F.isnotnull("_probe")).drop("_probe")

@@ -1,4 +1,8 @@
-"""Fit parsed messages to their table's schema and decide which of them are accepted."""
+"""Fit screened messages to their table's schema and decide which of them are accepted.
+
+A regular payload is known to fit, so Spark's plain JSON reader types it. Any other is taken apart
+and checked field by field. Messages must have been screened with the ``specs`` given here.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +18,9 @@ from shopwire.functions.json_values import as_type, is_present, unpack
 from shopwire.model import SPECS, EventSpec
 from shopwire.operators.messages import (
     is_routed,
-    parse_messages,
+    payload_text,
     route,
+    screen_messages,
     sent,
     stamp_ingestion_time,
     with_columns_once,
@@ -26,48 +31,43 @@ TYPE_MISMATCH = "type_mismatch"
 MISSING_REQUIRED = "missing_required"
 
 
-def conform(parsed: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
-    """Add one struct per event type, named after it, with the typed fields of such a message.
+def conform(screened: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
+    """Validate, and add one struct per event type, named after it, with the typed fields.
 
     Unknown keys are left out. A field that is absent or doesn't fit is null, or empty if a list.
     """
-    return _conform(parsed, specs).drop(*map(_parts, specs))
+    events = {spec.event_type: _event(spec) for spec in specs}
+    return _with_reason(screened, specs, events)
 
 
-def validate(parsed: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
-    """Conform parsed messages and give each its verdict.
+def validate(screened: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
+    """Add ``reason``, the first ground for rejecting a message, or null if it is accepted.
 
-    ``reason`` is the first ground for rejecting the message, or null if it is accepted. Unknown
-    keys and values outside a declared domain are no ground.
+    Unknown keys and values outside a declared domain are no ground.
     """
-    reason = F.coalesce("error", F.when(~is_routed(), UNROUTED), *map(_first_problem, specs))
-    return with_columns_once(_conform(parsed, specs), {"reason": reason}).drop(*map(_parts, specs))
+    return _with_reason(screened, specs, {})
 
 
-def faulty_fields(parsed: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
+def faulty_fields(screened: DataFrame, specs: Sequence[EventSpec] = SPECS) -> DataFrame:
     """Repeat each routed message for every ``field`` that has a ``problem``; others give no row.
 
     Nested names are dotted, and the fields inside one that doesn't fit are not checked.
     """
-    faults = [
-        _if_type(spec, F.when(found, F.array(F.lit(name), F.lit(problem))))
-        for spec in specs
-        for problem, checks in _checks(spec).items()
-        for name, found in checks.items()
-    ]
-    listed = _conform(parsed, specs).withColumn("_fault", F.explode(F.array_compact(F.array(faults))))
-    fault = F.col("_fault")
-    return listed.select(*parsed.columns, fault[0].alias("field"), fault[1].alias("problem"))
+    faults = F.array_compact(F.coalesce(*map(_faults, specs)))
+    suspects = _taken_apart(screened.where(~F.col("is_regular")), specs)
+    return suspects.select(*screened.columns, F.inline(faults))
 
 
-def judge_messages(messages: DataFrame, clock: Column | str | None = None) -> DataFrame:
-    """Stamp, parse and validate raw messages. No row is dropped."""
-    return validate(parse_messages(stamp_ingestion_time(messages, clock)))
+def judge_messages(
+    messages: DataFrame, clock: Column | str | None = None, specs: Sequence[EventSpec] = SPECS
+) -> DataFrame:
+    """Stamp, screen and conform raw messages. No row is dropped."""
+    return conform(screen_messages(stamp_ingestion_time(messages, clock), specs), specs)
 
 
 def accepted_rows(judged: DataFrame, spec: EventSpec, *also: str) -> DataFrame:
     """The accepted messages of one type as rows of its table, followed by the ``also`` columns."""
-    accepted = judged.where(F.isnull("reason") & F.isnotnull(spec.event_type))
+    accepted = judged.where(F.isnull("reason") & (F.col("event_type") == spec.event_type))
     typed = spec.message_schema.names
     columns = [f"{spec.event_type}.{name}" if name in typed else name for name in spec.schema.names]
     return accepted.select(*columns, *also)
@@ -78,37 +78,59 @@ def accepted_events(
 ) -> DataFrame:
     """Raw messages to rows of one table, skipping the work that only the other types need."""
     routed = route(stamp_ingestion_time(messages, clock), spec)
-    return accepted_rows(validate(routed, [spec]), spec, *also)
+    return accepted_rows(conform(routed, [spec]), spec, *also)
 
 
-def rejected_records(judged: DataFrame) -> DataFrame:
+def rejected_rows(judged: DataFrame) -> DataFrame:
     """The messages that reach no table, with their original bytes and the reason."""
     rejected = judged.where(F.isnotnull("reason"))
     return rejected.select("message_id", "value", "event_type", "reason", "ingestion_time")
 
 
-def _conform(parsed: DataFrame, specs: Sequence[EventSpec]) -> DataFrame:
-    """Add, per event type, the message's known parts as they were sent and as typed values."""
+def rejected_records(messages: DataFrame, clock: Column | str | None = None) -> DataFrame:
+    """Raw messages to rows of the reject log, skipping the work that only the tables need."""
+    screened = screen_messages(stamp_ingestion_time(messages, clock))
+    return rejected_rows(validate(screened.where(~F.col("is_regular"))))
+
+
+def _with_reason(
+    screened: DataFrame, specs: Sequence[EventSpec], also: dict[str, Column]
+) -> DataFrame:
+    reason = F.coalesce("error", F.when(~is_routed(), UNROUTED), *map(_first_problem, specs))
+    judged = with_columns_once(_taken_apart(screened, specs), {"reason": reason, **also})
+    return judged.drop(*map(_parts, specs), *map(_typed, specs))
+
+
+def _taken_apart(screened: DataFrame, specs: Sequence[EventSpec]) -> DataFrame:
+    """Add, per event type, a document's known parts as they were sent and as typed values."""
     document = F.col("document")
     parts = {_parts(spec): _if_type(spec, unpack(document, spec.message_schema)) for spec in specs}
-    typed = {spec.event_type: _typed_row(spec) for spec in specs}
-    return parsed.withColumns(parts).withColumns(typed)
+    return screened.withColumns(parts).withColumns({_typed(s): _typed_parts(s) for s in specs})
 
 
 def _parts(spec: EventSpec) -> str:
     return f"_{spec.event_type}_parts"
 
 
-# The next three are cached because each takes hundreds of calls into the JVM to build.
+def _typed(spec: EventSpec) -> str:
+    return f"_{spec.event_type}_typed"
+
+
+def _event(spec: EventSpec) -> Column:
+    as_sent = F.from_json(payload_text(), spec.message_schema.simpleString())
+    return _if_type(spec, F.when(F.col("is_regular"), as_sent).otherwise(F.col(_typed(spec))))
+
+
+# The next four are cached because each takes hundreds of calls into the JVM to build.
 
 
 @cache
-def _typed_row(spec: EventSpec) -> Column:
+def _typed_parts(spec: EventSpec) -> Column:
     parts, columns = F.col(_parts(spec)), []
     for field in spec.message_schema:
         value = as_type(parts[field.name], field.dataType)
         if isinstance(field.dataType, ArrayType):
-            value = F.when(F.isnull(parts[field.name]), F.array()).otherwise(value)
+            value = F.coalesce(value, F.array())
         columns.append(value.alias(field.name))
     return F.when(F.isnotnull(parts), F.struct(*columns))
 
@@ -129,14 +151,24 @@ def _first_problem(spec: EventSpec) -> Column:
         for problem, checks in _checks(spec).items()
         if checks
     ]
-    return _if_type(spec, F.coalesce(*found))
+    return F.when(F.isnotnull(_parts(spec)), F.coalesce(*found))
+
+
+@cache
+def _faults(spec: EventSpec) -> Column:
+    found = [
+        F.when(failed, F.struct(F.lit(name).alias("field"), F.lit(problem).alias("problem")))
+        for problem, checks in _checks(spec).items()
+        for name, failed in checks.items()
+    ]
+    return F.when(F.isnotnull(_parts(spec)), F.array(*found))
 
 
 def _type_checks(spec: EventSpec) -> Iterator[tuple[str, Column]]:
     """The dotted name and the mismatch test of each column and of each field nested in one."""
     for column in spec.message_schema:
         name, data_type = column.name, column.dataType
-        parts, typed = F.col(f"{_parts(spec)}.{name}"), F.col(f"{spec.event_type}.{name}")
+        parts, typed = F.col(f"{_parts(spec)}.{name}"), F.col(f"{_typed(spec)}.{name}")
         if isinstance(data_type, ArrayType):
             yield name, _lost(sent(name), parts) | F.exists(typed, F.isnull)
             for field in data_type.elementType.names:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwire.analytics import activity, customers, estimates, lookups
 from shopwire.functions.times import utc
+from shopwire.model import ACTIVITY
 from shopwire.plans.workspace import FIRST_DAY, LAST_DAY, PERIOD_END, PERIOD_START, Workspace
-from shopwire.sources.datasets import read_activity, read_orders
-from shopwire.sources.loads import partition_writer
+from shopwire.sources.datasets import read_activity, read_orders, read_table
+from shopwire.sources.loads import load_writer
 
 GUEST_ACCOUNT = "7c1e5a90-3b2d-4f68-9a47-d05e8c6b21f3"
 
@@ -25,8 +26,8 @@ def user_interactions(
     activity_type: str | None = "view_product",
 ) -> DataFrame:
     """Look up the actions of a user or of one kind in a range."""
-    events = read_activity(spark, data_dir)
-    return lookups.user_interactions(events, start, end, user_id, activity_type)
+    table = read_table(spark, data_dir, ACTIVITY)
+    return lookups.user_interactions(table, start, end, user_id, activity_type)
 
 
 def activity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def approx_active_users(
     """Store a sketch of users per day and platform, and estimate longer periods from those alone."""
     path = f"{Workspace(spark, output_dir).folder}/user_sketches"
     sketches = estimates.daily_user_sketches(read_activity(spark, data_dir))
-    partition_writer(sketches, "day").parquet(path)
+    load_writer(sketches, "day").parquet(path)
     stored = spark.read.schema(estimates.SKETCH_SCHEMA).parquet(path)
     return estimates.active_users_from_sketches(stored)
 

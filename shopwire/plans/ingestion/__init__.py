@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopwire.model import ACTIVITY, INVENTORY, ORDERS, EventSpec
 from shopwire.operators.reshape import flatten, per_table
-from shopwire.operators.validation import judge_messages, rejected_records
+from shopwire.operators.validation import rejected_records
 from shopwire.plans.workspace import Workspace
 from shopwire.sources.datasets import read_all_events, read_backlog, stream_backlog
 from shopwire.sources.messages import BROKER_CLOCK
@@ -71,8 +71,8 @@ def quarantine_rejected_messages(
 ) -> DataFrame:
     """Store the messages that reach no table, and list them with their bytes in hexadecimal."""
     rejects = Workspace(spark, output_dir).warehouse.rejects
-    judged = judge_messages(read_backlog(spark, data_dir), BROKER_CLOCK)
-    rejects.append(rejected_records(judged), "backlog")
+    rejected = rejected_records(read_backlog(spark, data_dir), BROKER_CLOCK)
+    rejects.append(rejected, "backlog")
     return rejects.read().select(
         "message_id", "event_type", "reason", "ingestion_time", F.hex("value").alias("value_hex")
     )

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwire.operators.messages import parse_messages
 from shopwire.quality import messages as reports
 from shopwire.sources.datasets import read_backlog
 
 
 def count_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages that aren't a JSON object, by cause."""
-    return reports.count_invalid_messages(parse_messages(read_backlog(spark, data_dir)))
+    return reports.count_invalid_messages(read_backlog(spark, data_dir))
 
 
 def validate_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the routed messages that fail on each field."""
-    return reports.schema_violations(parse_messages(read_backlog(spark, data_dir)))
+    return reports.schema_violations(read_backlog(spark, data_dir))
 
 
 def unrouted_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the event types for which there is no route."""
-    return reports.unrouted_event_types(parse_messages(read_backlog(spark, data_dir)))
+    return reports.unrouted_event_types(read_backlog(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the keys that producers send but the tables leave out."""
-    return reports.schema_drift(parse_messages(read_backlog(spark, data_dir)))
+    return reports.schema_drift(read_backlog(spark, data_dir))
+
+
+def repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the messages that the broker or a producer sent again."""
+    return reports.repeated_messages(read_backlog(spark, data_dir))

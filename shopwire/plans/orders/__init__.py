@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwire.analytics import lookups, orders, products
 from shopwire.functions.times import utc
+from shopwire.model import ORDERS
 from shopwire.plans.workspace import FIRST_DAY, LAST_DAY
-from shopwire.sources.datasets import read_orders
+from shopwire.sources.datasets import read_orders, read_table
 
 
 def order_history(
@@ -22,7 +23,8 @@ def order_history(
     customer_id: str | None = None,
 ) -> DataFrame:
     """Look up the status messages of the orders placed in a range."""
-    return lookups.order_history(read_orders(spark, data_dir), start, end, status, customer_id)
+    table = read_table(spark, data_dir, ORDERS)
+    return lookups.order_history(table, start, end, status, customer_id)
 
 
 def current_order_status(spark: SparkSession, data_dir: str) -> DataFrame:

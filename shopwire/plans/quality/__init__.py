@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwire.analytics.estimates import lag_quantiles
-from shopwire.functions.times import WEEK
+from shopwire.functions.times import MINUTE, WEEK
 from shopwire.model import ACTIVITY, INVENTORY
 from shopwire.plans.workspace import PERIOD_END, PERIOD_START
 from shopwire.quality import arrivals, tables
@@ -46,6 +46,26 @@ def order_status_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.order_status_regressions(read_orders(spark, data_dir))
 
 
+def order_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders whose customer, date, items, address or total changed between messages."""
+    return tables.order_amendments(read_orders(spark, data_dir))
+
+
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings of statuses, countries, reasons, activities and platforms."""
+    return tables.label_spellings(read_all_events(spark, data_dir))
+
+
+def warehouse_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which warehouses report late, without times or with wrong ones."""
+    return arrivals.warehouse_reporting(read_inventory(spark, data_dir))
+
+
+def ingestion_pauses(spark: SparkSession, data_dir: str, *, minutes: int = 60) -> DataFrame:
+    """List the exact stretches in which a table got no rows for longer than some minutes."""
+    return arrivals.ingestion_pauses(read_all_events(spark, data_dir), minutes * MINUTE)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days it takes until an event day is complete."""
     return arrivals.late_arrivals(read_all_events(spark, data_dir))
@@ -63,6 +83,6 @@ def ingestion_volume_alerts(
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the delay until ingestion, except for orders, whose time isn't that of the message."""
+    """Estimate the delay until ingestion, except for orders, whose time isn't the message's."""
     timed = {spec: read_events(spark, data_dir, spec) for spec in (INVENTORY, ACTIVITY)}
     return lag_quantiles(timed)

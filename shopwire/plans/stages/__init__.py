@@ -43,7 +43,7 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the deliveries that are JSON objects, as text."""
-    return _with_text(messages.drop_invalid_messages(_parsed(spark, data_dir)))
+    return _with_text(messages.drop_invalid_messages(_screened(spark, data_dir)))
 
 
 def stamp_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def route_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid deliveries that take no route, as text."""
-    _, unrouted = messages.split_unrouted(_parsed(spark, data_dir))
+    _, unrouted = messages.split_unrouted(_screened(spark, data_dir))
     return _with_text(unrouted)
 
 
@@ -101,7 +101,7 @@ def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_paths(spark: SparkSession, data_dir: str, *, base: str = DEFAULT_BASE) -> DataFrame:
     """Name the routed deliveries in the archive, and count those that share each name."""
-    routed, _ = messages.split_unrouted(_parsed(spark, data_dir))
+    routed, _ = messages.split_unrouted(_screened(spark, data_dir))
     path = archive_path(F.col("event_type"), F.col("ingestion_time"), base)
     return routed.groupBy(path.alias("path")).agg(F.count("*").alias("events"))
 
@@ -119,6 +119,10 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.parse_messages(_stamped(spark, data_dir))
 
 
+def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.screen_messages(_stamped(spark, data_dir))
+
+
 def _routed(spark: SparkSession, data_dir: str, spec: EventSpec) -> DataFrame:
     return messages.route(_stamped(spark, data_dir), spec)
 
@@ -134,5 +138,5 @@ def _conformed(spark: SparkSession, data_dir: str, spec: EventSpec) -> DataFrame
 
 
 def _faulty_fields(spark: SparkSession, data_dir: str, problem: str) -> DataFrame:
-    faults = validation.faulty_fields(_parsed(spark, data_dir))
+    faults = validation.faulty_fields(_screened(spark, data_dir))
     return faults.where(F.col("problem") == problem).select("message_id", "event_type", "field")

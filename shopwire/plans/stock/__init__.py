@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwire.analytics import lookups, stock, supply
 from shopwire.functions.times import utc
+from shopwire.model import INVENTORY
 from shopwire.plans.workspace import PERIOD_END, THREE_DAYS_AGO
-from shopwire.sources.datasets import read_inventory, read_orders
+from shopwire.sources.datasets import read_inventory, read_orders, read_table
 
 BEST_SELLER = "e4b07d52-91ac-4c3e-b6f8-2a7d19c05e64"
 
@@ -24,8 +25,8 @@ def stock_movements(
     warehouse_id: str | None = None,
 ) -> DataFrame:
     """Look up the movements of a product or warehouse in a range."""
-    inventory = read_inventory(spark, data_dir)
-    return lookups.stock_movements(inventory, start, end, product_id, warehouse_id)
+    table = read_table(spark, data_dir, INVENTORY)
+    return lookups.stock_movements(table, start, end, product_id, warehouse_id)
 
 
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shopwire.maintenance.redrive import redrive_outcomes, redrive_rejects
 from shopwire.model import ORDERS, EventSpec
 from shopwire.operators import layout
 from shopwire.operators.reshape import flatten, per_table
-from shopwire.operators.validation import accepted_events, judge_messages, rejected_records
+from shopwire.operators.validation import accepted_events, rejected_records
 from shopwire.plans.workspace import PERIOD_END, THREE_DAYS_AGO, Workspace
 from shopwire.quality.layout import clustering_report
 from shopwire.sources.datasets import read_all_events, read_backlog, read_orders
@@ -99,8 +99,8 @@ def redrive_rejected_messages(
 ) -> DataFrame:
     """Quarantine the backlog's rejects, load those that can be repaired, and list each outcome."""
     warehouse = Workspace(spark, output_dir).warehouse
-    judged = judge_messages(read_backlog(spark, data_dir), BROKER_CLOCK)
-    warehouse.rejects.append(rejected_records(judged), "backlog")
+    rejected = rejected_records(read_backlog(spark, data_dir), BROKER_CLOCK)
+    warehouse.rejects.append(rejected, "backlog")
     redrive_rejects(warehouse)
     return redrive_outcomes(warehouse).drop("value")
 

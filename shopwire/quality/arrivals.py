@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwire.functions.times import HOUR, WEEK, hour_start, in_range, utc
+from shopwire.functions.times import (
+    HOUR,
+    WEEK,
+    hour_start,
+    in_range,
+    seconds_between,
+    time_slice,
+    utc,
+)
 from shopwire.model import EventSpec
 from shopwire.operators.reshape import fill_with_zeros, per_table
 
@@ -30,7 +38,8 @@ def late_arrivals(tables: Mapping[EventSpec, DataFrame]) -> DataFrame:
         )
 
     day = ["table_name", "event_date"]
-    counts = per_table(tables, delays).groupBy(*day, "days_late").agg(F.count("*").alias("row_count"))
+    by_delay = per_table(tables, delays).groupBy(*day, "days_late")
+    counts = by_delay.agg(F.count("*").alias("row_count"))
     whole_day = Window.partitionBy(*day)
     arrived = F.sum("row_count").over(whole_day.orderBy("days_late"))
     return counts.withColumn("share_arrived", arrived / F.sum("row_count").over(whole_day))
@@ -72,3 +81,41 @@ def volume_alerts(
         .where(in_range("ingestion_hour", start, end))
         .withColumn("alert", alert)
     )
+
+
+def ingestion_pauses(tables: Mapping[EventSpec, DataFrame], longer_than: timedelta) -> DataFrame:
+    """The stretches in which a table got no rows, from the last stamp before to the first after.
+
+    Such a pause cannot lie inside an interval of ``longer_than``, so only the first and last stamp
+    of each interval are sorted.
+    """
+
+    def intervals(events: DataFrame, _: EventSpec) -> DataFrame:
+        return events.groupBy(time_slice("ingestion_time", longer_than).alias("interval")).agg(
+            F.min("ingestion_time").alias("resumed_at"), F.max("ingestion_time").alias("last")
+        )
+
+    paused_at = F.lag("last").over(Window.partitionBy("table_name").orderBy("interval"))
+    return (
+        per_table(tables, intervals)
+        .select("table_name", paused_at.alias("paused_at"), "resumed_at")
+        .where(F.col("resumed_at") > F.col("paused_at") + longer_than)
+        .withColumn("minutes", seconds_between("paused_at", "resumed_at") / 60)
+    )
+
+
+def warehouse_reporting(inventory: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
+    """How promptly and precisely each warehouse reports, and so how far its stock can be trusted.
+
+    Many movements ``on_the_hour`` mean that a warehouse sends rounded times, and many that are
+    ``dated_ahead`` of their ingestion mean that its clock is off.
+    """
+    time, stamp = F.col("timestamp"), F.col("ingestion_time")
+    return inventory.groupBy("warehouse_id").agg(
+        F.count("*").alias("movements"),
+        F.count_if(F.isnull(time)).alias("undated"),
+        F.count_if(time > stamp).alias("dated_ahead"),
+        F.count_if(time < stamp - late_after).alias("late"),
+        F.count_if(time == hour_start(time)).alias("on_the_hour"),
+        F.max(stamp).alias("last_report_time"),
+    )

@@ -1,51 +1,83 @@
-"""What producers get wrong. Each report takes parsed messages and counts every delivery."""
+"""What producers get wrong. Each report takes raw messages and counts every delivery."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shopwire.functions.json_values import elements, json_kind, members
+from shopwire.functions.regular_payloads import is_regular
 from shopwire.model import SPECS, EventSpec
-from shopwire.operators.messages import PARSE_ERRORS, sent, split_unrouted
+from shopwire.operators.messages import (
+    PARSE_ERRORS,
+    parse_messages,
+    payload_text,
+    screen_messages,
+    sent,
+    split_unrouted,
+)
 from shopwire.operators.validation import faulty_fields
 
 
-def count_invalid_messages(parsed: DataFrame) -> DataFrame:
+def count_invalid_messages(messages: DataFrame) -> DataFrame:
     """One row with the number of messages, and of those that aren't a JSON object, by cause."""
-    return parsed.agg(
+    return screen_messages(messages).agg(
         F.count("*").alias("messages"),
         F.count("error").alias("invalid_messages"),
         *(F.count_if(F.col("error") == cause).alias(cause) for cause in PARSE_ERRORS),
     )
 
 
-def schema_violations(parsed: DataFrame) -> DataFrame:
+def schema_violations(messages: DataFrame) -> DataFrame:
     """How many routed messages have each field in the wrong type, or lack a required one."""
-    faults = faulty_fields(parsed).groupBy("event_type", "field", "problem")
+    faults = faulty_fields(screen_messages(messages)).groupBy("event_type", "field", "problem")
     return faults.agg(F.count("*").alias("messages"))
 
 
-def unrouted_event_types(parsed: DataFrame) -> DataFrame:
+def unrouted_event_types(messages: DataFrame) -> DataFrame:
     """What the well-formed messages that match no route have as ``event_type``, and since when."""
-    _, unrouted = split_unrouted(parsed)
+    _, unrouted = split_unrouted(screen_messages(messages))
     return unrouted.groupBy(
         json_kind(sent("event_type")).alias("json_kind"),
         F.col("event_type").alias("type_name"),
     ).agg(*_sightings())
 
 
-def schema_drift(parsed: DataFrame) -> DataFrame:
+def schema_drift(messages: DataFrame) -> DataFrame:
     """The keys that routed messages carry but their table leaves out, and since when."""
+    suspects = messages.where(~is_regular(payload_text(), SPECS, unknown_key=False))
     of_type = [F.when(F.col("event_type") == s.event_type, _unknown_keys(s)) for s in SPECS]
     return (
-        parsed.select("event_type", "publish_time", F.inline(F.coalesce(*of_type)))
+        parse_messages(suspects)
+        .select("event_type", "publish_time", F.inline(F.coalesce(*of_type)))
         .groupBy("event_type", "parent", "key_name", "json_kind")
         .agg(*_sightings())
     )
 
 
+def repeated_messages(messages: DataFrame) -> DataFrame:
+    """Per day, how many deliveries repeat an earlier one, and whose doing that is.
+
+    The broker has ``redelivered`` a message if its id repeats. A producer has ``resent`` it if the
+    same payload came before under another id, which dropping redeliveries would not catch.
+    """
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
+    payloads = messages.groupBy(digest, F.to_date("publish_time").alias("publish_date")).agg(
+        F.count("*").alias("deliveries"), F.count_distinct("message_id").alias("ids")
+    )
+    is_new = F.col("publish_date") == F.min("publish_date").over(Window.partitionBy("digest"))
+    return (
+        payloads.withColumn("is_new", is_new)
+        .groupBy("publish_date")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            (F.sum("deliveries") - F.sum("ids")).alias("redelivered"),
+            (F.sum("ids") - F.count_if("is_new")).alias("resent"),
+        )
+    )
+
+
 def _unknown_keys(spec: EventSpec) -> Column:
     """A message's distinct unknown keys, at the top level and inside the known nested columns."""
     found = [_unknown_members(F.array(members(F.col("document"))), spec.schema, parent="")]

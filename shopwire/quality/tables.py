@@ -4,31 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shopwire.functions.aggregates import total
-from shopwire.model import (
-    BIGINT,
-    DOUBLE,
-    MOVEMENT_REASONS,
-    ORDER_PROGRESS,
-    QUANTITY_RANGE,
-    STRING,
-    TIMESTAMP,
-    EventSpec,
-)
+from shopwire.model import MOVEMENT_REASONS, ORDER_PROGRESS, QUANTITY_RANGE, STRING, EventSpec
 from shopwire.operators.bags import count_copies
 from shopwire.operators.joins import lookup
 from shopwire.operators.orders import current_orders, item_count, status_rank
-from shopwire.operators.reshape import fill_with_zeros, per_table, stack
+from shopwire.operators.reshape import per_table, stack
 
 # Half a cent: totals that differ by less agree.
 AMOUNT_TOLERANCE = 0.005
 
-# A profile groups the values of all fields together, each in the slot of its own type.
-_VALUE_SLOTS = {STRING: "text", BIGINT: "whole", DOUBLE: "real", TIMESTAMP: "time"}
+# What should be the same in all status messages of an order.
+ORDER_TERMS = ("customer_id", "order_date", "items", "shipping_address", "total_amount")
+
+# The free-text fields that reports group by, per event type.
+LABEL_FIELDS = {
+    "order": ("status", "shipping_address.country"),
+    "inventory": ("reason",),
+    "user_activity": ("activity_type", "metadata.platform"),
+}
 
 
 def check_value_domains(inventory: DataFrame) -> DataFrame:
@@ -42,24 +40,14 @@ def check_value_domains(inventory: DataFrame) -> DataFrame:
 
 def profile_tables(tables: Mapping[EventSpec, DataFrame]) -> DataFrame:
     """Count the values, nulls, empty strings and exact distinct values of every plain field."""
-    copies = F.col("count")
-    has_value = F.coalesce(*(F.when(F.isnotnull(s), True) for s in _VALUE_SLOTS.values()))
-    values = per_table(tables, _field_values)
-    distinct = values.groupBy(*values.columns).count()
-    counts = distinct.select(
-        "table_name",
-        "field",
-        copies.alias("value_count"),
-        F.when(F.isnull(has_value), copies).alias("null_count"),
-        F.when(F.col("text") == "", copies).alias("empty_count"),
-        has_value.cast("bigint").alias("distinct_count"),
-    )
 
-    def field_names(events: DataFrame, spec: EventSpec) -> DataFrame:
-        names = [name for fields in _plain_fields(spec).values() for name in fields]
-        return events.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(names)).alias("field"))
+    def profile(events: DataFrame, spec: EventSpec) -> DataFrame:
+        return stack(
+            _profile(events.select(F.explode(name).alias(name)) if name else events, fields)
+            for name, fields in _plain_fields(spec).items()
+        )
 
-    return fill_with_zeros(counts, per_table(tables, field_names))
+    return per_table(tables, profile)
 
 
 def check_relationships(orders: DataFrame, inventory: DataFrame, activity: DataFrame) -> DataFrame:
@@ -113,6 +101,39 @@ def order_status_regressions(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_amendments(orders: DataFrame) -> DataFrame:
+    """The orders whose messages differ in more than their status, and what they differ in."""
+
+    def differs(name: str) -> Column:
+        # Inside a struct, null takes part in the comparison.
+        return F.min(F.struct(name)) != F.max(F.struct(name))
+
+    flags = {f"{name}_changed": differs(name) for name in ORDER_TERMS}
+    compared = orders.groupBy("order_id").agg(
+        F.count("*").alias("messages"), *(flag.alias(name) for name, flag in flags.items())
+    )
+    return compared.where(F.greatest(*flags))
+
+
+def label_spellings(tables: Mapping[EventSpec, DataFrame]) -> DataFrame:
+    """The labels that differ from a more common one only in case, spaces, dashes or underscores.
+
+    Reports compare text exactly, so these are the rows that they miss or count apart.
+    """
+
+    def labels(events: DataFrame, spec: EventSpec) -> DataFrame:
+        fields = list(LABEL_FIELDS[spec.event_type])
+        values = F.map_from_arrays(F.lit(fields), F.array(*fields))
+        return events.select(F.explode(values).alias("field", "spelling")).dropna()
+
+    counts = per_table(tables, labels).groupBy("table_name", "field", "spelling")
+    plain = F.lower(F.regexp_replace("spelling", r"[ \t\n\r_-]", ""))
+    alike = Window.partitionBy("table_name", "field", plain).orderBy(F.desc("row_count"), "spelling")
+    usual = {f"usual_{name}": F.first(name).over(alike) for name in ("spelling", "row_count")}
+    compared = counts.agg(F.count("*").alias("row_count")).withColumns(usual)
+    return compared.where("spelling != usual_spelling")
+
+
 def _plain_fields(spec: EventSpec) -> dict[str | None, dict[str, DataType]]:
     """The dotted names and types of the fields, by the list they are in (None for no list)."""
     fields: dict[str | None, dict[str, DataType]] = {None: {}}
@@ -127,17 +148,21 @@ def _plain_fields(spec: EventSpec) -> dict[str | None, dict[str, DataType]]:
     return fields
 
 
-def _field_values(events: DataFrame, spec: EventSpec) -> DataFrame:
-    def slotted(name: str, data_type: DataType) -> Column:
-        slots = {slot: F.lit(None).cast(kind) for kind, slot in _VALUE_SLOTS.items()}
-        slots[_VALUE_SLOTS[data_type]] = F.col(name)
-        return F.struct(F.lit(name).alias("field"), *(v.alias(slot) for slot, v in slots.items()))
+def _profile(rows: DataFrame, fields: dict[str, DataType]) -> DataFrame:
+    """A row of counts per field. All come from one scan, which shuffles only distinct values."""
+
+    def counts(name: str, data_type: DataType) -> Column:
+        empty = F.count_if(F.col(name) == "") if data_type == STRING else F.lit(0).cast("bigint")
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count("*").alias("value_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+            empty.alias("empty_count"),
+            F.count_distinct(name).alias("distinct_count"),
+        )
 
-    parts = []
-    for in_list, fields in _plain_fields(spec).items():
-        rows = events.select(F.explode(in_list).alias(in_list)) if in_list else events
-        parts.append(rows.select(F.inline(F.array(*map(slotted, fields, fields.values())))))
-    return stack(parts)
+    profiles = F.array(*map(counts, fields, fields.values()))
+    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def _orphans(relationship: str, source: DataFrame, target: DataFrame) -> DataFrame:

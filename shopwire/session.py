@@ -12,18 +12,20 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results depend on these: days are UTC days, the last of two equal JSON keys wins, and writing a
-# load leaves the partitions of all other loads alone.
+# Results depend on these: days are UTC days, and the last of two equal JSON keys wins.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 # These only affect speed, so a value that the cluster has chosen stays.
 DEFAULT_SETTINGS = {
     # Split a join's hot keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a join's smaller side, if it is measured to fit, rather than sort both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A batch is cached for seconds, and its mostly unique text isn't worth compressing.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams never drop late events, so their state belongs on disk rather than on the heap.
@@ -38,6 +40,11 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "256k",
 }
+# These default to hundreds of tasks. On one machine, one per core does better.
+LOCAL_TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
 
 
 def build_session(app_name: str = "shopwire") -> SparkSession:
@@ -51,8 +58,7 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = DEFAULT_SETTINGS
     if _is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        defaults = defaults | LOCAL_SETTINGS | listing
+        defaults = defaults | LOCAL_SETTINGS | dict.fromkeys(LOCAL_TASK_COUNTS, cores)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -61,6 +67,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new path inside the shared checkpoint folder, which every executor can reach."""
     return f"{_checkpoint_root(spark).rstrip('/')}/shopwire-{uuid.uuid4().hex}"

@@ -28,7 +28,7 @@ from shopwire.model import EVENT_TYPES
 from shopwire.operators.messages import with_columns_once
 from shopwire.session import configure
 from shopwire.sources.files import list_names
-from shopwire.sources.loads import check_load_id, no_rows, partition_writer
+from shopwire.sources.loads import check_load_id, load_writer, no_rows
 
 # The folder levels below the event type, with the date pattern of each.
 _TIME_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH", "minute": "mm"}
@@ -57,9 +57,8 @@ class Archive:
             "body",
             "event_type",
             *(F.date_format("ingestion_time", _TIME_FOLDERS[name]).alias(name) for name in levels),
-            F.lit(check_load_id(load_id)).alias("load_id"),
         )
-        writer = partition_writer(lines, "event_type", *levels, "load_id")
+        writer = load_writer(lines, "event_type", *levels, load_id=check_load_id(load_id))
         writer.text(self.root, compression=self.compression)
 
     def scan(
@@ -159,13 +158,18 @@ def scan_event_files(
     ).select("path", "event_type", "ingestion_time", "body")
 
 
+def as_messages(files: DataFrame) -> DataFrame:
+    """Archived events as messages to judge again; the folder's type becomes ``filed_under``."""
+    return files.withColumnsRenamed({"body": "value", "event_type": "filed_under"})
+
+
 def _folders_in_range(
     spark: SparkSession, parents: list[str], start: datetime | None, end: datetime | None
 ) -> list[str]:
-    """The few folders that cover a range in trees of year, month, day and hour.
+    """A few globs that match the hours of a range in trees of year, month, day and hour.
 
-    Only the folders on the edges of the range are opened here. Those wholly inside it are left for
-    Spark to list in parallel.
+    Only the folders on the edges of the range are opened here. The hours are left for Spark to
+    list, which it does in parallel.
     """
     first = utc(start).timetuple()[:4] if start else None
     last = (utc(end) - timedelta(microseconds=1)).timetuple()[:4] if end else None
@@ -175,7 +179,7 @@ def _folders_in_range(
         if (first and period < first[:depth]) or (last and period > last[:depth]):
             return
         if depth == 4 or not any(edge and period == edge[:depth] for edge in (first, last)):
-            yield folder
+            yield folder + "/*" * (4 - depth)
             return
         for name in list_names(spark, folder):
             if (number := name.rpartition("=")[2]).isdecimal():

@@ -1,4 +1,8 @@
-"""Read a data folder: exports of the backlog, the event tables and the archive, as NAME.parquet."""
+"""Read the inputs of a plan from its ``data_dir``.
+
+That is a folder with exports of the backlog, the event tables and the archive, as NAME.parquet. For
+a plan that needs only event tables it can also be ``catalog:NAMESPACE``, to read the stored ones.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,8 @@ from shopwire.session import configure
 from shopwire.sources.files import is_smaller_than
 from shopwire.sources.messages import MESSAGE_SCHEMA, read_message_stream
 
+CATALOG = "catalog:"
+
 _BACKLOG = "raw_messages.parquet"
 _ARCHIVE = "event_archive.parquet"
 
@@ -18,11 +24,20 @@ _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 _BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
-def read_events(spark: SparkSession, data_dir: str, spec: EventSpec) -> DataFrame:
-    """The stored events of one type."""
+def read_table(spark: SparkSession, data_dir: str, spec: EventSpec) -> DataFrame:
+    """The events of one type, with their table's partition columns if it has any."""
+    if data_dir.startswith(CATALOG):
+        name = f"{data_dir.removeprefix(CATALOG)}.{spec.table}"
+        configure(spark).catalog.refreshTable(name)
+        return spark.table(name)
     return configure(spark).read.schema(spec.schema).parquet(f"{data_dir}/{spec.table}.parquet")
 
 
+def read_events(spark: SparkSession, data_dir: str, spec: EventSpec) -> DataFrame:
+    """The events of one type, with just the columns of its spec."""
+    return read_table(spark, data_dir, spec).selectExpr(*spec.schema.names)
+
+
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, data_dir, ORDERS)
 
@@ -41,26 +56,33 @@ def read_all_events(spark: SparkSession, data_dir: str) -> dict[EventSpec, DataF
 
 def read_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that wait to be ingested."""
-    path = f"{data_dir}/{_BACKLOG}"
+    path = _export_path(data_dir, _BACKLOG)
     return _spread_if_small(configure(spark).read.schema(MESSAGE_SCHEMA).parquet(path), path)
 
 
 def stream_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting messages as a stream, in micro-batches of whole files and bounded size."""
+    path = _export_path(data_dir, _BACKLOG)
     # A file stream takes a folder or a glob. The braces make a glob, which matches a file too.
     source = f"{data_dir}/{{{_BACKLOG}}}"
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     stream = read_message_stream(spark, source, maxBytesPerTrigger=str(batch_bytes))
-    return _spread_if_small(stream, f"{data_dir}/{_BACKLOG}")
+    return _spread_if_small(stream, path)
 
 
 def read_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of one file per event, as rows of ``path`` and ``body``."""
-    path = f"{data_dir}/{_ARCHIVE}"
+    path = _export_path(data_dir, _ARCHIVE)
     files = configure(spark).read.schema("path STRING, body STRING").parquet(path)
     return _spread_if_small(files, path)
 
 
+def _export_path(data_dir: str, name: str) -> str:
+    if data_dir.startswith(CATALOG):
+        raise ValueError(f"This plan needs {name}, so it can run only on a folder of exports")
+    return f"{data_dir}/{name}"
+
+
 def _spread_if_small(payloads: DataFrame, path: str) -> DataFrame:
     """Deal a small input out to all cores, since parsing JSON costs far more than moving it."""
     spark = payloads.sparkSession

@@ -13,19 +13,24 @@ mistake can be undone. The folders say enough to register the table again in an
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopwire.model import EventSpec
-from shopwire.operators.layout import cluster_within_partitions, partition_by_event_date
+from shopwire.operators.layout import (
+    cluster_within_partitions,
+    distinct_days,
+    partition_by_event_date,
+)
 from shopwire.session import configure
 from shopwire.sources.files import Versions, exists, list_names, make_folder
-from shopwire.sources.loads import check_load_id
+from shopwire.sources.loads import check_load_id, replacing_writer
 
 # How Spark spells null in the name of a partition folder.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -70,6 +75,14 @@ class EventTable:
     def name(self) -> str:
         return f"{self.namespace}.{self.spec.table}"
 
+    def stored_spec(self) -> EventSpec:
+        """The spec with the columns that the table has on storage, backfilled ones included."""
+        generation = self._generations.latest()
+        if generation is None:
+            return self.spec
+        schema = StructType.fromJson(self._generations.note(generation)["schema"])
+        return replace(self.spec, schema=schema)
+
     def create_if_needed(self) -> None:
         """Make the table usable in this session and keep any rows that are on storage."""
         generation = self._generations.latest()
@@ -93,16 +106,24 @@ class EventTable:
         if events is None:
             make_folder(self.spark, f"{generation}/loads")
         else:
-            self._write(events, "initial", f"{generation}/loads")
-        self._generations.commit(generation)
+            self._write(events.select(*self.spec.schema.names), "initial", f"{generation}/loads")
+        self._generations.commit(generation, schema=self.spec.schema.jsonValue())
         self._register(generation)
 
     def append(self, events: DataFrame, load_id: str) -> None:
-        """Add events as one load. A retry under the same id replaces its earlier attempt."""
-        already_rewritten = f"{self._generation()}/absorbed/{check_load_id(load_id)}"
-        if not exists(self.spark, already_rewritten):
-            configure(events.sparkSession)
-            self._arranged(events, load_id).write.insertInto(self.name, overwrite=True)
+        """Add events as one load. A retry under the same id replaces its earlier attempt.
+
+        Unlike ``insertInto``, this doesn't fetch all of the table's partitions for every load. It
+        goes over ``events`` more than once, so cache them if they are costly to compute.
+        """
+        generation = self._generation()
+        if exists(self.spark, f"{generation}/absorbed/{check_load_id(load_id)}"):
+            return
+        configure(events.sparkSession)
+        if days := distinct_days(events, self.spec.time_column):
+            folder = f"{generation}/loads"
+            self._write(events.select(*self.stored_spec().schema.names), load_id, folder)
+            self._add_partitions((Partition(day_name(day), load_id) for day in days), folder)
 
     def rewrite(
         self, partitions: list[Partition], change: Callable[[DataFrame], DataFrame] | None = None
@@ -117,7 +138,7 @@ class EventTable:
         folder = rewrites.draft()
         names = ["/".join(partition) for partition in partitions]
         chosen = F.concat_ws("/", day_name_of("event_date"), "load_id").isin(names)
-        events = self.read().where(chosen).select(*self.spec.schema.names)
+        events = self.read().where(chosen).drop("event_date", "load_id")
         self._write(change(events) if change else events, f"rewrite-{basename(folder)}", folder)
         # A stream that crashed just before recording a batch will write it again on restart.
         for load_id in {partition.load_id for partition in partitions}:
@@ -159,12 +180,10 @@ class EventTable:
     def _rewrites(self, generation: str) -> Versions:
         return Versions(self.spark, f"{generation}/rewrites")
 
-    def _arranged(self, events: DataFrame, load_id: str) -> DataFrame:
-        dated = partition_by_event_date(events.select(*self.spec.schema.names), self.spec)
-        return cluster_within_partitions(dated.withColumn("load_id", F.lit(load_id)), self.spec)
-
     def _write(self, events: DataFrame, load_id: str, folder: str) -> None:
-        self._arranged(events, load_id).write.partitionBy("event_date", "load_id").parquet(folder)
+        dated = partition_by_event_date(events, self.spec).withColumn("load_id", F.lit(load_id))
+        clustered = cluster_within_partitions(dated, self.spec)
+        replacing_writer(clustered, "event_date", "load_id").parquet(folder)
 
     def _register(self, generation: str) -> None:
         """Point the catalog at a generation. The property comes last and marks that as done."""
@@ -173,7 +192,7 @@ class EventTable:
         sql(f"DROP TABLE IF EXISTS {self.name}")
         sql(f"""
             CREATE TABLE {self.name} (
-                {self.spec.schema.toDDL()},
+                {self.stored_spec().schema.toDDL()},
                 event_date DATE COMMENT 'UTC date of {self.spec.time_column}',
                 load_id STRING COMMENT 'The batch or job that wrote the row')
             USING parquet
@@ -197,10 +216,13 @@ class EventTable:
         days = [name for name in list_names(self.spark, rewrite) if name.startswith("event_date=")]
         added = [Partition(_folder_value(day), f"rewrite-{basename(rewrite)}") for day in days]
         replaced = map(Partition._make, self._rewrites(generation).note(rewrite)["replaces"])
-        locations = (f"{p.clause} LOCATION {_quoted(f'{rewrite}/{p.folder}')}" for p in added)
-        self._alter("ADD IF NOT EXISTS", " ", locations)
+        self._add_partitions(added, rewrite)
         self._alter("DROP IF EXISTS", ", ", (partition.clause for partition in replaced))
 
+    def _add_partitions(self, partitions: Iterable[Partition], parent: str) -> None:
+        placed = (f"{p.clause} LOCATION {_quoted(f'{parent}/{p.folder}')}" for p in partitions)
+        self._alter("ADD IF NOT EXISTS", " ", placed)
+
     def _alter(self, action: str, separator: str, clauses: Iterable[str]) -> None:
         if listed := separator.join(clauses):
             self.spark.sql(f"ALTER TABLE {self.name} {action} {listed}")

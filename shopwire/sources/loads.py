@@ -22,17 +22,20 @@ def check_load_id(load_id: str) -> str:
     return load_id
 
 
-def partition_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """A writer that replaces the partitions it has rows for and touches no others.
+def replacing_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that replaces the partitions it has rows for and touches no others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*partition_by)
 
-    Rebalancing gives a small partition one file and splits a large one over many writers.
+
+def load_writer(rows: DataFrame, *partition_by: str, **load: str | int) -> DataFrameWriter:
+    """A replacing writer that files ``rows`` under a last partition column with a fixed value.
+
+    Rebalancing gives a small partition one file and splits a large one over many tasks.
     """
-    return (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-    )
+    balanced = rows.hint("rebalance", *partition_by)
+    named = balanced.withColumns({name: F.lit(value) for name, value in load.items()})
+    return replacing_writer(named, *partition_by, *load)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -51,12 +54,9 @@ class RecordLog:
 
     def append(self, records: DataFrame, load_id: str) -> None:
         """Store records as one load. A retry under the same id replaces its earlier attempt."""
-        placed = records.select(
-            *StructType.fromDDL(self.schema).names,
-            F.to_date("ingestion_time").alias("ingestion_date"),
-            F.lit(check_load_id(load_id)).alias("load_id"),
-        )
-        partition_writer(placed, "ingestion_date", "load_id").parquet(self.path)
+        columns = StructType.fromDDL(self.schema).names
+        dated = records.select(*columns, F.to_date("ingestion_time").alias("ingestion_date"))
+        load_writer(dated, "ingestion_date", load_id=check_load_id(load_id)).parquet(self.path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All records, or those stamped on some days, in which case no other folder is listed."""

@@ -21,8 +21,8 @@ def read_message_stream(
     ``source`` depends on the format:
 
     - ``parquet``: a folder or glob of files in ``MESSAGE_SCHEMA``;
-    - ``text``: a folder or glob of files with one payload per line. Lines have no id, and count as
-      published when their file was written;
+    - ``text``: a folder or glob of files with one payload per line. Lines count as published when
+      their file was written, and equal lines of one file as deliveries of the same message;
     - ``kafka``: a topic. This needs Spark's Kafka connector on the class path.
 
     ``options`` go to Spark's reader. Use them to bound a micro-batch, with ``maxBytesPerTrigger``
@@ -33,7 +33,7 @@ def read_message_stream(
         return reader.schema(MESSAGE_SCHEMA).parquet(source)
     if source_format == "text":
         return reader.text(source).select(
-            F.lit(None).cast("bigint").alias("message_id"),
+            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
             F.col("_metadata.file_modification_time").alias("publish_time"),
             F.col("value").cast("binary"),
         )

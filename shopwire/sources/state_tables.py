@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from shopwire.operators.joins import lookup
 from shopwire.session import configure
 from shopwire.sources.files import Versions
-from shopwire.sources.loads import no_rows, partition_writer
+from shopwire.sources.loads import load_writer, no_rows
 
 _BASE_BATCH = -1
 
@@ -26,8 +26,8 @@ class StateTable:
     retried batch replaces only itself. Every ``fold_every`` batches the changes are folded into a
     new base, which keeps reads short.
 
-    ``partition_by`` names key columns to prune by. ``precedence`` gives a value by which a key's
-    latest row is chosen, where that is not simply the one written last.
+    ``partition_by`` names key columns to prune by. Where a key's row is not simply the one written
+    last, but say their sum, ``merge`` is the aggregation that reduces rows to one per key.
     """
 
     spark: SparkSession
@@ -35,24 +35,29 @@ class StateTable:
     schema: str
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
-    precedence: Callable[[], Column] | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
     fold_every: int = 100
 
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
     def reset(self, rows: DataFrame) -> None:
-        """Start over from the given rows, one per key."""
-        self._write_base(rows, folded_before=0)
+        """Start over from the given rows."""
+        self._write_base(self._merged(rows), folded_before=0)
 
     def upsert(self, changes: DataFrame, batch_id: int, remove: Column | None = None) -> None:
-        """Store one batch of rows, one per key. Those that meet ``remove`` delete their key."""
+        """Store one batch of rows.
+
+        Without ``merge`` there must be one per key, and those that meet ``remove`` delete theirs.
+        """
+        if self.merge and remove is not None:
+            raise ValueError("Keys cannot be removed from a table that merges its rows")
         if not self.exists():
             self._versions.commit(self._versions.draft(), folded_before=0)
         folded_before = self._versions.note(self._versions.latest())["folded_before"]
         if batch_id - folded_before >= self.fold_every:
             self._write_base(self.read(before=batch_id), folded_before=batch_id)
-        self._write(changes, batch_id, remove, self._versions.latest())
+        self._write(self._merged(changes), batch_id, remove, self._versions.latest())
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The present rows, or those that batch ``before`` found, even if it has run already.
@@ -68,10 +73,8 @@ class StateTable:
             log = log.where(F.col("batch") < before)
         if matching is not None:
             log = lookup(log, matching, matching.columns, "semi")
-        values = F.struct(*(name for name in self._columns if name not in self.keys), "removed")
-        latest = F.max_by(values, self.precedence() if self.precedence else "batch")
-        rows = log.groupBy(*self.keys).agg(latest.alias("row")).select(*self.keys, "row.*")
-        return rows.where(~F.col("removed")).select(*self._columns)
+        rows = self._merged(log) if self.merge else self._written_last(log)
+        return rows.select(*self._columns)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new query reads, for the storage's retention policy to expire."""
@@ -85,6 +88,14 @@ class StateTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows.select(*self._columns)) if self.merge else rows
+
+    def _written_last(self, log: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in self._columns if name not in self.keys), "removed")
+        rows = log.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("row"))
+        return rows.select(*self.keys, "row.*").where(~F.col("removed"))
+
     def _write_base(self, rows: DataFrame, folded_before: int) -> None:
         folder = self._versions.draft()
         self._write(rows, _BASE_BATCH, None, folder)
@@ -92,5 +103,5 @@ class StateTable:
 
     def _write(self, rows: DataFrame, batch_id: int, remove: Column | None, folder: str) -> None:
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
-        log = rows.select(*self._columns, removed.alias("removed"), F.lit(batch_id).alias("batch"))
-        partition_writer(log, *self.partition_by, "batch").parquet(folder)
+        log = rows.select(*self._columns, removed.alias("removed"))
+        load_writer(log, *self.partition_by, batch=batch_id).parquet(folder)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwire.model import SPECS, EventSpec
 from shopwire.session import run_together
 from shopwire.sources.event_tables import EventTable
+from shopwire.sources.files import exists
 from shopwire.sources.loads import RecordLog
 
 REJECT_SCHEMA = (
@@ -23,12 +24,21 @@ SET_ASIDE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables named ``namespace.TYPE_events`` and stored under ``root``, an absolute path or URI."""
+    """Tables named ``namespace.TYPE_events``, stored under the absolute path or URI ``root``."""
 
     spark: SparkSession
     namespace: str
     root: str
 
+    @classmethod
+    def open(cls, spark: SparkSession, namespace: str, root: str) -> Warehouse:
+        """A warehouse that is on storage already, with its tables usable in this session."""
+        if not any(exists(spark, f"{root}/{spec.table}") for spec in SPECS):
+            raise FileNotFoundError(f"There are no event tables under {root}")
+        warehouse = cls(spark, namespace, root)
+        warehouse.create_missing_tables()
+        return warehouse
+
     def table(self, spec: EventSpec) -> EventTable:
         return EventTable(self.spark, spec, self.namespace, self.root)
 
@@ -42,6 +52,10 @@ class Warehouse:
         """Archive files that a replay or restore could not use, with the reason."""
         return RecordLog(self.spark, f"{self.root}/set_aside_files", SET_ASIDE_SCHEMA)
 
+    def stored_specs(self) -> list[EventSpec]:
+        """The specs to load the tables by, with any columns that were backfilled."""
+        return [self.table(spec).stored_spec() for spec in SPECS]
+
     def create_missing_tables(self) -> None:
         run_together(self.spark, [self.table(spec).create_if_needed for spec in SPECS])
 

@@ -32,7 +32,7 @@ class ActivityWindows(LiveView):
     @property
     def windows(self) -> StateTable:
         schema = "window_start TIMESTAMP, platform STRING, events BIGINT, users BIGINT"
-        return StateTable(self.spark, f"{self.folder}/windows", schema, keys=_WINDOW_KEY)
+        return StateTable(self.spark, f"{self.folder}/windows", schema, _WINDOW_KEY, merge=_add_up)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         events = accepted_events(messages, ACTIVITY, BROKER_CLOCK).select(
@@ -51,11 +51,7 @@ class ActivityWindows(LiveView):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*_WINDOW_KEY).distinct()
-        merged = batch.unionByName(self.windows.read(before=batch_id, matching=touched))
-        # Counts are totals so far, and that of the whole window is the greatest of them.
-        figures = (F.max("events").alias("events"), total("users").alias("users"))
-        self.windows.upsert(merged.groupBy(*_WINDOW_KEY).agg(*figures), batch_id)
+        self.windows.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -102,3 +98,9 @@ class UserSessions(LiveView):
             .groupBy("user_id", "started_at")
             .agg(F.max("last").alias("ended_at"), F.sum("events").alias("events"))
         )
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    # Event counts are totals so far, and that of the whole window is the greatest of them.
+    figures = (F.max("events").alias("events"), total("users").alias("users"))
+    return changes.groupBy(*_WINDOW_KEY).agg(*figures)

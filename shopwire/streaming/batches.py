@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shopwire.session import cached, configure
+from shopwire.session import configure
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -19,7 +19,7 @@ def start_batches(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch, cached, to ``write_batch``, which must tolerate a repeat.
+    """Hand each micro-batch to ``write_batch``, which must tolerate a repeat.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
     works off what has arrived so far and ends.
@@ -33,8 +33,7 @@ def start_batches(
         stream_setting = settings.get(_ADAPTIVE)
         settings.set(_ADAPTIVE, "true")
         try:
-            with cached(batch):
-                write_batch(batch, batch_id)
+            write_batch(batch, batch_id)
         finally:
             settings.set(_ADAPTIVE, stream_setting)
 

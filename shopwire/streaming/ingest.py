@@ -10,20 +10,22 @@ between two sinks, a restart leaves each record stored exactly once.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopwire.model import EVENT_TYPES, SPECS
+from shopwire.model import EVENT_TYPES, EventSpec
 from shopwire.operators.messages import PARSE_ERRORS, archive_body, is_routed, serialize_events
 from shopwire.operators.reshape import stack
 from shopwire.operators.validation import (
     accepted_events,
     accepted_rows,
     judge_messages,
-    rejected_records,
+    rejected_rows,
 )
 from shopwire.session import cached, run_together
 from shopwire.sources.archive import Archive
@@ -33,6 +35,8 @@ from shopwire.streaming.batches import batch_load_id, start_batches
 
 METRICS_NAME = "ingest"
 
+_log = logging.getLogger(__name__)
+
 
 def start_ingest(
     messages: DataFrame,
@@ -49,12 +53,11 @@ def start_ingest(
     ``observedMetrics["ingest"]``.
     """
     warehouse.create_missing_tables()
-    prepared = _prepare(messages, clock, with_body=True).observe(METRICS_NAME, *_counters())
+    specs = warehouse.stored_specs()
+    prepared = _prepare(messages, clock, specs, with_body=True).observe(METRICS_NAME, *_counters())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Fill the cache first, or sinks that start together would each parse the batch.
-        batch.count()
-        _store(batch, warehouse, archive, batch_load_id(batch, batch_id))
+        _store(batch, specs, warehouse, archive, batch_load_id(batch, batch_id))
 
     return start_batches(prepared, write_batch, checkpoint, interval)
 
@@ -70,9 +73,10 @@ def start_table_ingest(
     table.create_if_needed()
 
     def write_batch(events: DataFrame, batch_id: int) -> None:
-        table.append(events, batch_load_id(events, batch_id))
+        with cached(events):
+            table.append(events, batch_load_id(events, batch_id))
 
-    events = accepted_events(messages, table.spec, clock)
+    events = accepted_events(messages, table.stored_spec(), clock)
     return start_batches(events, write_batch, checkpoint, interval)
 
 
@@ -103,14 +107,13 @@ def load_messages(
     Rows already stored stay. Running the same ``load_id`` again adds nothing.
     """
     warehouse.create_missing_tables()
-    with cached(_prepare(messages, clock, with_body=archive is not None)) as prepared:
-        counters = prepared.agg(*_counters()).first().asDict()
-        _store(prepared, warehouse, archive, load_id)
-    return counters
+    specs = warehouse.stored_specs()
+    prepared = _prepare(messages, clock, specs, with_body=archive is not None)
+    return _store(prepared, specs, warehouse, archive, load_id)
 
 
 def stored_records(warehouse: Warehouse, archive: Archive) -> DataFrame:
-    """One row per record in any sink: the ``sink``, the ``day`` it is filed under, and its stamp."""
+    """One row per stored record: its ``sink``, the ``day`` it is filed under, and its stamp."""
     sinks = [
         (events, F.lit(spec.table), F.col("event_date"))
         for spec, events in warehouse.read_tables().items()
@@ -124,10 +127,12 @@ def stored_records(warehouse: Warehouse, archive: Archive) -> DataFrame:
     )
 
 
-def _prepare(messages: DataFrame, clock: Column | str | None, with_body: bool) -> DataFrame:
+def _prepare(
+    messages: DataFrame, clock: Column | str | None, specs: Sequence[EventSpec], with_body: bool
+) -> DataFrame:
     """Judge messages and keep just what the sinks need, since this is what gets cached."""
     body = F.when(is_routed() & with_body, archive_body())
-    return judge_messages(messages, clock).select(
+    return judge_messages(messages, clock, specs).select(
         "message_id",
         "event_type",
         "ingestion_time",
@@ -146,9 +151,21 @@ def _counters() -> list[Column]:
     ]
 
 
-def _store(batch: DataFrame, warehouse: Warehouse, archive: Archive | None, load_id: str) -> None:
-    loads = [(warehouse.table(spec), accepted_rows(batch, spec)) for spec in SPECS]
-    loads.append((warehouse.rejects, rejected_records(batch)))
-    if archive is not None:
-        loads.append((archive, batch.where(F.isnotnull("body"))))
-    run_together(batch.sparkSession, [partial(sink.append, rows, load_id) for sink, rows in loads])
+def _store(
+    batch: DataFrame,
+    specs: Sequence[EventSpec],
+    warehouse: Warehouse,
+    archive: Archive | None,
+    load_id: str,
+) -> dict[str, int]:
+    """Write a prepared batch to all sinks side by side, and return its counters."""
+    with cached(batch):
+        # Counting fills the cache first, or sinks that start together would each parse the batch.
+        counters = batch.agg(*_counters()).first().asDict()
+        loads = [(archive, batch.where(F.isnotnull("body")))] if archive is not None else []
+        loads += [(warehouse.table(spec), accepted_rows(batch, spec)) for spec in specs]
+        loads += [(warehouse.rejects, rejected_rows(batch))]
+        appends = [partial(sink.append, rows, load_id) for sink, rows in loads]
+        run_together(batch.sparkSession, appends)
+    _log.info("Stored load %s: %s", load_id, counters)
+    return counters

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwire.functions.times import hour_start
-from shopwire.operators.messages import PARSE_ERRORS
-from shopwire.operators.validation import MISSING_REQUIRED, TYPE_MISMATCH, UNROUTED, judge_messages
+from shopwire.operators.messages import PARSE_ERRORS, screen_messages
+from shopwire.operators.validation import MISSING_REQUIRED, TYPE_MISMATCH, UNROUTED, validate
 from shopwire.sources.messages import BROKER_CLOCK
 from shopwire.sources.state_tables import StateTable
 from shopwire.streaming.views import LiveView
@@ -31,16 +31,17 @@ class ErrorRate(LiveView):
     def changes(self, messages: DataFrame) -> DataFrame:
         reason, deliveries = F.col("reason"), F.count("*")
         reject_rate = F.count(reason) / deliveries
+        alert = (deliveries >= self.min_messages) & (reject_rate > self.alert_above)
         return (
-            judge_messages(messages, BROKER_CLOCK)
-            .groupBy(hour_start("ingestion_time").alias("window_start"))
+            validate(screen_messages(messages))
+            .groupBy(hour_start(BROKER_CLOCK).alias("window_start"))
             .agg(
                 deliveries.alias("messages"),
                 F.count_if(reason.isin(*PARSE_ERRORS)).alias("invalid"),
                 F.count_if(reason == UNROUTED).alias("unrouted"),
                 F.count_if(reason.isin(TYPE_MISMATCH, MISSING_REQUIRED)).alias("unfit"),
                 reject_rate.alias("reject_rate"),
-                ((deliveries >= self.min_messages) & (reject_rate > self.alert_above)).alias("alert"),
+                alert.alias("alert"),
             )
         )
 

@@ -7,14 +7,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwire.functions.times import time_slice
+from shopwire.functions.json_values import may_hold_string
+from shopwire.functions.times import MINUTE, time_slice
 from shopwire.model import ACTIVITY, ORDERS
 from shopwire.operators.layout import distinct_days, on_days
-from shopwire.operators.messages import parse_messages
-from shopwire.operators.orders import current_orders, sequence_key
+from shopwire.operators.messages import payload_text
+from shopwire.operators.orders import current_orders
 from shopwire.operators.reshape import stack
 from shopwire.operators.timeline import look_back
-from shopwire.operators.validation import accepted_events, validate
+from shopwire.operators.validation import accepted_events, judge_messages
+from shopwire.session import cached
 from shopwire.sources.messages import BROKER_CLOCK
 from shopwire.sources.state_tables import StateTable
 from shopwire.streaming.views import LiveView
@@ -34,18 +36,18 @@ class OrderStatus(LiveView):
     @property
     def table(self) -> StateTable:
         path, schema = f"{self.folder}/orders", ORDERS.schema.toDDL()
-        return StateTable(self.spark, path, schema, keys=("order_id",), precedence=sequence_key)
+        return StateTable(self.spark, path, schema, keys=("order_id",), merge=current_orders)
 
     def load_history(self, orders: DataFrame) -> None:
         """Start from the stored order table, unless the view has orders already."""
         if not self.table.exists():
-            self.table.reset(current_orders(orders))
+            self.table.reset(orders)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         return accepted_events(messages, ORDERS, BROKER_CLOCK)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(current_orders(batch), batch_id)
+        self.table.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -68,34 +70,31 @@ class StalledOrders(LiveView):
         return StateTable(self.spark, f"{self.folder}/watched", schema, keys=("order_id",))
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        status, stamp = F.col("status"), F.col("ingestion_time")
-        orders = accepted_events(messages, ORDERS, BROKER_CLOCK).select(
-            "order_id",
-            F.when(status == "pending", stamp).alias("pending_since"),
-            F.when(status.isin(*CLOSING_STATUSES), stamp).alias("closed_at"),
-        )
-        # These rows have no order id, so they fold into one group that carries the clock.
-        ticks = messages.select(F.col(BROKER_CLOCK).alias("stream_time"))
-        return (
-            stack([orders, ticks])
-            .groupBy("order_id")
-            .agg(
-                F.min("pending_since").alias("pending_since"),
-                F.min("closed_at").alias("closed_at"),
-                F.max("stream_time").alias("stream_time"),
-            )
+        # Any other message only moves the clock, so its payload is dropped unparsed.
+        value = F.when(may_hold_string(payload_text(), ORDERS.event_type), F.col("value"))
+        judged = judge_messages(messages.withColumn("value", value), BROKER_CLOCK, [ORDERS])
+        # Every message also counts under a null id, the one group that always carries the clock.
+        own_id = F.when(F.isnull("reason"), F.col("order.order_id"))
+        groups = F.explode(F.array_distinct(F.array(own_id, F.lit(None))))
+        status, stamp = F.col("order.status"), F.col("ingestion_time")
+        orders = judged.withColumn("order_id", groups).groupBy("order_id")
+        return orders.agg(
+            F.min(F.when(status == "pending", stamp)).alias("pending_since"),
+            F.min(F.when(status.isin(*CLOSING_STATUSES), stamp)).alias("closed_at"),
+            F.max(stamp).alias("stream_time"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        now = batch.agg(F.unix_micros(F.max("stream_time"))).first()[0]
-        is_overdue = F.unix_micros("deadline") < F.lit(now)
-        changed = batch.where(F.isnotnull("pending_since")).withColumn(
-            "deadline", F.col("pending_since") + self.patience
-        )
-        fell_due = self.watched.read(before=batch_id).where(~F.col("alert") & is_overdue)
-        updates = stack([changed, fell_due.join(changed, "order_id", "anti")])
-        closed_in_time = F.col("closed_at") <= F.col("deadline")
-        self.watched.upsert(updates.withColumn("alert", is_overdue), batch_id, closed_in_time)
+        with cached(batch):
+            now = batch.agg(F.unix_micros(F.max("stream_time"))).first()[0]
+            is_overdue = F.unix_micros("deadline") < F.lit(now)
+            changed = batch.dropna(subset=["order_id", "pending_since"]).withColumn(
+                "deadline", F.col("pending_since") + self.patience
+            )
+            fell_due = self.watched.read(before=batch_id).where(~F.col("alert") & is_overdue)
+            updates = stack([changed, fell_due.join(changed, "order_id", "anti")])
+            closed_in_time = F.col("closed_at") <= F.col("deadline")
+            self.watched.upsert(updates.withColumn("alert", is_overdue), batch_id, closed_in_time)
 
     def read(self) -> DataFrame:
         return self.watched.read().where("alert").drop("alert")
@@ -121,6 +120,7 @@ class OrdersWithRecentViews(LiveView):
             "order_id STRING",
             keys=("day", "customer_id", "stretch", "message_id"),
             partition_by=("day",),
+            merge=lambda copies: copies.distinct(),
         )
 
     @property
@@ -132,7 +132,9 @@ class OrdersWithRecentViews(LiveView):
         return StateTable(self.spark, f"{self.folder}/enriched", schema, keys=("message_id",))
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        judged = validate(parse_messages(messages), [ORDERS, ACTIVITY])
+        text = payload_text()
+        may_matter = may_hold_string(text, "pending") | may_hold_string(text, "view_product")
+        judged = judge_messages(messages.where(may_matter), BROKER_CLOCK, [ORDERS, ACTIVITY])
         customer = F.coalesce("order.customer_id", "user_activity.user_id")
         time = F.coalesce("order.order_date", "user_activity.timestamp")
         is_view = F.col("user_activity.activity_type") == "view_product"
@@ -149,19 +151,22 @@ class OrdersWithRecentViews(LiveView):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.timeline.upsert(batch, batch_id)
+        with cached(batch):
+            self.timeline.upsert(batch, batch_id)
+            self.enriched.upsert(self._recount(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.enriched.read()
+
+    def _recount(self, batch: DataFrame) -> DataFrame:
         nearby = on_days("day", self._days_in_reach(batch))
         # A new event can change the orders of its own stretch and the next, and those orders
         # count the views of their own stretch and the one before.
         orders = self.timeline.read(matching=_stretches(batch, 0, 1)).where(nearby)
         views = self.timeline.read(matching=_stretches(batch, -1, 0, 1)).where(nearby)
-        counted = count_recent_views(
+        return count_recent_views(
             orders.where(F.isnotnull("order_id")), views.where(F.isnull("order_id")), self.span
         )
-        self.enriched.upsert(counted, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.enriched.read()
 
     def _days_in_reach(self, batch: DataFrame) -> set[date | None]:
         time, reach = F.col("time"), 2 * self.span
@@ -176,7 +181,8 @@ def count_recent_views(orders: DataFrame, views: DataFrame, span: timedelta) ->
     ends = orders.withColumn("order_date", time).select(
         *order, F.explode(F.array(time, time - span - _TICK)).alias("time")
     )
-    seen = look_back(ends, views, "customer_id", "time", views=(F.sum, F.lit(1)), last=(F.max, time))
+    totals = {"views": (F.sum, F.lit(1)), "last": (F.max, time)}
+    seen = look_back(ends, views, "customer_id", "time", time_slice("time", MINUTE), **totals)
     so_far = F.zeroifnull("views")
     recent = F.max(so_far) - F.min(so_far)
     return seen.groupBy(*order).agg(

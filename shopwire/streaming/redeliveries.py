@@ -23,8 +23,12 @@ from shopwire.streaming.views import LiveView
 
 
 def first_deliveries(batch: DataFrame, log: RecordLog, load_id: str) -> DataFrame:
-    """One row for each ``message_id`` of a batch that no other load of the log holds."""
-    seen = log.read(distinct_days(batch, "ingestion_time")).where(F.col("load_id") != load_id)
+    """One row for each ``message_id`` of a cached batch that no other load of the log holds.
+
+    The log is first cut down to the batch's ids, so for a small batch it is scanned, not shuffled.
+    """
+    earlier = log.read(distinct_days(batch, "ingestion_time")).where(F.col("load_id") != load_id)
+    seen = earlier.join(batch.select("message_id").distinct(), "message_id", "semi")
     return batch.dropDuplicates(["message_id"]).join(seen, "message_id", "anti")
 
 
@@ -33,8 +37,8 @@ class UniqueEvents(LiveView):
 
     @property
     def log(self) -> RecordLog:
-        events = (f"`{s.event_type}` {s.message_schema.simpleString()}" for s in SPECS)
-        schema = f"message_id BIGINT, event_type STRING, ingestion_time TIMESTAMP, {', '.join(events)}"
+        events = ", ".join(f"`{s.event_type}` {s.message_schema.simpleString()}" for s in SPECS)
+        schema = f"message_id BIGINT, event_type STRING, ingestion_time TIMESTAMP, {events}"
         return RecordLog(self.spark, f"{self.folder}/events", schema)
 
     def changes(self, messages: DataFrame) -> DataFrame:
@@ -43,7 +47,8 @@ class UniqueEvents(LiveView):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         load_id = f"batch-{batch_id}"
-        self.log.append(first_deliveries(batch, self.log, load_id), load_id)
+        with cached(batch):
+            self.log.append(first_deliveries(batch, self.log, load_id), load_id)
 
     def read(self) -> DataFrame:
         """An index of the events; ``log`` has them in full."""
@@ -62,7 +67,7 @@ class StockLevels(LiveView):
     @property
     def levels(self) -> StateTable:
         schema = "product_id STRING, warehouse_id STRING, stock BIGINT, streamed_movements BIGINT"
-        return StateTable(self.spark, f"{self.folder}/levels", schema, keys=tuple(PLACE))
+        return StateTable(self.spark, f"{self.folder}/levels", schema, tuple(PLACE), merge=_add_up)
 
     @property
     def applied(self) -> RecordLog:
@@ -72,7 +77,7 @@ class StockLevels(LiveView):
     def load_history(self, inventory: DataFrame) -> None:
         """Take the opening stock from stored movements, unless the view has levels already."""
         if not self.levels.exists():
-            self.levels.reset(_add_up(_as_level_changes(inventory, streamed=0)))
+            self.levels.reset(_as_level_changes(inventory, streamed=0))
 
     def changes(self, messages: DataFrame) -> DataFrame:
         movements = accepted_events(messages, INVENTORY, BROKER_CLOCK, "message_id")
@@ -80,11 +85,9 @@ class StockLevels(LiveView):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         load_id = f"batch-{batch_id}"
-        with cached(first_deliveries(batch, self.applied, load_id)) as movements:
+        with cached(batch), cached(first_deliveries(batch, self.applied, load_id)) as movements:
             self.applied.append(movements, load_id)
-            moved = _add_up(_as_level_changes(movements, streamed=1))
-            before = self.levels.read(before=batch_id, matching=moved.select(*PLACE))
-            self.levels.upsert(_add_up(moved.unionByName(before)), batch_id)
+            self.levels.upsert(_as_level_changes(movements, streamed=1), batch_id)
 
     def read(self) -> DataFrame:
         return self.levels.read()

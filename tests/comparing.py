@@ -37,7 +37,9 @@ def sql_records(statement: str, data_dir: str) -> list[dict]:
 
 def records(result: DataFrame) -> list[dict]:
     """The rows as plain dictionaries, with times that know they are UTC."""
-    return result.toArrow().to_pylist()
+    # Arrow refuses a null struct with a field that is declared not null, so drop such declarations.
+    nullable = [result[name].cast(type_name).alias(name) for name, type_name in result.dtypes]
+    return result.select(nullable).toArrow().to_pylist()
 
 
 def physical_plan(result: DataFrame) -> str:

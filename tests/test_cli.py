@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shlex
+from datetime import UTC, datetime
 from unittest import mock
 
 import pytest
@@ -13,26 +15,66 @@ from tests.builders import message, payload, publish
 from tests.faults import StagedFailure
 
 
-def test_an_operators_day_from_ingestion_to_replay(spark, tmp_path, capsys):
-    tables = ["--namespace", "operators_day", "--tables", f"{tmp_path}/tables"]
-    archive = ["--archive", f"{tmp_path}/archive"]
-    source = ["--source", f"{tmp_path}/in", "--option", "maxFilesPerTrigger=1"]
+@pytest.fixture
+def shopwire(spark, tmp_path, capsys):
+    """Run a command, with TABLES, ARCHIVE and SOURCE for their options, and return its output."""
+    options = {
+        "TABLES": ["--namespace", tmp_path.name, "--tables", f"{tmp_path}/tables"],
+        "ARCHIVE": ["--archive", f"{tmp_path}/archive"],
+        "SOURCE": ["--source", f"{tmp_path}/in", "--option", "maxFilesPerTrigger=1"],
+    }
+
+    def run(command: str) -> str:
+        main([part for word in shlex.split(command) for part in options.get(word, [word])])
+        return capsys.readouterr().out
+
+    return run
+
+
+def test_an_operators_day_from_ingestion_to_replay(spark, shopwire, tmp_path, caplog):
     miscased = '{"event_type":"Order","order_id":"b"}'
     publish(tmp_path / "in", [message(1, payload(ORDERS, order_id="a")), message(2, miscased)])
-
-    main(["ingest", *source, *tables, *archive, "--checkpoint", f"{tmp_path}/c", "--clock", "broker"])
-    main(["redrive", *tables, *archive])
-    main(["compact", *tables])
-    assert "order_events: 1 days rewritten" in capsys.readouterr().out
-    main(["superseded", *tables])
-    assert len(capsys.readouterr().out.splitlines()) == 2
-    main(["restore", "order", *tables, *archive, "--start", "2025-03-01", "--end", "2025-03-02"])
-    assert "removed" not in capsys.readouterr().out
-    main(["replay", *tables, *archive])
-    assert {row.order_id for row in spark.table("operators_day.order_events").collect()} == {"a", "b"}
-
-    main(["follow", "error_rate", *source, "--folder", f"{tmp_path}/errors"])
-    assert "|0.5" in capsys.readouterr().out
+    day = "--start 2025-03-01 --end 2025-03-02"
+
+    shopwire(f"ingest SOURCE TABLES ARCHIVE --checkpoint {tmp_path}/c --clock broker")
+    assert "'rejected_messages': 1, 'invalid_messages': 0" in caplog.text
+    shopwire("redrive TABLES ARCHIVE")
+    assert "order_events: 1 days rewritten" in shopwire("compact TABLES")
+    assert len(shopwire("superseded TABLES").splitlines()) == 2
+    assert "2025" not in shopwire(f"reconcile TABLES ARCHIVE {day}")
+    assert "removed" not in shopwire(f"restore order TABLES ARCHIVE {day}")
+    shopwire("replay TABLES ARCHIVE")
+    orders = spark.table(f"{tmp_path.name}.order_events")
+    assert {row.order_id for row in orders.collect()} == {"a", "b"}
+
+    assert "0.5|" in shopwire(f"follow error_rate SOURCE --folder {tmp_path}/errors")
+    shopwire(f"seed order_status TABLES --folder {tmp_path}/status")
+    assert " b|" in shopwire(f"follow order_status SOURCE --folder {tmp_path}/status")
+
+
+def test_a_backfilled_column_is_kept_and_filled_from_then_on(shopwire, tmp_path):
+    def ingest(order_id: str, points: object) -> None:
+        sent = payload(ORDERS, order_id=order_id, items=[], points=points)
+        publish(tmp_path / "in", [message(0, sent)])
+        shopwire(f"ingest SOURCE TABLES ARCHIVE --checkpoint {tmp_path}/c")
+
+    ingest("early", 300)
+    shopwire("backfill order points TABLES ARCHIVE --type bigint --description 'Loyalty points'")
+    before_the_rest = datetime.now(UTC).isoformat()
+    ingest("late", 21)
+    ingest("unfit", "many")
+    shopwire("compact TABLES")
+
+    query = "sql 'SELECT sum(points), count(*) FROM order_events' TABLES"
+    assert "|321|2|" in shopwire(query).replace(" ", "")
+    assert "|300|1|" in shopwire(f"{query} --as-of {before_the_rest}").replace(" ", "")
+    assert "early" in shopwire("report current_order_status TABLES")
+
+
+def test_a_mistyped_table_folder_is_refused_and_not_created(shopwire, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        shopwire("compact TABLES")
+    assert not (tmp_path / "tables").exists()
 
 
 def test_a_plan_takes_its_parameters_from_the_command_line(spark, tmp_path, awkward_data):

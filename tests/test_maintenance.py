@@ -104,3 +104,14 @@ def test_a_state_table_behaves_like_a_dictionary_across_retries_and_folds(spark,
         assert dict(table.read().collect()) == expected
     assert len(table.superseded_folders()) == 2
     assert len(table.read().inputFiles()) == 2
+
+
+def test_a_merging_state_table_adds_each_batch_once_across_retries_and_folds(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    schema = "key STRING, value BIGINT"
+    table = StateTable(spark, str(tmp_path), schema, keys=("key",), merge=add_up, fold_every=2)
+    for batch_id in (0, 1, 1, 2, 2):
+        table.upsert(spark.createDataFrame([("a", 1), ("a", 2), (None, batch_id)], schema), batch_id)
+    assert dict(table.read().collect()) == {"a": 9, None: 3}

@@ -17,7 +17,13 @@ from shopwire.operators.baskets import frequent_pairs, order_baskets, partner_co
 from shopwire.operators.graph import connected_components
 from shopwire.operators.joins import join_many_to_many, lookup
 from shopwire.operators.orders import current_orders
-from shopwire.operators.timeline import look_back, with_blocks, with_neighbours, with_running
+from shopwire.operators.timeline import (
+    hot_key_slices,
+    look_back,
+    with_blocks,
+    with_neighbours,
+    with_running,
+)
 from shopwire.sources.datasets import read_orders
 from tests.builders import events
 from tests.comparing import assert_same_rows, physical_plan
@@ -45,14 +51,34 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def test_running_aggregates_equal_a_plain_window_and_spread_the_hot_key(skewed):
+@pytest.fixture(params=["every key", "hot keys", "no key"])
+def slices(request, skewed) -> Column | None:
+    if request.param == "hot keys":
+        return hot_key_slices(skewed.select("key"), "time")
+    return time_slice("time") if request.param == "every key" else None
+
+
+def test_only_hot_keys_are_sliced_and_null_can_be_one(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id",
+        "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END AS key",
+        "timestamp_seconds(id % 86400) AS time",
+    )
+    sliced = rows.withColumn("slice", hot_key_slices(rows.select("key"), "time"))
+    per_key = sliced.dropna(subset="slice").groupBy("key").agg(F.count_distinct("slice"))
+    assert dict(per_key.collect()) == {-1: 32, None: 32}
+    assert hot_key_slices(rows.select("id"), "time") is None
+    assert hot_key_slices(rows.select("key").limit(0), "time") is None
+
+
+def test_running_aggregates_equal_a_plain_window_and_spread_the_hot_key(skewed, slices):
     amount = F.col("amount")
     sliced = with_running(
-        skewed, ["key"], ["time", "id"], time_slice("time"), sum=(F.sum, amount), low=(F.min, amount)
+        skewed, ["key"], ["time", "id"], slices, sum=(F.sum, amount), low=(F.min, amount)
     )
     plain = {"sum": over_whole_key(F.sum(amount)), "low": over_whole_key(F.min(amount))}
     assert_same_rows(sliced, skewed.withColumns(plain))
-    assert largest_task_share(sliced) < 0.25
+    assert slices is None or largest_task_share(sliced) < 0.25
 
 
 def test_blocks_slice_a_key_whose_rows_share_one_time(skewed):
@@ -63,22 +89,23 @@ def test_blocks_slice_a_key_whose_rows_share_one_time(skewed):
     assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] < 1000
 
 
-def test_neighbours_equal_lag_and_lead_and_spread_the_hot_key(skewed):
-    sliced = with_neighbours(skewed, ["key"], ["time", "id"], time_slice("time"))
+def test_neighbours_equal_lag_and_lead_and_spread_the_hot_key(skewed, slices):
+    sliced = with_neighbours(skewed, ["key"], ["time", "id"], slices)
     step = F.struct("time", "id")
     plain = {"previous": over_whole_key(F.lag(step)), "next": over_whole_key(F.lead(step))}
     assert_same_rows(sliced, skewed.withColumns(plain))
-    assert largest_task_share(sliced) < 0.25
+    assert slices is None or largest_task_share(sliced) < 0.25
 
 
-def test_looking_back_equals_pairing_all_rows(skewed):
+def test_looking_back_equals_pairing_all_rows(skewed, slices):
     rows = skewed.withColumn("time", F.when(F.col("id") % 13 > 0, F.col("time")))
     probes, facts = rows.where("id < 400").drop("amount"), rows.where("id >= 300")
     paired = probes.alias("p").join(
         facts.alias("f"), F.expr("p.key = f.key AND f.time <= p.time"), "left"
     )
     expected = paired.groupBy("p.id", "p.key", "p.time").agg(F.sum("amount").alias("sum"))
-    assert_same_rows(look_back(probes, facts, "key", "time", sum=(F.sum, F.col("amount"))), expected)
+    summed = look_back(probes, facts, "key", "time", slices, sum=(F.sum, F.col("amount")))
+    assert_same_rows(summed, expected)
 
 
 def test_a_lookup_in_an_aggregate_too_large_to_broadcast_splits_the_hot_key(set_conf, skewed):

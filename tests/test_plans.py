@@ -6,6 +6,7 @@ import pytest
 
 from shopwire.plans.catalog import PLANS
 from shopwire.plans.plain_sql import has_plain_sql, plain_sql
+from shopwire.sources.datasets import CATALOG, read_all_events
 from tests.comparing import assert_matches_sql, physical_plan
 
 STATED_IN_SQL = [name for name in PLANS if has_plain_sql(name)]
@@ -47,6 +48,16 @@ def test_plan_copes_with_empty_tables(spark, empty_data, name):
     assert_matches_sql(PLANS[name](spark, empty_data), plain_sql(name), empty_data)
 
 
+def test_plans_read_stored_tables_too_and_prune_their_days(spark, workspace, awkward_data):
+    workspace.warehouse.replace_tables(read_all_events(spark, awkward_data))
+    stored = CATALOG + workspace.warehouse.namespace
+    for name in ("orders_as_of", "check_value_domains", "user_interactions"):
+        assert_matches_sql(PLANS[name](spark, stored), plain_sql(name), awkward_data)
+    assert ">= 2025-02-01)" in physical_plan(PLANS["user_interactions"](spark, stored))
+    with pytest.raises(ValueError, match="folder of exports"):
+        PLANS["count_invalid_messages"](spark, stored)
+
+
 def test_days_are_utc_whatever_zone_the_session_had(spark, set_conf, awkward_data):
     set_conf("spark.sql.session.timeZone", "Asia/Kolkata")
     result = PLANS["activity_trends"](spark, awkward_data)

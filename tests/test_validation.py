@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shopwire.functions.times import utc
 from shopwire.model import ACTIVITY, EVENT_TYPES, INVENTORY, ORDERS, SPECS
-from shopwire.operators.messages import parse_messages
+from shopwire.operators.messages import screen_messages, serialize_events
 from shopwire.operators.repair import repair_payloads
 from shopwire.operators.validation import accepted_events, faulty_fields, judge_messages
 from shopwire.sources.datasets import read_backlog
@@ -95,6 +95,15 @@ VALUES = {
     },
 }
 
+_ITEM = {"product_id": "p", "product_name": 'é "\N{SNOWMAN}"', "quantity": -20, "price": 0.5}
+REGULAR = [
+    payload(ORDERS, order_id="o", order_date=STAMP, items=[_ITEM, _ITEM], total_amount=-1, tag=True),
+    payload(INVENTORY, inventory_id="", quantity_change=10**18 - 1, reason=None),
+    '{"event_type":"user_activity","user_id":"ü\N{WRAPPED PRESENT}",'
+    '"timestamp":"2025-04-30T23:59:59.999999Z","metadata":{"session_id":"s","platform":null},'
+    '"User_ID":1,"ingestion_time":"x"}',
+]
+
 
 def verdicts(raw) -> list[tuple[bytes, str | None, dict | None]]:
     judged = judge_messages(raw, BROKER_CLOCK).orderBy("message_id")
@@ -132,7 +141,7 @@ def test_only_the_outermost_unfit_field_is_named(spark):
         payload(ORDERS, items={"price": "x"}, shipping_address=[{"city": 1}]),
         payload(ORDERS, order_id=1, items=[{"price": "x"}, 3, {"price": [], "quantity": None}]),
     ]
-    faults = faulty_fields(parse_messages(messages(spark, *sent)))
+    faults = faulty_fields(screen_messages(messages(spark, *sent)))
     assert sorted(faults.select("message_id", "problem", "field").collect()) == [
         (0, "missing_required", "order_id"),
         (0, "type_mismatch", "items"),
@@ -143,6 +152,36 @@ def test_only_the_outermost_unfit_field_is_named(spark):
     ]
 
 
+def _near_misses(text: bytes) -> set[bytes]:
+    """The payload with each byte in turn dropped, replaced, or preceded by something."""
+    intruders = [b"", b" ", b'"', b",", b"-", b"0", b"3", b"9", b"\\", b"\n", b"\xc3", b"]", b"}"]
+    return {
+        text[:cut] + intruder + text[cut + skip :]
+        for cut in range(len(text) + 1)
+        for intruder in intruders
+        for skip in (0, 1)
+    }
+
+
+def test_the_shortcut_for_regular_payloads_lets_no_near_miss_through(spark):
+    assert screen_messages(messages(spark, *REGULAR)).where("NOT is_regular").isEmpty()
+    near_misses = {variant for text in REGULAR for variant in _near_misses(text.encode())}
+    assert_judged_by_the_rules(messages(spark, *near_misses))
+
+
+def test_the_shortcut_knows_the_calendar(spark):
+    days = [f"{y}-{m:02d}-{d:02d}" for y in (1900, 2024) for m in range(14) for d in range(33)]
+    sent = (payload(ACTIVITY, timestamp=f"{day}T23:59:59.5-14:59") for day in days)
+    assert_judged_by_the_rules(messages(spark, *sent))
+
+
+@pytest.mark.parametrize("key", ["event_type", "user_id", "note", "ingestion_time"])
+def test_a_repeated_key_is_archived_once(spark, key):
+    sent = payload(ACTIVITY, **{"user_id": "ann", key: "first"})[:-1] + f', "{key}": "user_activity"}}'
+    body = serialize_events(messages(spark, sent), BROKER_CLOCK).first().body
+    assert body.count(f'"{key}"') == 1 and "first" not in body
+
+
 def test_extreme_payloads_do_not_fail_the_job(spark):
     deep = '{"event_type":"user_activity","a":' + "[" * 100_000 + "]" * 100_000 + "}"
     long = payload(ACTIVITY, user_agent="x" * 3_000_000)

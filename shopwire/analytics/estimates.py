@@ -83,7 +83,8 @@ def heavy_hitters(events: DataFrame, fields: Sequence[str], share: float = 0.01)
     def entry(field: str, shortlist: list[str | None]) -> Column:
         value = F.col(field)
         listed = F.when(value.isin([item for item in shortlist if item is not None]), value)
-        return F.when(F.isnotnull(value), F.struct(F.lit(field).alias("field"), listed.alias("value")))
+        named = F.struct(F.lit(field).alias("field"), listed.alias("value"))
+        return F.when(F.isnotnull(value), named)
 
     entries = F.array(*map(entry, fields, shortlists))
     counts = events.select(F.inline(entries)).groupBy("field", "value").count()

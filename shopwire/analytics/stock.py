@@ -102,7 +102,7 @@ def stock_flow_by_reason(inventory: DataFrame) -> DataFrame:
 
 
 def days_of_stock_cover(inventory: DataFrame, now: datetime, sales_days: int = 28) -> DataFrame:
-    """How many days the stock lasts at the rate of the last ``sales_days``; null if nothing sold."""
+    """How many days the stock lasts at the rate of the last ``sales_days``; null if none sold."""
     is_recent_sale = (
         (F.col("reason") == "sale")
         & (F.col("quantity_change") < 0)

@@ -23,7 +23,7 @@ from shopwire.model import BIGINT, DOUBLE, STRING, TIMESTAMP, EventSpec
 _MAX_BYTES = 1_000_000
 
 # Bytes that aren't UTF-8 reach the pattern as U+FFFD, so that character is left out.
-_CHARACTERS = r"[#-\[\]-~ !]+|[\x80-￼\x{10000}-\x{10ffff}]"
+_CHARACTERS = r"[#-\[\]-~ !]+|[\x80-\x{fffc}\x{10000}-\x{10ffff}]"
 _ESCAPE = r'\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])\p{XDigit}{4}'
 
 # The days that every year has.

@@ -50,9 +50,8 @@ class DailyRevenue:
         """Start over from a whole order table."""
         with cached(_with_day(current_orders(orders, *_ORDER_COLUMNS))) as current:
             summary = _add_up(current).withColumn("refresh_no", F.lit(None).cast("int"))
-            run_together(
-                self.spark, [lambda: self.orders.reset(current), lambda: self.summary.reset(summary)]
-            )
+            resets = [lambda: self.orders.reset(current), lambda: self.summary.reset(summary)]
+            run_together(self.spark, resets)
 
     def refresh(self, new_orders: DataFrame, refresh_no: int) -> None:
         """Take in new order rows. Numbers must rise; repeating the last refresh changes nothing.
@@ -79,7 +78,10 @@ class DailyRevenue:
         merged = (
             stack([incoming, stored.withColumn("stored_days", F.array("order_day"))])
             .groupBy("order_id")
-            .agg(F.max(sequence_key(*_ORDER_COLUMNS)).alias("row"), F.max("stored_days").alias("was"))
+            .agg(
+                F.max(sequence_key(*_ORDER_COLUMNS)).alias("row"),
+                F.max("stored_days").alias("was"),
+            )
         )
         day = F.to_date("row.order_date")
         days = F.array_union(F.array(day), F.coalesce("was", F.array()))

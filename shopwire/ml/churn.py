@@ -16,7 +16,7 @@ HISTORY_DAYS = 28
 
 
 def predict_user_return(activity: DataFrame, cutoff: datetime) -> DataFrame:
-    """For each user known at ``cutoff``, whether they came back within a week, and how likely it was.
+    """For each user known at ``cutoff``, whether they came back in a week, and how likely it was.
 
     A logistic regression learns the same question one week earlier, where the answer is known.
     """

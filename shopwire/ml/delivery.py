@@ -31,7 +31,8 @@ def predict_delivery_time(orders: DataFrame, cutoff: datetime) -> DataFrame:
     trust = F.count("*") / (F.count("*") + PRIOR_DELIVERIES)
     by_country = delivered.groupBy("country").agg(median.alias("median"), trust.alias("trust"))
 
-    new_orders = lookup(journeys.where(in_range("received_at", start=cutoff)), by_country, ["country"])
+    received = journeys.where(in_range("received_at", start=cutoff))
+    new_orders = lookup(received, by_country, ["country"])
     predicted = F.expr("overall + zeroifnull(trust * (median - overall))")
     return new_orders.withColumn("overall", overall).select(
         "order_id", "received_at", "actual_hours", predicted.alias("predicted_hours")

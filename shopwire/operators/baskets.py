@@ -93,7 +93,7 @@ def _partners(baskets: DataFrame, large: DataFrame, withheld: DataFrame, small:
 
 
 def _probe(pairs: DataFrame, withheld: DataFrame, large: DataFrame) -> DataFrame:
-    """Repeat a pair per withheld basket of its product; ``found`` is set if the partner is there."""
+    """Repeat a pair per withheld basket of its product, with ``found`` if the partner is there."""
     contents = large.select("basket", F.col("product").alias("partner"), F.lit(1).alias("found"))
     probes = lookup(pairs, withheld.select("product", "basket"), ["product"])
     return lookup(probes, contents, ["basket", "partner"])

@@ -31,7 +31,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, tile: int = 1
     """An inner join for a key that may repeat on both sides.
 
     Spark judges skew by a task's input, so it misses a key whose modest m and n rows make m times n
-    results. Here such a key is cut into tiles of about ``tile`` rows a side, each with its own task.
+    results. Here such a key is cut into tiles of about ``tile`` rows a side, which are spread out.
     """
     left_sizes = left.groupBy(key).agg(F.count("*").alias("m"))
     sizes = left_sizes.join(right.groupBy(key).agg(F.count("*").alias("n")), key)

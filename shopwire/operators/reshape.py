@@ -36,8 +36,10 @@ def flatten(events: DataFrame) -> DataFrame:
     for field in events.schema:
         if isinstance(field.dataType, ArrayType):
             names += ["line_no", *field.dataType.elementType.names]
+        elif isinstance(field.dataType, StructType):
+            names.append(f"{field.name}.*")
         else:
-            names.append(f"{field.name}.*" if isinstance(field.dataType, StructType) else field.name)
+            names.append(field.name)
     return (order_lines(events, keep_empty=True) if "line_no" in names else events).select(*names)
 
 

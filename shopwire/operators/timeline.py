@@ -55,7 +55,8 @@ def with_running(
     folded = {name: aggregate(name) for name, (aggregate, _) in totals.items()}
 
     def running(by: Sequence[str], along: Sequence[Column | str], until: int) -> dict[str, Column]:
-        frame = Window.partitionBy(*by).orderBy(*along).rowsBetween(Window.unboundedPreceding, until)
+        window = Window.partitionBy(*by).orderBy(*along)
+        frame = window.rowsBetween(Window.unboundedPreceding, until)
         return {name: value.over(frame) for name, value in folded.items()}
 
     if slice_of is None:

@@ -71,7 +71,7 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_users(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of users per day and platform, and estimate longer periods from those alone."""
+    """Store a sketch of users per day and platform, and estimate longer periods from those."""
     path = f"{Workspace(spark, output_dir).folder}/user_sketches"
     sketches = estimates.daily_user_sketches(read_activity(spark, data_dir))
     load_writer(sketches, "day").parquet(path)

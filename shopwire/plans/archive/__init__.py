@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from shopwire.functions.times import WEEK, hour_start, utc
 from shopwire.maintenance import recovery
 from shopwire.maintenance.compaction import compact_event_files
-from shopwire.model import ACTIVITY, INVENTORY, ORDERS, SPECS, STRING, column
+from shopwire.model import ACTIVITY, INVENTORY, ORDERS, SPECS, STRING, EventSpec, column
 from shopwire.operators.orders import item_count, order_overview
 from shopwire.operators.reshape import per_table, stack
 from shopwire.plans.workspace import PERIOD_END, Workspace
 from shopwire.session import run_together
 from shopwire.sources.archive import scan_event_files
-from shopwire.sources.datasets import read_all_events, read_archive_export, read_orders
+from shopwire.sources.datasets import read_all_events, read_archive_export, read_events, read_orders
+from shopwire.sources.warehouse import Warehouse
 
 ARCHIVE_START = utc("2025-02-20")
 
@@ -68,9 +69,7 @@ def restore_orders_from_archive(
 ) -> DataFrame:
     """Store the order table, restore a range of it from the archive, and list what that changed."""
     warehouse = Workspace(spark, output_dir).warehouse
-    warehouse.table(ORDERS).create_or_replace(read_orders(spark, data_dir))
-    changes = recovery.restore_from_archive(_files(spark, data_dir), warehouse, ORDERS, start, end)
-    return order_overview(changes, "change")
+    return order_overview(_restore(data_dir, warehouse, ORDERS, start, end), "change")
 
 
 def restore_from_archive(
@@ -83,13 +82,13 @@ def restore_from_archive(
 ) -> DataFrame:
     """Store all three tables, restore a range of each, and count the changes per day."""
     warehouse = Workspace(spark, output_dir).warehouse
-    warehouse.replace_tables(read_all_events(spark, data_dir))
-    restore = partial(recovery.restore_from_archive, _files(spark, data_dir), warehouse)
-    changes = run_together(spark, [partial(restore, spec, start, end) for spec in SPECS])
+    restores = [partial(_restore, data_dir, warehouse, spec, start, end) for spec in SPECS]
+    changes = dict(zip(SPECS, run_together(spark, restores)))
+    counts = [F.count_if(F.col("change") == kind).alias(kind) for kind in ("recovered", "removed")]
     return (
-        per_table(dict(zip(SPECS, changes)), lambda rows, _: rows.select("change", "ingestion_time"))
+        per_table(changes, lambda rows, _: rows.select("change", "ingestion_time"))
         .groupBy("table_name", F.to_date("ingestion_time").alias("ingestion_date"))
-        .agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in ("recovered", "removed")))
+        .agg(*counts)
     )
 
 
@@ -97,14 +96,14 @@ def reconcile_archive_with_tables(
     spark: SparkSession, data_dir: str, *, start: datetime = ARCHIVE_START
 ) -> DataFrame:
     """Count per type and hour the events on which the tables and the archive agree or differ."""
-    tables = read_all_events(spark, data_dir)
-    return recovery.reconcile_archive(_files(spark, data_dir), tables, start)
+    files = scan_event_files(read_archive_export(spark, data_dir), start=start)
+    return recovery.reconcile_archive(files, read_all_events(spark, data_dir), start)
 
 
 def backfill_column_from_archive(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, key: str = "coupon_code"
 ) -> DataFrame:
-    """Store the order table with a new text column, filled from the archive, and list that column."""
+    """Store the order table with a new text column, filled from the archive, and list it."""
     widened = recovery.backfill_column(
         read_orders(spark, data_dir),
         scan_event_files(read_archive_export(spark, data_dir), [ORDERS.event_type]),
@@ -136,3 +135,12 @@ def compact_archive_hourly(
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_event_files(read_archive_export(spark, data_dir))
+
+
+def _restore(
+    data_dir: str, warehouse: Warehouse, spec: EventSpec, start: datetime, end: datetime
+) -> DataFrame:
+    spark = warehouse.spark
+    warehouse.table(spec).create_or_replace(read_events(spark, data_dir, spec))
+    files = scan_event_files(read_archive_export(spark, data_dir), [spec.event_type], start, end)
+    return recovery.restore_from_archive(files, warehouse, spec, start, end)

@@ -21,7 +21,19 @@ from shopwire.plans import (
     tables,
 )
 
-_AREAS = (ingestion, stages, messages, tables, archive, quality, orders, stock, activity, live, models)
+_AREAS = (
+    ingestion,
+    stages,
+    messages,
+    tables,
+    archive,
+    quality,
+    orders,
+    stock,
+    activity,
+    live,
+    models,
+)
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan

@@ -85,7 +85,8 @@ def append_backlog_to_tables(
     warehouse = Workspace(spark, output_dir).warehouse
     warehouse.replace_tables(read_all_events(spark, data_dir))
     load_messages(read_backlog(spark, data_dir), warehouse, "backlog", clock=BROKER_CLOCK)
-    stored = per_table(warehouse.read_tables(), lambda rows, _: rows.select("event_date", "load_id"))
+    tables = warehouse.read_tables()
+    stored = per_table(tables, lambda rows, _: rows.select("event_date", "load_id"))
     is_added = F.col("load_id") == "backlog"
     return stored.groupBy("table_name", "event_date").agg(
         F.count_if(~is_added).alias("rows_before"),

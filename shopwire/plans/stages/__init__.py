@@ -26,7 +26,8 @@ def read_message_stream(
     place = Workspace(spark, output_dir)
     recording = f"{place.folder}/recording"
     writer = stream_backlog(spark, data_dir).writeStream.trigger(availableNow=True)
-    writer.start(recording, "parquet", checkpointLocation=f"{recording}-checkpoint").awaitTermination()
+    query = writer.start(recording, "parquet", checkpointLocation=f"{recording}-checkpoint")
+    query.awaitTermination()
     return (
         spark.read.schema(MESSAGE_SCHEMA)
         .parquet(recording)

@@ -128,7 +128,8 @@ def label_spellings(tables: Mapping[EventSpec, DataFrame]) -> DataFrame:
 
     counts = per_table(tables, labels).groupBy("table_name", "field", "spelling")
     plain = F.lower(F.regexp_replace("spelling", r"[ \t\n\r_-]", ""))
-    alike = Window.partitionBy("table_name", "field", plain).orderBy(F.desc("row_count"), "spelling")
+    same_label = Window.partitionBy("table_name", "field", plain)
+    alike = same_label.orderBy(F.desc("row_count"), "spelling")
     usual = {f"usual_{name}": F.first(name).over(alike) for name in ("spelling", "row_count")}
     compared = counts.agg(F.count("*").alias("row_count")).withColumns(usual)
     return compared.where("spelling != usual_spelling")

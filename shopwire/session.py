@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A batch is cached for seconds, and its mostly unique text isn't worth compressing.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Keeps files to a few hundred megabytes, however much one task writes.
+    "spark.sql.files.maxRecordsPerFile": "2000000",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams never drop late events, so their state belongs on disk rather than on the heap.

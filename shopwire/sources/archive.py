@@ -27,7 +27,7 @@ from shopwire.functions.times import hour_start, in_range, utc
 from shopwire.model import EVENT_TYPES
 from shopwire.operators.messages import with_columns_once
 from shopwire.session import configure
-from shopwire.sources.files import list_names
+from shopwire.sources.files import list_names, matches_any
 from shopwire.sources.loads import check_load_id, load_writer, no_rows
 
 # The folder levels below the event type, with the date pattern of each.
@@ -185,4 +185,4 @@ def _folders_in_range(
             if (number := name.rpartition("=")[2]).isdecimal():
                 yield from descend(f"{folder}/{name}", (*period, int(number)))
 
-    return [found for top in parents if list_names(spark, top) for found in descend(top, ())]
+    return [glob for top in parents for glob in descend(top, ()) if matches_any(spark, glob)]

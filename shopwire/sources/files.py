@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_any(spark: SparkSession, glob: str) -> bool:
+    file_system, pattern = _resolve(spark, glob)
+    return bool(file_system.globStatus(pattern))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)

@@ -46,22 +46,26 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordLog:
-    """Stamped records in Parquet, foldered by ``ingestion_date`` and ``load_id``."""
+    """Records in Parquet, foldered by the day of ``time_column`` and by ``load_id``."""
 
     spark: SparkSession
     path: str
     schema: str
+    time_column: str = "ingestion_time"
+    day_column: str = "ingestion_date"
 
     def append(self, records: DataFrame, load_id: str) -> None:
         """Store records as one load. A retry under the same id replaces its earlier attempt."""
         columns = StructType.fromDDL(self.schema).names
-        dated = records.select(*columns, F.to_date("ingestion_time").alias("ingestion_date"))
-        load_writer(dated, "ingestion_date", load_id=check_load_id(load_id)).parquet(self.path)
+        dated = records.select(*columns, F.to_date(self.time_column).alias(self.day_column))
+        load_writer(dated, self.day_column, load_id=check_load_id(load_id)).parquet(self.path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All records, or those stamped on some days, in which case no other folder is listed."""
-        schema = f"{self.schema}, ingestion_date DATE, load_id STRING"
-        wanted = [self.path] if days is None else [f"{self.path}/ingestion_date={d}" for d in days]
+        """All records, or those of some days, in which case no other folder is listed."""
+        schema = f"{self.schema}, {self.day_column} DATE, load_id STRING"
+        wanted = [self.path]
+        if days is not None:
+            wanted = [f"{self.path}/{self.day_column}={day}" for day in days]
         folders = [folder for folder in wanted if exists(self.spark, folder)]
         if not folders:
             return no_rows(self.spark, schema)

@@ -36,7 +36,7 @@ class StateTable:
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
-    fold_every: int = 100
+    fold_every: int = 500
 
     def exists(self) -> bool:
         return self._versions.latest() is not None

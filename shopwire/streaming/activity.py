@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,44 +61,62 @@ class ActivityWindows(LiveView):
 class UserSessions(LiveView):
     """Each user's visits: runs of events with no pause longer than ``gap``.
 
-    The stream keeps one fragment per user and gap-long stretch of time, whose events are sure to
-    share a visit. Reading chains the fragments. A late event thus only updates its own fragment,
-    even where it joins two visits, and the busiest account has no more fragments than any other.
+    Spark's ``session_window`` can emit a visit only once a watermark has closed it, and then drops
+    its late events. Here a batch stores the visits that it saw, and the table joins those that
+    touch. So a late event can extend a visit or bridge two, however old they are.
     """
 
-    output_mode = "update"
     gap = timedelta(minutes=30)
 
     @property
-    def fragments(self) -> StateTable:
-        schema = "user_id STRING, stretch BIGINT, first TIMESTAMP, last TIMESTAMP, events BIGINT"
-        return StateTable(self.spark, f"{self.folder}/fragments", schema, ("user_id", "stretch"))
+    def visits(self) -> StateTable:
+        return StateTable(
+            self.spark,
+            f"{self.folder}/visits",
+            "user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT",
+            keys=("user_id", "started_at"),
+            merge=partial(join_visits, gap=self.gap),
+        )
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        return (
-            accepted_events(messages, ACTIVITY, BROKER_CLOCK)
-            .dropna(subset=["user_id", "timestamp"])
-            .groupBy("user_id", time_slice("timestamp", self.gap).alias("stretch"))
-            .agg(
-                F.min("timestamp").alias("first"),
-                F.max("timestamp").alias("last"),
-                F.count("*").alias("events"),
-            )
+        events = accepted_events(messages, ACTIVITY, BROKER_CLOCK)
+        return events.dropna(subset=["user_id", "timestamp"]).select(
+            "user_id",
+            F.col("timestamp").alias("started_at"),
+            F.col("timestamp").alias("ended_at"),
+            F.lit(1).alias("events"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.fragments.upsert(batch, batch_id)
+        self.visits.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
-        in_time = Window.partitionBy("user_id").orderBy("stretch")
-        continues = F.col("first") <= F.lag("last").over(in_time) + self.gap
-        return (
-            self.fragments.read()
-            .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
-            .withColumn("started_at", F.max("opens_at").over(in_time))
-            .groupBy("user_id", "started_at")
-            .agg(F.max("last").alias("ended_at"), F.sum("events").alias("events"))
-        )
+        return self.visits.read()
+
+
+def join_visits(visits: DataFrame, gap: timedelta) -> DataFrame:
+    """Join each user's visits that overlap or lie no more than ``gap`` apart.
+
+    Those that start in the same gap-long stretch of time are sure to join, and do so before the
+    shuffle. The busiest account thus brings no more rows to the window than any other.
+    """
+    extent = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("events").alias("events"),
+    ]
+    in_time = Window.partitionBy("user_id").orderBy("started_at")
+    active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.col("started_at")
+    return (
+        visits.groupBy("user_id", time_slice(start, gap))
+        .agg(*extent)
+        .withColumn("opening", F.when(start <= active_until + gap, None).otherwise(start))
+        .withColumn("visit", F.max("opening").over(in_time))
+        .groupBy("user_id", "visit")
+        .agg(*extent)
+        .drop("visit")
+    )
 
 
 def _add_up(changes: DataFrame) -> DataFrame:

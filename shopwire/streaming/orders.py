@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from shopwire.functions.json_values import may_hold_string
 from shopwire.functions.times import MINUTE, time_slice
 from shopwire.model import ACTIVITY, ORDERS
-from shopwire.operators.layout import distinct_days, on_days
+from shopwire.operators.joins import lookup
+from shopwire.operators.layout import distinct_days
 from shopwire.operators.messages import payload_text
 from shopwire.operators.orders import current_orders
 from shopwire.operators.reshape import stack
 from shopwire.operators.timeline import look_back
 from shopwire.operators.validation import accepted_events, judge_messages
 from shopwire.session import cached
+from shopwire.sources.loads import RecordLog
 from shopwire.sources.messages import BROKER_CLOCK
 from shopwire.sources.state_tables import StateTable
 from shopwire.streaming.views import LiveView
@@ -104,24 +106,18 @@ class OrdersWithRecentViews(LiveView):
     """Each new order with the product views that its customer made in the ``span`` before it.
 
     A stream-to-stream join would keep both sides in state for ever, and pair each order of the
-    guest account with each of its views. Here both sides go into one table, by day of event time.
+    guest account with each of its views. Here both sides go into one log, by day of event time.
     A batch recounts just the orders that it can affect, from running counts of the views.
     """
 
+    # Must divide a day, so that no stretch of this length crosses midnight.
     span = timedelta(minutes=30)
 
     @property
-    def timeline(self) -> StateTable:
-        """Pending orders, and views, which have no ``order_id``. Redeliveries share a key."""
-        return StateTable(
-            self.spark,
-            f"{self.folder}/timeline",
-            "day DATE, customer_id STRING, stretch BIGINT, message_id BIGINT, time TIMESTAMP, "
-            "order_id STRING",
-            keys=("day", "customer_id", "stretch", "message_id"),
-            partition_by=("day",),
-            merge=lambda copies: copies.distinct(),
-        )
+    def timeline(self) -> RecordLog:
+        """The pending orders and the views so far. A view has no ``order_id``."""
+        schema = "message_id BIGINT, customer_id STRING, time TIMESTAMP, order_id STRING"
+        return RecordLog(self.spark, f"{self.folder}/timeline", schema, "time", "event_date")
 
     @property
     def enriched(self) -> StateTable:
@@ -135,43 +131,42 @@ class OrdersWithRecentViews(LiveView):
         text = payload_text()
         may_matter = may_hold_string(text, "pending") | may_hold_string(text, "view_product")
         judged = judge_messages(messages.where(may_matter), BROKER_CLOCK, [ORDERS, ACTIVITY])
-        customer = F.coalesce("order.customer_id", "user_activity.user_id")
-        time = F.coalesce("order.order_date", "user_activity.timestamp")
+        is_new_order = F.col("order.status") == "pending"
         is_view = F.col("user_activity.activity_type") == "view_product"
-        can_match = F.isnotnull(customer) & F.isnotnull(time)
-        return judged.where(
-            F.isnull("reason") & ((F.col("order.status") == "pending") | (is_view & can_match))
-        ).select(
-            F.to_date(time).alias("day"),
-            customer.alias("customer_id"),
-            time_slice(time, self.span).alias("stretch"),
+        return judged.where(F.isnull("reason") & (is_new_order | is_view)).select(
             "message_id",
-            time.alias("time"),
+            F.coalesce("order.customer_id", "user_activity.user_id").alias("customer_id"),
+            F.coalesce("order.order_date", "user_activity.timestamp").alias("time"),
             "order.order_id",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.timeline.upsert(batch, batch_id)
-            self.enriched.upsert(self._recount(batch), batch_id)
+        with cached(batch), cached(batch.union(self._earlier_nearby(batch)).distinct()) as events:
+            orders, views = events.where("order_id IS NOT NULL"), events.where("order_id IS NULL")
+            self.enriched.upsert(count_recent_views(orders, views, self.span), batch_id)
+            self.timeline.append(batch.dropna(subset=["customer_id", "time"]), f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
         return self.enriched.read()
 
-    def _recount(self, batch: DataFrame) -> DataFrame:
-        nearby = on_days("day", self._days_in_reach(batch))
-        # A new event can change the orders of its own stretch and the next, and those orders
-        # count the views of their own stretch and the one before.
-        orders = self.timeline.read(matching=_stretches(batch, 0, 1)).where(nearby)
-        views = self.timeline.read(matching=_stretches(batch, -1, 0, 1)).where(nearby)
-        return count_recent_views(
-            orders.where(F.isnotnull("order_id")), views.where(F.isnull("order_id")), self.span
+    def _earlier_nearby(self, batch: DataFrame) -> DataFrame:
+        """The logged orders that a batch can affect, and the logged views that count for any.
+
+        Time is cut into span-long stretches. A new event can change the orders of its own stretch
+        and the next, and those orders count the views of their own stretch and the one before.
+        """
+        stretch = time_slice("time", self.span)
+        reach = [(0, True), (1, True), (-1, False), (0, False), (1, False)]
+        cells = [
+            F.struct((stretch + offset).alias("stretch"), F.lit(is_order).alias("is_order"))
+            for offset, is_order in reach
+        ]
+        wanted = batch.select("customer_id", F.inline(F.array(*cells))).dropna()
+        days = distinct_days(wanted, F.timestamp_seconds(F.col("stretch") * self.span.seconds))
+        logged = self.timeline.read(days).withColumns(
+            {"stretch": stretch, "is_order": F.isnotnull("order_id")}
         )
-
-    def _days_in_reach(self, batch: DataFrame) -> set[date | None]:
-        time, reach = F.col("time"), 2 * self.span
-        days = F.sequence(F.to_date(time - reach), F.to_date(time + reach))
-        return distinct_days(batch.select(F.explode_outer(days).alias("day")), "day")
+        return lookup(logged, wanted.distinct(), wanted.columns, "semi").select(*batch.columns)
 
 
 def count_recent_views(orders: DataFrame, views: DataFrame, span: timedelta) -> DataFrame:
@@ -188,8 +183,3 @@ def count_recent_views(orders: DataFrame, views: DataFrame, span: timedelta) ->
     return seen.groupBy(*order).agg(
         recent.alias("recent_views"), F.when(recent > 0, F.max("last")).alias("last_view_time")
     )
-
-
-def _stretches(events: DataFrame, *offsets: int) -> DataFrame:
-    shifted = F.array(*(F.col("stretch") + offset for offset in offsets))
-    return events.select("customer_id", F.explode(shifted).alias("stretch")).distinct()

@@ -26,7 +26,8 @@ USERS = [GUEST_ACCOUNT] * 6 + [None, "", "ann", "Ann", "bo", "cy", "di", *HIGH_I
 PRODUCTS = [BEST_SELLER] * 3 + [None, "", "lamp", "Lamp", "mug", *HIGH_IDS]
 STATUSES = ["pending", "processing", "shipped", "delivered"] * 2 + ["cancelled", "Shipped", None]
 ACTIONS = ["login", "view_product", "view_product", "add_to_cart", "add_to_cart", "LOGIN", None]
-UNFIT_VALUES = [5.5, True, "7", 5.0, "", "2025", [], [None], [{"price": "x"}], {}, {"city": 1}, None]
+UNFIT_VALUES = [5.5, True, "7", 5.0, "", "2025", [], [None], [{"price": "x"}]]
+UNFIT_VALUES += [{}, {"city": 1}, None]
 
 
 class AwkwardData:
@@ -73,12 +74,13 @@ class AwkwardData:
 
     def _order(self) -> dict:
         address = {"street": self._pick("1 Elm", None), "city": None}
+        addresses = [address | {"country": country} for country in ("X", "x", None)]
         return {
             "order_id": self._order_id(),
             "customer_id": self._user(),
             "status": self._pick(*STATUSES),
             "items": self._items(),
-            "shipping_address": self._pick(None, *(address | {"country": c} for c in ("X", "x", None))),
+            "shipping_address": self._pick(None, *addresses),
             "total_amount": self._pick(None, 0.0, -2.5, 2.5, 2.504, 5.0, 7.5),
         }
 
@@ -130,7 +132,10 @@ class AwkwardData:
         if self.random.random() < 0.05:
             sent["event_type"] = self._pick(f" {row['event_type'].upper()} ", "\torder", "payment")
         text = json.dumps(
-            sent, default=datetime.isoformat, ensure_ascii=self._rarely(), indent=self._pick(None, 1)
+            sent,
+            default=datetime.isoformat,
+            ensure_ascii=self._rarely(),
+            indent=self._pick(None, 1),
         ).encode()
         if not self._rarely():
             return text

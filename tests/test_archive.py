@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ def canonical(value: object) -> str:
 
 
 def event_files(spark, *files: tuple[str, str]):
-    return scan_event_files(frame(spark, "event_archive", ({"path": p, "body": b} for p, b in files)))
+    rows = ({"path": path, "body": body} for path, body in files)
+    return scan_event_files(frame(spark, "event_archive", rows))
 
 
 @pytest.mark.parametrize("folder", ["shop_data", "awkward_data"])
@@ -58,7 +60,10 @@ def test_each_routed_message_is_archived_equal_in_value(spark, request, plan, fo
             expected.append((body["event_type"], sent["publish_time"], canonical(body)))
 
     archived = records(plan(spark, data_dir))
-    found = [(r["event_type"], r["ingestion_time"], canonical(exact_json(r["body"]))) for r in archived]
+    found = [
+        (row["event_type"], row["ingestion_time"], canonical(exact_json(row["body"])))
+        for row in archived
+    ]
     assert sorted(found) == sorted(expected)
     named = [row for row in archived if "path" in row]
     assert all(r["path"] == archive_name(r["event_type"], r["ingestion_time"]) for r in named)
@@ -69,7 +74,8 @@ def test_numbers_are_archived_exactly_on_one_line(spark, number):
     sent = f'{{"event_type":"order",\n"n":1,"ingestion_time":0,\r\n"n":[{number}]}}\n'
     body = serialize_events(messages(spark, sent), BROKER_CLOCK).first().body
     assert len(body.splitlines()) == 1
-    assert exact_json(body) == exact_json(sent) | {"ingestion_time": "2025-03-01T12:00:00.000000+00:00"}
+    stamp = {"ingestion_time": "2025-03-01T12:00:00.000000+00:00"}
+    assert exact_json(body) == exact_json(sent) | stamp
 
 
 @pytest.mark.parametrize(("by_minute", "compression"), [(False, "none"), (True, "gzip")])
@@ -89,6 +95,11 @@ def test_a_scan_touches_only_its_type_and_hours(spark, workspace, by_minute, com
     assert all(("minute=" in path) == by_minute for path in found.inputFiles())
 
 
+def test_a_scan_passes_over_folders_that_retention_has_emptied(workspace):
+    Path(workspace.archive.root, "event_type=order/year=2020/month=01").mkdir(parents=True)
+    assert workspace.archive.scan().isEmpty()
+
+
 def test_folders_of_one_file_per_event_are_read_by_range(spark, tmp_path):
     names = [archive_name("order", time) for time in NEW_YEAR]
     for name in [*names, names[3] + ".tmp", archive_name("inventory", NEW_YEAR[3])]:
@@ -97,7 +108,8 @@ def test_folders_of_one_file_per_event_are_read_by_range(spark, tmp_path):
         path.write_text("{\n}")
     wanted = (["order"], NEW_YEAR[2], NEW_YEAR[5])
     files = scan_event_files(read_event_files(spark, f"{tmp_path}/archive", *wanted), *wanted)
-    assert sorted((row.path, row.body) for row in files.collect()) == [(n, "{\n}") for n in names[2:5]]
+    found = sorted((row.path, row.body) for row in files.collect())
+    assert found == [(name, "{\n}") for name in names[2:5]]
 
 
 def test_adjoining_ranges_share_no_file_and_miss_none(spark, awkward_data):
@@ -109,7 +121,9 @@ def test_adjoining_ranges_share_no_file_and_miss_none(spark, awkward_data):
 
 def test_compacting_twice_keeps_each_body_once(spark, workspace, awkward_data):
     for _ in range(2):
-        report = archive_plans.compact_archive_hourly(spark, awkward_data, output_dir=workspace.folder)
+        report = archive_plans.compact_archive_hourly(
+            spark, awkward_data, output_dir=workspace.folder
+        )
     assert_matches_sql(report.drop("files"), plain_sql("hourly_archive_counts"), awkward_data)
     assert report.where("events > 0 AND files = 0").isEmpty()
 
@@ -128,7 +142,9 @@ def test_a_compacted_line_without_a_stamp_falls_back_on_its_hour(spark, workspac
     assert records(workspace.archive.scan())[0]["ingestion_time"] == utc("2024-12-31 23:00")
 
 
-def test_replaying_what_ingestion_archived_gives_its_tables(spark, workspace, tmp_path, awkward_data):
+def test_replaying_what_ingestion_archived_gives_its_tables(
+    spark, workspace, tmp_path, awkward_data
+):
     backlog = read_backlog(spark, awkward_data)
     load_messages(backlog, workspace.warehouse, "live", workspace.archive, BROKER_CLOCK)
     rebuilt = Workspace(spark, str(tmp_path / "rebuilt")).warehouse
@@ -139,7 +155,8 @@ def test_replaying_what_ingestion_archived_gives_its_tables(spark, workspace, tm
         assert_same_rows(rebuilt.table(spec).read().drop("load_id"), original.drop("load_id"))
     is_unfit = F.col("reason").isin("type_mismatch", "missing_required")
     unfit = workspace.warehouse.rejects.read().where(is_unfit)
-    assert_same_rows(*(rows.select("reason", "ingestion_time") for rows in (rebuilt.set_aside.read(), unfit)))
+    compared = ["reason", "ingestion_time"]
+    assert_same_rows(rebuilt.set_aside.read().select(compared), unfit.select(compared))
 
 
 def test_restoring_mends_the_range_and_nothing_else(spark, workspace, awkward_data):
@@ -149,9 +166,11 @@ def test_restoring_mends_the_range_and_nothing_else(spark, workspace, awkward_da
     files = scan_event_files(read_archive_export(spark, awkward_data))
 
     changes = recovery.restore_from_archive(files, workspace.warehouse, ORDERS, start, end)
-    removed, recovered = (changes.where(f"change = '{c}'").drop("change") for c in ("removed", "recovered"))
+    removed = changes.where("change = 'removed'").drop("change")
+    recovered = changes.where("change = 'recovered'").drop("change")
     assert not removed.isEmpty() and not recovered.isEmpty()
-    assert_same_rows(table.read().select(original.columns), original.exceptAll(removed).union(recovered))
+    expected = original.exceptAll(removed).union(recovered)
+    assert_same_rows(table.read().select(original.columns), expected)
     assert "initial" in {partition.load_id for partition in table.partitions()}
     assert not workspace.warehouse.set_aside.read().isEmpty()
     assert recovery.restore_from_archive(files, workspace.warehouse, ORDERS, start, end).isEmpty()
@@ -159,7 +178,8 @@ def test_restoring_mends_the_range_and_nothing_else(spark, workspace, awkward_da
 
 def test_restoring_can_empty_one_day_and_fill_another(spark, workspace):
     table = workspace.warehouse.table(INVENTORY)
-    table.create_or_replace(events(spark, INVENTORY, {"inventory_id": "i", "timestamp": NEW_YEAR[0]}))
+    misdated = {"inventory_id": "i", "timestamp": NEW_YEAR[0]}
+    table.create_or_replace(events(spark, INVENTORY, misdated))
     body = payload(INVENTORY, inventory_id="i", timestamp=NEW_YEAR[3])
     files = event_files(spark, (archive_name("inventory", STAMP), body))
     recovery.restore_from_archive(files, workspace.warehouse, INVENTORY, STAMP, utc("2026-01-01"))
@@ -173,6 +193,7 @@ def test_a_stored_table_is_widened_in_place(spark, workspace):
     unfit = payload(INVENTORY, inventory_id="i", quantity_change="many", lot=2**53 + 1)
     files = event_files(spark, (archive_name("inventory", STAMP), unfit))
 
-    widened = recovery.backfill_column(table.read(), files, table, column("lot", BIGINT, "Lot")).read()
+    lot = column("lot", BIGINT, "Lot")
+    widened = recovery.backfill_column(table.read(), files, table, lot).read()
     assert_same_rows(widened.select(rows.columns), rows)
     assert dict(widened.select("inventory_id", "lot").collect()) == {"i": 2**53 + 1, "other": None}

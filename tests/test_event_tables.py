@@ -28,7 +28,8 @@ MONDAY, TUESDAY = utc("2025-02-03 10:00"), utc("2025-02-04 10:00")
 
 
 def orders_on(spark, *times):
-    return events(spark, ORDERS, *({"order_id": f"o{n}", "order_date": t} for n, t in enumerate(times)))
+    rows = ({"order_id": f"o{n}", "order_date": time} for n, time in enumerate(times))
+    return events(spark, ORDERS, *rows)
 
 
 def content(table: EventTable) -> list[dict]:
@@ -111,7 +112,8 @@ def test_a_large_day_is_split_into_sorted_files_that_do_not_overlap(
     spark, set_conf, workspace, shop_data
 ):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    hot_or_own = F.when(F.col("activity_type") == "view_product", "5-hot").otherwise(F.col("user_id"))
+    is_view = F.col("activity_type") == "view_product"
+    hot_or_own = F.when(is_view, "5-hot").otherwise(F.col("user_id"))
     one_day = {"timestamp": F.lit(MONDAY), "user_id": hot_or_own}
     table = workspace.warehouse.table(ACTIVITY)
     table.create_or_replace(read_activity(spark, shop_data).withColumns(one_day).repartition(16))
@@ -129,7 +131,8 @@ def test_stored_history_is_complete_and_clustered(spark, awkward_data):
     report = table_plans.cluster_within_partitions(spark, awkward_data)
     counted = ["table_name", "event_date", "row_count"]
     days = sql_records(plain_sql("partition_by_event_date"), awkward_data)
-    assert_same_rows(report.select(counted), [{name: day[name] for name in counted} for day in days])
+    expected = [{name: day[name] for name in counted} for day in days]
+    assert_same_rows(report.select(counted), expected)
     assert report.where("overlapping_files > 0 OR bytes = 0").isEmpty()
 
 
@@ -182,5 +185,6 @@ def test_loads_during_and_retries_after_a_rewrite_count_once(spark, workspace, s
 
 
 def test_deduplicating_in_place_a_second_time_removes_nothing(workspace, scattered):
-    reports = (deduplicate_tables({ORDERS: scattered.read()}, workspace.warehouse) for _ in range(2))
+    warehouse = workspace.warehouse
+    reports = (deduplicate_tables({ORDERS: scattered.read()}, warehouse) for _ in range(2))
     assert [tuple(report.first())[2:] for report in reports] == [(6, 4, 2), (4, 4, 0)]

@@ -33,7 +33,8 @@ MIXED = [
 
 def run(spark, workspace, inbox, clock=BROKER_CLOCK, source_format="parquet"):
     stream = read_message_stream(spark, str(inbox), source_format, maxFilesPerTrigger="1")
-    query = start_ingest(stream, workspace.warehouse, workspace.archive, workspace.checkpoint, clock)
+    sinks = (workspace.warehouse, workspace.archive)
+    query = start_ingest(stream, *sinks, workspace.checkpoint, clock)
     query.awaitTermination()
     return query
 
@@ -59,7 +60,9 @@ def test_each_message_reaches_its_sinks_and_is_counted_once(spark, workspace, tm
     assert counters == {"messages": 7, "rejected_messages": 4, "invalid_messages": 2}
 
 
-def test_stops_and_crashes_neither_lose_nor_double_a_record(spark, workspace, tmp_path, awkward_data):
+def test_stops_and_crashes_neither_lose_nor_double_a_record(
+    spark, workspace, tmp_path, awkward_data
+):
     backlog, inbox = read_rows(awkward_data, "raw_messages"), tmp_path / "in"
     publish(inbox, backlog[0::3])
     run(spark, workspace, inbox)
@@ -100,7 +103,8 @@ def test_lines_of_text_are_messages_and_keep_their_bytes(spark, workspace, tmp_p
 
 def test_kafka_records_get_ids_that_differ_across_partitions(spark):
     rows = [(0, 7, STAMP, b"a"), (1, 7, STAMP, None)]
-    kafka = spark.createDataFrame(rows, "partition INT, offset LONG, timestamp TIMESTAMP, value BINARY")
+    schema = "partition INT, offset LONG, timestamp TIMESTAMP, value BINARY"
+    kafka = spark.createDataFrame(rows, schema)
     assert records(from_kafka_records(kafka)) == [message(7, b"a"), message(2**48 + 7, b"")]
 
 

@@ -68,7 +68,8 @@ def test_shuffled_batches_with_a_retry_give_the_result_of_one(
 
 def test_a_late_event_joins_two_sessions(feed):
     def action(minutes: int) -> dict:
-        return message(minutes, payload(ACTIVITY, user_id="ann", timestamp=STAMP + minutes * MINUTE))
+        time = STAMP + minutes * MINUTE
+        return message(minutes, payload(ACTIVITY, user_id="ann", timestamp=time))
 
     assert feed(UserSessions, action(0), action(60)).count() == 2
     assert records(feed(UserSessions, action(30))) == [

@@ -51,7 +51,8 @@ def test_redrives_recover_each_message_once_across_crashes_and_new_rejects(spark
 
     assert data_files(workspace.folder) == files
     orders = records(warehouse.table(ORDERS).read().orderBy("order_id"))
-    assert [(row["order_id"], row["ingestion_time"]) for row in orders] == [(i, STAMP) for i in "abc"]
+    stamps = [(row["order_id"], row["ingestion_time"]) for row in orders]
+    assert stamps == [(order_id, STAMP) for order_id in "abc"]
     assert workspace.archive.scan().count() == 3
     remaining = redrive_outcomes(warehouse).where(F.isnotnull("reason_after"))
     assert [row["value"] for row in records(remaining)] == [b"\xff"] * 3
@@ -68,11 +69,16 @@ def test_a_refresh_moves_orders_and_writes_only_their_days(spark, tmp_path):
         }
 
     revenue = DailyRevenue(spark, str(tmp_path))
-    history = [order("moves", 1, "pending"), order("stays", 2, "pending"), order("stale", 3, "shipped")]
+    history = [
+        order("moves", 1, "pending"),
+        order("stays", 2, "pending"),
+        order("stale", 3, "shipped"),
+    ]
     revenue.build(events(spark, ORDERS, *history))
     built = data_files(tmp_path)
 
-    news = events(spark, ORDERS, order("moves", None, "shipped", 1), order("stale", 4, "pending", -1))
+    updates = [order("moves", None, "shipped", 1), order("stale", 4, "pending", -1)]
+    news = events(spark, ORDERS, *updates)
     for _ in range(2):
         revenue.refresh(news, refresh_no=0)
         assert set(revenue.read().collect()) == {
@@ -113,5 +119,6 @@ def test_a_merging_state_table_adds_each_batch_once_across_retries_and_folds(spa
     schema = "key STRING, value BIGINT"
     table = StateTable(spark, str(tmp_path), schema, keys=("key",), merge=add_up, fold_every=2)
     for batch_id in (0, 1, 1, 2, 2):
-        table.upsert(spark.createDataFrame([("a", 1), ("a", 2), (None, batch_id)], schema), batch_id)
+        rows = spark.createDataFrame([("a", 1), ("a", 2), (None, batch_id)], schema)
+        table.upsert(rows, batch_id)
     assert dict(table.read().collect()) == {"a": 9, None: 3}

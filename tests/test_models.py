@@ -1,4 +1,4 @@
-"""The models against held-out data, simple baselines and the rule that they never see the future."""
+"""The models against held-out data, simple baselines and the rule that none sees the future."""
 
 from __future__ import annotations
 
@@ -68,7 +68,8 @@ def test_return_probabilities_rank_well_and_are_calibrated(spark, large_shop_dat
 
 def test_delivery_predictions_beat_the_overall_median(spark, large_shop_data):
     first_seen = defaultdict(dict)
-    for row in sorted(read_rows(large_shop_data, "order_events"), key=lambda r: r["ingestion_time"]):
+    history = read_rows(large_shop_data, "order_events")
+    for row in sorted(history, key=lambda row: row["ingestion_time"]):
         first_seen[row["order_id"]].setdefault(row["status"], row["ingestion_time"])
     hours = {
         order: (seen["delivered"] - seen["pending"]) / HOUR
@@ -105,7 +106,8 @@ def purchases(data_dir: str) -> tuple[dict[str, set], dict[str, set]]:
     for row in read_rows(data_dir, "order_events"):
         bought = {item["product_id"] for item in row["items"] or [] if item} - {None}
         if bought and row["customer_id"] is not None:
-            (before if row["ingestion_time"] < TWO_WEEKS_AGO else after)[row["customer_id"]] |= bought
+            period = before if row["ingestion_time"] < TWO_WEEKS_AGO else after
+            period[row["customer_id"]] |= bought
     return before, after
 
 
@@ -129,7 +131,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_shop_data):
     owned, later = purchases(large_shop_data)
     chart = [p for p, _ in Counter(p for bought in owned.values() for p in bought).most_common()]
     popular = {c: set([p for p in chart if p not in owned[c]][:10]) for c in owned}
-    hits, baseline = (sum(bool(lists[c] & later[c]) for c in owned) for lists in (suggested, popular))
+    hits = sum(bool(suggested[customer] & later[customer]) for customer in owned)
+    baseline = sum(bool(popular[customer] & later[customer]) for customer in owned)
     assert hits > 1.5 * baseline
 
 
@@ -155,7 +158,9 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
         (recommendations.recommend_products, read_orders, "none"),
     ],
 )
-def test_rows_ingested_after_the_cutoff_change_no_prediction(spark, shop_data, model, read, outcome):
+def test_rows_ingested_after_the_cutoff_change_no_prediction(
+    spark, shop_data, model, read, outcome
+):
     table = read(spark, shop_data)
     known = table.where(F.col("ingestion_time") < A_WEEK_AGO)
     assert_same_rows(*(model(rows, A_WEEK_AGO).drop(outcome) for rows in (table, known)))
@@ -165,10 +170,12 @@ def test_later_statuses_change_no_delivery_prediction(spark, shop_data):
     orders = read_orders(spark, shop_data)
     is_later = (F.col("ingestion_time") >= TWO_WEEKS_AGO) & (F.col("status") == "delivered")
     delay = F.when(is_later, F.col("ingestion_time") + WEEK).otherwise(F.col("ingestion_time"))
-    first, second = (
-        dict(delivery.predict_delivery_time(rows, TWO_WEEKS_AGO)["order_id", "predicted_hours"].collect())
-        for rows in (orders, orders.withColumn("ingestion_time", delay))
-    )
+
+    def predictions(rows) -> dict[str, float]:
+        predicted = delivery.predict_delivery_time(rows, TWO_WEEKS_AGO)
+        return dict(predicted.select("order_id", "predicted_hours").collect())
+
+    first, second = predictions(orders), predictions(orders.withColumn("ingestion_time", delay))
     assert first and first.items() <= second.items()
 
 
@@ -188,8 +195,8 @@ def test_segments_use_only_paid_past_orders_and_cope_with_equal_customers(spark)
     placed = [("ann", 4.0, -1), ("bo", 4.0, -1), ("bo", 9.0, 0), (None, 9.0, -1)]
     placed += [("bo", amount, -1) for amount in (math.nan, math.inf, 0.0, -1.0, None)]
     rows = (
-        {"order_id": str(n), "customer_id": who, "total_amount": paid, "order_date": STAMP + d * DAY}
-        for n, (who, paid, d) in enumerate(placed)
+        {"order_id": str(n), "customer_id": c, "total_amount": paid, "order_date": STAMP + d * DAY}
+        for n, (c, paid, d) in enumerate(placed)
     )
     found = segments.segment_customers(events(spark, ORDERS, *rows), now=STAMP)
     assert sorted(found.collect()) == [("ann", 1, 1, 4.0, 0), ("bo", 1, 1, 4.0, 0)]
@@ -221,7 +228,11 @@ def test_planted_robots_and_a_hijacked_session_are_flagged(spark, shop_data):
     scored = anomalies.detect_unusual_sessions(ordinary.union(events(spark, ACTIVITY, *planted)))
 
     flagged = dict(scored.where("is_unusual").select("session_id", "main_signal").collect())
-    expected = {"scraper": "peak_events_per_minute", "guesser": "mix_surprise", "stolen": "addresses"}
+    expected = {
+        "scraper": "peak_events_per_minute",
+        "guesser": "mix_surprise",
+        "stolen": "addresses",
+    }
     assert expected.items() <= flagged.items()
     assert len(flagged) < 0.01 * scored.count()
 

@@ -113,7 +113,8 @@ def test_a_lookup_in_an_aggregate_too_large_to_broadcast_splits_the_hot_key(set_
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
-    assert_same_rows(joined, skewed.withColumn("count", F.count("*").over(Window.partitionBy("key"))))
+    plain = F.count("*").over(Window.partitionBy("key"))
+    assert_same_rows(joined, skewed.withColumn("count", plain))
     assert "skew=true" in physical_plan(joined)
     assert largest_task_share(joined) < 0.25
 
@@ -166,7 +167,8 @@ def baskets_of(spark, product_lists) -> DataFrame:
 def test_withholding_large_baskets_loses_no_pair(spark):
     generator = random.Random(5)
     products = [f"p{n:02d}" for n in range(40)]
-    lists = [sorted(generator.sample(products, generator.choice([1, 2, 3, 9, 20]))) for _ in range(25)]
+    sizes = (generator.choice([1, 2, 3, 9, 20]) for _ in range(25))
+    lists = [sorted(generator.sample(products, size)) for size in sizes]
     lists += lists[:4]
     together = Counter(pair for listed in lists for pair in combinations(listed, 2))
 

@@ -97,7 +97,7 @@ VALUES = {
 
 _ITEM = {"product_id": "p", "product_name": 'é "\N{SNOWMAN}"', "quantity": -20, "price": 0.5}
 REGULAR = [
-    payload(ORDERS, order_id="o", order_date=STAMP, items=[_ITEM, _ITEM], total_amount=-1, tag=True),
+    payload(ORDERS, order_id="o", order_date=STAMP, items=[_ITEM] * 2, total_amount=-1, tag=True),
     payload(INVENTORY, inventory_id="", quantity_change=10**18 - 1, reason=None),
     '{"event_type":"user_activity","user_id":"ü\N{WRAPPED PRESENT}",'
     '"timestamp":"2025-04-30T23:59:59.999999Z","metadata":{"session_id":"s","platform":null},'
@@ -177,7 +177,8 @@ def test_the_shortcut_knows_the_calendar(spark):
 
 @pytest.mark.parametrize("key", ["event_type", "user_id", "note", "ingestion_time"])
 def test_a_repeated_key_is_archived_once(spark, key):
-    sent = payload(ACTIVITY, **{"user_id": "ann", key: "first"})[:-1] + f', "{key}": "user_activity"}}'
+    once = payload(ACTIVITY, **{"user_id": "ann", key: "first"})
+    sent = once.removesuffix("}") + f', "{key}": "user_activity"}}'
     body = serialize_events(messages(spark, sent), BROKER_CLOCK).first().body
     assert body.count(f'"{key}"') == 1 and "first" not in body
 
@@ -227,7 +228,8 @@ def test_random_payloads_are_judged_by_the_rules(spark, payloads):
 
 def test_repairs_apply_in_turn_and_touch_nothing_else(spark):
     mark = "\N{BYTE ORDER MARK}"
-    all_three = mark + json.dumps({"event_type": " User_Activity ", "metadata": '{"platform":"web"}'})
+    quoted = '{"platform":"web"}'
+    all_three = mark + json.dumps({"event_type": " User_Activity ", "metadata": quoted})
     beyond_repair = {
         mark + mark + payload(ACTIVITY): "invalid_json",
         r'{"event_type":"\torder"}': "unrouted",

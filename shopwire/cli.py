@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from shopwire.functions.times import utc
-from shopwire.maintenance.compaction import compact_table
+from shopwire.maintenance.compaction import compact_event_files, compact_table
 from shopwire.maintenance.recovery import (
     backfill_column,
     reconcile_archive,
@@ -25,8 +25,9 @@ from shopwire.maintenance.time_travel import create_views
 from shopwire.model import INVENTORY, ORDERS, SPECS, column
 from shopwire.plans.catalog import PLANS
 from shopwire.session import build_session
-from shopwire.sources.archive import Archive
+from shopwire.sources.archive import Archive, read_event_files, scan_event_files
 from shopwire.sources.datasets import CATALOG
+from shopwire.sources.loads import range_load_id
 from shopwire.sources.messages import BROKER_CLOCK, read_message_stream
 from shopwire.sources.warehouse import Warehouse
 from shopwire.streaming.activity import ActivityWindows, UserSessions
@@ -112,6 +113,19 @@ def redrive(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(redrive_outcomes(warehouse).groupBy("reason_before", "reason_after").count(), args)
 
 
+def scan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the archived events of one type and range of ingestion time, however old."""
+    _deliver(_archive(spark, args).scan([args.event_type], args.start, args.end), args)
+
+
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a range of an older archive, which has one file per event, into the archive."""
+    period = {"start": args.start, "end": args.end}
+    files = scan_event_files(read_event_files(spark, args.files, **period), **period)
+    set_aside = Warehouse(spark, args.namespace, args.tables).set_aside
+    compact_event_files(files, _archive(spark, args), set_aside, range_load_id("migrate", **period))
+
+
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the hours of a range in which the tables and the archive disagree."""
     files = _archive(spark, args).scan(start=args.start, end=args.end)
@@ -149,7 +163,7 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 def plans() -> None:
     """List the plans."""
     for name, plan in PLANS.items():
-        print(f"{name:32} {inspect.getdoc(plan)}")
+        print(f"{name:32} {inspect.getdoc(plan).splitlines()[0]}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -218,6 +232,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(superseded, tables)
     command(redrive, tables, archive, result)
+    command(scan, archive, period, result).add_argument("event_type", choices=_SPECS)
+    command(migrate, tables, archive, period).add_argument(
+        "--files", required=True, help="root of the folders TYPE/YYYY/MM/DD/HH/mm"
+    )
     command(reconcile, tables, archive, period, result)
     command(restore, tables, archive, period, result).add_argument("event_type", choices=_SPECS)
     command(replay, tables, archive)

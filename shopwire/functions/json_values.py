@@ -26,6 +26,10 @@ _OVERSIZED_NUMBER = (
     r"[:,\[][\s-]*+\d([\d.]{38,}+|[\d.]{15,}+[eE][+-]?\d++|[\d.]*+[eE][+-]?\d{3,}+)\s*+[,}\]]"
 )
 
+# The escape of half a surrogate pair, which JSON allows but no UTF-8 string can hold.
+_HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\w\w", r"\\u[dD][c-fC-F]\w\w"
+_LONE_SURROGATE = f"{_HIGH_HALF}(?!{_LOW_HALF})|(?<!{_HIGH_HALF}){_LOW_HALF}"
+
 # Random, so that no payload can imitate it.
 _END_MARK = uuid.uuid4().hex
 
@@ -155,13 +159,14 @@ def append_member(text: Column, key: str, value_text: Column) -> Column:
 def render_with(text: Column, key: str, value: Column) -> Column:
     """The text of a non-empty object on one line, without duplicate keys and with ``key`` set.
 
-    An object with a number that parsing might alter keeps its own text instead.
+    An object with a value that parsing might alter keeps its own text instead.
     """
     value = value.cast("variant")
     others = F.map_filter(members(F.try_parse_json(text)), lambda name, _: name != key)
     rendered = F.to_json(F.map_concat(others, F.create_map(F.lit(key), value)))
     verbatim = append_member(single_line(text), key, F.to_json(value))
-    return F.when(text.rlike(_OVERSIZED_NUMBER), verbatim).otherwise(rendered)
+    has_lone_surrogate = text.contains(r"\u") & text.rlike(_LONE_SURROGATE)
+    return F.when(has_lone_surrogate | text.rlike(_OVERSIZED_NUMBER), verbatim).otherwise(rendered)
 
 
 def _with_variant_fields(data_type: DataType) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +47,16 @@ def events_between(events: DataFrame, spec: EventSpec, start: datetime, end: dat
     return events.where(in_range(spec.time_column, start, end))
 
 
-def distinct_days(rows: DataFrame, time: Column | str) -> set[date | None]:
-    """The days on which rows lie, to prune another read with. The calendar bounds their number."""
-    return {row.day for row in rows.select(F.to_date(time).alias("day")).distinct().collect()}
+def distinct_days(rows: DataFrame, time: Column | str) -> set[str | None]:
+    """The days on which rows lie, to prune another read with. The calendar bounds their number.
+
+    They come as ISO text, because producers send days that lie outside Python's years.
+    """
+    days = rows.select(F.to_date(time).alias("day")).distinct()
+    return {day for (day,) in days.select(F.col("day").cast("string")).collect()}
 
 
-def on_days(column: str, days: Iterable[date | None]) -> Column:
+def on_days(column: str, days: Iterable[str | None]) -> Column:
     """A partition filter for the given days, where None stands for the undated partition."""
     days = set(days)
     dated = F.col(column).isin(sorted(days - {None}))

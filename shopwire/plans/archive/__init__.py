@@ -16,7 +16,7 @@ from shopwire.operators.orders import item_count, order_overview
 from shopwire.operators.reshape import per_table, stack
 from shopwire.plans.workspace import PERIOD_END, Workspace
 from shopwire.session import run_together
-from shopwire.sources.archive import scan_event_files
+from shopwire.sources.archive import Archive, scan_event_files
 from shopwire.sources.datasets import read_all_events, read_archive_export, read_events, read_orders
 from shopwire.sources.warehouse import Warehouse
 
@@ -30,8 +30,14 @@ def scan_archive(
     event_type: str = ORDERS.event_type,
     start: datetime = utc("2025-02-20 06:30"),
     end: datetime = PERIOD_END - WEEK,
+    archive_root: str | None = None,
 ) -> DataFrame:
-    """Fetch the archived events of one type and range, by default those too old for time travel."""
+    """Fetch the archived events of one type and range, by default those too old for time travel.
+
+    With ``archive_root`` they come from the folders that ingestion writes, not from the export.
+    """
+    if archive_root:
+        return Archive(spark, archive_root).scan([event_type], start, end)
     return scan_event_files(read_archive_export(spark, data_dir), [event_type], start, end)
 
 

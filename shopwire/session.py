@@ -22,12 +22,11 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split a join's hot keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash a join's smaller side, if it is measured to fit, rather than sort both.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A batch is cached for seconds, and its mostly unique text isn't worth compressing.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # Keeps files to a few hundred megabytes, however much one task writes.
+    # Keep files to a few hundred megabytes at most, however much one task writes.
     "spark.sql.files.maxRecordsPerFile": "2000000",
+    "spark.sql.parquet.compression.codec": "zstd",
     # Unlike INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams never drop late events, so their state belongs on disk rather than on the heap.

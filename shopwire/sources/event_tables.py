@@ -14,11 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from datetime import date
 from posixpath import basename
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +29,7 @@ from shopwire.operators.layout import (
 )
 from shopwire.session import configure
 from shopwire.sources.files import Versions, exists, list_names, make_folder
-from shopwire.sources.loads import check_load_id, replacing_writer
+from shopwire.sources.loads import check_load_id, replacing
 
 # How Spark spells null in the name of a partition folder.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -54,12 +53,12 @@ class Partition(NamedTuple):
         return f"PARTITION (event_date = {day}, load_id = {_quoted(self.load_id)})"
 
 
-def day_name(day: date | None) -> str:
-    return UNDATED if day is None else day.isoformat()
+def day_name(day: str | None) -> str:
+    return day or UNDATED
 
 
-def day_name_of(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(UNDATED))
+def day_name_of(time: str) -> Column:
+    return F.coalesce(F.to_date(time).cast("string"), F.lit(UNDATED))
 
 
 @dataclass(frozen=True)
@@ -106,7 +105,8 @@ class EventTable:
         if events is None:
             make_folder(self.spark, f"{generation}/loads")
         else:
-            self._write(events.select(*self.spec.schema.names), "initial", f"{generation}/loads")
+            initial = self._writer(events.select(*self.spec.schema.names), "initial")
+            initial.parquet(f"{generation}/loads")
         self._generations.commit(generation, schema=self.spec.schema.jsonValue())
         self._register(generation)
 
@@ -116,13 +116,13 @@ class EventTable:
         Unlike ``insertInto``, this doesn't fetch all of the table's partitions for every load. It
         goes over ``events`` more than once, so cache them if they are costly to compute.
         """
-        generation = self._generation()
-        if exists(self.spark, f"{generation}/absorbed/{check_load_id(load_id)}"):
-            return
         configure(events.sparkSession)
-        if days := distinct_days(events, self.spec.time_column):
-            folder = f"{generation}/loads"
-            self._write(events.select(*self.stored_spec().schema.names), load_id, folder)
+        generation, time = self._generation(), self.spec.time_column
+        if rewritten := self._rewritten_days(generation, check_load_id(load_id)):
+            events = events.where(~day_name_of(time).isin(rewritten))
+        if days := distinct_days(events, time):
+            folder, rows = f"{generation}/loads", events.select(*self.stored_spec().schema.names)
+            replacing(self._writer(rows, load_id)).parquet(folder)
             self._add_partitions((Partition(day_name(day), load_id) for day in days), folder)
 
     def rewrite(
@@ -139,7 +139,8 @@ class EventTable:
         names = ["/".join(partition) for partition in partitions]
         chosen = F.concat_ws("/", day_name_of("event_date"), "load_id").isin(names)
         events = self.read().where(chosen).drop("event_date", "load_id")
-        self._write(change(events) if change else events, f"rewrite-{basename(folder)}", folder)
+        changed = change(events) if change else events
+        self._writer(changed, f"rewrite-{basename(folder)}").parquet(folder)
         # A stream that crashed just before recording a batch will write it again on restart.
         for load_id in {partition.load_id for partition in partitions}:
             make_folder(self.spark, f"{generation}/absorbed/{load_id}")
@@ -159,10 +160,10 @@ class EventTable:
         """The folders that no new query reads, for the storage's retention policy to expire."""
         generation = self._generation()
         folders = self._generations.committed()[:-1]
-        rewrites = self._rewrites(generation)
-        committed = {f"rewrite-{basename(folder)}": folder for folder in rewrites.committed()}
+        rewrites = self._rewrites(generation).committed()
+        committed = {f"rewrite-{basename(folder)}": folder for folder in rewrites}
         for rewrite in committed.values():
-            for partition in map(Partition._make, rewrites.note(rewrite)["replaces"]):
+            for partition in self._replaced_by(generation, rewrite):
                 parent = committed.get(partition.load_id, f"{generation}/loads")
                 folders.append(f"{parent}/{partition.folder}")
         return folders
@@ -180,10 +181,24 @@ class EventTable:
     def _rewrites(self, generation: str) -> Versions:
         return Versions(self.spark, f"{generation}/rewrites")
 
-    def _write(self, events: DataFrame, load_id: str, folder: str) -> None:
+    def _replaced_by(self, generation: str, rewrite: str) -> list[Partition]:
+        return [Partition(*pair) for pair in self._rewrites(generation).note(rewrite)["replaces"]]
+
+    def _rewritten_days(self, generation: str, load_id: str) -> set[str]:
+        """The days of a load that a rewrite has taken over, and that a retry must leave out."""
+        if not exists(self.spark, f"{generation}/absorbed/{load_id}"):
+            return set()
+        return {
+            partition.day
+            for rewrite in self._rewrites(generation).committed()
+            for partition in self._replaced_by(generation, rewrite)
+            if partition.load_id == load_id
+        }
+
+    def _writer(self, events: DataFrame, load_id: str) -> DataFrameWriter:
         dated = partition_by_event_date(events, self.spec).withColumn("load_id", F.lit(load_id))
         clustered = cluster_within_partitions(dated, self.spec)
-        replacing_writer(clustered, "event_date", "load_id").parquet(folder)
+        return clustered.write.partitionBy("event_date", "load_id")
 
     def _register(self, generation: str) -> None:
         """Point the catalog at a generation. The property comes last and marks that as done."""
@@ -215,7 +230,7 @@ class EventTable:
         """Show a committed rewrite in the catalog. Doing so again changes nothing."""
         days = [name for name in list_names(self.spark, rewrite) if name.startswith("event_date=")]
         added = [Partition(_folder_value(day), f"rewrite-{basename(rewrite)}") for day in days]
-        replaced = map(Partition._make, self._rewrites(generation).note(rewrite)["replaces"])
+        replaced = self._replaced_by(generation, rewrite)
         self._add_partitions(added, rewrite)
         self._alter("DROP IF EXISTS", ", ", (partition.clause for partition in replaced))
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopwire.functions.times import utc
 from shopwire.session import configure
 from shopwire.sources.files import exists
 
@@ -22,10 +23,14 @@ def check_load_id(load_id: str) -> str:
     return load_id
 
 
-def replacing_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """A writer that replaces the partitions it has rows for and touches no others."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(*partition_by)
+def range_load_id(job: str, start: datetime, end: datetime) -> str:
+    """A load id that all runs of a job over the same range share."""
+    return f"{job}-{utc(start):%Y%m%dT%H%M%S}-{utc(end):%Y%m%dT%H%M%S}"
+
+
+def replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a partitioned writer replace the partitions it has rows for and touch no others."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def load_writer(rows: DataFrame, *partition_by: str, **load: str | int) -> DataFrameWriter:
@@ -35,7 +40,7 @@ def load_writer(rows: DataFrame, *partition_by: str, **load: str | int) -> DataF
     """
     balanced = rows.hint("rebalance", *partition_by)
     named = balanced.withColumns({name: F.lit(value) for name, value in load.items()})
-    return replacing_writer(named, *partition_by, *load)
+    return replacing(named.write.partitionBy(*partition_by, *load))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -60,7 +65,7 @@ class RecordLog:
         dated = records.select(*columns, F.to_date(self.time_column).alias(self.day_column))
         load_writer(dated, self.day_column, load_id=check_load_id(load_id)).parquet(self.path)
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """All records, or those of some days, in which case no other folder is listed."""
         schema = f"{self.schema}, {self.day_column} DATE, load_id STRING"
         wanted = [self.path]

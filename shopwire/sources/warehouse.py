@@ -65,4 +65,4 @@ class Warehouse:
         run_together(self.spark, jobs)
 
     def read_tables(self) -> dict[EventSpec, DataFrame]:
-        return {spec: self.table(spec).read() for spec in SPECS}
+        return {spec: self.table(spec).read() for spec in self.stored_specs()}

@@ -162,8 +162,8 @@ class OrdersWithRecentViews(LiveView):
             for offset, is_order in reach
         ]
         wanted = batch.select("customer_id", F.inline(F.array(*cells))).dropna()
-        days = distinct_days(wanted, F.timestamp_seconds(F.col("stretch") * self.span.seconds))
-        logged = self.timeline.read(days).withColumns(
+        stretch_start = F.timestamp_seconds(F.col("stretch") * self.span.total_seconds())
+        logged = self.timeline.read(distinct_days(wanted, stretch_start)).withColumns(
             {"stretch": stretch, "is_order": F.isnotnull("order_id")}
         )
         return lookup(logged, wanted.distinct(), wanted.columns, "semi").select(*batch.columns)

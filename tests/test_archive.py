@@ -69,9 +69,12 @@ def test_each_routed_message_is_archived_equal_in_value(spark, request, plan, fo
     assert all(r["path"] == archive_name(r["event_type"], r["ingestion_time"]) for r in named)
 
 
-@pytest.mark.parametrize("number", [str(2**53 + 1), "9" * 60, "-1e999", "12345678901234567891e1"])
-def test_numbers_are_archived_exactly_on_one_line(spark, number):
-    sent = f'{{"event_type":"order",\n"n":1,"ingestion_time":0,\r\n"n":[{number}]}}\n'
+@pytest.mark.parametrize(
+    "value",
+    [str(2**53 + 1), "9" * 60, "-1e999", "12345678901234567891e1", json.dumps(chr(0xD83D))],
+)
+def test_extreme_values_are_archived_exactly_on_one_line(spark, value):
+    sent = f'{{"event_type":"order",\n"n":1,"ingestion_time":0,\r\n"n":[{value}]}}\n'
     body = serialize_events(messages(spark, sent), BROKER_CLOCK).first().body
     assert len(body.splitlines()) == 1
     stamp = {"ingestion_time": "2025-03-01T12:00:00.000000+00:00"}
@@ -93,6 +96,8 @@ def test_a_scan_touches_only_its_type_and_hours(spark, workspace, by_minute, com
         "event_type=order/year=2025/month=02/day=01/hour=00",
     }
     assert all(("minute=" in path) == by_minute for path in found.inputFiles())
+    same_range = {"start": NEW_YEAR[2], "end": NEW_YEAR[5], "archive_root": archive.root}
+    assert_same_rows(archive_plans.scan_archive(spark, workspace.folder, **same_range), found)
 
 
 def test_a_scan_passes_over_folders_that_retention_has_emptied(workspace):
@@ -194,6 +199,7 @@ def test_a_stored_table_is_widened_in_place(spark, workspace):
     files = event_files(spark, (archive_name("inventory", STAMP), unfit))
 
     lot = column("lot", BIGINT, "Lot")
-    widened = recovery.backfill_column(table.read(), files, table, lot).read()
+    for _ in range(2):
+        widened = recovery.backfill_column(table.read(), files, table, lot).read()
     assert_same_rows(widened.select(rows.columns), rows)
     assert dict(widened.select("inventory_id", "lot").collect()) == {"i": 2**53 + 1, "other": None}

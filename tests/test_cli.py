@@ -9,9 +9,10 @@ from unittest import mock
 import pytest
 
 from shopwire.cli import main
+from shopwire.functions.times import DAY
 from shopwire.model import ORDERS
 from shopwire.session import run_together, scratch_folder
-from tests.builders import message, payload, publish
+from tests.builders import STAMP, archive_name, message, payload, publish
 from tests.faults import StagedFailure
 
 
@@ -71,6 +72,18 @@ def test_a_backfilled_column_is_kept_and_filled_from_then_on(shopwire, tmp_path)
     assert "early" in shopwire("report current_order_status TABLES")
 
 
+def test_an_archive_of_single_files_is_migrated_range_by_range(shopwire, tmp_path):
+    for stamp, order_id in ((STAMP, "first"), (STAMP + DAY, "second")):
+        path = tmp_path / "old" / archive_name("order", stamp)
+        path.parent.mkdir(parents=True)
+        path.write_text(payload(ORDERS, order_id=order_id, ingestion_time=stamp))
+    for day in (1, 2, 2):
+        period = f"--start 2025-03-0{day} --end 2025-03-0{day + 1}"
+        shopwire(f"migrate --files {tmp_path}/old/archive TABLES ARCHIVE {period}")
+    found = shopwire("scan order ARCHIVE --start 2025-01-01 --end 2026-01-01")
+    assert (found.count("first"), found.count("second")) == (1, 1)
+
+
 def test_a_mistyped_table_folder_is_refused_and_not_created(shopwire, tmp_path):
     with pytest.raises(FileNotFoundError):
         shopwire("compact TABLES")

@@ -184,6 +184,13 @@ def test_loads_during_and_retries_after_a_rewrite_count_once(spark, workspace, s
     assert data_files(workspace.folder) - expirable == in_use
 
 
+def test_a_retry_completes_a_load_that_was_compacted_half_written(spark, scattered):
+    scattered.append(orders_on(spark, MONDAY), "crashed")
+    compact_table(scattered)
+    scattered.append(orders_on(spark, MONDAY, TUESDAY, None), "crashed")
+    assert scattered.read().count() == in_empty_catalog(scattered).read().count() == 9
+
+
 def test_deduplicating_in_place_a_second_time_removes_nothing(workspace, scattered):
     warehouse = workspace.warehouse
     reports = (deduplicate_tables({ORDERS: scattered.read()}, warehouse) for _ in range(2))

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shopwire.maintenance.compaction import compact_table
 from shopwire.model import ACTIVITY, INVENTORY, ORDERS
 from shopwire.plans.plain_sql import plain_sql
 from shopwire.sources.archive import Archive
@@ -114,3 +115,15 @@ def test_a_bounded_load_keeps_earlier_rows_and_can_be_repeated(spark, workspace)
     assert counters["invalid_messages"] == 2
     assert [rows.count() for rows in workspace.warehouse.read_tables().values()] == [2, 2, 2]
     assert workspace.warehouse.rejects.read().count() == 8
+
+
+def test_times_at_the_ends_of_the_calendar_do_not_fail_the_job(spark, workspace):
+    times = ["0001-01-01T00:00:00+01:00", "0001-01-01", "1582-10-10", "9999-12-31T23:30:00-01:00"]
+    sent = messages(spark, *(payload(ACTIVITY, timestamp=time) for time in times))
+    for load_id in ("first", "second"):
+        load_messages(sent, workspace.warehouse, load_id)
+    table = workspace.warehouse.table(ACTIVITY)
+    days = compact_table(table)
+    assert days == ["+10000-01-01", "0000-12-31", "0001-01-01", "1582-10-10"]
+    stored_days = table.read().selectExpr("string(event_date) AS day").groupBy("day").count()
+    assert dict(stored_days.collect()) == dict.fromkeys(days, 2)

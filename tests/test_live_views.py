@@ -102,3 +102,9 @@ def test_views_count_across_midnight_even_if_they_arrive_after_the_order(feed):
     assert feed(OrdersWithRecentViews, view(2, 30 * MINUTE)).first().recent_views == 1
     (last,) = records(feed(OrdersWithRecentViews, view(3, MINUTE), view(3, MINUTE), view(4, -TICK)))
     assert (last["recent_views"], last["last_view_time"]) == (2, ordered - MINUTE)
+
+
+def test_an_order_dated_at_the_start_of_the_calendar_does_not_fail_the_view(feed):
+    placed = {"customer_id": "ann", "status": "pending", "order_date": "0001-01-01"}
+    result = feed(OrdersWithRecentViews, message(0, payload(ORDERS, order_id="o1", **placed)))
+    assert result.select("recent_views").collect() == [(0,)]

@@ -58,6 +58,15 @@ def test_plans_read_stored_tables_too_and_prune_their_days(spark, workspace, awk
         PLANS["count_invalid_messages"](spark, stored)
 
 
+def test_ranking_gives_the_same_scores_when_they_are_too_many_to_broadcast(
+    spark, set_conf, monkeypatch, awkward_data
+):
+    monkeypatch.setattr("shopwire.analytics.products._MAX_BROADCAST_SCORES", 0)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ranked = PLANS["product_rank"](spark, awkward_data)
+    assert_matches_sql(ranked, plain_sql("product_rank"), awkward_data)
+
+
 def test_days_are_utc_whatever_zone_the_session_had(spark, set_conf, awkward_data):
     set_conf("spark.sql.session.timeZone", "Asia/Kolkata")
     result = PLANS["activity_trends"](spark, awkward_data)

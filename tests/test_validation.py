@@ -169,6 +169,16 @@ def test_the_shortcut_for_regular_payloads_lets_no_near_miss_through(spark):
     assert_judged_by_the_rules(messages(spark, *near_misses))
 
 
+def test_the_shortcut_copes_with_long_lists_and_many_escapes(spark):
+    sent = messages(
+        spark,
+        payload(ORDERS, order_id="o", items=[_ITEM] * 8000),
+        payload(ACTIVITY, user_agent='a"\n' * 150_000),
+    )
+    assert screen_messages(sent).where("NOT is_regular").isEmpty()
+    assert_judged_by_the_rules(sent)
+
+
 def test_the_shortcut_knows_the_calendar(spark):
     days = [f"{y}-{m:02d}-{d:02d}" for y in (1900, 2024) for m in range(14) for d in range(33)]
     sent = (payload(ACTIVITY, timestamp=f"{day}T23:59:59.5-14:59") for day in days)

@@ -37,9 +37,10 @@ def sql_records(statement: str, data_dir: str) -> list[dict]:
 
 def records(result: DataFrame) -> list[dict]:
     """The rows as plain dictionaries, with times that know they are UTC."""
-    # Arrow refuses a null struct with a field that is declared not null, so drop such declarations.
-    nullable = [result[name].cast(type_name).alias(name) for name, type_name in result.dtypes]
-    return result.select(nullable).toArrow().to_pylist()
+    if any("struct<" in type_name for _, type_name in result.dtypes):
+        # Arrow refuses a null struct with a field declared not null, so cast that declaration away.
+        result = result.select([result[name].cast(kind) for name, kind in result.dtypes])
+    return result.toArrow().to_pylist()
 
 
 def physical_plan(result: DataFrame) -> str:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +25,10 @@ def predict_user_return(activity: DataFrame, cutoff: datetime) -> DataFrame:
     users = _users_at(activity, cutoff)
     count, returned = examples.agg(F.count("*"), F.count_if("returned")).first()
     if 0 < returned < count:
-        learner = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
+        # With so few features, this solver needs a fraction of the passes of LogisticRegression's.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4)
         model = learner.fit(examples.withColumn("label", F.col("returned").cast("double")))
-        users, probability = model.transform(users), vector_to_array(F.col("probability"))[1]
+        users, probability = model.transform(users), F.col("prediction")
     else:
         # With one outcome or none there is nothing to tell apart, so use Laplace's estimate.
         probability = F.lit((returned + 1) / (count + 2))

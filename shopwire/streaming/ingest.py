@@ -104,7 +104,8 @@ def load_messages(
 ) -> dict[str, int]:
     """Ingest a bounded set of messages by the same rules as the stream, and return the counters.
 
-    Rows already stored stay. Running the same ``load_id`` again adds nothing.
+    Rows already stored stay. Running the same ``load_id`` again adds nothing. The load is cached
+    while it is written, so use ``start_ingest`` to work off a very large backlog in batches.
     """
     warehouse.create_missing_tables()
     specs = warehouse.stored_specs()

@@ -69,10 +69,12 @@ def write_data_folder(folder: Path, **tables: list[dict]) -> str:
 
 
 def publish(inbox: Path, rows: list[dict]) -> None:
-    """Add a file of messages to a folder that a stream watches."""
+    """Add a file of messages to a folder that a stream watches, without showing it half written."""
     inbox.mkdir(exist_ok=True)
     name = f"{len(list(inbox.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, _MESSAGES), inbox / name)
+    hidden = inbox / f".{name}"
+    pq.write_table(pa.Table.from_pylist(rows, _MESSAGES), hidden)
+    hidden.rename(inbox / name)
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:

@@ -61,6 +61,20 @@ def test_each_message_reaches_its_sinks_and_is_counted_once(spark, workspace, tm
     assert counters == {"messages": 7, "rejected_messages": 4, "invalid_messages": 2}
 
 
+def test_with_an_interval_the_job_keeps_taking_in_new_messages(spark, workspace, tmp_path):
+    (tmp_path / "in").mkdir()
+    stream = read_message_stream(spark, str(tmp_path / "in"))
+    sinks = (workspace.warehouse, workspace.archive)
+    query = start_ingest(stream, *sinks, workspace.checkpoint, interval="1 second")
+    try:
+        for count in (1, 2):
+            publish(tmp_path / "in", [message(count, MIXED[0])])
+            query.processAllAvailable()
+            assert workspace.warehouse.table(ORDERS).read().count() == count
+    finally:
+        query.stop()
+
+
 def test_stops_and_crashes_neither_lose_nor_double_a_record(
     spark, workspace, tmp_path, awkward_data
 ):

@@ -49,16 +49,18 @@ def test_one_mistyped_sale_does_not_carry_the_forecast_away(spark):
     assert 9 < forecast.first().forecast_units < 15
 
 
-def test_return_probabilities_rank_well_and_are_calibrated(spark, large_shop_data):
+@pytest.mark.parametrize("folder", ["shop_data", "large_shop_data"])
+def test_return_probabilities_rank_well_and_are_calibrated(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     known, returned = set(), set()
-    for row in read_rows(large_shop_data, "user_activity_events"):
+    for row in read_rows(data_dir, "user_activity_events"):
         if row["user_id"] is not None and row["timestamp"]:
             if max(row["timestamp"], row["ingestion_time"]) < A_WEEK_AGO:
                 known.add(row["user_id"])
             if A_WEEK_AGO <= row["timestamp"] < A_WEEK_AGO + WEEK:
                 returned.add(row["user_id"])
 
-    rows = models.predict_user_return(spark, large_shop_data).collect()
+    rows = models.predict_user_return(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((user, user in returned) for user in known)
     yes, no = (np.array([r.return_probability for r in rows if r.returned == b]) for b in (1, 0))
     area_under_curve = (np.sign(yes[:, None] - no).mean() + 1) / 2
@@ -66,6 +68,20 @@ def test_return_probabilities_rank_well_and_are_calibrated(spark, large_shop_dat
     assert abs(np.concatenate([yes, no]).mean() - len(yes) / len(rows)) < 0.06
 
 
+@pytest.mark.parametrize("regular_visits", [range(1, 30), [3, 20]])
+def test_the_return_model_copes_with_users_who_differ_in_everything_or_nothing(
+    spark, regular_visits
+):
+    visits = [("gone", 20), *(("regular", days_ago) for days_ago in regular_visits)]
+    rows = (
+        {"user_id": user, "timestamp": STAMP - ago * DAY, "ingestion_time": STAMP - ago * DAY}
+        for user, ago in visits
+    )
+    predicted = churn.predict_user_return(events(spark, ACTIVITY, *rows), STAMP)
+    chances = dict(predicted.select("user_id", "return_probability").collect())
+    assert 0 < chances["gone"] <= chances["regular"] < 1
+
+
 def test_delivery_predictions_beat_the_overall_median(spark, large_shop_data):
     first_seen = defaultdict(dict)
     history = read_rows(large_shop_data, "order_events")

@@ -27,6 +27,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. An existing one is refused."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
     file_system, location = _resolve(spark, folder)
@@ -65,11 +75,7 @@ class Versions:
     def commit(self, folder: str, **note: Any) -> None:
         """Make a draft count, in one step, and keep a small note with it."""
         file_system, pending = _resolve(self.spark, f"{folder}/{_COMMIT_FILE}.pending")
-        stream = file_system.create(pending, False)
-        try:
-            stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
+        write_bytes(self.spark, pending.toString(), json.dumps(note).encode())
         if not file_system.rename(pending, _resolve(self.spark, f"{folder}/{_COMMIT_FILE}")[1]):
             raise OSError(f"Could not commit {folder}")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ def count_tokens(
 ) -> DataFrame:
     """One row per document: ``file``, ``ordinal``, ``start``, ``n_tokens`` and ``terminated``.
 
-    ``files`` has a ``file`` that Arrow can read ranges of (local, HDFS, S3, GCS or Azure) and its
-    ``n_bytes``. ``dtype`` is the ids' numpy type. Ordinals and starts count from 0 in each file,
+    ``files`` is what ``list_token_files`` gives for a store that Arrow reads (local, HDFS, S3, GCS,
+    Azure). ``dtype`` is the ids' numpy type. Ordinals and starts count from 0 in each file,
     and ``n_tokens`` leaves out the end id.
 
     Two end ids in a row enclose an empty document, and a document may span any number of blocks.
@@ -85,8 +86,9 @@ def _find_ends(
     width = np.dtype(dtype).itemsize
     for block in (row for batch in batches for row in batch.to_pylist()):
         offset, size = block["offset"], block["size"]
-        # Arrow calls s3 what Hadoop calls s3a.
-        file_system, path = FileSystem.from_uri(block["file"].replace("s3a://", "s3://", 1))
+        # Hadoop spells paths without escapes, and calls s3a what Arrow calls s3.
+        uri = quote(block["file"].replace("s3a://", "s3://", 1), safe="/:@")
+        file_system, path = FileSystem.from_uri(uri)
         with file_system.open_input_file(path) as file:
             ids = np.frombuffer(file.read_at(size * width, offset * width), dtype, size)
         is_open = offset + size == block["file_tokens"] and ids[-1] != end_id

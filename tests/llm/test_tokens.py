@@ -141,9 +141,10 @@ def test_the_scan_stitches_documents_across_blocks(spark, tmp_path, dtype, block
             place = {"name": name, "ordinal": ordinal, "start": before + 1}
             expected.append(place | {"n_tokens": end - before - 1, "terminated": end < len(ids)})
     listed = list_token_files(spark, str(tmp_path))
-    nulls = spark.createDataFrame([(None, 8), ("file:/nowhere", None)], listed.schema.simpleString())
-    found = count_tokens(with_clashing_columns(listed.union(listed).union(nulls)), 0, dtype, block_bytes)
-    named = found.selectExpr("url_decode(substring_index(file, '/', -1)) AS name", "* EXCEPT (file)")
+    nulls = spark.createDataFrame([(None, 8), ("file:/nowhere", None)], "file STRING, n_bytes LONG")
+    odd_list = with_clashing_columns(listed.union(listed).union(nulls))
+    found = count_tokens(odd_list, 0, dtype, block_bytes)
+    named = found.selectExpr("substring_index(file, '/', -1) AS name", "* EXCEPT (file)")
     assert_same_rows(named, expected)
 
 

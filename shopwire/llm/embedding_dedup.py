@@ -27,6 +27,7 @@ from shopwire.llm import arrays
 from shopwire.llm.runtime import prepare, stage
 from shopwire.llm.scans import prefix_scan
 from shopwire.operators.graph import connected_components
+from shopwire.operators.joins import lookup
 
 _KEY_BITS = 62
 
@@ -149,7 +150,7 @@ def _places(distinct: DataFrame, count: int, passes: Passes, window: int) -> Dat
     low = F.least("first", F.greatest(F.col("rank") - window, F.lit(0))).alias("low")
     high = F.greatest("last", F.least(F.col("rank") + window, F.lit(count - 1))).alias("high")
     places = F.sort_array(F.collect_list(F.struct("pass", "rank", low, high))).alias("places")
-    return ranked.join(runs, ["pass", "prefix"]).groupBy("vec_id").agg(places)
+    return lookup(ranked, runs, ["pass", "prefix"], "inner").groupBy("vec_id").agg(places)
 
 
 def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopwire.llm.runtime import stage
 from shopwire.llm.scans import prefix_scan
+from shopwire.operators.joins import lookup
 from shopwire.session import configure, shuffle_tasks
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -164,7 +165,7 @@ def _apportion(sources: DataFrame, max_epochs: int, block_words: int) -> DataFra
 def _select_blocks(placed: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
     """Cut each reading of a document at the block bounds, and keep the pieces of winning blocks."""
     won = blocks.groupBy("origin").agg((F.count("*") * block_words).alias("quota"))
-    reached = placed.join(won, "origin").where("size > 0 AND offset < quota")
+    reached = lookup(placed, won, ["origin"], "inner").where("size > 0 AND offset < quota")
     readings = F.sequence("offset", F.col("quota") - 1, "source_size")
     rows = reached.select("origin", "doc_id", "offset", "size", F.explode(readings).alias("begin"))
     touched = F.expr(f"sequence(begin DIV {block_words}, (begin + size - 1) DIV {block_words})")

@@ -81,7 +81,8 @@ def test_held_out_languages_are_right_and_scores_calibrated(spark, large_shop_da
     assert len(accepted) > 0.95 * len(held_out) and np.mean(accepted) > 0.98
 
     docs = queries.read_corpus_table(spark, large_shop_data)
-    unseen = docs.where("crc32(string(doc_id)) % 4 = 2").withColumn("text", F.left("text", F.lit(8)))
+    snippets = "explode(transform(sequence(0, 19), n -> substr(text, 1 + 20 * n, 8))) AS text"
+    unseen = docs.where("crc32(string(doc_id)) % 4 = 2").selectExpr("lang", snippets)
     short = identify_languages(unseen, queries.learn_languages(docs)).where("score > 0")
     figures = (F.avg("score"), F.avg(F.expr("int(lang = lang_pred)")))
     for _, confidence, accuracy in short.groupBy("rejected").agg(*figures).collect():
@@ -116,7 +117,7 @@ def test_urls_are_split_and_the_longest_rule_wins(spark, url_model):
         ("a\n://example.org/fr/\nb#c", "example.org", "/fr/\nb", "org/fr/"),
         (f"http://example.net{long_path}", "example.net", long_path, "example.net/en/"),
     ] * 2
-    urls = spark.createDataFrame([(case[0], "old", 1) for case in cases], "url STRING, host STRING, rule INT")
+    urls = spark.createDataFrame([(url, "old") for url, *_ in cases], "url STRING, host STRING")
     rows = judge_urls(with_clashing_columns(urls), url_model, queries.URL_RULES).collect()
     assert [(row.url, row.host, row.path, row.rule) for row in rows] == cases
     by_rule = {rule.name: rule.verdict for rule in queries.URL_RULES}

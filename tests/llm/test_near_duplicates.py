@@ -100,7 +100,7 @@ def test_tensored_keys_collide_as_often_as_predicted():
     banding, pairs = Banding(), 2000
     shingles = np.random.default_rng(1).integers(1 << 64, size=(pairs, 100), dtype=np.uint64)
     bounds = np.arange(pairs + 1) * 80
-    one, other = (banding.half_keys(s.ravel(), bounds) for s in (shingles[:, :80], shingles[:, 20:]))
+    one, other = (banding.half_keys(shingles[:, n : n + 80].ravel(), bounds) for n in (0, 20))
     share_a_key = (one == other).reshape(pairs, 2, -1).any(axis=2).all(axis=1)
     assert share_a_key.mean() == pytest.approx(banding.recall(0.6), abs=0.04)
     assert banding.recall(0.85) > 0.9998

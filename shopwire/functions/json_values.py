@@ -9,27 +9,27 @@ from __future__ import annotations
 
 import sys
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-_TIME = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+from shopwire.functions.json_masks import (
+    NUMBER_MARK,
+    let,
+    mask_beyond_limits,
+    mask_lone_surrogates,
+    mask_numbers,
+    may_exceed_limits,
+    unmask,
 )
 
-# Number literals too long or too large for a variant to hold exactly.
-_OVERSIZED_NUMBER = (
-    r"[:,\[][\s-]*+\d([\d.]{38,}+|[\d.]{15,}+[eE][+-]?\d++|[\d.]*+[eE][+-]?\d{3,}+)\s*+[,}\]]"
+_NUMBER = rf"\A(?:{NUMBER_MARK})?(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)\z"
+_TIME = (
+    r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)\z"
 )
 
-# The escape of half a surrogate pair, which JSON allows but no UTF-8 string can hold.
-_HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\w\w", r"\\u[dD][c-fC-F]\w\w"
-_LONE_SURROGATE = f"{_HIGH_HALF}(?!{_LOW_HALF})|(?<!{_HIGH_HALF}){_LOW_HALF}"
-
 # Random, so that no payload can imitate it.
 _END_MARK = uuid.uuid4().hex
 
@@ -39,14 +39,15 @@ def parse_strictly(text: Column) -> Column:
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first element of a list that a mark ends: the mark comes second only if nothing else follows.
+    What the parser would alter or refuse is masked, which the readers here see through.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
+    listed = _parse_masked(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
 
     def first_if_alone(values: Column) -> Column:
         mark = F.try_variant_get(values, f"$[1].{_END_MARK}", "variant")
         return F.when(F.isnotnull(mark), F.try_variant_get(values, "$[0]", "variant"))
 
-    return _let(listed, first_if_alone)
+    return let(listed, first_if_alone)
 
 
 def is_object(value: Column) -> Column:
@@ -78,6 +79,7 @@ def json_kind(value: Column) -> Column:
     return (
         F.when(F.isnull(value), "absent")
         .when(F.is_variant_null(value), "null")
+        .when((type_name == "STRING") & _text(value).startswith(NUMBER_MARK), "number")
         .when(type_name.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(type_name))
         .otherwise("number")
     )
@@ -85,12 +87,13 @@ def json_kind(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """A JSON string, unchanged."""
-    return F.when(F.schema_of_variant(value) == "STRING", _text(value))
+    text = _text(value)
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(NUMBER_MARK), text)
 
 
 def as_double(value: Column) -> Column:
     """A finite JSON number, bare or quoted."""
-    return _let(
+    return let(
         _text_matching(value, _NUMBER).try_cast("double"),
         lambda number: F.when(F.abs(number) <= sys.float_info.max, number),
     )
@@ -98,7 +101,7 @@ def as_double(value: Column) -> Column:
 
 def as_bigint(value: Column) -> Column:
     """A whole JSON number within 64 bits, bare or quoted, however it is spelled."""
-    return _let(
+    return let(
         _text_matching(value, _NUMBER),
         lambda text: F.coalesce(text.try_cast("bigint"), _whole_decimal(text)),
     )
@@ -157,16 +160,19 @@ def append_member(text: Column, key: str, value_text: Column) -> Column:
 
 
 def render_with(text: Column, key: str, value: Column) -> Column:
-    """The text of a non-empty object on one line, without duplicate keys and with ``key`` set.
+    """The text of an object on one line, without duplicate keys and with ``key`` set."""
+    parsed = _parse_masked(mask_lone_surrogates(text))
+    others = F.map_filter(members(parsed), lambda name, _: name != key)
+    added = F.create_map(F.lit(key), value.cast("variant"))
+    return let(F.to_json(F.map_concat(others, added)), unmask)
 
-    An object with a value that parsing might alter keeps its own text instead.
-    """
-    value = value.cast("variant")
-    others = F.map_filter(members(F.try_parse_json(text)), lambda name, _: name != key)
-    rendered = F.to_json(F.map_concat(others, F.create_map(F.lit(key), value)))
-    verbatim = append_member(single_line(text), key, F.to_json(value))
-    has_lone_surrogate = text.contains(r"\u") & text.rlike(_LONE_SURROGATE)
-    return F.when(has_lone_surrogate | text.rlike(_OVERSIZED_NUMBER), verbatim).otherwise(rendered)
+
+def _parse_masked(text: Column) -> Column:
+    def parse(masked: Column) -> Column:
+        again = F.when(may_exceed_limits(masked), F.try_parse_json(mask_beyond_limits(masked)))
+        return F.coalesce(F.try_parse_json(masked), again)
+
+    return let(mask_numbers(text), parse)
 
 
 def _with_variant_fields(data_type: DataType) -> str:
@@ -184,12 +190,7 @@ def _text(value: Column) -> Column:
 
 def _text_matching(value: Column, pattern: str) -> Column:
     """A value's text if it matches, and otherwise the empty string, which no cast accepts."""
-    return F.regexp_extract(_text(value), pattern, 0)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``use``. Spark shares no subexpression inside a branch."""
-    return F.transform(F.array(value), use)[0]
+    return F.regexp_extract(_text(value), pattern, 1)
 
 
 def _whole_decimal(text: Column) -> Column:

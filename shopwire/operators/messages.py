@@ -6,6 +6,7 @@ A message is a row with its payload in ``value``. Other columns pass through.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +98,7 @@ def route(messages: DataFrame, spec: EventSpec) -> DataFrame:
     return screen_messages(candidates, [spec]).where(F.col("event_type") == spec.event_type)
 
 
+@cache
 def archive_body() -> Column:
     """A screened, routed, stamped message as one line of JSON, with its nulls and unknown keys."""
     text, stamp = payload_text(), F.date_format("ingestion_time", STAMP_TEXT_FORMAT)
@@ -113,7 +115,7 @@ def serialize_events(messages: DataFrame, clock: Column | str | None = None) ->
 
 def _parse_irregular(messages: DataFrame) -> DataFrame:
     text, regular, document = payload_text(), F.col("is_regular"), F.col("document")
-    parsed = F.when(~regular, parse_strictly(F.try_validate_utf8(text)))
+    parsed = F.when(~regular, _parsed_payload())
     error = (
         F.when(regular | is_object(document), None)
         .when(F.isnotnull(document), NOT_AN_OBJECT)
@@ -124,3 +126,9 @@ def _parse_irregular(messages: DataFrame) -> DataFrame:
     return with_columns_once(
         messages.withColumn("document", parsed), {"error": error, "event_type": event_type}
     )
+
+
+# Like ``archive_body``, this is cached because it takes hundreds of calls into the JVM to build.
+@cache
+def _parsed_payload() -> Column:
+    return parse_strictly(F.try_validate_utf8(payload_text()))

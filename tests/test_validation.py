@@ -39,6 +39,14 @@ REASONS = {
     b'{"a":1,}': "invalid_json",
     b'{"a":NaN}': "invalid_json",
     b'{"a":01}': "invalid_json",
+    b'{"a":01e5}': "invalid_json",
+    b"{1e5:2}": "invalid_json",
+    b'{"a":' + b"[" * 2000 + b"1,]" + b"]" * 1999 + b"}": "invalid_json",
+    b'{"a":' + b"[" * 2000 + b"'b'" + b"]" * 2000 + b"}": "invalid_json",
+    b'{"a":' + b"[" * 2000: "invalid_json",
+    b'["' + b"k" * 60_000 + b'":1]': "invalid_json",
+    b"1e5": "not_an_object",
+    b'{"event_type":"order","order_id":1e5}': "type_mismatch",
     b'{"a":"line\nbreak"}': "invalid_json",
     b"{}\x00": "invalid_json",
     b"{} // note": "invalid_json",
@@ -71,6 +79,10 @@ VALUES = {
         '"-5.00"': -5,
         "1e3": 1000,
         '"0e-999999999"': 0,
+        "9007199254740993e0": 2**53 + 1,
+        "9.223372036854775807e18": 2**63 - 1,
+        "5." + "0" * 60: 5,
+        **dict.fromkeys(["1e-400", "1.00000000000000000001e0", "5." + "0" * 60 + "1"], UNFIT),
         str(2**63 - 1): 2**63 - 1,
         f"{-(2**63)}.0": -(2**63),
         "null": None,
@@ -197,8 +209,8 @@ def test_extreme_payloads_do_not_fail_the_job(spark):
     deep = '{"event_type":"user_activity","a":' + "[" * 100_000 + "]" * 100_000 + "}"
     long = payload(ACTIVITY, user_agent="x" * 3_000_000)
     wide = payload(ORDERS, order_id="o", items=[{"quantity": n} for n in range(5000)])
-    (_, too_deep, _), (_, _, agent), (_, _, order) = verdicts(messages(spark, deep, long, wide))
-    assert too_deep == "invalid_json"
+    (_, refusal, _), (_, _, agent), (_, _, order) = verdicts(messages(spark, deep, long, wide))
+    assert refusal is None
     assert len(agent["user_agent"]) == 3_000_000
     assert [item["quantity"] for item in order["items"]] == list(range(5000))
 

@@ -61,9 +61,11 @@ def warehouse_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.warehouse_reporting(read_inventory(spark, data_dir))
 
 
-def ingestion_pauses(spark: SparkSession, data_dir: str, *, minutes: int = 60) -> DataFrame:
-    """List the exact stretches in which a table got no rows for longer than some minutes."""
-    return arrivals.ingestion_pauses(read_all_events(spark, data_dir), minutes * MINUTE)
+def ingestion_pauses(
+    spark: SparkSession, data_dir: str, *, minutes: int = 60, end: datetime | None = None
+) -> DataFrame:
+    """List the stretches, ended or not, in which a table got no rows for over some minutes."""
+    return arrivals.ingestion_pauses(read_all_events(spark, data_dir), minutes * MINUTE, end)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

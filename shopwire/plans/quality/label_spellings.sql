@@ -14,6 +14,7 @@ WITH labels (table_name, field, spelling) AS (
 SELECT *, first(spelling) OVER alike AS usual_spelling, first(row_count) OVER alike AS usual_row_count
 FROM counts
 WINDOW alike AS (
-    PARTITION BY table_name, field, lower(regexp_replace(spelling, '[ \t\n\r_-]', '', 'g'))
+    PARTITION BY table_name, field,
+        lower(regexp_replace(nfc_normalize(spelling), '[ \t\n\r_-]', '', 'g'))
     ORDER BY row_count DESC, spelling)
 QUALIFY spelling <> usual_spelling

@@ -83,24 +83,30 @@ def volume_alerts(
     )
 
 
-def ingestion_pauses(tables: Mapping[EventSpec, DataFrame], longer_than: timedelta) -> DataFrame:
+def ingestion_pauses(
+    tables: Mapping[EventSpec, DataFrame], longer_than: timedelta, end: datetime | None = None
+) -> DataFrame:
     """The stretches in which a table got no rows, from the last stamp before to the first after.
 
-    Such a pause cannot lie inside an interval of ``longer_than``, so only the first and last stamp
-    of each interval are sorted.
+    A pause that still lasts at ``end`` has no ``resumed_at``, and its minutes count until then. By
+    default ``end`` is the latest stamp in any of the tables. A pause cannot lie inside an interval
+    of ``longer_than``, so only the first and last stamp of each interval are sorted.
     """
 
     def intervals(events: DataFrame, _: EventSpec) -> DataFrame:
-        return events.groupBy(time_slice("ingestion_time", longer_than).alias("interval")).agg(
-            F.min("ingestion_time").alias("resumed_at"), F.max("ingestion_time").alias("last")
+        known = events.where(F.col("ingestion_time") <= utc(end)) if end else events
+        return known.groupBy(time_slice("ingestion_time", longer_than).alias("interval")).agg(
+            F.min("ingestion_time").alias("first"), F.max("ingestion_time").alias("paused_at")
         )
 
-    paused_at = F.lag("last").over(Window.partitionBy("table_name").orderBy("interval"))
+    resumed_at = F.lead("first").over(Window.partitionBy("table_name").orderBy("interval"))
+    now = F.lit(utc(end)) if end else F.max("paused_at").over(Window.partitionBy())
+    minutes = (seconds_between("paused_at", "until") / 60).alias("minutes")
     return (
         per_table(tables, intervals)
-        .select("table_name", paused_at.alias("paused_at"), "resumed_at")
-        .where(F.col("resumed_at") > F.col("paused_at") + longer_than)
-        .withColumn("minutes", seconds_between("paused_at", "resumed_at") / 60)
+        .withColumns({"resumed_at": resumed_at, "until": F.coalesce(resumed_at, now)})
+        .where(F.col("until") > F.col("paused_at") + longer_than)
+        .select("table_name", "paused_at", "resumed_at", minutes)
     )
 
 

@@ -116,9 +116,10 @@ def order_amendments(orders: DataFrame) -> DataFrame:
 
 
 def label_spellings(tables: Mapping[EventSpec, DataFrame]) -> DataFrame:
-    """The labels that differ from a more common one only in case, spaces, dashes or underscores.
+    """The labels that differ from a more common one only in how they are spelled.
 
-    Reports compare text exactly, so these are the rows that they miss or count apart.
+    That is in case, Unicode form, spaces, dashes or underscores. Reports compare text exactly, so
+    these are the rows that they miss or count apart.
     """
 
     def labels(events: DataFrame, spec: EventSpec) -> DataFrame:
@@ -127,7 +128,7 @@ def label_spellings(tables: Mapping[EventSpec, DataFrame]) -> DataFrame:
         return events.select(F.explode(values).alias("field", "spelling")).dropna()
 
     counts = per_table(tables, labels).groupBy("table_name", "field", "spelling")
-    plain = F.lower(F.regexp_replace("spelling", r"[ \t\n\r_-]", ""))
+    plain = F.collate(F.regexp_replace("spelling", r"[ \t\n\r_-]", ""), "UNICODE_CI")
     same_label = Window.partitionBy("table_name", "field", plain)
     alike = same_label.orderBy(F.desc("row_count"), "spelling")
     usual = {f"usual_{name}": F.first(name).over(alike) for name in ("spelling", "row_count")}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Bounds the broadcast list of tiled keys. Lighter keys are joined the ordinary way.
 _MAX_TILED_KEYS = 10_000
 _MAX_TILES_PER_SIDE = 4096
+_SAMPLED_PER_TILE = 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,14 +33,18 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, tile: int = 1
 
     Spark judges skew by a task's input, so it misses a key whose modest m and n rows make m times n
     results. Here such a key is cut into tiles of about ``tile`` rows a side, which are spread out.
+    A sample finds those keys, and so chooses only how the work is divided. Without any, this is a
+    plain join that Spark plans as it likes.
     """
-    left_sizes = left.groupBy(key).agg(F.count("*").alias("m"))
-    sizes = left_sizes.join(right.groupBy(key).agg(F.count("*").alias("n")), key)
-    results = F.col("m").cast("double") * F.col("n")
-    heavy = sizes.where(results > tile * tile).orderBy(results.desc(), key).limit(_MAX_TILED_KEYS)
-    grid = F.broadcast(
-        heavy.select(key, _tiles("m", tile).alias("_row"), _tiles("n", tile).alias("_column"))
-    )
+    share = min(1.0, _SAMPLED_PER_TILE / tile)
+    keys = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    m, n = F.count_if("_is_left") / share, F.count_if(~F.col("_is_left")) / share
+    tiles = (_tiles(m, tile).alias("_row"), _tiles(n, tile).alias("_column"))
+    sizes = keys.dropna().sample(share, seed=0).groupBy(key).agg(*tiles, (m * n).alias("_results"))
+    heavy = sizes.where(F.col("_results") > tile * tile).orderBy(F.desc("_results"), key)
+    if not (largest := heavy.take(_MAX_TILED_KEYS)):
+        return left.join(right, key)
+    grid = F.broadcast(left.sparkSession.createDataFrame(largest, heavy.schema).drop("_results"))
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         # The task id splits exact copies too, and unlike a random number it survives a retry.
@@ -57,5 +62,5 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, tile: int = 1
     return tiled.drop("_row", "_column")
 
 
-def _tiles(rows: str, tile: int) -> Column:
-    return F.least(F.ceil(F.col(rows) / tile), F.lit(_MAX_TILES_PER_SIDE))
+def _tiles(rows: Column, tile: int) -> Column:
+    return F.least(F.ceil(rows / tile), F.lit(_MAX_TILES_PER_SIDE))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwire.functions.times import DAY, time_slice
+from shopwire.operators.joins import lookup
 from shopwire.operators.reshape import stack
 from shopwire.session import materialize, shuffle_tasks
 
@@ -25,7 +26,6 @@ type Running = tuple[Callable[[Column | str], Column], Column]
 
 _SAMPLED_SHARE = 0.01
 _SLICES_PER_TASK_AND_DAY = 4
-_BEFORE_ALL_SLICES = -(2**62)
 
 
 def hot_key_slices(keys: DataFrame, time: str) -> Column | None:
@@ -109,28 +109,35 @@ def look_back(
     key: str,
     time: str,
     slice_of: Column | None,
+    is_cached: bool = False,
     **totals: Running,
 ) -> DataFrame:
     """An as-of join: give each probe aggregates over its key's facts at or before its time.
 
     Both sides have the columns ``key`` and ``time``, and nulls in them match nothing. The two are
-    merged into one timeline rather than paired, so the work is linear in their rows.
+    merged into one timeline rather than paired, so the work is linear in their rows. Slicing goes
+    over that timeline several times, so it is staged once, unless its input ``is_cached``.
     """
     values = (value.alias(name) for name, (_, value) in totals.items())
     dated = facts.dropna(subset=[key, time]).select(key, time, *values)
-    if slice_of is not None:
-        # No slice can split the facts of one instant, so those are combined beforehand.
-        folded = (aggregate(name).alias(name) for name, (aggregate, _) in totals.items())
-        instants = dated.where(F.isnotnull(slice_of)).groupBy(key, time).agg(*folded)
-        dated = dated.where(F.isnull(slice_of)).unionByName(instants)
-        # Undated probes are scattered ahead of all facts, where they find nothing.
-        scattered = F.col("_probe") % (8 * shuffle_tasks(probes.sparkSession)) + _BEFORE_ALL_SLICES
-        slice_of = F.when(F.isnull(time), scattered).otherwise(slice_of)
-
-    timeline = stack([probes.withColumn("_probe", F.hash("*")), dated])
+    timeline = stack([probes.withColumn("_probe", F.lit(True)), dated])
     running = {name: (aggregate, F.col(name)) for name, (aggregate, _) in totals.items()}
-    answered = with_running(timeline, [key], [time, "_probe"], slice_of, **running)
-    return answered.where(F.isnotnull("_probe")).drop("_probe")
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return with_running(rows, [key], [time, "_probe"], None, **running).where("_probe")
+
+    if slice_of is None:
+        return by_window(timeline).drop("_probe")
+
+    # No slice can split an instant. So a hot key's facts and probes become one row per instant, and
+    # its probes look theirs up in a join, which Spark can split. Undated ones find none there.
+    timeline = timeline if is_cached else materialize(timeline)
+    is_hot = F.isnotnull(slice_of) | F.isnull(time)
+    folded = (aggregate(name).alias(name) for name, (aggregate, _) in totals.items())
+    instants = timeline.where(F.isnotnull(slice_of)).groupBy(key, time).agg(*folded)
+    answers = with_running(instants, [key], [time], slice_of, **running)
+    hot = lookup(timeline.where(is_hot & F.col("_probe")).drop(*totals), answers, [key, time])
+    return by_window(timeline.where(~is_hot)).unionByName(hot).drop("_probe")
 
 
 def with_blocks(rows: DataFrame, *order: str) -> DataFrame:

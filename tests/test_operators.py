@@ -125,6 +125,7 @@ def test_a_key_hot_on_both_sides_is_joined_in_tiles(skewed):
     tiled = join_many_to_many(left, right, "key", tile=10)
     assert_same_rows(tiled, left.join(right, "key"))
     assert largest_task_share(tiled) < 0.3
+    assert "Generate" not in physical_plan(join_many_to_many(left, right, "key"))
 
 
 def test_current_orders_reads_no_more_than_it_needs(spark, awkward_data):

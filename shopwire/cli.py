@@ -14,6 +14,8 @@ from pyspark.sql.types import DataType
 
 from shopwire.functions.times import utc
 from shopwire.maintenance.compaction import compact_event_files, compact_table
+from shopwire.maintenance.daily_revenue import DailyRevenue
+from shopwire.maintenance.load_cycle import run_load_cycle
 from shopwire.maintenance.recovery import (
     backfill_column,
     reconcile_archive,
@@ -21,14 +23,20 @@ from shopwire.maintenance.recovery import (
     restore_from_archive,
 )
 from shopwire.maintenance.redrive import redrive_outcomes, redrive_rejects
-from shopwire.maintenance.time_travel import create_views
+from shopwire.maintenance.retention import expire_days
+from shopwire.maintenance.time_travel import query_snapshots
 from shopwire.model import INVENTORY, ORDERS, SPECS, column
 from shopwire.plans.catalog import PLANS
 from shopwire.session import build_session
 from shopwire.sources.archive import Archive, read_event_files, scan_event_files
 from shopwire.sources.datasets import CATALOG
 from shopwire.sources.loads import range_load_id
-from shopwire.sources.messages import BROKER_CLOCK, read_message_stream
+from shopwire.sources.messages import (
+    BROKER_CLOCK,
+    MESSAGE_SCHEMA,
+    MessageFields,
+    read_message_stream,
+)
 from shopwire.sources.warehouse import Warehouse
 from shopwire.streaming.activity import ActivityWindows, UserSessions
 from shopwire.streaming.ingest import start_ingest
@@ -82,10 +90,36 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(view.read(), args)
 
 
+def fold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a live view's batches, and print the folders that may then be expired."""
+    for folder in VIEWS[args.view](spark, args.folder).fold():
+        print(folder)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Query the tables in Spark SQL, as they are or as they stood within the last week."""
-    create_views(_warehouse(spark, args), args.as_of)
-    _deliver(spark.sql(args.query), args)
+    """Query the tables in Spark SQL, as they are and as they stood within the last week."""
+    warehouse = _warehouse(spark, args)
+    tables = {spec.table: rows for spec, rows in warehouse.read_tables().items()}
+    tables["rejected_records"] = warehouse.rejects.read()
+    snapshots = {f"{table}_then": (table, args.as_of) for table in tables if args.as_of}
+    snapshots |= {name: (table, utc(instant)) for name, table, instant in args.snapshot}
+    _deliver(query_snapshots(spark, args.query, tables, snapshots), args)
+
+
+def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a backlog, redrive its rejects, compact its days and refresh the revenue summary."""
+    backlog = spark.read.schema(MESSAGE_SCHEMA).parquet(args.backlog)
+    warehouse = Warehouse(spark, args.namespace, args.tables)
+    revenue = DailyRevenue(spark, f"{args.tables}/daily_revenue")
+    run_load_cycle(backlog, warehouse, revenue, _archive(spark, args))
+    if args.fold:
+        revenue.orders.fold()
+
+
+def expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop a table's old days, after adding to the archive whatever of them it lacks."""
+    table = _warehouse(spark, args).table(_SPECS[args.event_type])
+    _deliver(expire_days(table, _archive(spark, args), args.keep_from), args)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,8 +214,10 @@ def _parser() -> argparse.ArgumentParser:
     source, tables, archive, period, plan, result = (
         argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
-    source.add_argument("--source", required=True, help="folder, glob or Kafka topic")
-    source.add_argument("--format", choices=["parquet", "text", "kafka"], default="parquet")
+    source.add_argument("--source", help="folder, glob or Kafka topic, if the format needs one")
+    source.add_argument("--format", default="parquet", help="or text, kafka or any other installed")
+    source.add_argument("--schema", help="of the source's records, if the format needs one")
+    source.add_argument("--field", **_pairs("SQL for message_id, publish_time or value"))
     source.add_argument("--option", **_pairs("an option for Spark's stream reader"))
     source.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
 
@@ -215,13 +251,23 @@ def _parser() -> argparse.ArgumentParser:
     for options, views in (
         (command(seed, tables), _VIEW_HISTORY),
         (command(follow, source, result), VIEWS),
+        (command(fold), VIEWS),
     ):
         options.add_argument("view", choices=views)
         options.add_argument("--folder", required=True, help="where the view keeps its state")
 
+    options = command(cycle, tables, archive)
+    options.add_argument("--backlog", required=True, help="Parquet files of messages")
+    options.add_argument("--fold", action="store_true", help="merge the summary's order log too")
+    options = command(expire, tables, archive, result)
+    options.add_argument("event_type", choices=_SPECS)
+    options.add_argument("--keep-from", type=date.fromisoformat, required=True, help="first day")
+
     options = command(sql, tables, result)
     options.add_argument("query", help="with the tables' plain names, such as order_events")
-    options.add_argument("--as-of", type=utc, help="a past instant, ISO 8601")
+    options.add_argument("--as-of", type=utc, help="a past instant, to be read as TABLE_then")
+    snapshot = {"nargs": 3, "metavar": ("NAME", "TABLE", "INSTANT"), "help": "a further past table"}
+    options.add_argument("--snapshot", action="append", default=[], **snapshot)
 
     command(plans)
     command(report, plan, tables, result)
@@ -279,7 +325,10 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_message_stream(spark, args.source, args.format, **dict(args.option))
+    fields = MessageFields(**dict(args.field)) if args.field else None
+    return read_message_stream(
+        spark, args.source, args.format, schema=args.schema, fields=fields, **dict(args.option)
+    )
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:

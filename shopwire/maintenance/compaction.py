@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,34 +10,34 @@ from pyspark.sql import functions as F
 from shopwire.functions.json_values import single_line
 from shopwire.operators.joins import lookup
 from shopwire.operators.messages import screen_messages
-from shopwire.session import cached, materialize
-from shopwire.sources.archive import Archive, as_messages
-from shopwire.sources.event_tables import EventTable, day_name_of
-from shopwire.sources.loads import RecordLog
+from shopwire.session import materialize, staged
+from shopwire.sources.archive import Archive, as_messages, stamp_in_body
+from shopwire.sources.event_tables import LOAD_MARK, EventTable, day_name_of
+from shopwire.sources.loads import RecordLog, content_load_id
 
 
-def compact_table(table: EventTable, max_loads: int = 1) -> list[str]:
-    """Rewrite each day that holds more than ``max_loads`` loads as one, and name those days.
+def compact_table(
+    table: EventTable, max_loads: int = 1, days: Iterable[str] | None = None
+) -> list[str]:
+    """Rewrite each day, or each of ``days``, that holds more than ``max_loads`` loads; name those.
 
     Every load is clustered only in itself, so late rows slowly scatter a day's keys. Raise
     ``max_loads`` to keep a few late rows from causing the rewrite of a large day.
     """
     table.create_if_needed()
-    partitions = table.partitions()
-    loads_per_day = Counter(partition.day for partition in partitions)
-    scattered = {day for day, loads in loads_per_day.items() if loads > max_loads}
+    days = table.days() if days is None else days
+    scattered = sorted(day for day in days if table.count_loads(day) > max_loads)
     if scattered:
-        table.rewrite([partition for partition in partitions if partition.day in scattered])
-    return sorted(scattered)
+        table.rewrite(scattered)
+    return scattered
 
 
 def compact_orders_and_report(table: EventTable) -> DataFrame:
     """Compact the order table and show, per day, its rows and its files before and after."""
     files = F.count_distinct("_metadata.file_path")
+    loads = F.count_distinct(F.split_part("_metadata.file_name", F.lit(LOAD_MARK), F.lit(2)))
     before = materialize(
-        table.read()
-        .groupBy("event_date")
-        .agg(F.count_distinct("load_id").alias("loads"), files.alias("files_before"))
+        table.read().groupBy("event_date").agg(loads.alias("loads"), files.alias("files_before"))
     )
     rewritten = day_name_of("event_date").isin(compact_table(table))
     after = (
@@ -61,21 +61,28 @@ def compact_orders_and_report(table: EventTable) -> DataFrame:
 
 
 def compact_event_files(
-    files: DataFrame, archive: Archive, set_aside: RecordLog, load_id: str = "compacted"
+    files: DataFrame, archive: Archive, set_aside: RecordLog, load_id: str | None = None
 ) -> None:
     """Move from one file per event to JSON Lines in ``archive``.
 
     Every body that is a JSON object is kept as it is, fit or not, less its line breaks. Any other
-    is set aside with its path. Running the same ``load_id`` again replaces that load.
+    is set aside with its path. Running the same ``load_id`` again replaces that load; by default it
+    follows from the files, so the same files replace themselves and others are added.
     """
+    load_id = load_id or content_load_id("compacted", files.select("path", "body"))
     checked = screen_messages(as_messages(files)).select(
         "path",
         F.col("value").alias("body"),
         F.col("filed_under").alias("event_type"),
         F.col("error").alias("reason"),
         "ingestion_time",
+        F.when(F.isnotnull("error"), "damaged")
+        .when(stamp_in_body("value") == F.col("ingestion_time"), "stamped")
+        .otherwise("unstamped")
+        .alias("state"),
     )
-    with cached(checked):
-        set_aside.append(checked.where(F.isnotnull("reason")), load_id)
-        sound = checked.where(F.isnull("reason"))
-        archive.append(sound.withColumn("body", single_line(F.col("body"))), load_id)
+    with staged(checked, "state") as sorted_out:
+        set_aside.append(sorted_out.where("state = 'damaged'"), load_id)
+        lines = sorted_out.withColumn("body", single_line(F.col("body")))
+        archive.append(lines.where("state = 'stamped'"), load_id)
+        archive.append_unstamped(lines.where("state = 'unstamped'"), load_id)

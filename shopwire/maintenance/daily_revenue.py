@@ -8,25 +8,31 @@ from pyspark.sql import functions as F
 from shopwire.functions.aggregates import total
 from shopwire.operators.layout import distinct_days, on_days
 from shopwire.operators.orders import current_orders, sequence_key
-from shopwire.operators.reshape import fill_with_zeros, stack
-from shopwire.session import cached, materialize, run_together
+from shopwire.operators.reshape import stack
+from shopwire.session import configure, materialize
+from shopwire.sources.event_tables import day_name
+from shopwire.sources.files import Versions, exists, make_folder, move
+from shopwire.sources.loads import check_load_id
 from shopwire.sources.state_tables import StateTable
 
 # What the summary needs of an order, together with all that can decide which row is current.
 _ORDER_COLUMNS = ("ingestion_time", "status", "customer_id", "order_date", "total_amount")
-_GROUP = ("order_day", "status")
+_SUMMARY = "status STRING, orders BIGINT, revenue DOUBLE, refreshed_by STRING, order_day DATE"
 
 
 class DailyRevenue:
     """Orders and revenue per day and status, counting each order once by its current row.
 
-    A slim copy of the current orders is kept beside the summary, partitioned by day like it. A
-    refresh finds there which days its orders leave and enter, and adds up just those days again.
-    Unlike adding and subtracting amounts, that lets no floating-point error build up.
+    ``summary_path`` is a plain Parquet table, partitioned by day. A slim copy of the current orders
+    is kept beside it. A refresh finds there which days its orders leave and enter, adds up just
+    those days again and exchanges their folders. Unlike adding and subtracting amounts, that lets
+    no floating-point error build up.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
+        self.folder = folder
+        self.summary_path = f"{folder}/summary"
         self.orders = StateTable(
             spark,
             f"{folder}/orders",
@@ -35,46 +41,53 @@ class DailyRevenue:
             keys=("order_day", "order_id"),
             partition_by=("order_day",),
         )
-        self.summary = StateTable(
-            spark,
-            f"{folder}/summary",
-            "order_day DATE, status STRING, orders BIGINT, revenue DOUBLE, refresh_no INT",
-            keys=_GROUP,
-            partition_by=("order_day",),
-        )
-
-    def exists(self) -> bool:
-        return self.orders.exists() and self.summary.exists()
-
-    def build(self, orders: DataFrame) -> None:
-        """Start over from a whole order table."""
-        with cached(_with_day(current_orders(orders, *_ORDER_COLUMNS))) as current:
-            summary = _add_up(current).withColumn("refresh_no", F.lit(None).cast("int"))
-            resets = [lambda: self.orders.reset(current), lambda: self.summary.reset(summary)]
-            run_together(self.spark, resets)
-
-    def refresh(self, new_orders: DataFrame, refresh_no: int) -> None:
-        """Take in new order rows. Numbers must rise; repeating the last refresh changes nothing.
-
-        The signature is that of a ``foreachBatch`` function, so a stream can call it directly.
-        """
-        with cached(current_orders(new_orders, *_ORDER_COLUMNS)) as incoming:
-            changes = materialize(self._order_changes(incoming, refresh_no))
-        touched = on_days("order_day", distinct_days(changes, "order_day"))
-        self.orders.upsert(changes, refresh_no, remove=F.col("has_left"))
-
-        earlier_groups = self.summary.read(before=refresh_no).where(touched).select(*_GROUP)
-        groups = fill_with_zeros(_add_up(self.orders.read().where(touched)), earlier_groups)
-        numbered = groups.withColumn("refresh_no", F.lit(refresh_no))
-        self.summary.upsert(numbered, refresh_no, remove=F.col("orders") == 0)
+        self._runs = Versions(spark, f"{folder}/runs")
+
+    def seed(self, orders: DataFrame) -> None:
+        """Summarize a whole order table, unless there is a summary already."""
+        if self._runs.latest() is None:
+            self.orders.seed(_with_day(current_orders(orders, *_ORDER_COLUMNS)))
+            self._publish(self.orders.read(), None)
+
+    def refresh(self, new_orders: DataFrame, load_id: str) -> None:
+        """Take in new order rows. A load that has been taken in before changes nothing."""
+        done, latest = f"{self.folder}/loads/{check_load_id(load_id)}", self._runs.latest()
+        if latest is None:
+            raise ValueError(f"There is no summary under {self.folder} yet; seed it first")
+        if exists(self.spark, done):
+            return
+        incoming = materialize(current_orders(new_orders, *_ORDER_COLUMNS))
+        self.orders.upsert(self._order_changes(incoming), self._next_batch(), F.col("has_left"))
+        # These changes include those of any refresh that was interrupted before it published.
+        self._publish(self.orders.changes(since=self._runs.note(latest)["next_batch"]), load_id)
+        make_folder(self.spark, done)
 
     def read(self) -> DataFrame:
-        """The summary; ``refresh_no`` is the last refresh that rewrote a row's day, if any did."""
-        return self.summary.read()
-
-    def _order_changes(self, incoming: DataFrame, refresh_no: int) -> DataFrame:
+        """The summary; ``refreshed_by`` is the last load that rewrote a row's day, if any did."""
+        rows = configure(self.spark).read.schema(_SUMMARY).parquet(self.summary_path)
+        return rows.select("order_day", *rows.columns[:-1])
+
+    def _next_batch(self) -> int:
+        return max(self.orders.batches(), default=-1) + 1
+
+    def _publish(self, touching: DataFrame, load_id: str | None) -> None:
+        """Add up the days of some orders again. Their earlier folders are kept with the run."""
+        days, run = distinct_days(touching, "order_day"), self._runs.draft()
+        groups = self.orders.read().where(on_days("order_day", days)).groupBy("order_day", "status")
+        sums = groups.agg(F.count("*").alias("orders"), total("total_amount").alias("revenue"))
+        named = sums.withColumn("refreshed_by", F.lit(load_id).cast("string"))
+        named.repartition("order_day").write.partitionBy("order_day").parquet(f"{run}/new")
+        make_folder(self.spark, self.summary_path)
+        for name in (f"order_day={day_name(day)}" for day in days):
+            shown = f"{self.summary_path}/{name}"
+            for source, target in ((shown, f"{run}/replaced/{name}"), (f"{run}/new/{name}", shown)):
+                if exists(self.spark, source):
+                    move(self.spark, source, target)
+        self._runs.commit(run, next_batch=self._next_batch())
+
+    def _order_changes(self, incoming: DataFrame) -> DataFrame:
         """The current row of each touched order, under its day and under any day that it left."""
-        stored = self.orders.read(before=refresh_no, matching=incoming.select("order_id"))
+        stored = self.orders.read(matching=incoming.select("order_id"))
         merged = (
             stack([incoming, stored.withColumn("stored_days", F.array("order_day"))])
             .groupBy("order_id")
@@ -92,9 +105,3 @@ class DailyRevenue:
 
 def _with_day(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_day", F.to_date("order_date"))
-
-
-def _add_up(orders: DataFrame) -> DataFrame:
-    return orders.groupBy(*_GROUP).agg(
-        F.count("*").alias("orders"), total("total_amount").alias("revenue")
-    )

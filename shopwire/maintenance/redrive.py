@@ -1,25 +1,28 @@
 """Give rejected messages a second chance, after repairing what can safely be repaired.
 
-The reject log itself is never changed. Each run takes the loads of it that no earlier run has
-finished, and records beside it what became of every message.
+The reject log itself is never changed. A run first records which loads of it it takes on, and then
+what became of every message. An interrupted run is finished with exactly those loads and under its
+own load id before another begins, so no recovered event is lost or stored twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwire.model import EVENT_TYPES, EventSpec
+from shopwire.operators.layout import distinct_days
 from shopwire.operators.messages import archive_body
 from shopwire.operators.repair import repair_payloads
 from shopwire.operators.validation import accepted_rows, judge_messages
-from shopwire.session import cached, run_together
+from shopwire.session import run_together, staged
 from shopwire.sources.archive import Archive
-from shopwire.sources.files import Versions
-from shopwire.sources.loads import no_rows
+from shopwire.sources.files import Versions, exists, make_folder
+from shopwire.sources.loads import RecordLog, no_rows
 from shopwire.sources.warehouse import Warehouse
 
 OUTCOME_SCHEMA = (
@@ -27,6 +30,9 @@ OUTCOME_SCHEMA = (
     "table_name STRING, value BINARY"
 )
 
+_PART = ["ingestion_date", "load_id"]
+_CLAIMS = "ingestion_date DATE, load_id STRING, redrive_id STRING"
+
 
 def redrive_rejects(warehouse: Warehouse, archive: Archive | None = None) -> None:
     """Append the rejects that pass after repair to their tables, under their original stamps.
@@ -34,39 +40,65 @@ def redrive_rejects(warehouse: Warehouse, archive: Archive | None = None) -> Non
     Pass the ``archive`` to add them there too, or a later restore would take them out again.
     """
     runs = _runs(warehouse)
-    finished = runs.committed()
-    rejects = warehouse.rejects.read()
-    waiting = {row.load_id for row in rejects.select("load_id").distinct().collect()}
-    waiting -= {load_id for run in finished for load_id in runs.note(run)["loads"]}
-    if not waiting:
-        return
-
-    # An interrupted run left no commit, so the next takes the same id and replaces its loads.
-    load_id = f"redrive-{len(finished) + 1}"
-    warehouse.create_missing_tables()
-    specs = warehouse.stored_specs()
-    with cached(_judge_again(rejects.where(F.col("load_id").isin(waiting)), specs)) as judged:
+    _finish_latest(warehouse, archive)
+    claims = _claims(warehouse)
+    waiting = warehouse.rejects.read().select(_PART).distinct().join(claims, _PART, "anti")
+    if not waiting.isEmpty():
         run = runs.draft()
-        outcomes = judged.drop("event_type", "body", *EVENT_TYPES)
-        outcomes.withColumnRenamed("reason", "reason_after").write.parquet(run)
-        loads = [(warehouse.table(spec), accepted_rows(judged, spec)) for spec in specs]
-        if archive is not None:
-            loads.append((archive, judged.where(F.isnull("reason"))))
-        run_together(warehouse.spark, [partial(sink.append, rows, load_id) for sink, rows in loads])
-    runs.commit(run, loads=sorted(waiting))
+        taken_on = waiting.withColumn("redrive_id", F.lit(_redrive_id(run)))
+        claims.unionByName(taken_on).hint("rebalance").write.parquet(f"{run}/claims")
+        runs.commit(run)
+        _finish_latest(warehouse, archive)
 
 
 def redrive_outcomes(warehouse: Warehouse) -> DataFrame:
     """Each redriven message, with its original bytes and either its table or its new reason."""
-    if finished := _runs(warehouse).committed():
-        return warehouse.spark.read.schema(OUTCOME_SCHEMA).parquet(*finished)
-    return no_rows(warehouse.spark, OUTCOME_SCHEMA)
+    return _outcomes(warehouse).read().drop(*_PART)
+
+
+def redrive_ids(warehouse: Warehouse, load_id: str) -> list[str]:
+    """The load ids under which a load's recovered rejects were stored; normally there is one."""
+    claims = _claims(warehouse).where(F.col("load_id") == load_id)
+    return [row.redrive_id for row in claims.select("redrive_id").distinct().collect()]
 
 
 def _runs(warehouse: Warehouse) -> Versions:
     return Versions(warehouse.spark, f"{warehouse.root}/redrives")
 
 
+def _outcomes(warehouse: Warehouse) -> RecordLog:
+    return RecordLog(warehouse.spark, f"{warehouse.root}/redrive_outcomes", OUTCOME_SCHEMA)
+
+
+def _redrive_id(run: str) -> str:
+    return f"redrive-{basename(run)}"
+
+
+def _claims(warehouse: Warehouse) -> DataFrame:
+    """The parts of the reject log that any run has taken on. The latest run lists them all."""
+    if run := _runs(warehouse).latest():
+        return warehouse.spark.read.schema(_CLAIMS).parquet(f"{run}/claims")
+    return no_rows(warehouse.spark, _CLAIMS)
+
+
+def _finish_latest(warehouse: Warehouse, archive: Archive | None) -> None:
+    spark, run = warehouse.spark, _runs(warehouse).latest()
+    if run is None or exists(spark, f"{run}/finished"):
+        return
+    load_id = _redrive_id(run)
+    claimed = _claims(warehouse).where(F.col("redrive_id") == load_id)
+    rejects = warehouse.rejects.read(distinct_days(claimed, "ingestion_date"))
+    warehouse.create_missing_tables()
+    specs = warehouse.stored_specs()
+    with staged(_judge_again(rejects.join(claimed, _PART, "semi"), specs)) as judged:
+        loads = [(warehouse.table(spec), accepted_rows(judged, spec)) for spec in specs]
+        if archive is not None:
+            loads.append((archive, judged.where(F.isnull("reason"))))
+        run_together(spark, [partial(sink.append, rows, load_id) for sink, rows in loads])
+        _outcomes(warehouse).append(judged.withColumnRenamed("reason", "reason_after"), load_id)
+    make_folder(spark, f"{run}/finished")
+
+
 def _judge_again(rejects: DataFrame, specs: Sequence[EventSpec]) -> DataFrame:
     originals = rejects.select(
         "message_id",

@@ -6,14 +6,14 @@ deleted or changed by hand can't be seen this way; ``recovery`` gets those back
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwire.functions.times import WEEK, utc
 from shopwire.operators.orders import order_overview, sequence_key
-from shopwire.sources.warehouse import Warehouse
 
 
 def table_as_of(
@@ -28,11 +28,28 @@ def table_as_of(
     return table.where(F.col("ingestion_time") <= instant)
 
 
-def create_views(warehouse: Warehouse, instant: datetime | None = None) -> None:
-    """Let SQL read the tables and the reject log by their plain names, as of now or ``instant``."""
-    tables = {spec.table: rows for spec, rows in warehouse.read_tables().items()}
-    for name, rows in (tables | {"rejected_records": warehouse.rejects.read()}).items():
-        (table_as_of(rows, instant) if instant else rows).createOrReplaceTempView(name)
+def query_snapshots(
+    spark: SparkSession,
+    statement: str,
+    tables: Mapping[str, DataFrame],
+    snapshots: Mapping[str, tuple[str, datetime]],
+    now: datetime | None = None,
+) -> DataFrame:
+    """Run SQL that reads tables at present under their own names, and in the past under others.
+
+    ``snapshots`` maps each further name to a table and an instant of the last week, so a statement
+    can compare any number of them. Given ``now``, the present too ends at that instant.
+    """
+    if clashing := snapshots.keys() & tables.keys():
+        raise ValueError(f"{min(clashing)} names the present table; give the snapshot another name")
+    if unknown := {table for table, _ in snapshots.values()} - tables.keys():
+        raise ValueError(f"There is no table {min(unknown)}; choose from {sorted(tables)}")
+    views = {name: table_as_of(rows, now, now) if now else rows for name, rows in tables.items()}
+    for name, (table, instant) in snapshots.items():
+        views[name] = table_as_of(tables[table], instant, now)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(statement)
 
 
 def snapshot_diff(orders: DataFrame, earlier: datetime, later: datetime) -> DataFrame:

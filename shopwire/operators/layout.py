@@ -31,7 +31,7 @@ def cluster_within_partitions(events: DataFrame, spec: EventSpec) -> DataFrame:
         events.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys, "_origin")
         .drop("_origin")
-        .sortWithinPartitions("event_date", "load_id", *spec.cluster_by)
+        .sortWithinPartitions(*keys)
     )
 
 

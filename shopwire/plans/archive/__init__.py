@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from shopwire.functions.times import WEEK, hour_start, utc
 from shopwire.maintenance import recovery
 from shopwire.maintenance.compaction import compact_event_files
+from shopwire.maintenance.retention import expire_days
 from shopwire.model import ACTIVITY, INVENTORY, ORDERS, SPECS, STRING, EventSpec, column
 from shopwire.operators.orders import item_count, order_overview
-from shopwire.operators.reshape import per_table, stack
+from shopwire.operators.reshape import fill_with_zeros, per_table, stack
 from shopwire.plans.workspace import PERIOD_END, Workspace
-from shopwire.session import run_together
+from shopwire.session import materialize, run_together
 from shopwire.sources.archive import Archive, scan_event_files
 from shopwire.sources.datasets import read_all_events, read_archive_export, read_events, read_orders
 from shopwire.sources.warehouse import Warehouse
@@ -139,6 +140,30 @@ def compact_archive_hourly(
     )
 
 
+def expire_days_to_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    keep_from: date = (PERIOD_END - WEEK).date(),
+) -> DataFrame:
+    """Store tables and archive, move the old days into the archive, and count each day's rows."""
+    place = Workspace(spark, output_dir)
+    warehouse = place.warehouse
+    warehouse.seed_tables(read_all_events(spark, data_dir))
+    compact_event_files(_files(spark, data_dir), place.archive, warehouse.set_aside)
+    day = ["table_name", "event_date"]
+
+    def counted(name: str) -> DataFrame:
+        days = per_table(warehouse.read_tables(), lambda rows, _: rows.select("event_date"))
+        return days.groupBy(day).agg(F.count("*").alias(name))
+
+    before = materialize(counted("rows_before"))
+    jobs = [partial(expire_days, warehouse.table(spec), place.archive, keep_from) for spec in SPECS]
+    archived = per_table(dict(zip(SPECS, run_together(spark, jobs))), lambda counts, _: counts)
+    return fill_with_zeros(stack([before, archived, counted("rows_after")]), before.select(day))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_event_files(read_archive_export(spark, data_dir))
 

@@ -12,6 +12,7 @@ from shopwire.operators.reshape import flatten, per_table
 from shopwire.operators.validation import rejected_records
 from shopwire.plans.workspace import Workspace
 from shopwire.sources.datasets import read_all_events, read_backlog, stream_backlog
+from shopwire.sources.loads import content_load_id
 from shopwire.sources.messages import BROKER_CLOCK
 from shopwire.streaming.ingest import (
     load_messages,
@@ -71,8 +72,8 @@ def quarantine_rejected_messages(
 ) -> DataFrame:
     """Store the messages that reach no table, and list them with their bytes in hexadecimal."""
     rejects = Workspace(spark, output_dir).warehouse.rejects
-    rejected = rejected_records(read_backlog(spark, data_dir), BROKER_CLOCK)
-    rejects.append(rejected, "backlog")
+    backlog = read_backlog(spark, data_dir)
+    rejects.append(rejected_records(backlog, BROKER_CLOCK), content_load_id("backlog", backlog))
     return rejects.read().select(
         "message_id", "event_type", "reason", "ingestion_time", F.hex("value").alias("value_hex")
     )
@@ -83,11 +84,13 @@ def append_backlog_to_tables(
 ) -> DataFrame:
     """Load the history, append the backlog in one bounded run, and count both per table and day."""
     warehouse = Workspace(spark, output_dir).warehouse
-    warehouse.replace_tables(read_all_events(spark, data_dir))
-    load_messages(read_backlog(spark, data_dir), warehouse, "backlog", clock=BROKER_CLOCK)
+    warehouse.seed_tables(read_all_events(spark, data_dir))
+    backlog = read_backlog(spark, data_dir)
+    load_id = content_load_id("backlog", backlog)
+    load_messages(backlog, warehouse, load_id, clock=BROKER_CLOCK)
     tables = warehouse.read_tables()
     stored = per_table(tables, lambda rows, _: rows.select("event_date", "load_id"))
-    is_added = F.col("load_id") == "backlog"
+    is_added = F.col("load_id") == load_id
     return stored.groupBy("table_name", "event_date").agg(
         F.count_if(~is_added).alias("rows_before"),
         F.count_if(is_added).alias("rows_added"),

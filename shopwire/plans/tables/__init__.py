@@ -3,23 +3,48 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwire.functions.times import DAY, WEEK, in_range, utc
 from shopwire.maintenance import time_travel
 from shopwire.maintenance.daily_revenue import DailyRevenue
 from shopwire.maintenance.deduplication import deduplicate_tables
+from shopwire.maintenance.load_cycle import run_load_cycle
 from shopwire.maintenance.redrive import redrive_outcomes, redrive_rejects
-from shopwire.model import ORDERS, EventSpec
+from shopwire.model import ACTIVITY, INVENTORY, ORDER_PROGRESS, ORDERS, EventSpec
 from shopwire.operators import layout
-from shopwire.operators.reshape import flatten, per_table
+from shopwire.operators.reshape import flatten, per_table, stack
 from shopwire.operators.validation import accepted_events, rejected_records
 from shopwire.plans.workspace import PERIOD_END, THREE_DAYS_AGO, Workspace
 from shopwire.quality.layout import clustering_report
 from shopwire.sources.datasets import read_all_events, read_backlog, read_orders
+from shopwire.sources.loads import content_load_id
 from shopwire.sources.messages import BROKER_CLOCK
 
+_IN_SEQUENCE = f"ingestion_time, zeroifnull(array_position(array{ORDER_PROGRESS}, status)), status"
+
+# Spark SQL over the present order table and a snapshot of each of the three.
+ORDER_AUDIT = f"""
+WITH present AS (
+    SELECT order_id, max(struct({_IN_SEQUENCE}, customer_id)) AS now
+    FROM order_events GROUP BY order_id
+), past AS (
+    SELECT order_id, max(struct({_IN_SEQUENCE})) AS earlier
+    FROM orders_then GROUP BY order_id
+)
+SELECT earlier IS NOT NULL AS existed_then, earlier.status AS status_then, now.status AS status_now,
+    count(*) AS orders, count(inventory_id) AS booked_orders,
+    count(user_id) AS known_customer_orders
+FROM present
+LEFT JOIN past USING (order_id)
+LEFT JOIN (SELECT DISTINCT inventory_id FROM inventory_then) ON inventory_id = order_id
+LEFT JOIN (SELECT DISTINCT user_id FROM activity_then) ON user_id <=> now.customer_id
+GROUP BY ALL
+"""
+
 
 def recreate_event_tables(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -86,6 +111,17 @@ def snapshot_diff(
     return time_travel.snapshot_diff(read_orders(spark, data_dir), earlier, later)
 
 
+def sql_time_travel(spark: SparkSession, data_dir: str, *, now: datetime = PERIOD_END) -> DataFrame:
+    """Audit how orders moved on, in one statement that reads each table at its own instant."""
+    tables = {spec.table: rows for spec, rows in read_all_events(spark, data_dir).items()}
+    snapshots = {
+        "orders_then": (ORDERS.table, now - 3 * DAY),
+        "inventory_then": (INVENTORY.table, now - DAY),
+        "activity_then": (ACTIVITY.table, now - WEEK),
+    }
+    return time_travel.query_snapshots(spark, ORDER_AUDIT, tables, snapshots, now)
+
+
 def deduplicate_event_tables(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -99,8 +135,9 @@ def redrive_rejected_messages(
 ) -> DataFrame:
     """Quarantine the backlog's rejects, load those that can be repaired, and list each outcome."""
     warehouse = Workspace(spark, output_dir).warehouse
-    rejected = rejected_records(read_backlog(spark, data_dir), BROKER_CLOCK)
-    warehouse.rejects.append(rejected, "backlog")
+    backlog = read_backlog(spark, data_dir)
+    load_id = content_load_id("backlog", backlog)
+    warehouse.rejects.append(rejected_records(backlog, BROKER_CLOCK), load_id)
     redrive_rejects(warehouse)
     return redrive_outcomes(warehouse).drop("value")
 
@@ -109,11 +146,48 @@ def refresh_daily_revenue(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Summarize the order table by day, refresh that from the backlog, and list the summary."""
-    revenue = DailyRevenue(spark, f"{Workspace(spark, output_dir).folder}/daily_revenue")
-    if not revenue.exists():
-        revenue.build(read_orders(spark, data_dir))
-    revenue.refresh(accepted_events(read_backlog(spark, data_dir), ORDERS, BROKER_CLOCK), 1)
-    return revenue.read().withColumn("refreshed", F.isnotnull("refresh_no")).drop("refresh_no")
+    revenue = _daily_revenue(Workspace(spark, output_dir))
+    revenue.seed(read_orders(spark, data_dir))
+    backlog = read_backlog(spark, data_dir)
+    load_id = content_load_id("orders", backlog)
+    revenue.refresh(accepted_events(backlog, ORDERS, BROKER_CLOCK), load_id)
+    refreshed = F.col("refreshed_by").eqNullSafe(load_id)
+    return revenue.read().withColumn("refreshed", refreshed).drop("refreshed_by")
+
+
+def nightly_load_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cuts: str | None = "2025-03-03,2025-03-06",
+) -> DataFrame:
+    """Load, repair, compact and refresh once per stretch of the backlog, and count every store.
+
+    ``cuts`` lists the publish times at which a new cycle starts; without any there is one cycle.
+    """
+    place = Workspace(spark, output_dir)
+    warehouse, revenue = place.warehouse, _daily_revenue(place)
+    warehouse.seed_tables(read_all_events(spark, data_dir))
+    backlog = read_backlog(spark, data_dir)
+    for start, end in pairwise([None, *sorted(map(utc, cuts.split(",") if cuts else ())), None]):
+        run_load_cycle(backlog.where(in_range(BROKER_CLOCK, start, end)), warehouse, revenue)
+
+    def store(name: str, day: Column | str) -> list[Column]:
+        return [F.lit(name).alias("store"), F.to_date(day).alias("day")]
+
+    still_rejected = redrive_outcomes(warehouse).where(F.isnotnull("reason_after"))
+    stores = [
+        *(rows.select(store(s.table, "event_date")) for s, rows in warehouse.read_tables().items()),
+        still_rejected.select(store("rejected_records", "ingestion_time")),
+        revenue.read().select(*store("daily_revenue", "order_day"), "orders", "revenue"),
+    ]
+    records = F.sum(F.coalesce("orders", F.lit(1))).alias("records")
+    return stack(stores).groupBy("store", "day").agg(records, F.sum("revenue").alias("revenue"))
+
+
+def _daily_revenue(place: Workspace) -> DailyRevenue:
+    return DailyRevenue(place.warehouse.spark, f"{place.folder}/daily_revenue")
 
 
 def _day_partitions(tables: dict[EventSpec, DataFrame]) -> DataFrame:

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwire.sources.files import temporary_folder
+
 # Results depend on these: days are UTC days, and the last of two equal JSON keys wins.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -100,9 +102,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet in shared storage while several actions use them.
+
+    Unlike a cache this takes no room on the executors and survives their loss, so it suits rows
+    that grow with the input. Each action reads only the columns and partitions that it needs.
+    """
+    spark = rows.sparkSession
+    with temporary_folder(spark, _checkpoint_root(spark)) as folder:
+        rows.write.partitionBy(list(partition_by)).parquet(f"{folder}/rows", compression="snappy")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(*rows.columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several actions use them. Lost blocks are recomputed."""
+    """Keep a bounded batch cached while several actions use it. Lost blocks are recomputed."""
     rows.persist()
     try:
         yield rows

@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwire.functions.archive_paths import (
@@ -23,12 +24,13 @@ from shopwire.functions.archive_paths import (
     stamp_in_path,
     type_in_path,
 )
+from shopwire.functions.json_values import as_string, member, parse_strictly
 from shopwire.functions.times import hour_start, in_range, utc
 from shopwire.model import EVENT_TYPES
 from shopwire.operators.messages import with_columns_once
 from shopwire.session import configure
-from shopwire.sources.files import list_names, matches_any
-from shopwire.sources.loads import check_load_id, load_writer, no_rows
+from shopwire.sources.files import exists, list_names, matches_any
+from shopwire.sources.loads import RecordLog, check_load_id, load_writer, no_rows
 
 # The folder levels below the event type, with the date pattern of each.
 _TIME_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH", "minute": "mm"}
@@ -37,6 +39,9 @@ _LINE_SCHEMA = (
     "value STRING, event_type STRING, year INT, month INT, day INT, hour INT, load_id STRING"
 )
 
+# Ends the id of a load whose bodies lack their true stamps, which are kept in a side table.
+_UNSTAMPED = ".unstamped"
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -61,6 +66,12 @@ class Archive:
         writer = load_writer(lines, "event_type", *levels, load_id=check_load_id(load_id))
         writer.text(self.root, compression=self.compression)
 
+    def append_unstamped(self, events: DataFrame, load_id: str) -> None:
+        """Like ``append``, for bodies that must stay unchanged though they lack their stamp."""
+        if not events.isEmpty():
+            self._stamps.append(events, load_id)
+            self.append(events, load_id + _UNSTAMPED)
+
     def scan(
         self,
         event_types: Sequence[str] = EVENT_TYPES,
@@ -71,8 +82,11 @@ class Archive:
 
         ``path`` is the event's logical name, which the redeliveries of a message share.
         """
-        lines = self.lines(event_types, start, end)
+        lines = self.lines(event_types, start, end).where(~F.col("load_id").endswith(_UNSTAMPED))
         events = with_columns_once(lines, {"ingestion_time": F.col("ingestion_time")})
+        if exists(self.spark, self._stamps.path):
+            beside = self._stamps.read().where(F.col("event_type").isin(*event_types))
+            events = events.unionByName(beside, allowMissingColumns=True)
         path = archive_path(F.col("event_type"), F.col("ingestion_time"))
         return events.where(in_range("ingestion_time", start, end)).select(
             path.alias("path"), "event_type", "ingestion_time", "body"
@@ -86,8 +100,8 @@ class Archive:
     ) -> DataFrame:
         """The lines of all hours that touch a range, with their file. No other folder is listed.
 
-        A line whose own stamp is missing or contradicts its folder counts as stamped at the start
-        of the folder's hour.
+        Here a line whose own stamp is missing or contradicts its folder shows the start of the
+        folder's hour. ``scan`` gives its true stamp.
         """
         spark = configure(self.spark)
         parents = [f"{self.root}/event_type={name}" for name in event_types]
@@ -97,16 +111,31 @@ class Archive:
         else:
             lines = no_rows(spark, f"{_LINE_SCHEMA}, file STRING")
         hour = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0))
-        own_stamp = F.from_json("value", "ingestion_time STRING")["ingestion_time"]
         trusted = F.when(hour_start("own_stamp") == hour, F.col("own_stamp"))
-        return lines.withColumn("own_stamp", own_stamp.try_cast("timestamp")).select(
+        return lines.withColumn("own_stamp", stamp_in_body("value")).select(
             "event_type",
             hour.alias("ingestion_hour"),
             F.coalesce(trusted, hour).alias("ingestion_time"),
+            "load_id",
             "file",
             F.col("value").alias("body"),
         )
 
+    @property
+    def _stamps(self) -> RecordLog:
+        schema = "event_type STRING, ingestion_time TIMESTAMP, body STRING"
+        return RecordLog(self.spark, f"{self.root}/_beside/stamps", schema)
+
+
+@cache
+def stamp_in_body(body: str) -> Column:
+    """The ``ingestion_time`` that an archived body states, if it states one."""
+    options = {"maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+    plain = F.from_json(body, "ingestion_time STRING", options)["ingestion_time"]
+    # Only a body without a stamp, or with a key too long for that reader, is parsed in full.
+    in_full = as_string(member(parse_strictly(F.col(body)), "ingestion_time"))
+    return F.coalesce(plain, in_full).try_cast("timestamp")
+
 
 def read_event_files(
     spark: SparkSession,

@@ -1,56 +1,47 @@
-"""Event tables: external Parquet tables, partitioned by event date and clustered within a day.
+"""Event tables: external Parquet tables, with one partition a day that is clustered within.
 
-On storage a table looks like this::
+On storage a generation of a table, ``ROOT/order_events/GENERATION``, looks like this::
 
-    ROOT/order_events/GENERATION/loads/event_date=2025-03-01/load_id=ID/part-*.parquet
-    ROOT/order_events/GENERATION/rewrites/N/event_date=2025-03-01/load_id=rewrite-N/part-*.parquet
+    days/event_date=D/         the day's files, until it is first rewritten
+    rewrites/N/event_date=D/   its files from rewrite N on
+    rewritten/event_date=D/N   marks that rewrite N has taken the day over
+    loads/ID/ATTEMPT/          where a load is written before its files move into their days
 
-Replacing a table starts a new generation, and rewriting some days swaps their partitions in the
-catalog. Neither touches the files that were there, so running queries finish undisturbed and a
+Replacing a table starts a new generation, and rewriting a day changes its location in the catalog,
+in one step. Neither touches the files that were there, so running queries finish undisturbed and a
 mistake can be undone. The folders say enough to register the table again in an empty catalog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
+from itertools import batched
 from posixpath import basename
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopwire.model import EventSpec
-from shopwire.operators.layout import (
-    cluster_within_partitions,
-    distinct_days,
-    partition_by_event_date,
-)
+from shopwire.operators.layout import cluster_within_partitions, partition_by_event_date
 from shopwire.session import configure
-from shopwire.sources.files import Versions, exists, list_names, make_folder
-from shopwire.sources.loads import check_load_id, replacing
+from shopwire.sources.files import Versions, exists, list_names, make_folder, move
+from shopwire.sources.loads import check_load_id, no_rows
 
 # How Spark spells null in the name of a partition folder.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-_GENERATION_PROPERTY = "shopwire.generation"
-
-
-class Partition(NamedTuple):
-    """What one load wrote for one day, with the day spelled as in the folder name."""
+# The name of a file that a load added ends in this mark and the load's id.
+LOAD_MARK = "@"
 
-    day: str
-    load_id: str
-
-    @property
-    def folder(self) -> str:
-        return f"event_date={self.day}/load_id={self.load_id}"
+_DAY = "event_date="
+_DAYS_PER_REWRITE = 64
+_DAYS_PER_STATEMENT = 100
+_GENERATION_PROPERTY = "shopwire.generation"
 
-    @property
-    def clause(self) -> str:
-        day = "NULL" if self.day == UNDATED else _quoted(self.day)
-        return f"PARTITION (event_date = {day}, load_id = {_quoted(self.load_id)})"
+type Change = Callable[[DataFrame, tuple[str, ...]], DataFrame]
 
 
 def day_name(day: str | None) -> str:
@@ -63,7 +54,10 @@ def day_name_of(time: str) -> Column:
 
 @dataclass(frozen=True)
 class EventTable:
-    """The table of one event type. Its columns are the spec's, ``event_date`` and ``load_id``."""
+    """The table of one event type. Its columns are the spec's, ``load_id`` and ``event_date``.
+
+    Days are spelled as in their folder names: in ISO 8601, or as ``UNDATED``.
+    """
 
     spark: SparkSession
     spec: EventSpec
@@ -74,6 +68,9 @@ class EventTable:
     def name(self) -> str:
         return f"{self.namespace}.{self.spec.table}"
 
+    def exists(self) -> bool:
+        return self._generations.latest() is not None
+
     def stored_spec(self) -> EventSpec:
         """The spec with the columns that the table has on storage, backfilled ones included."""
         generation = self._generations.latest()
@@ -90,11 +87,13 @@ class EventTable:
             raise ValueError(f"{self.name} exists, but is not stored under {self.root}")
         if generation is None:
             self.create_or_replace()
-        elif not in_catalog or self._registered_generation() != basename(generation):
-            self._register(generation)
-        elif rewrite := self._rewrites(generation).latest():
+            return
+        folders = _DayFolders(self.spark, generation)
+        if not in_catalog or self._registered_generation() != basename(generation):
+            self._register(folders)
+        if rewrite := folders.rewrites.latest():
             # Its run may have ended between the commit and the swap.
-            self._swap_in(generation, rewrite)
+            self._swap_in(folders, rewrite)
 
     def create_or_replace(self, events: DataFrame | None = None) -> None:
         """Define the table anew, empty or holding just ``events``, which may be read from it."""
@@ -103,104 +102,96 @@ class EventTable:
             raise ValueError(f"Dropping {self.name} would delete its files; drop it yourself first")
         generation = self._generations.draft()
         if events is None:
-            make_folder(self.spark, f"{generation}/loads")
+            make_folder(self.spark, f"{generation}/days")
         else:
-            initial = self._writer(events.select(*self.spec.schema.names), "initial")
-            initial.parquet(f"{generation}/loads")
+            self._write(_as_load(events, self.spec, "initial"), f"{generation}/days")
         self._generations.commit(generation, schema=self.spec.schema.jsonValue())
-        self._register(generation)
+        self._register(_DayFolders(self.spark, generation))
 
     def append(self, events: DataFrame, load_id: str) -> None:
-        """Add events as one load. A retry under the same id replaces its earlier attempt.
+        """Add events as one load. A retry under the same id adds only the days still missing.
 
-        Unlike ``insertInto``, this doesn't fetch all of the table's partitions for every load. It
-        goes over ``events`` more than once, so cache them if they are costly to compute.
+        The load is committed in a folder of its own, and then its files move into their days. A
+        file can move only once, so no retry doubles it, not even after a compaction. This goes over
+        ``events`` twice, so cache or stage them if they are costly to compute.
         """
         configure(events.sparkSession)
-        generation, time = self._generation(), self.spec.time_column
-        if rewritten := self._rewritten_days(generation, check_load_id(load_id)):
-            events = events.where(~day_name_of(time).isin(rewritten))
-        if days := distinct_days(events, time):
-            folder, rows = f"{generation}/loads", events.select(*self.stored_spec().schema.names)
-            replacing(self._writer(rows, load_id)).parquet(folder)
-            self._add_partitions((Partition(day_name(day), load_id) for day in days), folder)
-
-    def rewrite(
-        self, partitions: list[Partition], change: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Replace partitions by their rows, passed through ``change``, as one load per day.
-
-        Ingestion may go on meanwhile, since its new loads are not among ``partitions``. Only one
-        rewrite of a table may run at a time.
+        folders = self._folders()
+        attempts = folders.attempts(load_id)
+        if written := self.days_of(load_id):
+            events = events.where(~day_name_of(self.spec.time_column).isin(written))
+        attempt = attempts.draft()
+        self._write(_as_load(events, self.stored_spec(), load_id), attempt)
+        attempts.commit(attempt, days=_days_in(self.spark, attempt))
+        self._add_days(folders.deliver(load_id))
+
+    def rewrite(self, days: Iterable[str], change: Change | None = None) -> None:
+        """Replace each day's files by a few clustered ones, working through bounded groups of days.
+
+        ``change`` gets a group's rows, with their ``load_id``, and its days, and returns the new
+        rows of those days. Ingestion may go on meanwhile: the files that it adds are carried over.
+        Only one rewrite of a table may run at a time.
         """
-        generation = self._generation()
-        rewrites = self._rewrites(generation)
-        folder = rewrites.draft()
-        names = ["/".join(partition) for partition in partitions]
-        chosen = F.concat_ws("/", day_name_of("event_date"), "load_id").isin(names)
-        events = self.read().where(chosen).drop("event_date", "load_id")
-        changed = change(events) if change else events
-        self._writer(changed, f"rewrite-{basename(folder)}").parquet(folder)
-        # A stream that crashed just before recording a batch will write it again on restart.
-        for load_id in {partition.load_id for partition in partitions}:
-            make_folder(self.spark, f"{generation}/absorbed/{load_id}")
-        rewrites.commit(folder, replaces=partitions)
-        self._swap_in(generation, folder)
+        self.create_if_needed()
+        folders, schema = self._folders(), f"{self.stored_spec().schema.toDDL()}, load_id STRING"
+        for group in batched(sorted(days), _DAYS_PER_REWRITE):
+            sources = {day: folders.place(day) for day in group}
+            present = [path for path in map(folders.path, sources.values()) if self._has(path)]
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            rows = reader.parquet(*present) if present else no_rows(self.spark, schema)
+            absorbed = defaultdict(list)
+            for *_, day, name in (path.split("/") for path in rows.inputFiles()):
+                absorbed[day.removeprefix(_DAY)].append(name)
+            rewrite = folders.rewrites.draft()
+            self._write(change(rows, group) if change else rows, rewrite)
+            folders.rewrites.commit(rewrite, sources=sources, absorbed=absorbed)
+            self._swap_in(folders, rewrite)
 
     def read(self) -> DataFrame:
         """All rows, including those that streams or other sessions have added."""
         configure(self.spark).catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def partitions(self) -> list[Partition]:
-        names = [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        return [Partition(*map(_folder_value, name.split("/"))) for name in names]
+    def days(self) -> list[str]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [row.partition.removeprefix(_DAY) for row in partitions]
+
+    def days_of(self, load_id: str) -> set[str]:
+        """The days to which a load added rows."""
+        attempts = self._folders().attempts(load_id)
+        return {day for attempt in attempts.committed() for day in attempts.note(attempt)["days"]}
+
+    def count_loads(self, day: str) -> int:
+        """The separately clustered parts of a day: what it was last written as, and later loads."""
+        folders = self._folders()
+        names = _data_files(self.spark, folders.path(folders.place(day)))
+        return len({name.partition(LOAD_MARK)[2] for name in names})
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new query reads, for the storage's retention policy to expire."""
-        generation = self._generation()
-        folders = self._generations.committed()[:-1]
-        rewrites = self._rewrites(generation).committed()
-        committed = {f"rewrite-{basename(folder)}": folder for folder in rewrites}
-        for rewrite in committed.values():
-            for partition in self._replaced_by(generation, rewrite):
-                parent = committed.get(partition.load_id, f"{generation}/loads")
-                folders.append(f"{parent}/{partition.folder}")
-        return folders
+        self.create_if_needed()
+        folders = self._folders()
+        earlier = (place for day in folders.rewritten_days() for place in folders.places(day)[:-1])
+        return [*self._generations.committed()[:-1], *filter(self._has, map(folders.path, earlier))]
 
     @property
     def _generations(self) -> Versions:
         return Versions(self.spark, f"{self.root}/{self.spec.table}")
 
-    def _generation(self) -> str:
+    def _folders(self) -> _DayFolders:
         generation = self._generations.latest()
         if generation is None:
             raise ValueError(f"{self.name} has not been created under {self.root}")
-        return generation
-
-    def _rewrites(self, generation: str) -> Versions:
-        return Versions(self.spark, f"{generation}/rewrites")
-
-    def _replaced_by(self, generation: str, rewrite: str) -> list[Partition]:
-        return [Partition(*pair) for pair in self._rewrites(generation).note(rewrite)["replaces"]]
-
-    def _rewritten_days(self, generation: str, load_id: str) -> set[str]:
-        """The days of a load that a rewrite has taken over, and that a retry must leave out."""
-        if not exists(self.spark, f"{generation}/absorbed/{load_id}"):
-            return set()
-        return {
-            partition.day
-            for rewrite in self._rewrites(generation).committed()
-            for partition in self._replaced_by(generation, rewrite)
-            if partition.load_id == load_id
-        }
-
-    def _writer(self, events: DataFrame, load_id: str) -> DataFrameWriter:
-        dated = partition_by_event_date(events, self.spec).withColumn("load_id", F.lit(load_id))
-        clustered = cluster_within_partitions(dated, self.spec)
-        return clustered.write.partitionBy("event_date", "load_id")
-
-    def _register(self, generation: str) -> None:
+        return _DayFolders(self.spark, generation)
+
+    def _has(self, path: str) -> bool:
+        return exists(self.spark, path)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        clustered = cluster_within_partitions(partition_by_event_date(rows, self.spec), self.spec)
+        clustered.write.partitionBy("event_date").parquet(folder)
+
+    def _register(self, folders: _DayFolders) -> None:
         """Point the catalog at a generation. The property comes last and marks that as done."""
         sql = self.spark.sql
         sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root)}")
@@ -208,43 +199,117 @@ class EventTable:
         sql(f"""
             CREATE TABLE {self.name} (
                 {self.stored_spec().schema.toDDL()},
-                event_date DATE COMMENT 'UTC date of {self.spec.time_column}',
-                load_id STRING COMMENT 'The batch or job that wrote the row')
+                load_id STRING COMMENT 'The batch or job that brought the row',
+                event_date DATE COMMENT 'UTC date of {self.spec.time_column}')
             USING parquet
-            PARTITIONED BY (event_date, load_id)
-            LOCATION {_quoted(f"{generation}/loads")}
+            PARTITIONED BY (event_date)
+            LOCATION {_quoted(folders.path("days"))}
             COMMENT {_quoted(self.spec.description)}
             TBLPROPERTIES ('shopwire.clustered_by' = '{",".join(self.spec.cluster_by)}')
         """)
-        self.spark.catalog.recoverPartitions(self.name)
-        for rewrite in self._rewrites(generation).committed():
-            self._swap_in(generation, rewrite)
-        done = f"'{_GENERATION_PROPERTY}' = '{basename(generation)}'"
+        self._add_days(folders.locations())
+        done = f"'{_GENERATION_PROPERTY}' = '{basename(folders.generation)}'"
         sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({done})")
 
     def _registered_generation(self) -> str | None:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         return properties.get(_GENERATION_PROPERTY)
 
-    def _swap_in(self, generation: str, rewrite: str) -> None:
-        """Show a committed rewrite in the catalog. Doing so again changes nothing."""
-        days = [name for name in list_names(self.spark, rewrite) if name.startswith("event_date=")]
-        added = [Partition(_folder_value(day), f"rewrite-{basename(rewrite)}") for day in days]
-        replaced = self._replaced_by(generation, rewrite)
-        self._add_partitions(added, rewrite)
-        self._alter("DROP IF EXISTS", ", ", (partition.clause for partition in replaced))
+    def _swap_in(self, folders: _DayFolders, rewrite: str) -> None:
+        """Show a committed rewrite in the catalog, day by day. Doing so again changes nothing."""
+        note, registered = folders.rewrites.note(rewrite), set(self.days())
+        for day in note["sources"]:
+            location = folders.take_over(rewrite, day, note)
+            if not _data_files(self.spark, location):
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(day)}")
+            elif day in registered:
+                target = f"SET LOCATION {_quoted(location)}"
+                self.spark.sql(f"ALTER TABLE {self.name} {_partition(day)} {target}")
+                continue
+            # The day is new, or a load reached it just as it was dropped.
+            if _data_files(self.spark, location):
+                self._add_days({day: location})
+
+    def _add_days(self, locations: Mapping[str, str]) -> None:
+        for group in batched(locations.items(), _DAYS_PER_STATEMENT):
+            clauses = " ".join(f"{_partition(day)} LOCATION {_quoted(path)}" for day, path in group)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+
+
+@dataclass(frozen=True)
+class _DayFolders:
+    """Where a generation keeps each day. A *place* is a folder relative to the generation."""
+
+    spark: SparkSession
+    generation: str
+
+    @property
+    def rewrites(self) -> Versions:
+        return Versions(self.spark, self.path("rewrites"))
+
+    def attempts(self, load_id: str) -> Versions:
+        return Versions(self.spark, self.path(f"loads/{check_load_id(load_id)}"))
+
+    def path(self, place: str) -> str:
+        return f"{self.generation}/{place}"
+
+    def rewritten_days(self) -> list[str]:
+        return _days_in(self.spark, self.path("rewritten"))
+
+    def places(self, day: str) -> list[str]:
+        """Every place that a day has had, the present one last."""
+        rewrites = list_names(self.spark, self.path(f"rewritten/{_DAY}{day}"))
+        return [f"days/{_DAY}{day}", *(f"rewrites/{name}/{_DAY}{day}" for name in rewrites)]
+
+    def place(self, day: str) -> str:
+        return self.places(day)[-1]
+
+    def locations(self) -> dict[str, str]:
+        """The present folder of each day that has rows."""
+        moved = {day: self.path(self.place(day)) for day in self.rewritten_days()}
+        unmoved = set(_days_in(self.spark, self.path("days"))) - moved.keys()
+        filled = {day: path for day, path in moved.items() if _data_files(self.spark, path)}
+        return filled | {day: self.path(f"days/{_DAY}{day}") for day in unmoved}
+
+    def deliver(self, load_id: str) -> dict[str, str]:
+        """Move what a load has committed into its days, and return their folders."""
+        attempts, locations = self.attempts(load_id), {}
+        for attempt in attempts.committed():
+            for day in attempts.note(attempt)["days"]:
+                source, place = f"{attempt}/{_DAY}{day}", self.place(day)
+                for name in _data_files(self.spark, source):
+                    marked = f"{name.removesuffix('.parquet')}{LOAD_MARK}{load_id}.parquet"
+                    move(self.spark, f"{source}/{name}", self.path(f"{place}/{marked}"))
+                if place != (place := self.place(day)):
+                    # A rewrite took the day over meanwhile, and may have missed these files.
+                    rewrite = self.path(place.rpartition("/")[0])
+                    self.take_over(rewrite, day, self.rewrites.note(rewrite))
+                locations[day] = self.path(place)
+        return locations
+
+    def take_over(self, rewrite: str, day: str, note: dict) -> str:
+        """Make a rewrite's folder that of a day, with the files added since the rewrite read it."""
+        make_folder(self.spark, self.path(f"rewritten/{_DAY}{day}/{basename(rewrite)}"))
+        source, target = self.path(note["sources"][day]), f"{rewrite}/{_DAY}{day}"
+        for name in set(_data_files(self.spark, source)) - set(note["absorbed"].get(day, ())):
+            move(self.spark, f"{source}/{name}", f"{target}/{name}")
+        return target
+
+
+def _as_load(events: DataFrame, spec: EventSpec, load_id: str) -> DataFrame:
+    return events.select(*spec.schema.names, F.lit(load_id).alias("load_id"))
+
+
+def _days_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name.removeprefix(_DAY) for name in list_names(spark, folder) if name.startswith(_DAY)]
 
-    def _add_partitions(self, partitions: Iterable[Partition], parent: str) -> None:
-        placed = (f"{p.clause} LOCATION {_quoted(f'{parent}/{p.folder}')}" for p in partitions)
-        self._alter("ADD IF NOT EXISTS", " ", placed)
 
-    def _alter(self, action: str, separator: str, clauses: Iterable[str]) -> None:
-        if listed := separator.join(clauses):
-            self.spark.sql(f"ALTER TABLE {self.name} {action} {listed}")
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if name.startswith("part-")]
 
 
-def _folder_value(name: str) -> str:
-    return name.partition("=")[2]
+def _partition(day: str) -> str:
+    return f"PARTITION (event_date = {'NULL' if day == UNDATED else _quoted(day)})"
 
 
 def _quoted(text: str) -> str:

@@ -1,12 +1,16 @@
-"""Folder metadata on any file system that Spark can reach. Nothing here deletes."""
+"""Small operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _COMMIT_FILE = "_commit.json"
@@ -27,6 +31,26 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder of a new, random name for the length of a block. Nothing else is ever deleted."""
+    path = f"{parent.rstrip('/')}/shopwire-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path. That another job has just done so is no failure."""
+    (file_system, origin), (_, location) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.exists(location) and not file_system.rename(origin, location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. An existing one is refused."""
     file_system, location = _resolve(spark, path)
@@ -74,10 +98,9 @@ class Versions:
 
     def commit(self, folder: str, **note: Any) -> None:
         """Make a draft count, in one step, and keep a small note with it."""
-        file_system, pending = _resolve(self.spark, f"{folder}/{_COMMIT_FILE}.pending")
-        write_bytes(self.spark, pending.toString(), json.dumps(note).encode())
-        if not file_system.rename(pending, _resolve(self.spark, f"{folder}/{_COMMIT_FILE}")[1]):
-            raise OSError(f"Could not commit {folder}")
+        path = f"{folder}/{_COMMIT_FILE}"
+        write_bytes(self.spark, f"{path}.pending", json.dumps(note).encode())
+        move(self.spark, f"{path}.pending", path)
 
     def note(self, folder: str) -> dict[str, Any]:
         file_system, location = _resolve(self.spark, f"{folder}/{_COMMIT_FILE}")
@@ -105,5 +128,11 @@ class Versions:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@cache
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopwire.functions.times import utc
+from shopwire.functions.times import HOUR, time_slice, utc
 from shopwire.session import configure
 from shopwire.sources.files import exists
 
@@ -28,6 +30,12 @@ def range_load_id(job: str, start: datetime, end: datetime) -> str:
     return f"{job}-{utc(start):%Y%m%dT%H%M%S}-{utc(end):%Y%m%dT%H%M%S}"
 
 
+def content_load_id(job: str, rows: DataFrame) -> str:
+    """A load id that all runs of a job over the same rows share, in whatever order or files."""
+    fingerprint = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()
+    return f"{job}-{hashlib.sha256(repr(tuple(fingerprint)).encode()).hexdigest()[:16]}"
+
+
 def replacing(writer: DataFrameWriter) -> DataFrameWriter:
     """Make a partitioned writer replace the partitions it has rows for and touch no others."""
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -51,28 +59,50 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordLog:
-    """Records in Parquet, foldered by the day of ``time_column`` and by ``load_id``."""
+    """Records in Parquet, foldered by the day of ``ingestion_time`` and by ``load_id``."""
 
     spark: SparkSession
     path: str
     schema: str
-    time_column: str = "ingestion_time"
-    day_column: str = "ingestion_date"
+
+    period_column: ClassVar[str] = "ingestion_date"
+    period_type: ClassVar[str] = "DATE"
+
+    def period(self) -> Column:
+        return F.to_date("ingestion_time")
 
     def append(self, records: DataFrame, load_id: str) -> None:
         """Store records as one load. A retry under the same id replaces its earlier attempt."""
         columns = StructType.fromDDL(self.schema).names
-        dated = records.select(*columns, F.to_date(self.time_column).alias(self.day_column))
-        load_writer(dated, self.day_column, load_id=check_load_id(load_id)).parquet(self.path)
+        dated = records.select(*columns, self.period().alias(self.period_column))
+        load_writer(dated, self.period_column, load_id=check_load_id(load_id)).parquet(self.path)
 
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """All records, or those of some days, in which case no other folder is listed."""
-        schema = f"{self.schema}, {self.day_column} DATE, load_id STRING"
+    def read(self, periods: Iterable[str | int] | None = None) -> DataFrame:
+        """All records, or those of some periods, in which case no other folder is listed."""
+        schema = f"{self.schema}, {self.period_column} {self.period_type}, load_id STRING"
         wanted = [self.path]
-        if days is not None:
-            wanted = [f"{self.path}/{self.day_column}={day}" for day in days]
+        if periods is not None and exists(self.spark, self.path):
+            wanted = [f"{self.path}/{self.period_column}={period}" for period in periods]
         folders = [folder for folder in wanted if exists(self.spark, folder)]
         if not folders:
             return no_rows(self.spark, schema)
         reader = configure(self.spark).read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders)
+
+
+@dataclass(frozen=True)
+class HourlyLog(RecordLog):
+    """A log that every micro-batch consults, foldered by the hour of ``time_column``."""
+
+    time_column: str = "ingestion_time"
+
+    period_column: ClassVar[str] = "epoch_hour"
+    period_type: ClassVar[str] = "BIGINT"
+
+    def period(self) -> Column:
+        return time_slice(self.time_column, HOUR)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The records of the hours in which ``rows`` have their ``time_column``."""
+        hours = rows.select(self.period().alias("hour")).dropna().distinct().collect()
+        return self.read(hour for (hour,) in hours)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,40 +14,68 @@ MESSAGE_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, value BINARY"
 # A clock to stamp with on which all deliveries of a message, and all runs over it, agree.
 BROKER_CLOCK = "publish_time"
 
+# By default Spark's file sources silently skip a file that is a week older than the newest.
+_ANY_AGE = "36500d"
+
+
+@dataclass(frozen=True)
+class MessageFields:
+    """SQL expressions that say where a source's records keep the three parts of a message."""
+
+    message_id: str = "message_id"
+    publish_time: str = "publish_time"
+    value: str = "value"
+
+    def to_messages(self, records: DataFrame) -> DataFrame:
+        """Records as messages. One without a payload has an empty one, and so gets rejected."""
+        return records.select(
+            F.expr(self.message_id).cast("bigint").alias("message_id"),
+            F.expr(self.publish_time).cast("timestamp").alias("publish_time"),
+            F.coalesce(F.expr(self.value).cast("binary"), F.lit(b"")).alias("value"),
+        )
+
+
+TEXT_FIELDS = MessageFields(
+    "xxhash64(_metadata.file_path, value)", "_metadata.file_modification_time"
+)
+# The id packs the partition above 48 bits of offset.
+KAFKA_FIELDS = MessageFields("shiftleft(bigint(partition), 48) + offset", "timestamp")
+
+_USUAL_FIELDS = {"text": TEXT_FIELDS, "kafka": KAFKA_FIELDS}
+
 
 def read_message_stream(
-    spark: SparkSession, source: str, source_format: str = "parquet", **options: str
+    spark: SparkSession,
+    source: str | None,
+    source_format: str = "parquet",
+    *,
+    schema: str | None = None,
+    fields: MessageFields | None = None,
+    **options: str,
 ) -> DataFrame:
-    """An unbounded stream of messages.
+    """An unbounded stream of messages, from any streaming source that Spark has installed.
 
-    ``source`` depends on the format:
+    Three formats need nothing but their ``source``:
 
     - ``parquet``: a folder or glob of files in ``MESSAGE_SCHEMA``;
     - ``text``: a folder or glob of files with one payload per line. Lines count as published when
       their file was written, and equal lines of one file as deliveries of the same message;
     - ``kafka``: a topic. This needs Spark's Kafka connector on the class path.
 
+    For any other, such as a managed subscription's connector, ``fields`` maps its records to
+    messages. Give their ``schema`` and a path as ``source`` where the format needs them.
+
     ``options`` go to Spark's reader. Use them to bound a micro-batch, with ``maxBytesPerTrigger``
-    or ``maxOffsetsPerTrigger``.
+    or ``maxOffsetsPerTrigger``. Files are read however old, unless ``maxFileAge`` is given.
     """
-    reader = configure(spark).readStream.options(**options)
+    reader = configure(spark).readStream.format(source_format)
+    if source is not None and source_format == "kafka":
+        reader = reader.options(subscribe=source)
+    elif source is not None:
+        reader = reader.options(path=source)
     if source_format == "parquet":
-        return reader.schema(MESSAGE_SCHEMA).parquet(source)
-    if source_format == "text":
-        return reader.text(source).select(
-            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
-            F.col("_metadata.file_modification_time").alias("publish_time"),
-            F.col("value").cast("binary"),
-        )
-    if source_format == "kafka":
-        return from_kafka_records(reader.format("kafka").option("subscribe", source).load())
-    raise ValueError(f"Unknown message source format: {source_format}")
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Records of one topic as messages. The id packs the partition above 48 bits of offset."""
-    return records.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")).alias("message_id"),
-        F.col("timestamp").alias("publish_time"),
-        F.coalesce("value", F.lit(b"")).alias("value"),
-    )
+        schema = schema or MESSAGE_SCHEMA
+    if schema is not None:
+        reader = reader.schema(schema)
+    records = reader.options(maxFileAge=_ANY_AGE).options(**options).load()
+    return (fields or _USUAL_FIELDS.get(source_format, MessageFields())).to_messages(records)

@@ -11,23 +11,20 @@ from pyspark.sql.types import StructType
 
 from shopwire.operators.joins import lookup
 from shopwire.session import configure
-from shopwire.sources.files import Versions
-from shopwire.sources.loads import load_writer, no_rows
-
-_BASE_BATCH = -1
+from shopwire.sources.files import Versions, list_names
+from shopwire.sources.loads import no_rows, replacing
 
 
 @dataclass(frozen=True)
 class StateTable:
-    """One row per key, in plain Parquet, which has no MERGE of its own.
+    """Rows by key in plain Parquet, which has no MERGE of its own: a base, and changes to it.
 
-    A batch writes only the rows that it changes, into its own ``batch=N`` folder, and reading takes
-    each key's latest row. So an update costs as much as the batch, however large the table, and a
-    retried batch replaces only itself. Every ``fold_every`` batches the changes are folded into a
-    new base, which keeps reads short.
+    A batch writes only the rows that it changes, into its own folder. So an update costs as much as
+    the batch, however large the table, and a retried batch replaces only itself. Reading merges
+    just the keys that have changes. ``fold`` makes those part of the base, as a job of its own.
 
-    ``partition_by`` names key columns to prune by. Where a key's row is not simply the one written
-    last, but say their sum, ``merge`` is the aggregation that reduces rows to one per key.
+    ``partition_by`` names key columns to prune by. Where a key's rows are not simply the one
+    written last, but say their sum, ``merge`` is the aggregation that reduces them.
     """
 
     spark: SparkSession
@@ -36,14 +33,14 @@ class StateTable:
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
-    fold_every: int = 500
 
     def exists(self) -> bool:
-        return self._versions.latest() is not None
+        return self._bases.latest() is not None or bool(self.batches())
 
-    def reset(self, rows: DataFrame) -> None:
-        """Start over from the given rows."""
-        self._write_base(self._merged(rows), folded_before=0)
+    def seed(self, rows: DataFrame) -> None:
+        """Give the table its first rows, unless it has any already."""
+        if not self.exists():
+            self._write_base(self._merged(rows), folded_before=0)
 
     def upsert(self, changes: DataFrame, batch_id: int, remove: Column | None = None) -> None:
         """Store one batch of rows.
@@ -52,56 +49,89 @@ class StateTable:
         """
         if self.merge and remove is not None:
             raise ValueError("Keys cannot be removed from a table that merges its rows")
-        if not self.exists():
-            self._versions.commit(self._versions.draft(), folded_before=0)
-        folded_before = self._versions.note(self._versions.latest())["folded_before"]
-        if batch_id - folded_before >= self.fold_every:
-            self._write_base(self.read(before=batch_id), folded_before=batch_id)
-        self._write(self._merged(changes), batch_id, remove, self._versions.latest())
+        removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
+        log = self._merged(changes).select(*self._columns, removed.alias("removed"))
+        numbered = log.hint("rebalance", *self.partition_by).withColumn("batch", F.lit(batch_id))
+        replacing(numbered.write.partitionBy("batch", *self.partition_by)).parquet(self._changes)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The present rows, or those that batch ``before`` found, even if it has run already.
 
         ``matching`` holds distinct values of some key columns and narrows the read to them.
         """
-        folder = self._versions.latest()
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else lookup(rows, matching, matching.columns, "semi")
+
+        folder = self._bases.latest()
+        changes = narrowed(self.changes(self._folded_before(folder), before))
         if folder is None:
-            return no_rows(self.spark, self.schema)
-        reader = configure(self.spark).read.schema(f"{self.schema}, removed BOOLEAN, batch BIGINT")
-        log = reader.parquet(folder)
-        if before is not None:
-            log = log.where(F.col("batch") < before)
-        if matching is not None:
-            log = lookup(log, matching, matching.columns, "semi")
-        rows = self._merged(log) if self.merge else self._written_last(log)
-        return rows.select(*self._columns)
+            return self._resolved(changes)
+        stored = configure(self.spark).read.schema(self.schema).parquet(folder)
+        base, changed = narrowed(stored).select(*self._columns), changes.select(*self.keys)
+        if self.merge:
+            changes = lookup(base, changed, self.keys, "semi").union(changes.select(*self._columns))
+        return lookup(base, changed, self.keys, "anti").union(self._resolved(changes))
+
+    def changes(self, since: int, before: int | None = None) -> DataFrame:
+        """What some batches wrote, with ``removed`` and ``batch``. No other folder is listed."""
+        schema = f"{self.schema}, removed BOOLEAN, batch BIGINT"
+        batches = [n for n in self.batches() if n >= since and (before is None or n < before)]
+        if not batches:
+            return no_rows(self.spark, schema)
+        reader = configure(self.spark).read.schema(schema).option("basePath", self._changes)
+        return reader.parquet(*map(self._batch_folder, batches))
+
+    def batches(self) -> list[int]:
+        names = (name.partition("=") for name in list_names(self.spark, self._changes))
+        return sorted(int(number) for name, _, number in names if name == "batch")
+
+    def fold(self) -> None:
+        """Merge the changes into a new base, which keeps reads short. Writing may go on meanwhile.
+
+        The latest batch stays out, because it may yet be retried.
+        """
+        batches, folded_before = self.batches(), self._folded_before(self._bases.latest())
+        if any(batch >= folded_before for batch in batches[:-1]):
+            self._write_base(self.read(before=batches[-1]), folded_before=batches[-1])
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new query reads, for the storage's retention policy to expire."""
-        return self._versions.committed()[:-1]
+        folded_before = self._folded_before(self._bases.latest())
+        folded = [self._batch_folder(batch) for batch in self.batches() if batch < folded_before]
+        return self._bases.committed()[:-1] + folded
 
     @property
-    def _versions(self) -> Versions:
-        return Versions(self.spark, self.path)
+    def _bases(self) -> Versions:
+        return Versions(self.spark, f"{self.path}/bases")
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.path}/changes"
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def _batch_folder(self, batch: int) -> str:
+        return f"{self._changes}/batch={batch}"
+
+    def _folded_before(self, base: str | None) -> int:
+        return self._bases.note(base)["folded_before"] if base else 0
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows.select(*self._columns)) if self.merge else rows
 
+    def _resolved(self, log: DataFrame) -> DataFrame:
+        return (self._merged(log) if self.merge else self._written_last(log)).select(*self._columns)
+
     def _written_last(self, log: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self._columns if name not in self.keys), "removed")
         rows = log.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("row"))
         return rows.select(*self.keys, "row.*").where(~F.col("removed"))
 
     def _write_base(self, rows: DataFrame, folded_before: int) -> None:
-        folder = self._versions.draft()
-        self._write(rows, _BASE_BATCH, None, folder)
-        self._versions.commit(folder, folded_before=folded_before)
-
-    def _write(self, rows: DataFrame, batch_id: int, remove: Column | None, folder: str) -> None:
-        removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
-        log = rows.select(*self._columns, removed.alias("removed"))
-        load_writer(log, *self.partition_by, batch=batch_id).parquet(folder)
+        folder = self._bases.draft()
+        balanced = rows.select(*self._columns).hint("rebalance", *self.partition_by)
+        balanced.write.partitionBy(list(self.partition_by)).parquet(folder)
+        self._bases.commit(folder, folded_before=folded_before)

@@ -64,5 +64,11 @@ class Warehouse:
         jobs = [partial(self.table(spec).create_or_replace, rows) for spec, rows in events.items()]
         run_together(self.spark, jobs)
 
+    def seed_tables(self, events: Mapping[EventSpec, DataFrame]) -> None:
+        """Create the missing tables with the given events. The others keep their own rows."""
+        missing = [spec for spec in events if not self.table(spec).exists()]
+        self.replace_tables({spec: events[spec] for spec in missing})
+        self.create_missing_tables()
+
     def read_tables(self) -> dict[EventSpec, DataFrame]:
         return {spec: self.table(spec).read() for spec in self.stored_specs()}

@@ -31,7 +31,7 @@ class ActivityWindows(LiveView):
     slide = "15 minutes"
 
     @property
-    def windows(self) -> StateTable:
+    def table(self) -> StateTable:
         schema = "window_start TIMESTAMP, platform STRING, events BIGINT, users BIGINT"
         return StateTable(self.spark, f"{self.folder}/windows", schema, _WINDOW_KEY, merge=_add_up)
 
@@ -52,10 +52,10 @@ class ActivityWindows(LiveView):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, batch_id)
+        self.table.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.windows.read()
+        return self.table.read()
 
 
 class UserSessions(LiveView):
@@ -69,12 +69,12 @@ class UserSessions(LiveView):
     gap = timedelta(minutes=30)
 
     @property
-    def visits(self) -> StateTable:
+    def table(self) -> StateTable:
         return StateTable(
             self.spark,
             f"{self.folder}/visits",
             "user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT",
-            keys=("user_id", "started_at"),
+            keys=("user_id",),
             merge=partial(join_visits, gap=self.gap),
         )
 
@@ -88,10 +88,10 @@ class UserSessions(LiveView):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.visits.upsert(batch, batch_id)
+        self.table.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.visits.read()
+        return self.table.read()
 
 
 def join_visits(visits: DataFrame, gap: timedelta) -> DataFrame:

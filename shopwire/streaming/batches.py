@@ -7,9 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shopwire.session import configure
-
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+from shopwire.session import configure, settings
 
 
 def start_batches(
@@ -29,13 +27,8 @@ def start_batches(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stream with state. The jobs that write a batch
         # have none, and need it to split hot keys and to size their files.
-        settings = batch.sparkSession.conf
-        stream_setting = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, "true")
-        try:
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             write_batch(batch, batch_id)
-        finally:
-            settings.set(_ADAPTIVE, stream_setting)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

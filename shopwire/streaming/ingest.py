@@ -4,7 +4,7 @@ Each message is parsed once. An accepted one goes to its type's table and any ot
 log. Every routed one is archived too, even if it doesn't fit its table. Nothing is deduplicated or
 dropped for being late, and no payload can fail the job.
 
-Every sink files a batch under the same load id, and a retry replaces that load. So after a crash
+Every sink files a batch under the same load id, and takes a load only once. So after a crash
 between two sinks, a restart leaves each record stored exactly once.
 """
 
@@ -22,12 +22,13 @@ from shopwire.model import EVENT_TYPES, EventSpec
 from shopwire.operators.messages import PARSE_ERRORS, archive_body, is_routed, serialize_events
 from shopwire.operators.reshape import stack
 from shopwire.operators.validation import (
+    UNROUTED,
     accepted_events,
     accepted_rows,
     judge_messages,
     rejected_rows,
 )
-from shopwire.session import cached, run_together
+from shopwire.session import cached, run_together, staged
 from shopwire.sources.archive import Archive
 from shopwire.sources.event_tables import EventTable
 from shopwire.sources.warehouse import Warehouse
@@ -57,7 +58,8 @@ def start_ingest(
     prepared = _prepare(messages, clock, specs, with_body=True).observe(METRICS_NAME, *_counters())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _store(batch, specs, warehouse, archive, batch_load_id(batch, batch_id))
+        with cached(batch):
+            _store(batch, specs, warehouse, archive, batch_load_id(batch, batch_id))
 
     return start_batches(prepared, write_batch, checkpoint, interval)
 
@@ -104,13 +106,14 @@ def load_messages(
 ) -> dict[str, int]:
     """Ingest a bounded set of messages by the same rules as the stream, and return the counters.
 
-    Rows already stored stay. Running the same ``load_id`` again adds nothing. The load is cached
-    while it is written, so use ``start_ingest`` to work off a very large backlog in batches.
+    Rows already stored stay. Running the same ``load_id`` again adds nothing. The messages are
+    judged once, into shared storage, from where each sink reads only its part.
     """
     warehouse.create_missing_tables()
     specs = warehouse.stored_specs()
     prepared = _prepare(messages, clock, specs, with_body=archive is not None)
-    return _store(prepared, specs, warehouse, archive, load_id)
+    with staged(prepared, "route") as judged:
+        return _store(judged, specs, warehouse, archive, load_id)
 
 
 def stored_records(warehouse: Warehouse, archive: Archive) -> DataFrame:
@@ -128,10 +131,26 @@ def stored_records(warehouse: Warehouse, archive: Archive) -> DataFrame:
     )
 
 
+def summarize_sinks(warehouse: Warehouse, archive: Archive) -> DataFrame:
+    """Each sink's records and range of stamps; for rejects per reason, with their total bytes."""
+    kept = stored_records(warehouse, archive).where("sink != 'rejected_records'")
+    rejects = warehouse.rejects.read().withColumn("sink", F.lit("rejected_records"))
+    return (
+        stack([kept, rejects])
+        .groupBy("sink", "reason")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("ingestion_time").alias("first_stamp"),
+            F.max("ingestion_time").alias("last_stamp"),
+            F.sum(F.octet_length("value")).alias("payload_bytes"),
+        )
+    )
+
+
 def _prepare(
     messages: DataFrame, clock: Column | str | None, specs: Sequence[EventSpec], with_body: bool
 ) -> DataFrame:
-    """Judge messages and keep just what the sinks need, since this is what gets cached."""
+    """Judge messages and keep just what the sinks need, since this is what gets held."""
     body = F.when(is_routed() & with_body, archive_body())
     return judge_messages(messages, clock, specs).select(
         "message_id",
@@ -140,6 +159,7 @@ def _prepare(
         "reason",
         F.when(F.isnotnull("reason"), F.col("value")).alias("value"),
         body.alias("body"),
+        F.when(is_routed(), F.col("event_type")).otherwise(UNROUTED).alias("route"),
         *EVENT_TYPES,
     )
 
@@ -160,13 +180,13 @@ def _store(
     load_id: str,
 ) -> dict[str, int]:
     """Write a prepared batch to all sinks side by side, and return its counters."""
-    with cached(batch):
-        # Counting fills the cache first, or sinks that start together would each parse the batch.
-        counters = batch.agg(*_counters()).first().asDict()
-        loads = [(archive, batch.where(F.isnotnull("body")))] if archive is not None else []
-        loads += [(warehouse.table(spec), accepted_rows(batch, spec)) for spec in specs]
-        loads += [(warehouse.rejects, rejected_rows(batch))]
-        appends = [partial(sink.append, rows, load_id) for sink, rows in loads]
-        run_together(batch.sparkSession, appends)
+    # Counting fills a cache first, or sinks that start together would each parse the batch.
+    counters = batch.agg(*_counters()).first().asDict()
+    loads = [(archive, batch.where(F.isnotnull("body")))] if archive is not None else []
+    for spec in specs:
+        routed = batch.where(F.col("route") == spec.event_type)
+        loads.append((warehouse.table(spec), accepted_rows(routed, spec)))
+    loads.append((warehouse.rejects, rejected_rows(batch)))
+    run_together(batch.sparkSession, [partial(sink.append, rows, load_id) for sink, rows in loads])
     _log.info("Stored load %s: %s", load_id, counters)
     return counters

@@ -11,14 +11,13 @@ from shopwire.functions.json_values import may_hold_string
 from shopwire.functions.times import MINUTE, time_slice
 from shopwire.model import ACTIVITY, ORDERS
 from shopwire.operators.joins import lookup
-from shopwire.operators.layout import distinct_days
 from shopwire.operators.messages import payload_text
 from shopwire.operators.orders import current_orders
 from shopwire.operators.reshape import stack
 from shopwire.operators.timeline import look_back
 from shopwire.operators.validation import accepted_events, judge_messages
 from shopwire.session import cached
-from shopwire.sources.loads import RecordLog
+from shopwire.sources.loads import HourlyLog
 from shopwire.sources.messages import BROKER_CLOCK
 from shopwire.sources.state_tables import StateTable
 from shopwire.streaming.views import LiveView
@@ -42,8 +41,7 @@ class OrderStatus(LiveView):
 
     def load_history(self, orders: DataFrame) -> None:
         """Start from the stored order table, unless the view has orders already."""
-        if not self.table.exists():
-            self.table.reset(orders)
+        self.table.seed(orders)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         return accepted_events(messages, ORDERS, BROKER_CLOCK)
@@ -60,15 +58,18 @@ class StalledOrders(LiveView):
 
     Time is that of the stream: the latest publish time of any message, usable or not. A closing
     message that was published in time withdraws the alert, however late it is read.
+
+    An alert is a stored deadline that lies before the stored time. So a batch writes only its own
+    orders and the clock, and thereby raises the alerts of all silent orders without reading them.
     """
 
     output_mode = "update"
     patience = timedelta(hours=48)
 
     @property
-    def watched(self) -> StateTable:
-        """The orders that are waiting or overdue. Those closed in time are removed."""
-        schema = "order_id STRING, pending_since TIMESTAMP, deadline TIMESTAMP, alert BOOLEAN"
+    def table(self) -> StateTable:
+        """The orders that are waiting or overdue, and under a null id the stream's time."""
+        schema = "order_id STRING, pending_since TIMESTAMP, stream_time TIMESTAMP"
         return StateTable(self.spark, f"{self.folder}/watched", schema, keys=("order_id",))
 
     def changes(self, messages: DataFrame) -> DataFrame:
@@ -87,40 +88,38 @@ class StalledOrders(LiveView):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            now = batch.agg(F.unix_micros(F.max("stream_time"))).first()[0]
-            is_overdue = F.unix_micros("deadline") < F.lit(now)
-            changed = batch.dropna(subset=["order_id", "pending_since"]).withColumn(
-                "deadline", F.col("pending_since") + self.patience
-            )
-            fell_due = self.watched.read(before=batch_id).where(~F.col("alert") & is_overdue)
-            updates = stack([changed, fell_due.join(changed, "order_id", "anti")])
-            closed_in_time = F.col("closed_at") <= F.col("deadline")
-            self.watched.upsert(updates.withColumn("alert", is_overdue), batch_id, closed_in_time)
+        is_clock = F.isnull("order_id")
+        closed_in_time = F.col("closed_at") <= F.col("pending_since") + self.patience
+        watched = batch.where(is_clock | F.isnotnull("pending_since"))
+        self.table.upsert(watched, batch_id, remove=closed_in_time & ~is_clock)
 
     def read(self) -> DataFrame:
-        return self.watched.read().where("alert").drop("alert")
+        watched, is_clock = self.table.read(), F.isnull("order_id")
+        now = watched.where(is_clock).agg(F.max("stream_time")).scalar()
+        deadline = (F.col("pending_since") + self.patience).alias("deadline")
+        orders = watched.where(~is_clock).select("order_id", "pending_since", deadline)
+        return orders.where(F.col("deadline") < now)
 
 
 class OrdersWithRecentViews(LiveView):
     """Each new order with the product views that its customer made in the ``span`` before it.
 
     A stream-to-stream join would keep both sides in state for ever, and pair each order of the
-    guest account with each of its views. Here both sides go into one log, by day of event time.
+    guest account with each of its views. Here both sides go into one log, by hour of event time.
     A batch recounts just the orders that it can affect, from running counts of the views.
     """
 
-    # Must divide a day, so that no stretch of this length crosses midnight.
+    # Must divide an hour, so that each stretch of this length lies in one folder of the log.
     span = timedelta(minutes=30)
 
     @property
-    def timeline(self) -> RecordLog:
+    def timeline(self) -> HourlyLog:
         """The pending orders and the views so far. A view has no ``order_id``."""
         schema = "message_id BIGINT, customer_id STRING, time TIMESTAMP, order_id STRING"
-        return RecordLog(self.spark, f"{self.folder}/timeline", schema, "time", "event_date")
+        return HourlyLog(self.spark, f"{self.folder}/timeline", schema, "time")
 
     @property
-    def enriched(self) -> StateTable:
+    def table(self) -> StateTable:
         schema = (
             "message_id BIGINT, order_id STRING, customer_id STRING, order_date TIMESTAMP, "
             "recent_views BIGINT, last_view_time TIMESTAMP"
@@ -143,11 +142,11 @@ class OrdersWithRecentViews(LiveView):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(batch.union(self._earlier_nearby(batch)).distinct()) as events:
             orders, views = events.where("order_id IS NOT NULL"), events.where("order_id IS NULL")
-            self.enriched.upsert(count_recent_views(orders, views, self.span), batch_id)
+            self.table.upsert(count_recent_views(orders, views, self.span), batch_id)
             self.timeline.append(batch.dropna(subset=["customer_id", "time"]), f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
-        return self.enriched.read()
+        return self.table.read()
 
     def _earlier_nearby(self, batch: DataFrame) -> DataFrame:
         """The logged orders that a batch can affect, and the logged views that count for any.
@@ -163,7 +162,7 @@ class OrdersWithRecentViews(LiveView):
         ]
         wanted = batch.select("customer_id", F.inline(F.array(*cells))).dropna()
         stretch_start = F.timestamp_seconds(F.col("stretch") * self.span.total_seconds())
-        logged = self.timeline.read(distinct_days(wanted, stretch_start)).withColumns(
+        logged = self.timeline.near(wanted.select(stretch_start.alias("time"))).withColumns(
             {"stretch": stretch, "is_order": F.isnotnull("order_id")}
         )
         return lookup(logged, wanted.distinct(), wanted.columns, "semi").select(*batch.columns)
@@ -177,7 +176,8 @@ def count_recent_views(orders: DataFrame, views: DataFrame, span: timedelta) ->
         *order, F.explode(F.array(time, time - span - _TICK)).alias("time")
     )
     totals = {"views": (F.sum, F.lit(1)), "last": (F.max, time)}
-    seen = look_back(ends, views, "customer_id", "time", time_slice("time", MINUTE), **totals)
+    minutes = time_slice("time", MINUTE)
+    seen = look_back(ends, views, "customer_id", "time", minutes, is_cached=True, **totals)
     so_far = F.zeroifnull("views")
     recent = F.max(so_far) - F.min(so_far)
     return seen.groupBy(*order).agg(

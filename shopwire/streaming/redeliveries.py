@@ -1,8 +1,8 @@
 """Views for which a message must count once, however often the broker delivers it.
 
 A redelivery can come days later, so ids can't be forgotten. Rather than in an ever-growing state
-store they are kept in a log, foldered by the day of publishing. All deliveries of a message share
-that day, so a batch consults only its own days.
+store they are kept in a log, foldered by the hour of publishing. All deliveries of a message share
+that hour, so a batch consults only its own hours.
 """
 
 from __future__ import annotations
@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 from shopwire.analytics.stock import PLACE
 from shopwire.functions.aggregates import total
 from shopwire.model import EVENT_TYPES, INVENTORY, SPECS
-from shopwire.operators.layout import distinct_days
 from shopwire.operators.validation import accepted_events, judge_messages
 from shopwire.session import cached
-from shopwire.sources.loads import RecordLog
+from shopwire.sources.loads import HourlyLog
 from shopwire.sources.messages import BROKER_CLOCK
 from shopwire.sources.state_tables import StateTable
 from shopwire.streaming.views import LiveView
 
+_SUM = "DECIMAL(38, 0)"
 
-def first_deliveries(batch: DataFrame, log: RecordLog, load_id: str) -> DataFrame:
+
+def first_deliveries(batch: DataFrame, log: HourlyLog, load_id: str) -> DataFrame:
     """One row for each ``message_id`` of a cached batch that no other load of the log holds.
 
     The log is first cut down to the batch's ids, so for a small batch it is scanned, not shuffled.
     """
-    earlier = log.read(distinct_days(batch, "ingestion_time")).where(F.col("load_id") != load_id)
+    earlier = log.near(batch).where(F.col("load_id") != load_id)
     seen = earlier.join(batch.select("message_id").distinct(), "message_id", "semi")
     return batch.dropDuplicates(["message_id"]).join(seen, "message_id", "anti")
 
@@ -36,10 +37,10 @@ class UniqueEvents(LiveView):
     """Every accepted message once, as a whole typed event in the column named after its type."""
 
     @property
-    def log(self) -> RecordLog:
+    def log(self) -> HourlyLog:
         events = ", ".join(f"`{s.event_type}` {s.message_schema.simpleString()}" for s in SPECS)
         schema = f"message_id BIGINT, event_type STRING, ingestion_time TIMESTAMP, {events}"
-        return RecordLog(self.spark, f"{self.folder}/events", schema)
+        return HourlyLog(self.spark, f"{self.folder}/events", schema)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         accepted = judge_messages(messages, BROKER_CLOCK).where(F.isnull("reason"))
@@ -62,22 +63,25 @@ class UniqueEvents(LiveView):
 
 
 class StockLevels(LiveView):
-    """The stock of each product and warehouse, with each streamed movement applied once."""
+    """The stock of each product and warehouse, with each streamed movement applied once.
+
+    Sums are kept in 38 digits, so no movement can stop the stream. A stock beyond 64 bits reads as
+    null for as long as it stays there.
+    """
 
     @property
-    def levels(self) -> StateTable:
-        schema = "product_id STRING, warehouse_id STRING, stock BIGINT, streamed_movements BIGINT"
+    def table(self) -> StateTable:
+        schema = f"product_id STRING, warehouse_id STRING, stock {_SUM}, streamed_movements BIGINT"
         return StateTable(self.spark, f"{self.folder}/levels", schema, tuple(PLACE), merge=_add_up)
 
     @property
-    def applied(self) -> RecordLog:
+    def applied(self) -> HourlyLog:
         schema = "message_id BIGINT, ingestion_time TIMESTAMP"
-        return RecordLog(self.spark, f"{self.folder}/applied", schema)
+        return HourlyLog(self.spark, f"{self.folder}/applied", schema)
 
     def load_history(self, inventory: DataFrame) -> None:
         """Take the opening stock from stored movements, unless the view has levels already."""
-        if not self.levels.exists():
-            self.levels.reset(_as_level_changes(inventory, streamed=0))
+        self.table.seed(_as_level_changes(inventory, streamed=0))
 
     def changes(self, messages: DataFrame) -> DataFrame:
         movements = accepted_events(messages, INVENTORY, BROKER_CLOCK, "message_id")
@@ -87,16 +91,15 @@ class StockLevels(LiveView):
         load_id = f"batch-{batch_id}"
         with cached(batch), cached(first_deliveries(batch, self.applied, load_id)) as movements:
             self.applied.append(movements, load_id)
-            self.levels.upsert(_as_level_changes(movements, streamed=1), batch_id)
+            self.table.upsert(_as_level_changes(movements, streamed=1), batch_id)
 
     def read(self) -> DataFrame:
-        return self.levels.read()
+        return self.table.read().withColumn("stock", F.col("stock").try_cast("bigint"))
 
 
 def _as_level_changes(movements: DataFrame, streamed: int) -> DataFrame:
-    return movements.select(
-        *PLACE, F.col("quantity_change").alias("stock"), F.lit(streamed).alias("streamed_movements")
-    )
+    stock = F.col("quantity_change").cast(_SUM).alias("stock")
+    return movements.select(*PLACE, stock, F.lit(streamed).alias("streamed_movements"))
 
 
 def _add_up(changes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopwire.sources.state_tables import StateTable
 from shopwire.streaming.batches import start_batches
 
 
@@ -38,6 +39,21 @@ class LiveView(ABC):
         self.start(messages).awaitTermination()
         return self.read()
 
+    def fold(self) -> list[str]:
+        """Keep reads short by merging the batches so far, and return the folders left unused.
+
+        This is a job of its own, to be run daily beside the stream, so no batch ever waits for it.
+        """
+        if self.table is None:
+            return []
+        self.table.fold()
+        return self.table.superseded_folders()
+
+    @property
+    def table(self) -> StateTable | None:
+        """The keyed table that the view updates, if it has one."""
+        return None
+
     @abstractmethod
     def changes(self, messages: DataFrame) -> DataFrame:
         """The streaming plan from raw messages to what ``apply`` receives."""

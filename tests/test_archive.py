@@ -20,10 +20,12 @@ from shopwire.plans.plain_sql import plain_sql
 from shopwire.plans.workspace import Workspace
 from shopwire.sources.archive import read_event_files, scan_event_files
 from shopwire.sources.datasets import read_archive_export, read_backlog, read_orders
+from shopwire.sources.event_tables import EventTable
 from shopwire.sources.messages import BROKER_CLOCK
 from shopwire.streaming.ingest import load_messages
 from tests.builders import STAMP, archive_name, events, frame, message, messages, payload, read_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, records
+from tests.faults import StagedFailure, failing
 from tests.plain_rules import exact_json, is_routed
 
 NEW_YEAR = [
@@ -71,12 +73,15 @@ def test_each_routed_message_is_archived_equal_in_value(spark, request, plan, fo
 
 @pytest.mark.parametrize(
     "value",
-    [str(2**53 + 1), "9" * 60, "-1e999", "12345678901234567891e1", json.dumps(chr(0xD83D))],
+    [
+        *(str(2**53 + 1), "9" * 60, "-1e999", "1e100", "12345678901234567891e1", '":1e5,"'),
+        *map(json.dumps, (chr(0xD83D), "\\ud83d", "\\" + chr(0xDE00) + "\N{GRINNING FACE}")),
+    ],
 )
 def test_extreme_values_are_archived_exactly_on_one_line(spark, value):
     sent = f'{{"event_type":"order",\n"n":1,"ingestion_time":0,\r\n"n":[{value}]}}\n'
     body = serialize_events(messages(spark, sent), BROKER_CLOCK).first().body
-    assert len(body.splitlines()) == 1
+    assert len(body.splitlines()) == body.count('"n"') == body.count('"ingestion_time"') == 1
     stamp = {"ingestion_time": "2025-03-01T12:00:00.000000+00:00"}
     assert exact_json(body) == exact_json(sent) | stamp
 
@@ -141,10 +146,16 @@ def test_compacting_twice_keeps_each_body_once(spark, workspace, awkward_data):
     assert before == after
 
 
-def test_a_compacted_line_without_a_stamp_falls_back_on_its_hour(spark, workspace):
-    files = event_files(spark, (archive_name("order", NEW_YEAR[1]), "{}"))
-    compact_event_files(files, workspace.archive, workspace.warehouse.set_aside)
-    assert records(workspace.archive.scan())[0]["ingestion_time"] == utc("2024-12-31 23:00")
+def test_compacted_lines_keep_their_stamps_even_if_their_bodies_do_not(spark, workspace):
+    bodies = ["{}", *(payload(ORDERS, ingestion_time=time) for time in (NEW_YEAR[2], STAMP))]
+    files = list(zip([*NEW_YEAR[:2], STAMP], bodies))
+    for part in (files[:1], files[1:], files[1:]):
+        named = event_files(spark, *((archive_name("order", time), body) for time, body in part))
+        compact_event_files(named, workspace.archive, workspace.warehouse.set_aside)
+    found = records(workspace.archive.scan().orderBy("ingestion_time"))
+    assert [(row["ingestion_time"], row["body"]) for row in found] == files
+    assert workspace.archive.lines().count() == 3
+    assert workspace.archive.scan(["order"], NEW_YEAR[1], NEW_YEAR[2]).count() == 1
 
 
 def test_replaying_what_ingestion_archived_gives_its_tables(
@@ -168,6 +179,7 @@ def test_restoring_mends_the_range_and_nothing_else(spark, workspace, awkward_da
     table, start, end = workspace.warehouse.table(ORDERS), utc("2025-02-22"), utc("2025-03-01")
     original = read_orders(spark, awkward_data)
     table.create_or_replace(original)
+    stored_files = set(table.read().inputFiles())
     files = scan_event_files(read_archive_export(spark, awkward_data))
 
     changes = recovery.restore_from_archive(files, workspace.warehouse, ORDERS, start, end)
@@ -176,7 +188,7 @@ def test_restoring_mends_the_range_and_nothing_else(spark, workspace, awkward_da
     assert not removed.isEmpty() and not recovered.isEmpty()
     expected = original.exceptAll(removed).union(recovered)
     assert_same_rows(table.read().select(original.columns), expected)
-    assert "initial" in {partition.load_id for partition in table.partitions()}
+    assert stored_files & set(table.read().inputFiles())
     assert not workspace.warehouse.set_aside.read().isEmpty()
     assert recovery.restore_from_archive(files, workspace.warehouse, ORDERS, start, end).isEmpty()
 
@@ -188,7 +200,7 @@ def test_restoring_can_empty_one_day_and_fill_another(spark, workspace):
     body = payload(INVENTORY, inventory_id="i", timestamp=NEW_YEAR[3])
     files = event_files(spark, (archive_name("inventory", STAMP), body))
     recovery.restore_from_archive(files, workspace.warehouse, INVENTORY, STAMP, utc("2026-01-01"))
-    assert [partition.day for partition in table.partitions()] == ["2025-01-15"]
+    assert table.days() == ["2025-01-15"]
 
 
 def test_a_stored_table_is_widened_in_place(spark, workspace):
@@ -203,3 +215,48 @@ def test_a_stored_table_is_widened_in_place(spark, workspace):
         widened = recovery.backfill_column(table.read(), files, table, lot).read()
     assert_same_rows(widened.select(rows.columns), rows)
     assert dict(widened.select("inventory_id", "lot").collect()) == {"i": 2**53 + 1, "other": None}
+
+
+def test_repeating_a_restore_that_crashed_before_its_swap_doubles_nothing(spark, workspace):
+    table = workspace.warehouse.table(INVENTORY)
+    table.create_or_replace()
+    body = payload(INVENTORY, inventory_id="i")
+    files = event_files(spark, (archive_name("inventory", STAMP), body))
+    arguments = (files, workspace.warehouse, INVENTORY, STAMP, utc("2026-01-01"))
+    with failing(EventTable, "_swap_in"), pytest.raises(StagedFailure):
+        recovery.restore_from_archive(*arguments)
+    assert recovery.restore_from_archive(*arguments).isEmpty()
+    reopened = replace(table, namespace=f"{table.namespace}_later")
+    reopened.create_if_needed()
+    assert table.read().count() == reopened.read().count() == 1
+
+
+def test_events_beyond_the_parsers_limits_reach_table_and_archive(spark, workspace):
+    # Made-up extremes: deep nesting, a long number and a long key, each under an unknown key.
+    extremes = [
+        '"x":' + "[" * 999 + "]" * 999,
+        '"x":' + '{"a\\"":[1e5,' * 3000 + '"]\\ud83d"' + "]}" * 3000,
+        '"x":' + "7" * 1001,
+        f'"{"k" * 50_001}":{{"{"l" * 50_001}":2}}',
+    ]
+    start = '{"event_type":"order","ingestion_time":0,"order_id":"first","order_id":"o",'
+    sent = messages(spark, *(f"{start}{extreme}}}" for extreme in extremes))
+    load_messages(sent, workspace.warehouse, "extremes", workspace.archive, BROKER_CLOCK)
+    assert workspace.warehouse.table(ORDERS).read().where("order_id = 'o'").count() == 4
+    archived = records(workspace.archive.scan())
+    assert [sum(extreme in row["body"] for row in archived) for extreme in extremes] == [1] * 4
+    for row in archived:
+        assert row["ingestion_time"] == STAMP
+        assert row["body"].count('"ingestion_time"') == row["body"].count('"order_id"') == 1
+
+
+def test_whole_inputs_are_staged_in_shared_storage_and_never_cached(spark, workspace):
+    files = event_files(spark, (archive_name("order", STAMP), payload(ORDERS, order_id="o")))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("shopwire-*"))
+    with failing(type(files), "persist"):
+        compact_event_files(files, workspace.archive, workspace.warehouse.set_aside)
+        recovery.replay_archive(workspace.archive.scan(), workspace.warehouse)
+        load_messages(messages(spark, payload(ORDERS, order_id="p")), workspace.warehouse, "more")
+    assert workspace.warehouse.table(ORDERS).read().count() == 2
+    assert set(scratch.glob("shopwire-*")) == before

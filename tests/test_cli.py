@@ -13,7 +13,7 @@ from shopwire.functions.times import DAY
 from shopwire.model import ORDERS
 from shopwire.session import run_together, scratch_folder
 from tests.builders import STAMP, archive_name, message, payload, publish
-from tests.faults import StagedFailure
+from tests.faults import StagedFailure, data_files
 
 
 @pytest.fixture
@@ -41,7 +41,8 @@ def test_an_operators_day_from_ingestion_to_replay(spark, shopwire, tmp_path, ca
     assert "'rejected_messages': 1, 'invalid_messages': 0" in caplog.text
     shopwire("redrive TABLES ARCHIVE")
     assert "order_events: 1 days rewritten" in shopwire("compact TABLES")
-    assert len(shopwire("superseded TABLES").splitlines()) == 2
+    (superseded,) = shopwire("superseded TABLES").splitlines()
+    assert len(data_files(superseded)) == 2
     assert "2025" not in shopwire(f"reconcile TABLES ARCHIVE {day}")
     assert "removed" not in shopwire(f"restore order TABLES ARCHIVE {day}")
     shopwire("replay TABLES ARCHIVE")
@@ -51,6 +52,15 @@ def test_an_operators_day_from_ingestion_to_replay(spark, shopwire, tmp_path, ca
     assert "0.5|" in shopwire(f"follow error_rate SOURCE --folder {tmp_path}/errors")
     shopwire(f"seed order_status TABLES --folder {tmp_path}/status")
     assert " b|" in shopwire(f"follow order_status SOURCE --folder {tmp_path}/status")
+    assert shopwire(f"fold order_status --folder {tmp_path}/status") == ""
+
+
+def test_a_nightly_cycle_and_then_an_expiry(shopwire, tmp_path):
+    sent = payload(ORDERS, order_id="a", order_date="2025-01-01", total_amount=2)
+    publish(tmp_path / "in", [message(1, sent)])
+    shopwire(f"cycle --backlog {tmp_path}/in --fold TABLES ARCHIVE")
+    expired = shopwire("expire order --keep-from 2025-02-01 TABLES ARCHIVE")
+    assert "|2025-01-01|1|0|" in expired.replace(" ", "")
 
 
 def test_a_backfilled_column_is_kept_and_filled_from_then_on(shopwire, tmp_path):
@@ -66,9 +76,10 @@ def test_a_backfilled_column_is_kept_and_filled_from_then_on(shopwire, tmp_path)
     ingest("unfit", "many")
     shopwire("compact TABLES")
 
-    query = "sql 'SELECT sum(points), count(*) FROM order_events' TABLES"
-    assert "|321|2|" in shopwire(query).replace(" ", "")
-    assert "|300|1|" in shopwire(f"{query} --as-of {before_the_rest}").replace(" ", "")
+    sums = "SELECT sum(points), count(*) FROM"
+    query = f"sql '{sums} order_events UNION ALL {sums} order_events_then UNION ALL {sums} early'"
+    instants = f"--as-of {before_the_rest} --snapshot early order_events {before_the_rest}"
+    assert "|321|2|\n|300|1|\n|300|1|" in shopwire(f"{query} TABLES {instants}").replace(" ", "")
     assert "early" in shopwire("report current_order_status TABLES")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,12 +18,13 @@ from shopwire.model import ACTIVITY, ORDERS, SPECS
 from shopwire.plans import tables as table_plans
 from shopwire.plans.plain_sql import plain_sql
 from shopwire.quality.layout import clustering_report
+from shopwire.sources import event_tables
 from shopwire.sources.datasets import read_activity, read_orders
 from shopwire.sources.event_tables import UNDATED, EventTable
 from shopwire.sources.files import Versions
 from tests.builders import events
 from tests.comparing import assert_same_rows, physical_plan, records, sql_records
-from tests.faults import StagedFailure, data_files, failing
+from tests.faults import StagedFailure, data_files, failing, failing_after
 
 MONDAY, TUESDAY = utc("2025-02-03 10:00"), utc("2025-02-04 10:00")
 
@@ -61,7 +63,8 @@ def test_a_new_table_is_empty_described_and_partitioned(spark, workspace, spec):
     assert table.read().isEmpty()
     assert spark.catalog.getTable(table.name).description == spec.description
     assert all(column.description for column in columns)
-    assert [column.name for column in columns if not column.isPartition] == spec.schema.names
+    assert [column.name for column in columns] == [*spec.schema.names, "load_id", "event_date"]
+    assert [column.name for column in columns if column.isPartition] == ["event_date"]
 
 
 def test_replacing_a_table_discards_its_rows_but_no_file(spark, workspace, scattered):
@@ -146,14 +149,15 @@ def test_compaction_removes_the_overlap_that_loads_cause(spark, workspace, awkwa
 
 
 def test_compaction_rewrites_only_scattered_days_and_keeps_every_row(scattered):
-    rows = content(scattered)
+    rows, files = content(scattered), set(scattered.read().inputFiles())
     report = {str(day[0]): tuple(day[1:]) for day in compact_orders_and_report(scattered).collect()}
     assert report == {
         "2025-02-03": (3, 2, 2, True, 2, 1),
         "2025-02-04": (1, 1, 1, False, 1, 1),
         "None": (2, 1, 2, True, 2, 1),
     }
-    assert ("2025-02-04", "first") in scattered.partitions()
+    (untouched,) = files & set(scattered.read().inputFiles())
+    assert "2025-02-04" in untouched
     assert_same_rows(content(scattered), rows)
     assert compact_table(scattered) == []
 
@@ -165,15 +169,17 @@ def test_an_interrupted_compaction_can_be_repeated(scattered, step):
         compact_table(scattered)
     assert_same_rows(content(scattered), rows)
     compact_table(scattered)
-    assert len(scattered.partitions()) == 3
+    assert [scattered.count_loads(day) for day in scattered.days()] == [1, 1, 1]
     assert_same_rows(content(scattered), rows)
     assert_same_rows(content(in_empty_catalog(scattered)), rows)
 
 
 def test_loads_during_and_retries_after_a_rewrite_count_once(spark, workspace, scattered):
-    planned = scattered.partitions()
-    scattered.append(orders_on(spark, None), "meanwhile")
-    scattered.rewrite(planned)
+    def load_meanwhile(rows, _):
+        scattered.append(orders_on(spark, None), "meanwhile")
+        return rows
+
+    scattered.rewrite(scattered.days(), load_meanwhile)
     scattered.append(orders_on(spark, MONDAY, MONDAY, None), "second")
     assert compact_table(scattered) == [UNDATED]
     assert scattered.read().count() == in_empty_catalog(scattered).read().count() == 7
@@ -195,3 +201,54 @@ def test_deduplicating_in_place_a_second_time_removes_nothing(workspace, scatter
     warehouse = workspace.warehouse
     reports = (deduplicate_tables({ORDERS: scattered.read()}, warehouse) for _ in range(2))
     assert [tuple(report.first())[2:] for report in reports] == [(6, 4, 2), (4, 4, 0)]
+
+
+def test_the_catalog_has_one_partition_a_day_however_many_loads_there_are(spark, scattered):
+    scattered.append(orders_on(spark, MONDAY, TUESDAY), "third")
+    assert scattered.days() == ["2025-02-03", "2025-02-04", UNDATED]
+    assert [scattered.count_loads(day) for day in scattered.days()] == [3, 2, 2]
+
+
+def test_no_reader_sees_a_day_twice_during_a_compaction(spark, scattered, monkeypatch):
+    monkeypatch.setattr(event_tables, "_DAYS_PER_REWRITE", 1)
+    run_sql, counts = spark.sql, []
+
+    def run_and_count(statement):
+        result = run_sql(statement)
+        if statement.startswith("ALTER"):
+            counts.append(scattered.read().count())
+        return result
+
+    with mock.patch.object(spark, "sql", run_and_count):
+        compact_table(scattered)
+    assert counts == [6, 6]
+
+
+def test_reopening_reads_no_rewrite_but_the_last(spark, workspace, scattered):
+    compact_table(scattered)
+    scattered.append(orders_on(spark, TUESDAY), "third")
+    compact_table(scattered)
+    earlier, _ = sorted(Path(workspace.folder).rglob("rewrites/*/_commit.json"))
+    earlier.write_text("corrupted on purpose, so that reading this note would fail")
+    assert in_empty_catalog(scattered).read().count() == 7
+
+
+def test_a_load_that_crashed_between_two_days_is_completed_once(spark, scattered):
+    with failing_after(event_tables, "move"), pytest.raises(StagedFailure):
+        scattered.append(orders_on(spark, MONDAY, TUESDAY, None), "crashed")
+    compact_table(scattered)
+    scattered.append(orders_on(spark, MONDAY, TUESDAY, None), "crashed")
+    assert scattered.read().count() == in_empty_catalog(scattered).read().count() == 9
+
+
+def test_a_file_that_reaches_its_day_just_after_a_swap_is_carried_over(spark, scattered):
+    move = event_tables.move
+
+    def compact_then_move(*arguments):
+        with mock.patch.object(event_tables, "move", move):
+            compact_table(scattered)
+        move(*arguments)
+
+    with mock.patch.object(event_tables, "move", compact_then_move):
+        scattered.append(orders_on(spark, MONDAY), "slow")
+    assert scattered.read().count() == 7

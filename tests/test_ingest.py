@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -14,7 +16,7 @@ from shopwire.plans.plain_sql import plain_sql
 from shopwire.sources.archive import Archive
 from shopwire.sources.event_tables import EventTable
 from shopwire.sources.loads import RecordLog
-from shopwire.sources.messages import BROKER_CLOCK, from_kafka_records, read_message_stream
+from shopwire.sources.messages import BROKER_CLOCK, KAFKA_FIELDS, MessageFields, read_message_stream
 from shopwire.streaming.ingest import METRICS_NAME, load_messages, start_ingest, stored_records
 from tests.builders import STAMP, message, messages, payload, publish, read_rows
 from tests.comparing import assert_matches_sql, records
@@ -120,7 +122,7 @@ def test_kafka_records_get_ids_that_differ_across_partitions(spark):
     rows = [(0, 7, STAMP, b"a"), (1, 7, STAMP, None)]
     schema = "partition INT, offset LONG, timestamp TIMESTAMP, value BINARY"
     kafka = spark.createDataFrame(rows, schema)
-    assert records(from_kafka_records(kafka)) == [message(7, b"a"), message(2**48 + 7, b"")]
+    assert records(KAFKA_FIELDS.to_messages(kafka)) == [message(7, b"a"), message(2**48 + 7, b"")]
 
 
 def test_a_bounded_load_keeps_earlier_rows_and_can_be_repeated(spark, workspace):
@@ -133,7 +135,7 @@ def test_a_bounded_load_keeps_earlier_rows_and_can_be_repeated(spark, workspace)
 
 def test_times_at_the_ends_of_the_calendar_do_not_fail_the_job(spark, workspace):
     times = ["0001-01-01T00:00:00+01:00", "0001-01-01", "1582-10-10", "9999-12-31T23:30:00-01:00"]
-    sent = messages(spark, *(payload(ACTIVITY, timestamp=time) for time in times))
+    sent = messages(spark, *(payload(ACTIVITY, timestamp=text) for text in times))
     for load_id in ("first", "second"):
         load_messages(sent, workspace.warehouse, load_id)
     table = workspace.warehouse.table(ACTIVITY)
@@ -141,3 +143,33 @@ def test_times_at_the_ends_of_the_calendar_do_not_fail_the_job(spark, workspace)
     assert days == ["+10000-01-01", "0000-12-31", "0001-01-01", "1582-10-10"]
     stored_days = table.read().selectExpr("string(event_date) AS day").groupBy("day").count()
     assert dict(stored_days.collect()) == dict.fromkeys(days, 2)
+
+
+@pytest.mark.parametrize("source_format", ["parquet", "text"])
+def test_a_month_old_file_that_turns_up_late_is_stored(spark, workspace, tmp_path, source_format):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+
+    def deliver(number: int, days_old: int) -> None:
+        if source_format == "text":
+            (inbox / f"{number}.text").write_text(MIXED[0])
+        else:
+            publish(inbox, [message(number, MIXED[0])])
+        os.utime(inbox / f"{number}.{source_format}", (time.time() - days_old * 86_400,) * 2)
+
+    deliver(0, days_old=0)
+    run(spark, workspace, inbox, source_format=source_format)
+    deliver(1, days_old=31)
+    run(spark, workspace, inbox, source_format=source_format)
+    assert workspace.warehouse.table(ORDERS).read().count() == 2
+
+
+def test_any_installed_source_is_read_through_a_mapping_of_its_fields(spark, workspace):
+    event = "to_json(named_struct('event_type', 'order', 'order_id', string(value)))"
+    fields = MessageFields("value", "timestamp", f"if(value > 0, {event}, NULL)")
+    stream = read_message_stream(spark, None, "rate-micro-batch", fields=fields, rowsPerBatch="3")
+    sinks = (workspace.warehouse, workspace.archive)
+    start_ingest(stream, *sinks, workspace.checkpoint).awaitTermination()
+    orders = workspace.warehouse.table(ORDERS).read().collect()
+    assert sorted(row.order_id for row in orders) == ["1", "2"]
+    assert workspace.warehouse.rejects.read().select("message_id", "value").collect() == [(0, b"")]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopwire.functions.times import HOUR
-from shopwire.model import ACTIVITY, ORDERS
+from shopwire.model import ACTIVITY, INVENTORY, ORDERS
 from shopwire.operators.orders import order_overview
 from shopwire.plans.plain_sql import plain_sql
 from shopwire.sources.datasets import read_inventory, read_orders
@@ -19,7 +19,7 @@ from shopwire.streaming.orders import OrderStatus, OrdersWithRecentViews, Stalle
 from shopwire.streaming.redeliveries import StockLevels, UniqueEvents
 from tests.builders import STAMP, message, payload, publish, read_rows
 from tests.comparing import assert_matches_sql, records
-from tests.faults import failing_after
+from tests.faults import data_files, failing_after
 
 MINUTE, TICK = timedelta(minutes=1), timedelta(microseconds=1)
 
@@ -108,3 +108,36 @@ def test_an_order_dated_at_the_start_of_the_calendar_does_not_fail_the_view(feed
     placed = {"customer_id": "ann", "status": "pending", "order_date": "0001-01-01"}
     result = feed(OrdersWithRecentViews, message(0, payload(ORDERS, order_id="o1", **placed)))
     assert result.select("recent_views").collect() == [(0,)]
+
+
+@pytest.mark.parametrize(
+    "kind", [OrderStatus, StalledOrders, OrdersWithRecentViews, UniqueEvents, StockLevels]
+)
+def test_a_batch_opens_no_file_of_other_hours(feed, tmp_path, kind):
+    def hour(number: int) -> list[dict]:
+        time = STAMP + number * HOUR
+        placed = {"customer_id": "ann", "status": "pending", "order_date": time}
+        order = payload(ORDERS, order_id=f"o{number}", **placed)
+        movement = payload(INVENTORY, inventory_id="i", quantity_change=1)
+        return [message(number, order, time), message(100 + number, movement, time)]
+
+    feed(kind, *hour(0), *hour(8))
+    for path in data_files(tmp_path / "view"):
+        path.write_text("corrupted on purpose, so that reading this file would fail")
+    earlier = data_files(tmp_path / "view")
+    feed(kind, *hour(4))
+    assert data_files(tmp_path / "view") > earlier
+
+
+def test_a_stock_beyond_64_bits_stops_nothing_and_is_not_forgotten(feed):
+    def moved(message_id: int, product: str, quantity: int) -> dict:
+        sent = payload(INVENTORY, inventory_id="i", product_id=product, quantity_change=quantity)
+        return message(message_id, sent)
+
+    def stock_after(*rows: dict) -> dict:
+        return dict(feed(StockLevels, *rows).select("product_id", "stock").collect())
+
+    huge = 2**63 - 1
+    first = [moved(0, "huge", huge), moved(1, "huge", 5), moved(2, "mug", 2)]
+    assert stock_after(*first) == {"huge": None, "mug": 2}
+    assert stock_after(moved(3, "huge", -huge)) == {"huge": 5, "mug": 2}

@@ -8,17 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwire.functions.times import DAY, HOUR, WEEK, utc
+from shopwire.maintenance import daily_revenue, load_cycle
+from shopwire.maintenance.compaction import compact_table
 from shopwire.maintenance.daily_revenue import DailyRevenue
+from shopwire.maintenance.recovery import judge_files
 from shopwire.maintenance.redrive import redrive_outcomes, redrive_rejects
-from shopwire.maintenance.time_travel import table_as_of
+from shopwire.maintenance.retention import expire_days
+from shopwire.maintenance.time_travel import query_snapshots, table_as_of
 from shopwire.model import ORDERS
+from shopwire.operators.validation import accepted_rows
+from shopwire.plans import ingestion, tables
+from shopwire.sources.archive import Archive
 from shopwire.sources.files import Versions
+from shopwire.sources.loads import RecordLog
 from shopwire.sources.messages import BROKER_CLOCK
 from shopwire.sources.state_tables import StateTable
 from shopwire.streaming.ingest import load_messages
-from tests.builders import STAMP, events, messages
-from tests.comparing import records
-from tests.faults import StagedFailure, data_files, failing
+from tests.builders import STAMP, event, events, message, messages, payload, write_data_folder
+from tests.comparing import assert_same_rows, records
+from tests.faults import StagedFailure, data_files, failing, failing_after
 
 
 def test_time_travel_includes_the_instant_and_keeps_to_its_window(spark):
@@ -74,31 +82,35 @@ def test_a_refresh_moves_orders_and_writes_only_their_days(spark, tmp_path):
         order("stays", 2, "pending"),
         order("stale", 3, "shipped"),
     ]
-    revenue.build(events(spark, ORDERS, *history))
-    built = data_files(tmp_path)
+    revenue.seed(events(spark, ORDERS, *history))
+    built = {path.name + path.parent.name for path in data_files(tmp_path)}
 
     updates = [order("moves", None, "shipped", 1), order("stale", 4, "pending", -1)]
     news = events(spark, ORDERS, *updates)
     for _ in range(2):
-        revenue.refresh(news, refresh_no=0)
+        revenue.refresh(news, "news")
         assert set(revenue.read().collect()) == {
-            (None, "shipped", 1, 2.5, 0),
+            (None, "shipped", 1, 2.5, "news"),
             (date(2025, 2, 2), "pending", 1, 2.5, None),
-            (date(2025, 2, 3), "shipped", 1, 2.5, 0),
+            (date(2025, 2, 3), "shipped", 1, 2.5, "news"),
         }
-    assert built <= data_files(tmp_path)
-    assert not [path for path in data_files(tmp_path) - built if "2025-02-02" in str(path)]
+    refreshed = {path.name + path.parent.name for path in data_files(tmp_path)}
+    assert built <= refreshed and not [name for name in refreshed - built if "2025-02-02" in name]
 
-    revenue.refresh(events(spark, ORDERS, order("moves", 2, "pending", 2)), refresh_no=1)
+    moved_again = events(spark, ORDERS, order("moves", 2, "pending", 2))
+    with failing_after(daily_revenue, "move"), pytest.raises(StagedFailure):
+        revenue.refresh(moved_again, "later")
+    revenue.refresh(moved_again, "later")
     assert set(revenue.read().collect()) == {
-        (date(2025, 2, 2), "pending", 2, 5.0, 1),
-        (date(2025, 2, 3), "shipped", 1, 2.5, 0),
+        (date(2025, 2, 2), "pending", 2, 5.0, "later"),
+        (date(2025, 2, 3), "shipped", 1, 2.5, "news"),
     }
+    assert_same_rows(spark.read.parquet(revenue.summary_path), revenue.read())
 
 
 def test_a_state_table_behaves_like_a_dictionary_across_retries_and_folds(spark, tmp_path):
     schema = "key STRING, value INT"
-    table = StateTable(spark, str(tmp_path), schema, keys=("key",), fold_every=2)
+    table = StateTable(spark, str(tmp_path), schema, keys=("key",))
     batches = [{"a": 1, None: 2}, {"a": None, "b": 3}, {None: 4}, {}, {"a": 5, "b": None}]
     expected = {}
     for batch_id, changes in enumerate(batches):
@@ -106,10 +118,12 @@ def test_a_state_table_behaves_like_a_dictionary_across_retries_and_folds(spark,
             assert dict(table.read(before=batch_id).collect()) == expected
             rows = spark.createDataFrame(list(changes.items()), schema)
             table.upsert(rows, batch_id, remove=F.isnull("value"))
+            if batch_id % 2 == 0:
+                table.fold()
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert dict(table.read().collect()) == expected
-    assert len(table.superseded_folders()) == 2
-    assert len(table.read().inputFiles()) == 2
+    expirable = {path for folder in table.superseded_folders() for path in data_files(folder)}
+    assert len(table.read().inputFiles()) == len(data_files(tmp_path) - expirable) == 2
 
 
 def test_a_merging_state_table_adds_each_batch_once_across_retries_and_folds(spark, tmp_path):
@@ -117,8 +131,108 @@ def test_a_merging_state_table_adds_each_batch_once_across_retries_and_folds(spa
         return rows.groupBy("key").agg(F.sum("value").alias("value"))
 
     schema = "key STRING, value BIGINT"
-    table = StateTable(spark, str(tmp_path), schema, keys=("key",), merge=add_up, fold_every=2)
+    table = StateTable(spark, str(tmp_path), schema, keys=("key",), merge=add_up)
     for batch_id in (0, 1, 1, 2, 2):
         rows = spark.createDataFrame([("a", 1), ("a", 2), (None, batch_id)], schema)
         table.upsert(rows, batch_id)
+        table.fold()
     assert dict(table.read().collect()) == {"a": 9, None: 3}
+
+
+def test_one_statement_reads_a_table_at_several_instants_and_at_present(spark):
+    stamps = [STAMP - WEEK, STAMP - DAY, STAMP, STAMP + HOUR]
+    present = {"orders": events(spark, ORDERS, *({"ingestion_time": stamp} for stamp in stamps))}
+    snapshots = {"old": ("orders", STAMP - WEEK), "recent": ("orders", STAMP - DAY)}
+    counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in (*snapshots, "orders"))
+    result = query_snapshots(spark, f"SELECT {counts}", present, snapshots, STAMP)
+    assert result.first() == (1, 2, 3)
+    for name, instant in (("orders", STAMP), ("soon", STAMP + HOUR), ("gone", STAMP - 2 * WEEK)):
+        with pytest.raises(ValueError):
+            query_snapshots(spark, "SELECT 1", present, {name: ("orders", instant)}, STAMP)
+
+
+def test_a_redrive_that_crashed_after_loading_survives_a_compaction(spark, workspace):
+    warehouse = workspace.warehouse
+
+    def reject(order_id: str) -> None:
+        sent = messages(spark, f'{{"event_type":"ORDER","order_id":"{order_id}"}}')
+        load_messages(sent, warehouse, order_id, clock=BROKER_CLOCK)
+
+    load_messages(messages(spark, payload(ORDERS, order_id="0")), warehouse, "sound")
+    reject("a")
+    with failing(RecordLog, "append"), pytest.raises(StagedFailure):
+        redrive_rejects(warehouse)
+    assert compact_table(warehouse.table(ORDERS))
+    reject("b")
+    redrive_rejects(warehouse)
+    assert sorted(row.order_id for row in warehouse.table(ORDERS).read().collect()) == list("0ab")
+    assert [row.table_name for row in redrive_outcomes(warehouse).collect()] == [ORDERS.table] * 2
+
+
+@pytest.fixture
+def nights(tmp_path) -> list[str]:
+    """Two backlogs on one history, each with an order and a made-up faulty one; the last twice."""
+
+    def night(amount: float) -> str:
+        sent = payload(ORDERS, order_id=str(amount), order_date=STAMP, total_amount=amount)
+        faulty = f'{{"event_type":"Order","order_id":"f{amount}","total_amount":{amount}}}'
+        return write_data_folder(
+            tmp_path / str(amount),
+            order_events=[event(ORDERS, order_id="old", order_date=STAMP, total_amount=1.0)],
+            raw_messages=[message(0, sent), message(1, faulty)],
+        )
+
+    return [night(10.0), night(100.0), night(100.0)]
+
+
+def test_a_second_backlog_adds_to_the_first_and_a_repeat_changes_nothing(spark, tmp_path, nights):
+    def run_nightly(plan):
+        for night in nights:
+            result = plan(spark, night, output_dir=str(tmp_path / plan.__name__))
+        return result
+
+    assert run_nightly(tables.refresh_daily_revenue).first()[2:] == (3, 111.0, True)
+    assert run_nightly(tables.redrive_rejected_messages).dropna(subset="table_name").count() == 2
+    assert run_nightly(ingestion.quarantine_rejected_messages).count() == 2
+    assert run_nightly(ingestion.append_backlog_to_tables).first()[2:] == (2, 1, 3)
+
+
+def test_an_interrupted_nightly_cycle_can_be_repeated(spark, workspace, nights):
+    def cycle(night: str):
+        return tables.nightly_load_cycle(spark, night, output_dir=workspace.folder, cuts=None)
+
+    cycle(nights[0])
+    for step in ((load_cycle, "redrive_rejects"), (DailyRevenue, "_publish")):
+        with failing(*step), pytest.raises(StagedFailure):
+            cycle(nights[1])
+    for night in nights[1:]:
+        assert set(cycle(night).collect()) == {
+            ("order_events", STAMP.date(), 3, None),
+            ("order_events", None, 2, None),
+            ("daily_revenue", STAMP.date(), 3, 111.0),
+            ("daily_revenue", None, 2, 110.0),
+        }
+
+
+def test_expiry_removes_only_what_the_archive_gives_back_and_can_be_resumed(spark, workspace):
+    table, archive, old = workspace.warehouse.table(ORDERS), workspace.archive, STAMP - WEEK
+    sent = messages(spark, payload(ORDERS, order_id="thrice", order_date=old))
+    load_messages(sent, workspace.warehouse, "live", archive, BROKER_CLOCK)
+    staying = [
+        {"order_id": "new", "order_date": STAMP},
+        {"order_id": "not a number", "order_date": old, "total_amount": float("nan")},
+        {"order_id": "undated"},
+    ]
+    expiring = [{"order_id": "thrice", "order_date": old}] * 2
+    table.append(events(spark, ORDERS, *staying, *expiring), "unarchived")
+    with failing(Archive, "append"), pytest.raises(StagedFailure):
+        expire_days(table, archive, STAMP.date())
+    with failing_after(Archive, "append"), pytest.raises(StagedFailure):
+        expire_days(table, archive, STAMP.date())
+    assert table.read().count() == 6
+
+    assert expire_days(table, archive, STAMP.date()).collect() == [(old.date(), 3, 0)]
+    left = sorted(row.order_id for row in table.read().collect())
+    assert left == [row["order_id"] for row in staying]
+    replayed = accepted_rows(judge_files(archive.scan()), ORDERS)
+    assert_same_rows(replayed, [event(ORDERS, items=[], **expiring[0])] * 3)

@@ -20,7 +20,9 @@ SENSITIVE_TO_EMPTY_TABLES = [
     "count_invalid_messages",
     "redrive_rejected_messages",
     "refresh_daily_revenue",
+    "nightly_load_cycle",
     "restore_orders_from_archive",
+    "expire_days_to_archive",
     "profile_event_tables",
     "check_relationships",
     "ingestion_volume_alerts",
@@ -71,3 +73,11 @@ def test_days_are_utc_whatever_zone_the_session_had(spark, set_conf, awkward_dat
     set_conf("spark.sql.session.timeZone", "Asia/Kolkata")
     result = PLANS["activity_trends"](spark, awkward_data)
     assert_matches_sql(result, plain_sql("activity_trends"), awkward_data)
+
+
+@pytest.mark.parametrize("name", ["order_last_touch", "stock_at_order_time"])
+def test_slicing_hot_keys_works_on_a_timeline_staged_once(spark, set_conf, shop_data, name):
+    set_conf("spark.sql.shuffle.partitions", "200")
+    result = PLANS[name](spark, shop_data)
+    assert "Scan parquet" not in physical_plan(result)
+    assert_matches_sql(result, plain_sql(name), shop_data)

@@ -27,12 +27,12 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of near copies.
+    """Keep the least ``doc_id`` of each group whose five-word shingles are 80% alike or more.
 
     Null and wordless texts are copies of nothing. Of rows that repeat an id one stays, and rows
     without an id go.
     """
-    return drop_near_duplicates(docs, queries.NEAR_DUPLICATE_SIMILARITY)
+    return drop_near_duplicates(docs, threshold=0.8)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

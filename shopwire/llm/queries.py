@@ -20,7 +20,6 @@ from shopwire.llm.token_shards import TokenStore
 from shopwire.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
 from shopwire.session import configure, scratch_folder
 
-NEAR_DUPLICATE_SIMILARITY = 0.85
 SOURCE_WEIGHTS = cycling_weights([1, 2, 3])
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -76,7 +75,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    return group_near_duplicates(read_corpus_table(spark, data_dir), NEAR_DUPLICATE_SIMILARITY)
+    return group_near_duplicates(read_corpus_table(spark, data_dir), threshold=0.85)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,11 +93,11 @@ class DailyRevenue:
             .groupBy("order_id")
             .agg(
                 F.max(sequence_key(*_ORDER_COLUMNS)).alias("row"),
-                F.max("stored_days").alias("was"),
+                F.flatten(F.collect_list("stored_days")).alias("was"),
             )
         )
         day = F.to_date("row.order_date")
-        days = F.array_union(F.array(day), F.coalesce("was", F.array()))
+        days = F.array_union(F.array(day), "was")
         return merged.withColumn("order_day", F.explode(days)).select(
             "order_day", "order_id", "row.*", (~F.equal_null("order_day", day)).alias("has_left")
         )

@@ -220,12 +220,12 @@ class EventTable:
         note, registered = folders.rewrites.note(rewrite), set(self.days())
         for day in note["sources"]:
             location = folders.take_over(rewrite, day, note)
-            if not _data_files(self.spark, location):
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(day)}")
-            elif day in registered:
+            if day in registered and _data_files(self.spark, location):
                 target = f"SET LOCATION {_quoted(location)}"
                 self.spark.sql(f"ALTER TABLE {self.name} {_partition(day)} {target}")
                 continue
+            if day in registered:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(day)}")
             # The day is new, or a load reached it just as it was dropped.
             if _data_files(self.spark, location):
                 self._add_days({day: location})

@@ -47,7 +47,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path. That another job has just done so is no failure."""
     (file_system, origin), (_, location) = _resolve(spark, source), _resolve(spark, target)
     file_system.mkdirs(location.getParent())
-    if not file_system.exists(location) and not file_system.rename(origin, location):
+    is_moved = not file_system.exists(location) and file_system.rename(origin, location)
+    if not is_moved and not file_system.exists(location):
         raise OSError(f"Could not move {source} to {target}")
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shopwire.llm import arrays
 from shopwire.llm.texts import Texts
@@ -19,6 +21,12 @@ _PIECES_KEPT = 1 << 19
 _PIECES_PER_CALL = 2000
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 
+# A word of Latin or Cyrillic letters, perhaps after a space or line feed and before one stop.
+_PLAIN_WORD = r"\A[ \n]?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+[.,]?\z"
+_WORDS_PER_CALL = 128
+# Two bytes that UTF-8 never has, and that therefore merge with nothing.
+_BARRIER, _END_OF_PIECE = b"\xfe", b"\xff"
+
 
 def default_tokenizer_path() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -48,7 +56,8 @@ class Encoder:
         tokenizer.no_padding()
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
         self._tokenizer = tokenizer
-        self._by_piece = _splits_at_spaces(tokenizer)
+        self._model_alone = Tokenizer(tokenizer.model)
+        self._by_piece = _is_plain_byte_level(tokenizer)
         self._pieces = pa.array([], pa.binary())
         self._ids = np.empty(0, np.int32)
         self._sizes = self._uses = np.empty(0, np.int64)
@@ -80,14 +89,38 @@ class Encoder:
 
     def _learn(self, pieces: pa.Array) -> None:
         """Encode the pieces after the known ones."""
-        ids, sizes, known = [self._ids], [self._sizes], len(self._pieces)
-        for start in range(known, len(pieces), _PIECES_PER_CALL):
+        new = pieces[len(self._pieces) :]
+        is_word = pc.match_substring_regex(new.view(pa.string()), _PLAIN_WORD)
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        sizes = np.empty(len(new), np.int64)
+        word_ids, sizes[is_word] = self._encode_words(new.filter(is_word))
+        other_ids, sizes[~is_word] = self._encode_pieces(new.filter(~is_word))
+        ids, of_word = np.empty(sizes.sum(), np.int32), np.repeat(is_word, sizes)
+        ids[of_word], ids[~of_word] = word_ids, other_ids
+        self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
+        self._pieces, self._uses = pieces, np.pad(self._uses, (0, len(new)))
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
             strings = _strings(pieces[start : start + _PIECES_PER_CALL])
             found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(found.ids, np.int32))
             sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(strings)))
-        self._pieces, self._ids, self._sizes = pieces, np.concatenate(ids), np.concatenate(sizes)
-        self._uses = np.pad(self._uses, (0, len(pieces) - known))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words split in a known way, so many at once go straight to the library's model."""
+        text = arrays.flatten(pc.binary_join_element_wise(words, b"", _END_OF_PIECE))[0].tobytes()
+        text = text.replace(b"\n", b"\n" + _BARRIER)
+        text = text.replace(b".", _BARRIER + b".").replace(b",", _BARRIER + b",")
+        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(_END_OF_PIECE)) + 1
+        spelled, cuts = _spelled(text), [0, *ends[::_WORDS_PER_CALL], len(text)]
+        found = self._model_alone.encode_batch_fast([spelled[a:b] for a, b in pairwise(cuts)])
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), np.int32)
+        barrier, end = map(self._tokenizer.token_to_id, _spelled(_BARRIER + _END_OF_PIECE))
+        ids = ids[ids != barrier]
+        return ids[ids != end], np.diff(np.flatnonzero(ids == end), prepend=-1) - 1
 
     def _forget_rare_pieces(self) -> None:
         if len(self._pieces) > 1.25 * _PIECES_KEPT or len(self._ids) > 16 * _PIECES_KEPT:
@@ -102,14 +135,26 @@ def _strings(column: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in column.to_numpy(zero_copy_only=False)]
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+def _spelled(text: bytes) -> str:
+    """Bytes in the byte-level alphabet: the visible ones as in Latin-1, the rest from U+0100 on."""
+    hidden = np.array([not chr(code).isprintable() or code == ord(" ") for code in range(256)])
+    alphabet = np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
+    return alphabet[np.frombuffer(text, np.uint8)].tobytes().decode("utf-16-le")
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether nothing but the usual byte-level splitting stands between a text and its merges."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    marks, added = set(_spelled(_BARRIER + _END_OF_PIECE)), tokenizer.get_added_tokens_decoder()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or set(token.content) & set(" \n") for token in added)
+        and isinstance(model, models.BPE)
+        and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and {token for token in tokenizer.get_vocab() if marks.intersection(token)} == marks
+        and all(re.fullmatch(r"<\S+>", t.content) and not t.rstrip for t in added.values())
     )
 
 

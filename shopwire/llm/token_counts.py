@@ -7,7 +7,7 @@ how many documents ended before it, and where the last one did.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from urllib.parse import quote
 
@@ -23,21 +23,29 @@ from shopwire.session import shuffle_tasks
 
 _SUMMARIES = "file STRING, offset BIGINT, ends ARRAY<BIGINT>, open_end BIGINT"
 
+# Where in its file a block starts, its ids, and whether it is the last.
+type Block = tuple[int, np.ndarray, bool]
+
 
 def list_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` and ``n_bytes`` of all files under a folder or glob, without reading them."""
+    """Each ``file`` in a folder or glob and its ``n_bytes``. ``content`` is read only if used."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select(F.col("path").alias("file"), F.col("length").alias("n_bytes"))
+    return files.select(F.col("path").alias("file"), F.col("length").alias("n_bytes"), "content")
 
 
 def count_tokens(
-    files: DataFrame, end_id: int, dtype: str = "<u2", block_bytes: int = 8 << 20
+    files: DataFrame,
+    end_id: int,
+    dtype: str = "<u2",
+    block_bytes: int = 8 << 20,
+    by_range: bool = True,
 ) -> DataFrame:
     """One row per document: ``file``, ``ordinal``, ``start``, ``n_tokens`` and ``terminated``.
 
-    ``files`` is what ``list_token_files`` gives for a store that Arrow reads (local, HDFS, S3, GCS,
-    Azure). ``dtype`` is the ids' numpy type. Ordinals and starts count from 0 in each file,
-    and ``n_tokens`` leaves out the end id.
+    ``files`` is what ``list_token_files`` gives, and ``dtype`` the ids' numpy type. Ordinals and
+    starts count from 0 in each file, and ``n_tokens`` leaves out the end id. Tasks read blocks
+    ``by_range`` through Arrow (local, HDFS, S3, GCS or Azure), so files may have any size. For a
+    store that only Spark reads, turn that off; each file must then fit into a task.
 
     Two end ids in a row enclose an empty document, and a document may span any number of blocks.
     Ids after a file's last end id are a document that is not terminated; bytes too few for an id
@@ -48,8 +56,13 @@ def count_tokens(
     if not limits.min <= end_id <= limits.max or block_bytes < width:
         raise ValueError(f"end_id must fit {dtype}, and a block must hold at least one id")
     prepare(files.sparkSession)
-    blocks = _blocks(files, width, block_bytes // width)
-    summaries = stage(blocks.mapInArrow(partial(_find_ends, end_id, dtype), _SUMMARIES))
+    size = block_bytes // width
+    if by_range:
+        rows, read = _deal_ranges(files, width, size), partial(_read_range, dtype)
+    else:
+        rows, read = files.select("file", "content").dropna(), partial(_cut_file, dtype, size)
+    summaries = rows.mapInArrow(partial(_find_ends, end_id, read), _SUMMARIES)
+    summaries = stage(summaries if by_range else summaries.dropDuplicates(["file", "offset"]))
     carried = {"ended": F.size("ends")}, {"last_end": F.try_element_at("ends", F.lit(-1))}
     stitched = prefix_scan(summaries, ["file"], ["offset"], *carried)
 
@@ -68,7 +81,7 @@ def count_tokens(
     )
 
 
-def _blocks(files: DataFrame, width: int, block_tokens: int) -> DataFrame:
+def _deal_ranges(files: DataFrame, width: int, block_tokens: int) -> DataFrame:
     """Each block's ``offset`` and ``size`` in ids, dealt out evenly however large a file is."""
     tokens = F.expr(f"max(n_bytes) DIV {width}").alias("file_tokens")
     sized = files.where("file IS NOT NULL").groupBy("file").agg(tokens).where("file_tokens > 0")
@@ -79,24 +92,35 @@ def _blocks(files: DataFrame, width: int, block_tokens: int) -> DataFrame:
     return blocks.withColumn("size", size).repartition(tasks, "file", "offset")
 
 
+def _read_range(dtype: str, row: dict) -> Iterator[Block]:
+    offset, size, width = row["offset"], row["size"], np.dtype(dtype).itemsize
+    # Hadoop spells paths without escapes, and calls s3a what Arrow calls s3.
+    uri = quote(row["file"].replace("s3a://", "s3://", 1), safe="/:@")
+    file_system, path = FileSystem.from_uri(uri)
+    with file_system.open_input_file(path) as file:
+        ids = np.frombuffer(file.read_at(size * width, offset * width), dtype, size)
+    yield offset, ids, offset + size == row["file_tokens"]
+
+
+def _cut_file(dtype: str, size: int, row: dict) -> Iterator[Block]:
+    ids = np.frombuffer(row["content"], dtype, len(row["content"]) // np.dtype(dtype).itemsize)
+    for offset in range(0, len(ids), size):
+        yield offset, ids[offset : offset + size], offset + size >= len(ids)
+
+
 def _find_ends(
-    end_id: int, dtype: str, batches: Iterator[pa.RecordBatch]
+    end_id: int, read: Callable[[dict], Iterator[Block]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each block the positions of its end ids, and the file's end if that leaves ids open."""
-    width = np.dtype(dtype).itemsize
-    for block in (row for batch in batches for row in batch.to_pylist()):
-        offset, size = block["offset"], block["size"]
-        # Hadoop spells paths without escapes, and calls s3a what Arrow calls s3.
-        uri = quote(block["file"].replace("s3a://", "s3://", 1), safe="/:@")
-        file_system, path = FileSystem.from_uri(uri)
-        with file_system.open_input_file(path) as file:
-            ids = np.frombuffer(file.read_at(size * width, offset * width), dtype, size)
-        is_open = offset + size == block["file_tokens"] and ids[-1] != end_id
-        yield pa.record_batch(
-            {
-                "file": [block["file"]],
-                "offset": [offset],
-                "ends": pa.array([offset + np.flatnonzero(ids == end_id)], pa.list_(pa.int64())),
-                "open_end": pa.array([offset + size if is_open else None], pa.int64()),
-            }
-        )
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        for offset, ids, is_last in read(row):
+            ends = offset + np.flatnonzero(ids == end_id)
+            open_end = offset + len(ids) if is_last and ids[-1] != end_id else None
+            yield pa.record_batch(
+                {
+                    "file": [row["file"]],
+                    "offset": [offset],
+                    "ends": pa.array([ends], pa.list_(pa.int64())),
+                    "open_end": pa.array([open_end], pa.int64()),
+                }
+            )

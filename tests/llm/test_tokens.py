@@ -124,7 +124,8 @@ def test_the_sample_corpus_reads_back_from_less_than_two_bytes_an_id(
 
 
 @pytest.mark.parametrize("dtype, block_bytes", [("<u2", 6), (">u4", 1 << 20)])
-def test_the_scan_stitches_documents_across_blocks(spark, tmp_path, dtype, block_bytes):
+@pytest.mark.parametrize("by_range", [True, False])
+def test_the_scan_stitches_documents_across_blocks(spark, tmp_path, dtype, block_bytes, by_range):
     # 0x0100 followed by 0x0001 holds the end id's bytes, but not at an id's bounds.
     files = {
         "plain.bin": [5, 6, 0, 0, 0x0100, 0x0001, 0x0100, 0],
@@ -142,8 +143,8 @@ def test_the_scan_stitches_documents_across_blocks(spark, tmp_path, dtype, block
             expected.append(place | {"n_tokens": end - before - 1, "terminated": end < len(ids)})
     listed = list_token_files(spark, str(tmp_path))
     nulls = spark.createDataFrame([(None, 8), ("file:/nowhere", None)], "file STRING, n_bytes LONG")
-    odd_list = with_clashing_columns(listed.union(listed).union(nulls))
-    found = count_tokens(odd_list, 0, dtype, block_bytes)
+    odd_list = with_clashing_columns(listed.union(listed).unionByName(nulls, True))
+    found = count_tokens(odd_list, 0, dtype, block_bytes, by_range)
     named = found.selectExpr("substring_index(file, '/', -1) AS name", "* EXCEPT (file)")
     assert_same_rows(named, expected)
 

@@ -39,7 +39,8 @@ def scan_archive(
     """
     if archive_root:
         return Archive(spark, archive_root).scan([event_type], start, end)
-    return scan_event_files(read_archive_export(spark, data_dir), [event_type], start, end)
+    files = read_archive_export(spark, data_dir, to_parse=False)
+    return scan_event_files(files, [event_type], start, end)
 
 
 def replay_archive(

@@ -49,11 +49,13 @@ LOCAL_TASK_COUNTS = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 
+# These count only when a session starts. Spark then removes the checkpoints that nothing uses.
+_AT_START = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+
 
 def build_session(app_name: str = "shopwire") -> SparkSession:
     """A configured session; the master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return configure(builder.getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).config(map=_AT_START).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:

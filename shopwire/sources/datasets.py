@@ -70,11 +70,11 @@ def stream_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_if_small(stream, path)
 
 
-def read_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_archive_export(spark: SparkSession, data_dir: str, to_parse: bool = True) -> DataFrame:
     """An archive of one file per event, as rows of ``path`` and ``body``."""
     path = _export_path(data_dir, _ARCHIVE)
     files = configure(spark).read.schema("path STRING, body STRING").parquet(path)
-    return _spread_if_small(files, path)
+    return _spread_if_small(files, path) if to_parse else files
 
 
 def _export_path(data_dir: str, name: str) -> str:

@@ -39,7 +39,9 @@ LOAD_MARK = "@"
 _DAY = "event_date="
 _DAYS_PER_REWRITE = 64
 _DAYS_PER_STATEMENT = 100
+# What the catalog shows of a table. Each property is set last, and so marks its step as done.
 _GENERATION_PROPERTY = "shopwire.generation"
+_REWRITE_PROPERTY = "shopwire.rewrite"
 
 type Change = Callable[[DataFrame, tuple[str, ...]], DataFrame]
 
@@ -89,7 +91,7 @@ class EventTable:
             self.create_or_replace()
             return
         folders = _DayFolders(self.spark, generation)
-        if not in_catalog or self._registered_generation() != basename(generation):
+        if not in_catalog or self._property(_GENERATION_PROPERTY) != basename(generation):
             self._register(folders)
         if rewrite := folders.rewrites.latest():
             # Its run may have ended between the commit and the swap.
@@ -192,7 +194,7 @@ class EventTable:
         clustered.write.partitionBy("event_date").parquet(folder)
 
     def _register(self, folders: _DayFolders) -> None:
-        """Point the catalog at a generation. The property comes last and marks that as done."""
+        """Point the catalog at each day's present folder, which takes no look at its history."""
         sql = self.spark.sql
         sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root)}")
         sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -208,27 +210,36 @@ class EventTable:
             TBLPROPERTIES ('shopwire.clustered_by' = '{",".join(self.spec.cluster_by)}')
         """)
         self._add_days(folders.locations())
-        done = f"'{_GENERATION_PROPERTY}' = '{basename(folders.generation)}'"
-        sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({done})")
+        self._set_property(_GENERATION_PROPERTY, basename(folders.generation))
 
-    def _registered_generation(self) -> str | None:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        return properties.get(_GENERATION_PROPERTY)
+    def _property(self, name: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(name)
+
+    def _set_property(self, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{name}' = '{value}')")
 
     def _swap_in(self, folders: _DayFolders, rewrite: str) -> None:
         """Show a committed rewrite in the catalog, day by day. Doing so again changes nothing."""
-        note, registered = folders.rewrites.note(rewrite), set(self.days())
+        note = folders.rewrites.note(rewrite)
+        if self._property(_REWRITE_PROPERTY) == basename(rewrite):
+            for day in note["sources"]:
+                folders.take_over(rewrite, day, note)
+            return
+        registered = set(self.days())
         for day in note["sources"]:
-            location = folders.take_over(rewrite, day, note)
-            if day in registered and _data_files(self.spark, location):
-                target = f"SET LOCATION {_quoted(location)}"
-                self.spark.sql(f"ALTER TABLE {self.name} {_partition(day)} {target}")
-                continue
-            if day in registered:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(day)}")
-            # The day is new, or a load reached it just as it was dropped.
-            if _data_files(self.spark, location):
-                self._add_days({day: location})
+            self._relocate(day, folders.take_over(rewrite, day, note), day in registered)
+        self._set_property(_REWRITE_PROPERTY, basename(rewrite))
+
+    def _relocate(self, day: str, location: str, is_registered: bool) -> None:
+        alter = f"ALTER TABLE {self.name}"
+        if is_registered and _data_files(self.spark, location):
+            self.spark.sql(f"{alter} {_partition(day)} SET LOCATION {_quoted(location)}")
+            return
+        if is_registered:
+            self.spark.sql(f"{alter} DROP IF EXISTS {_partition(day)}")
+        # The day is new, or a load reached it just as it was dropped.
+        if _data_files(self.spark, location):
+            self._add_days({day: location})
 
     def _add_days(self, locations: Mapping[str, str]) -> None:
         for group in batched(locations.items(), _DAYS_PER_STATEMENT):

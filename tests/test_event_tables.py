@@ -215,7 +215,7 @@ def test_no_reader_sees_a_day_twice_during_a_compaction(spark, scattered, monkey
 
     def run_and_count(statement):
         result = run_sql(statement)
-        if statement.startswith("ALTER"):
+        if statement.startswith("ALTER") and "PARTITION" in statement:
             counts.append(scattered.read().count())
         return result
 

@@ -31,6 +31,7 @@ from shopwire.llm.anchors import AnchorCensus
 from shopwire.llm.blocks import SPANS_TYPE, Block, BlockedCorpus, merge_within, spans_per_document
 from shopwire.llm.runtime import stage
 from shopwire.llm.texts import Words
+from shopwire.operators.joins import lookup
 
 # The way through a node of a path that begins or ends there, or of paths that take different ways.
 _NO_WAY = 0
@@ -77,7 +78,7 @@ def _later_occurrences(unitigs: DataFrame) -> DataFrame:
     same_words = ["unitig", "digest"]
     documents = (F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     repeated = unitigs.groupBy(same_words).agg(*documents).where("first_doc_id < last_doc_id")
-    later = unitigs.join(repeated, same_words).where("doc_id > first_doc_id")
+    later = lookup(unitigs, repeated, same_words, "inner").where("doc_id > first_doc_id")
     return later.select("block", "start", "end")
 
 

@@ -11,8 +11,10 @@ forest, so the pairs of a bucket are never listed:
 1. Documents with equal sets collapse into one.
 2. Each candidate joins a tile of its *leader*, the most central document that it shares a key
    with, and the leader joins all its tiles. This connects any number of near copies in linear time.
-3. Where a bucket still spans several groups and tiles, the members outside its leader's group meet
-   all the others, tile by tile. So every candidate link that could join two groups is checked.
+3. A bucket that still spans several groups and tiles loses the members that have too many shingles
+   to their own group to link with another. That empties the buckets of a common passage.
+4. Of the rest, those outside the bucket's main group meet all the others, tile by tile. So every
+   candidate link that could join two groups is checked.
 """
 
 from __future__ import annotations
@@ -30,9 +32,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwire.llm import arrays
+from shopwire.llm.private_shingles import count_private_shingles
 from shopwire.llm.runtime import prepare, stage
 from shopwire.llm.texts import Texts, identified_texts
 from shopwire.operators.graph import connected_components
+from shopwire.operators.joins import lookup
 
 _SIGNATURES = "doc_id BIGINT, n_shingles BIGINT, digest STRING, halves ARRAY<BIGINT>"
 _SETS = "doc_id BIGINT, halves ARRAY<BIGINT>, shingles BINARY"
@@ -149,8 +153,8 @@ def _with_shared_halves(distinct: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").count().where("count > 1")
     centrality = F.sum("count") + F.xxhash64("doc_id") / 2.0**64
     sharing = (F.collect_list("slot").alias("slots"), centrality.alias("centrality"))
-    found = distinct.join(halves.join(shared, "half").groupBy("doc_id").agg(*sharing), "doc_id")
-    middle = F.size("halves") / 2
+    met = lookup(halves, shared, ["half"], "inner").groupBy("doc_id").agg(*sharing)
+    found, middle = distinct.join(met, "doc_id"), F.size("halves") / 2
     return found.where((F.array_min("slots") < middle) & (F.array_max("slots") >= middle))
 
 
@@ -187,14 +191,15 @@ def _connect(
     both = F.explode(F.array("doc_id", "leader")).alias("doc_id")
     tasks = members.select(F.col("tile").alias("task"), both).distinct()
     members = stage(merged(members, tasks.withColumn("component", F.col("doc_id"))))
-    return merged(members, _unsettled_tasks(members, banding, size)).select("doc_id", "component")
+    unsettled = _able_to_link(_unsettled_keys(members, banding, size), members, sets, threshold)
+    return merged(members, _meetings(unsettled)).select("doc_id", "component")
 
 
 def _leaders(candidates: DataFrame, banding: Banding) -> DataFrame:
     keys = _table_keys(candidates, banding, "doc_id", "centrality")
     best = (F.max("centrality").alias("highest"), F.max_by("doc_id", "centrality").alias("best"))
     buckets = keys.groupBy("key").agg(*best, F.count("*").alias("size")).where("size > 1")
-    reachable = keys.join(buckets, "key").groupBy("doc_id")
+    reachable = lookup(keys, buckets, ["key"], "inner").groupBy("doc_id")
     return reachable.agg(F.max_by("best", "highest").alias("leader"))
 
 
@@ -203,11 +208,11 @@ def _tiled(members: DataFrame, group: list[str], size: TileSize) -> DataFrame:
     share = F.greatest(F.col("n_shingles"), F.lit(max(1, size.shingles // size.documents)))
     counts = members.groupBy(group).agg(F.ceil(F.sum(share) / size.shingles).alias("tiles"))
     tile = F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), "tiles"))
-    return members.join(counts, group).withColumn("tile", tile).drop("tiles")
+    return lookup(members, counts, group, "inner").withColumn("tile", tile).drop("tiles")
 
 
-def _unsettled_tasks(members: DataFrame, banding: Banding, size: TileSize) -> DataFrame:
-    """Tasks in which any two documents meet that share a key, but neither a tile nor a group."""
+def _unsettled_keys(members: DataFrame, banding: Banding, size: TileSize) -> DataFrame:
+    """The members of the buckets that span several groups and tiles, dealt into new tiles."""
     keys = _table_keys(members, banding, "component", "tile", "centrality")
     spread = (F.min("component") != F.max("component")) & (F.min("tile") != F.max("tile"))
     main = F.max_by("component", "centrality").alias("main")
@@ -217,14 +222,31 @@ def _unsettled_tasks(members: DataFrame, banding: Banding, size: TileSize) -> Da
     heads = members.select(F.col("doc_id").alias("leader"), F.col("component").alias("head"))
     marked = members.join(heads, "leader").withColumn("follows", F.expr("component = head"))
     tiled = _tiled(marked, ["head", "follows"], size)
-    keys = stage(_table_keys(tiled, banding, "doc_id", "component", "tile").join(buckets, "key"))
+    keys = _table_keys(tiled, banding, "doc_id", "n_shingles", "component", "tile")
+    return stage(keys.join(buckets, "key"))
+
+
+def _able_to_link(
+    keys: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The keys of the documents of which other groups hold at least the ``threshold`` share."""
+    unsettled = keys.select("doc_id", "component").distinct().join(sets, "doc_id")
+    shingles = members.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
+    counts = count_private_shingles(unsettled.dropDuplicates(["doc_id"]), shingles)
+    size = F.col("n_shingles")
+    enough = (size - F.zeroifnull("private")) * threshold.denominator >= size * threshold.numerator
+    return stage(keys.join(counts, "doc_id", "left").where(enough).drop("n_shingles", "private"))
+
+
+def _meetings(keys: DataFrame) -> DataFrame:
+    """Tasks in which any two documents meet that share a key but not a group."""
     stray = F.col("component") != F.col("main")
     present = keys.groupBy("key").agg(
         F.sort_array(F.collect_set("tile")).alias("tiles"),
         F.sort_array(F.collect_set(F.when(stray, F.col("tile")))).alias("stray_tiles"),
     )
     wanted = F.collect_set(F.when(stray, F.col("tiles")).otherwise(F.col("stray_tiles")))
-    documents = keys.join(present, "key").groupBy("doc_id", "component", "tile")
+    documents = lookup(keys, present, ["key"], "inner").groupBy("doc_id", "component", "tile")
     meetings = documents.agg(F.array_distinct(F.flatten(wanted)).alias("others")).select(
         "doc_id", "component", "tile", F.explode("others").alias("other")
     )

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from shopwire.llm import queries
+from shopwire.llm import minhash_dedup, queries
 from shopwire.llm.embedding_dedup import Passes, group_similar_vectors
 from shopwire.llm.minhash_dedup import Banding, TileSize, group_near_duplicates
 from shopwire.llm.plain_sql import NEAR_DUPLICATE_DOCUMENTS_SQL
+from shopwire.llm.private_shingles import count_private_shingles
 from tests.comparing import assert_same_rows, records
 from tests.llm.corpus import (
     as_docs,
@@ -96,6 +98,22 @@ def test_groups_far_larger_than_a_tile_lose_no_link(spark):
     assert_same_rows(found, plain_document_groups(documents, 85))
 
 
+def test_documents_that_share_only_a_passage_are_not_compared_across_tiles(spark):
+    passage = prose("passage", 100)
+    docs = as_docs(spark, [(n, f"{passage} {prose(n, 25)}") for n in range(200)])
+    with mock.patch.object(minhash_dedup, "_meetings", wraps=minhash_dedup._meetings) as meetings:
+        found = group_near_duplicates(docs, 0.85, tile_size=TileSize(16))
+    assert found.where("kept").count() == 200
+    assert meetings.call_args.args[0].isEmpty()
+
+
+def test_private_shingles_are_those_that_no_other_group_has(spark):
+    sets = [(1, 1, [10, 11, 12]), (2, 1, [11, 12, 13]), (-3, -3, [12, 14]), (4, 4, [12])]
+    rows = [(n, group, np.array(shingles, np.uint64).tobytes()) for n, group, shingles in sets]
+    frame = spark.createDataFrame(rows, "doc_id BIGINT, component BIGINT, shingles BINARY")
+    assert dict(count_private_shingles(frame, 9).collect()) == {1: 2, 2: 2, -3: 1}
+
+
 def test_tensored_keys_collide_as_often_as_predicted():
     banding, pairs = Banding(), 2000
     shingles = np.random.default_rng(1).integers(1 << 64, size=(pairs, 100), dtype=np.uint64)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,8 @@ from shopwire.operators.validation import (
 from shopwire.session import cached, run_together, staged
 from shopwire.sources.archive import Archive
 from shopwire.sources.event_tables import EventTable
+from shopwire.sources.files import Versions
+from shopwire.sources.loads import check_load_id
 from shopwire.sources.warehouse import Warehouse
 from shopwire.streaming.batches import batch_load_id, start_batches
 
@@ -107,10 +110,12 @@ def load_messages(
     """Ingest a bounded set of messages by the same rules as the stream, and return the counters.
 
     Rows already stored stay. Running the same ``load_id`` again adds nothing. The messages are
-    judged once, into shared storage, from where each sink reads only its part.
+    judged once, into shared storage, from where each sink reads only its part. Without a ``clock``
+    they are stamped with the start of the load's first attempt, so that all sinks agree.
     """
     warehouse.create_missing_tables()
     specs = warehouse.stored_specs()
+    clock = F.lit(_first_attempt_time(warehouse, load_id)) if clock is None else clock
     prepared = _prepare(messages, clock, specs, with_body=archive is not None)
     with staged(prepared, "route") as judged:
         return _store(judged, specs, warehouse, archive, load_id)
@@ -147,6 +152,13 @@ def summarize_sinks(warehouse: Warehouse, archive: Archive) -> DataFrame:
     )
 
 
+def _first_attempt_time(warehouse: Warehouse, load_id: str) -> datetime:
+    notes = Versions(warehouse.spark, f"{warehouse.root}/load_times/{check_load_id(load_id)}")
+    if notes.latest() is None:
+        notes.commit(notes.draft(), started=datetime.now(UTC).isoformat())
+    return datetime.fromisoformat(notes.note(notes.latest())["started"])
+
+
 def _prepare(
     messages: DataFrame, clock: Column | str | None, specs: Sequence[EventSpec], with_body: bool
 ) -> DataFrame:

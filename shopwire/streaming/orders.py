@@ -13,7 +13,6 @@ from shopwire.model import ACTIVITY, ORDERS
 from shopwire.operators.joins import lookup
 from shopwire.operators.messages import payload_text
 from shopwire.operators.orders import current_orders
-from shopwire.operators.reshape import stack
 from shopwire.operators.timeline import look_back
 from shopwire.operators.validation import accepted_events, judge_messages
 from shopwire.session import cached

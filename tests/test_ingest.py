@@ -131,6 +131,7 @@ def test_a_bounded_load_keeps_earlier_rows_and_can_be_repeated(spark, workspace)
     assert counters["invalid_messages"] == 2
     assert [rows.count() for rows in workspace.warehouse.read_tables().values()] == [2, 2, 2]
     assert workspace.warehouse.rejects.read().count() == 8
+    assert stored(workspace).select("ingestion_time").distinct().count() == 2
 
 
 def test_times_at_the_ends_of_the_calendar_do_not_fail_the_job(spark, workspace):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwire.operators.joins import lookup
-from shopwire.session import materialize
+from shopwire.session import materialize, staged
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -18,10 +20,13 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     """
     ends = (one_end, other_end)
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    # A checkpoint would keep its plan's size estimate, whose digits quadruple in every iteration
+    # until planning takes hours. A written table has its true size.
+    with ExitStack() as tables:
+        links = tables.enter_context(staged(links.where("node != root").distinct()))
+        while not _only_stars(links):
+            links = tables.enter_context(staged(_small_star(_large_star(links))))
+        return materialize(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

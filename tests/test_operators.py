@@ -149,8 +149,8 @@ def test_counting_up_spans_its_chunks_without_gaps(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    nodes = random.Random(3).sample(range(1000), 700)
-    chain, star, ring = nodes[:400], nodes[400:690], nodes[690:]
+    nodes = random.Random(3).sample(range(9000), 5300)
+    chain, star, ring = nodes[:5000], nodes[5000:5290], nodes[5290:]
     edges = [*zip(chain, chain[1:]), *((star[0], n) for n in star), *zip(ring, ring[1:] + ring)]
     found = connected_components(spark.createDataFrame(edges * 2, "a INT, b INT"), "a", "b")
     expected = [(n, min(part)) for part in (chain, star, ring) for n in part if n != min(part)]

@@ -52,7 +52,9 @@ class BlockedCorpus:
 
     def __init__(self, docs: DataFrame) -> None:
         self.spark = prepare(docs.sparkSession)
-        blocks = identified_texts(docs).mapInArrow(_pack, _SCHEMA)
+        # Sorted, a task that is run again forms the same blocks in whatever order its rows come.
+        texts = identified_texts(docs).sortWithinPartitions("doc_id", "text")
+        blocks = texts.mapInArrow(_pack, _SCHEMA)
         self._rows = stage_by(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
         self.n_bytes: int = self._rows.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
 
@@ -94,7 +96,7 @@ def spans_per_document(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray)
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(np.diff(Texts.of(batch["text"]).bounds), 2 * BATCH_BYTES):
-            docs = batch[part].sort_by("doc_id")
+            docs = batch[part]
             texts = Texts.of(docs["text"])
             row = {
                 "n_bytes": len(texts.data),

@@ -28,7 +28,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwire.llm import arrays
@@ -158,20 +158,17 @@ def _with_shared_halves(distinct: DataFrame) -> DataFrame:
     return found.where((F.array_min("slots") < middle) & (F.array_max("slots") >= middle))
 
 
+def _shared_halves(banding: Banding, collection: int) -> Column:
+    slots = F.filter("slots", lambda slot: F.floor(slot / banding.halves) == collection)
+    return F.transform(slots, lambda slot: F.col("halves")[slot])
+
+
 def _table_keys(candidates: DataFrame, banding: Banding, *columns: str) -> DataFrame:
-    """A row for each ``key`` that combines a shared half of each collection."""
-    halves = F.col("halves")
-    first = F.filter("slots", lambda slot: slot < banding.halves)
-    second = F.filter("slots", lambda slot: slot >= banding.halves)
-    sides = candidates.withColumns(
-        {
-            "first": F.transform(first, lambda slot: halves[slot]),
-            "second": F.transform(second, lambda slot: halves[slot]),
-        }
-    )
-    rows = sides.select(*columns, "second", F.explode("first").alias("one"))
-    pairs = rows.select(*columns, "one", F.explode("second").alias("other"))
-    return pairs.select(*columns, F.xxhash64("one", "other").alias("key"))
+    """A row for each ``key`` that combines a shared first ``half`` with a shared second one."""
+    sides = candidates.withColumn("seconds", _shared_halves(banding, 1))
+    rows = sides.select(*columns, "seconds", F.explode(_shared_halves(banding, 0)).alias("half"))
+    pairs = rows.select(*columns, "half", F.explode("seconds").alias("second"))
+    return pairs.select(*columns, "half", F.xxhash64("half", "second").alias("key"))
 
 
 def _connect(
@@ -191,7 +188,7 @@ def _connect(
     both = F.explode(F.array("doc_id", "leader")).alias("doc_id")
     tasks = members.select(F.col("tile").alias("task"), both).distinct()
     members = stage(merged(members, tasks.withColumn("component", F.col("doc_id"))))
-    unsettled = _able_to_link(_unsettled_keys(members, banding, size), members, sets, threshold)
+    unsettled = _able_to_link(_unsettled(members, banding, size), members, sets, threshold)
     return merged(members, _meetings(unsettled)).select("doc_id", "component")
 
 
@@ -211,42 +208,47 @@ def _tiled(members: DataFrame, group: list[str], size: TileSize) -> DataFrame:
     return lookup(members, counts, group, "inner").withColumn("tile", tile).drop("tiles")
 
 
-def _unsettled_keys(members: DataFrame, banding: Banding, size: TileSize) -> DataFrame:
-    """The members of the buckets that span several groups and tiles, dealt into new tiles."""
+def _unsettled(members: DataFrame, banding: Banding, size: TileSize) -> DataFrame:
+    """The members of the buckets that span several groups and tiles, dealt into new tiles.
+
+    From here on the buckets with one first ``half`` count as one, so a document has √L rows, not L.
+    """
     keys = _table_keys(members, banding, "component", "tile", "centrality")
     spread = (F.min("component") != F.max("component")) & (F.min("tile") != F.max("tile"))
-    main = F.max_by("component", "centrality").alias("main")
-    buckets = stage(keys.groupBy("key").agg(main, spread.alias("open")).where("open").drop("open"))
+    central = (F.max_by("component", "centrality").alias("main"), F.max("centrality").alias("top"))
+    buckets = keys.groupBy("half", "key").agg(*central, spread.alias("open")).where("open")
+    buckets = stage(buckets.groupBy("half").agg(F.max_by("main", "top").alias("main")))
 
     # Strays get tiles of their own, so that few of them draw a large group into few tasks.
     heads = members.select(F.col("doc_id").alias("leader"), F.col("component").alias("head"))
     marked = members.join(heads, "leader").withColumn("follows", F.expr("component = head"))
+    half = F.explode(_shared_halves(banding, 0)).alias("half")
     tiled = _tiled(marked, ["head", "follows"], size)
-    keys = _table_keys(tiled, banding, "doc_id", "n_shingles", "component", "tile")
-    return stage(keys.join(buckets, "key"))
+    rows = tiled.select("doc_id", "n_shingles", "component", "tile", half)
+    return stage(rows.join(buckets, "half"))
 
 
 def _able_to_link(
-    keys: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction
+    unsettled: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """The keys of the documents of which other groups hold at least the ``threshold`` share."""
-    unsettled = keys.select("doc_id", "component").distinct().join(sets, "doc_id")
+    """The rows of the documents of which other groups hold at least the ``threshold`` share."""
+    documents = unsettled.select("doc_id", "component").distinct().join(sets, "doc_id")
     shingles = members.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
-    counts = count_private_shingles(unsettled.dropDuplicates(["doc_id"]), shingles)
+    counts = count_private_shingles(documents.dropDuplicates(["doc_id"]), shingles)
     size = F.col("n_shingles")
     enough = (size - F.zeroifnull("private")) * threshold.denominator >= size * threshold.numerator
-    return stage(keys.join(counts, "doc_id", "left").where(enough).drop("n_shingles", "private"))
+    return stage(unsettled.join(counts, "doc_id", "left").where(enough))
 
 
-def _meetings(keys: DataFrame) -> DataFrame:
-    """Tasks in which any two documents meet that share a key but not a group."""
+def _meetings(unsettled: DataFrame) -> DataFrame:
+    """Tasks in which any two documents meet that share a bucket but not a group."""
     stray = F.col("component") != F.col("main")
-    present = keys.groupBy("key").agg(
+    present = unsettled.groupBy("half").agg(
         F.sort_array(F.collect_set("tile")).alias("tiles"),
         F.sort_array(F.collect_set(F.when(stray, F.col("tile")))).alias("stray_tiles"),
     )
     wanted = F.collect_set(F.when(stray, F.col("tiles")).otherwise(F.col("stray_tiles")))
-    documents = lookup(keys, present, ["key"], "inner").groupBy("doc_id", "component", "tile")
+    documents = lookup(unsettled, present, ["half"], "inner").groupBy("doc_id", "component", "tile")
     meetings = documents.agg(F.array_distinct(F.flatten(wanted)).alias("others")).select(
         "doc_id", "component", "tile", F.explode("others").alias("other")
     )

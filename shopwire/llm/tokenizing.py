@@ -13,16 +13,19 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shopwire.llm import arrays
-from shopwire.llm.texts import Texts
+from shopwire.llm.texts import Texts, byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_PIECES_KEPT = 1 << 19
+_PIECES_KEPT = 1 << 20
 _PIECES_PER_CALL = 2000
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 
-# A word of Latin or Cyrillic letters, perhaps after a space or line feed and before one stop.
-_PLAIN_WORD = r"\A[ \n]?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+[.,]?\z"
+# ASCII punctuation but for "<", with which special tokens start.
+_PUNCTUATION = r"[!-/:;=-@\[-`{-~]"
+# A word of Latin or Cyrillic letters, perhaps after a space or line feed and before punctuation.
+_PLAIN_WORD = rf"\A[ \n]?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+{_PUNCTUATION}*\z"
+_IS_PUNCTUATION = byte_class(_PUNCTUATION.encode())
 _WORDS_PER_CALL = 128
 # Two bytes that UTF-8 never has, and that therefore merge with nothing.
 _BARRIER, _END_OF_PIECE = b"\xfe", b"\xff"
@@ -76,20 +79,25 @@ class Encoder:
 
     def _encode_by_piece(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         self._forget_rare_pieces()
-        cuts, known = _piece_bounds(texts), len(self._pieces)
-        pieces = pa.concat_arrays([self._pieces, arrays.packed(texts.data, cuts)])
-        # Numbers follow first appearance, so the known pieces keep theirs.
-        numbered = pieces.dictionary_encode()
-        self._learn(numbered.dictionary)
-        numbers = numbered.indices.to_numpy()[known:].astype(np.intp)
-        self._uses += np.bincount(numbers, minlength=len(self._uses))
-        sizes = self._sizes[numbers]
-        ids = self._ids[arrays.ranges(arrays.bounds_of(self._sizes)[numbers], sizes)]
-        return ids, arrays.bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)]
-
-    def _learn(self, pieces: pa.Array) -> None:
-        """Encode the pieces after the known ones."""
-        new = pieces[len(self._pieces) :]
+        cuts = _piece_bounds(texts)
+        pieces = arrays.packed(texts.data, cuts).dictionary_encode()
+        numbers, which = self._look_up(pieces.dictionary), pieces.indices.to_numpy().astype(np.intp)
+        starts, sizes = arrays.bounds_of(self._sizes)[numbers][which], self._sizes[numbers][which]
+        bounds = arrays.bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)]
+        return self._ids[arrays.ranges(starts, sizes)], bounds
+
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """Each piece's number among the known ones, to which the new ones are added."""
+        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        known, numbers = np.flatnonzero(places >= 0), np.full(len(distinct), -1)
+        numbers[places[known]] = known
+        self._uses[known] += 1
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._pieces) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return numbers
+
+    def _learn(self, new: pa.Array) -> None:
         is_word = pc.match_substring_regex(new.view(pa.string()), _PLAIN_WORD)
         is_word = is_word.to_numpy(zero_copy_only=False)
         sizes = np.empty(len(new), np.int64)
@@ -98,7 +106,8 @@ class Encoder:
         ids, of_word = np.empty(sizes.sum(), np.int32), np.repeat(is_word, sizes)
         ids[of_word], ids[~of_word] = word_ids, other_ids
         self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
-        self._pieces, self._uses = pieces, np.pad(self._uses, (0, len(new)))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
@@ -111,11 +120,12 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Plain words split in a known way, so many at once go straight to the library's model."""
-        text = arrays.flatten(pc.binary_join_element_wise(words, b"", _END_OF_PIECE))[0].tobytes()
-        text = text.replace(b"\n", b"\n" + _BARRIER)
-        text = text.replace(b".", _BARRIER + b".").replace(b",", _BARRIER + b",")
-        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(_END_OF_PIECE)) + 1
-        spelled, cuts = _spelled(text), [0, *ends[::_WORDS_PER_CALL], len(text)]
+        joined = Texts.of(pc.binary_join_element_wise(words, b"", _END_OF_PIECE))
+        marks = joined.translate(_IS_PUNCTUATION)
+        splits = np.flatnonzero((joined.data[:-1] == ord("\n")) | (marks[1:] > marks[:-1])) + 1
+        text = np.insert(joined.data, splits, ord(_BARRIER))
+        ends = np.flatnonzero(text == ord(_END_OF_PIECE)) + 1
+        spelled, cuts = _spelled(text.tobytes()), [0, *ends[::_WORDS_PER_CALL], len(text)]
         found = self._model_alone.encode_batch_fast([spelled[a:b] for a, b in pairwise(cuts)])
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), np.int32)
         barrier, end = map(self._tokenizer.token_to_id, _spelled(_BARRIER + _END_OF_PIECE))

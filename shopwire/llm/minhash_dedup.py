@@ -108,7 +108,7 @@ def group_near_duplicates(
     signatures = texts.mapInArrow(partial(_sign, shingle_words, banding), _SIGNATURES)
     largest = F.max(F.struct("n_shingles", "digest", "halves")).alias("set")
     signatures = stage(signatures.groupBy("doc_id").agg(largest).select("doc_id", "set.*"))
-    distinct = _distinct_sets(signatures)
+    distinct = stage(_distinct_sets(signatures))
     candidates = stage(_with_shared_halves(distinct))
     sets = texts.join(candidates.select("doc_id", "digest", "halves"), "doc_id")
     sets = stage(sets.mapInArrow(partial(_shingle_sets, shingle_words), _SETS))
@@ -183,8 +183,8 @@ def _connect(
         joined = members.join(roots, "component", "left")
         return joined.withColumn("component", F.coalesce("root", "component")).drop("root")
 
-    led = candidates.join(_leaders(candidates, banding), "doc_id")
-    members = _tiled(stage(led.withColumn("component", F.col("doc_id"))), ["leader"], size)
+    led = stage(candidates.drop("digest").join(_leaders(candidates, banding), "doc_id"))
+    members = stage(_tiled(led, ["leader"], size).withColumn("component", F.col("doc_id")))
     both = F.explode(F.array("doc_id", "leader")).alias("doc_id")
     tasks = members.select(F.col("tile").alias("task"), both).distinct()
     members = stage(merged(members, tasks.withColumn("component", F.col("doc_id"))))
@@ -223,7 +223,7 @@ def _unsettled(members: DataFrame, banding: Banding, size: TileSize) -> DataFram
     heads = members.select(F.col("doc_id").alias("leader"), F.col("component").alias("head"))
     marked = members.join(heads, "leader").withColumn("follows", F.expr("component = head"))
     half = F.explode(_shared_halves(banding, 0)).alias("half")
-    tiled = _tiled(marked, ["head", "follows"], size)
+    tiled = _tiled(stage(marked), ["head", "follows"], size)
     rows = tiled.select("doc_id", "n_shingles", "component", "tile", half)
     return stage(rows.join(buckets, "half"))
 
@@ -232,7 +232,7 @@ def _able_to_link(
     unsettled: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """The rows of the documents of which other groups hold at least the ``threshold`` share."""
-    documents = unsettled.select("doc_id", "component").distinct().join(sets, "doc_id")
+    documents = unsettled.dropDuplicates(["doc_id"]).join(sets, "doc_id")
     shingles = members.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     counts = count_private_shingles(documents.dropDuplicates(["doc_id"]), shingles)
     size = F.col("n_shingles")

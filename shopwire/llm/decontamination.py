@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwire.llm.positional_index import PositionalIndex
-from shopwire.llm.runtime import stage
+from shopwire.llm.runtime import stage_measured
 from shopwire.session import scratch_folder
 
 
@@ -48,7 +48,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """The rows of ``docs`` that ``find_contamination`` finds clean, with all their columns."""
     quoting = find_contamination(docs, benchmark, window).where("contaminated").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
-    return rows.join(stage(quoting), "doc_id", "left_anti").select("row.*")
+    return rows.join(stage_measured(quoting), "doc_id", "left_anti").select("row.*")
 
 
 def _covered(sorted_spans: Column) -> Column:

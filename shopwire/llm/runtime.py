@@ -55,6 +55,19 @@ def stage_by(rows: DataFrame, key: str) -> DataFrame:
         return stage(rows.repartition(key).sortWithinPartitions(key))
 
 
+def stage_measured(rows: DataFrame) -> DataFrame:
+    """Keep narrow ``rows`` as a table in shared storage, to be joined with the texts.
+
+    Spark learns a checkpoint's size only after it has shuffled both sides of a join. A table's size
+    it knows beforehand, so one under the session's broadcast threshold leaves the texts in place.
+    A larger one is joined by a shuffle, with the same result.
+    """
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    # Uncompressed, the size of the files is a fair measure of what a broadcast would hold.
+    rows.write.parquet(path, compression="none")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def write_large_rows(rows: DataFrame, path: str) -> None:
     """Write rows of megabytes each as Parquet. An existing ``path`` is refused."""
     rows.write.options(**_LARGE_ROWS).parquet(path)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from shopwire.llm import arrays
 from shopwire.llm.private_shingles import count_private_shingles
-from shopwire.llm.runtime import prepare, stage
+from shopwire.llm.runtime import prepare, stage, stage_measured
 from shopwire.llm.texts import Texts, identified_texts
 from shopwire.operators.graph import connected_components
 from shopwire.operators.joins import lookup
@@ -110,7 +110,8 @@ def group_near_duplicates(
     signatures = stage(signatures.groupBy("doc_id").agg(largest).select("doc_id", "set.*"))
     distinct = stage(_distinct_sets(signatures))
     candidates = stage(_with_shared_halves(distinct))
-    sets = texts.join(candidates.select("doc_id", "digest", "halves"), "doc_id")
+    wanted = texts.join(stage_measured(candidates.select("doc_id")), "doc_id", "left_semi")
+    sets = wanted.join(candidates.select("doc_id", "digest", "halves"), "doc_id")
     sets = stage(sets.mapInArrow(partial(_shingle_sets, shingle_words), _SETS))
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     groups = _connect(candidates, sets, banding, ratio, tile_size)
@@ -128,13 +129,22 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row of ``docs`` for each group, with all its columns: that of the least ``doc_id``.
 
-    Of rows that repeat this id, the one with the longest text stays.
+    Of rows that repeat this id, the one with the longest text stays, and of equally long texts the
+    first by code point. Rows without an id go.
     """
-    kept = group_near_duplicates(docs, threshold).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    preferred = Window.partitionBy("doc_id").orderBy(F.octet_length("row.text").desc())
-    single = rows.withColumn("place", F.row_number().over(preferred)).where("place = 1")
-    return single.join(stage(kept), "doc_id", "left_semi").select("row.*")
+    copies = group_near_duplicates(docs, threshold).where("NOT kept").select("doc_id")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
+    kept = rows.join(stage_measured(copies), "doc_id", "left_anti")
+    repeated = stage_measured(rows.groupBy("doc_id").count().where("count > 1").drop("count"))
+    return (kept if repeated.isEmpty() else _one_per_id(kept, repeated)).select("row.*")
+
+
+def _one_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Only the rows of the ``repeated`` ids are brought together and ranked."""
+    preferred = Window.partitionBy("doc_id").orderBy(F.octet_length("row.text").desc(), "row.text")
+    rivals = rows.join(repeated, "doc_id", "left_semi")
+    winners = rivals.withColumn("place", F.row_number().over(preferred)).where("place = 1")
+    return rows.join(repeated, "doc_id", "left_anti").union(winners.drop("place"))
 
 
 def _distinct_sets(signatures: DataFrame) -> DataFrame:

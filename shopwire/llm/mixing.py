@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwire.llm.runtime import stage
+from shopwire.llm.runtime import stage, stage_measured
 from shopwire.llm.scans import prefix_scan
 from shopwire.operators.joins import lookup
 from shopwire.session import configure, shuffle_tasks
@@ -116,9 +116,9 @@ def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     that repeat a ``doc_id`` all get their average number of copies.
     """
     times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")
-    counted = stage(mix.documents.groupBy(F.col("doc_id").alias("id")).agg(times))
+    counted = mix.documents.groupBy(F.col("doc_id").alias("id")).agg(times)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    taken = rows.join(counted.where("times > 0"), F.expr("doc_id <=> id"))
+    taken = rows.join(stage_measured(counted.where("times > 0")), F.expr("doc_id <=> id"))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 

@@ -159,8 +159,12 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
     def tile(name: str) -> Column:
         return F.expr(f"{name} DIV {tile_size}")
 
-    history = {"ranks": F.col("places.rank"), "highs": F.col("places.high")}
-    rows = placed.withColumns(history).select("*", F.inline("places"))
+    def so_far(name: str) -> Column:
+        return F.slice(F.col("places")[name], 1, F.col("pass").cast("int") + 1)
+
+    # To tell whether a pair is new, a tile needs the places of the earlier passes only.
+    history = {"ranks": so_far("rank"), "highs": so_far("high")}
+    rows = placed.select("*", F.inline("places")).withColumns(history)
     rows = rows.withColumn("other", F.explode(F.sequence(tile("low"), tile("high"))))
     low_tile = F.least(tile("rank"), "other").alias("low_tile")
     high_tile = F.greatest(tile("rank"), "other").alias("high_tile")

@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import DataType
 from shopwire.functions.times import utc
 from shopwire.maintenance.compaction import compact_event_files, compact_table
 from shopwire.maintenance.daily_revenue import DailyRevenue
+from shopwire.maintenance.erasure import erase_users
 from shopwire.maintenance.load_cycle import run_load_cycle
 from shopwire.maintenance.recovery import (
     backfill_column,
@@ -25,11 +27,12 @@ from shopwire.maintenance.recovery import (
 from shopwire.maintenance.redrive import redrive_outcomes, redrive_rejects
 from shopwire.maintenance.retention import expire_days
 from shopwire.maintenance.time_travel import query_snapshots
-from shopwire.model import INVENTORY, ORDERS, SPECS, column
+from shopwire.model import ACTIVITY, INVENTORY, ORDERS, SPECS, column
 from shopwire.plans.catalog import PLANS
 from shopwire.session import build_session
 from shopwire.sources.archive import Archive, read_event_files, scan_event_files
 from shopwire.sources.datasets import CATALOG
+from shopwire.sources.files import exists
 from shopwire.sources.loads import range_load_id
 from shopwire.sources.messages import (
     BROKER_CLOCK,
@@ -66,6 +69,7 @@ _PARAMETER_READERS = {
     int: int,
     float: float,
     bool: json.loads,
+    tuple: lambda text: tuple(text.split(",")),
 }
 
 
@@ -186,6 +190,25 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill_column(table.read(), _archive(spark, args).scan([args.event_type]), table, field)
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take users out of the tables and a copy of the archive, and print the folders to destroy."""
+    warehouse, archive = _warehouse(spark, args), _archive(spark, args)
+    is_inside = args.new_archive.startswith(f"{archive.root.rstrip('/')}/")
+    if is_inside or exists(spark, args.new_archive):
+        raise SystemExit("--new-archive must be a new folder outside --archive")
+
+    def copy_archive(files: DataFrame, _: set[str | None]) -> None:
+        copy = replace(archive, root=args.new_archive)
+        compact_event_files(scan_event_files(files), copy, warehouse.set_aside)
+
+    user_ids = spark.read.text(args.users).where("value != ''")
+    _deliver(erase_users(user_ids, warehouse, archive.scan(), copy_archive), args)
+    for spec in (ORDERS, ACTIVITY):
+        for folder in warehouse.table(spec).superseded_folders():
+            print(folder)
+    print(archive.root)
+
+
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the table folders that are no longer read and may be expired."""
     warehouse = _warehouse(spark, args)
@@ -262,6 +285,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command(expire, tables, archive, result)
     options.add_argument("event_type", choices=_SPECS)
     options.add_argument("--keep-from", type=date.fromisoformat, required=True, help="first day")
+    options = command(erase, tables, archive, result)
+    options.add_argument("--users", required=True, help="text files with one user id a line")
+    options.add_argument("--new-archive", required=True, help="root of the archive from now on")
 
     options = command(sql, tables, result)
     options.add_argument("query", help="with the tables' plain names, such as order_events")

@@ -1,4 +1,4 @@
-"""Jobs that look after stored data: time travel, recovery, compaction, cleaning and refreshing.
+"""Jobs that look after stored data: time travel, recovery, compaction, erasure and refreshing.
 
 Each can be run again after an interruption, and none deletes the files that it supersedes.
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -11,18 +13,23 @@ from pyspark.sql import functions as F
 from shopwire.functions.times import WEEK, hour_start, utc
 from shopwire.maintenance import recovery
 from shopwire.maintenance.compaction import compact_event_files
+from shopwire.maintenance.erasure import ARCHIVE_STORE, erase_users
 from shopwire.maintenance.retention import expire_days
 from shopwire.model import ACTIVITY, INVENTORY, ORDERS, SPECS, STRING, EventSpec, column
 from shopwire.operators.orders import item_count, order_overview
 from shopwire.operators.reshape import fill_with_zeros, per_table, stack
+from shopwire.plans.activity import GUEST_ACCOUNT
 from shopwire.plans.workspace import PERIOD_END, Workspace
 from shopwire.session import materialize, run_together
 from shopwire.sources.archive import Archive, scan_event_files
 from shopwire.sources.datasets import read_all_events, read_archive_export, read_events, read_orders
+from shopwire.sources.exports import date_of_file
 from shopwire.sources.warehouse import Warehouse
 
 ARCHIVE_START = utc("2025-02-20")
 
+_log = logging.getLogger(__name__)
+
 
 def scan_archive(
     spark: SparkSession,
@@ -165,6 +172,37 @@ def expire_days_to_archive(
     return fill_with_zeros(stack([before, archived, counted("rows_after")]), before.select(day))
 
 
+def erase_user_data(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    user_ids: Sequence[str] | None = (GUEST_ACCOUNT,),
+) -> DataFrame:
+    """Store orders, activity and archive, take some users out, and count each day's records.
+
+    The folders that this supersedes still hold the users. They are logged, for you to destroy.
+    """
+    place = Workspace(spark, output_dir)
+    warehouse, export = place.warehouse, place.export
+    history = {spec: read_events(spark, data_dir, spec) for spec in (ORDERS, ACTIVITY)}
+    files = read_archive_export(spark, data_dir)
+    run_together(spark, [partial(warehouse.seed_tables, history), partial(export.seed, files)])
+    listed = spark.createDataFrame([(user_id,) for user_id in user_ids or ()], "id STRING")
+    changes = erase_users(listed, warehouse, export.read(), export.replace_days)
+
+    tables = [warehouse.table(spec) for spec in history]
+    if folders := [folder for store in (*tables, export) for folder in store.superseded_folders()]:
+        _log.warning("Erased values remain in %d folders under %s", len(folders), place.folder)
+        _log.info("Destroy these to finish the erasure:\n%s", "\n".join(folders))
+    day = F.to_date("ingestion_time").alias("ingestion_date")
+    days = {table.spec.table: table.read().select(day) for table in tables}
+    days[ARCHIVE_STORE] = export.read().select(date_of_file())
+    stored = stack(rows.withColumn("store", F.lit(store)) for store, rows in days.items())
+    remaining = stored.groupBy("store", "ingestion_date").agg(F.count("*").alias("remaining"))
+    return fill_with_zeros(stack([changes, remaining]), changes.select("store", "ingestion_date"))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_event_files(read_archive_export(spark, data_dir))
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from shopwire.functions.times import DAY, utc
 from shopwire.session import scratch_folder
 from shopwire.sources.archive import Archive
+from shopwire.sources.exports import ArchiveExport
 from shopwire.sources.warehouse import Warehouse
 
 PERIOD_START = utc("2025-01-13")
@@ -19,7 +20,7 @@ THREE_DAYS_AGO = PERIOD_END - 3 * DAY
 
 
 class Workspace:
-    """A warehouse, an archive and a stream checkpoint under one folder.
+    """A warehouse, an archive in either layout and a stream checkpoint under one folder.
 
     The table namespace follows from the folder, so a later run there finds the same tables.
     """
@@ -29,4 +30,5 @@ class Workspace:
         namespace = f"shopwire_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
         self.warehouse = Warehouse(spark, namespace, f"{self.folder}/tables")
         self.archive = Archive(spark, f"{self.folder}/archive")
+        self.export = ArchiveExport(spark, f"{self.folder}/event_archive")
         self.checkpoint = f"{self.folder}/checkpoint"

@@ -55,6 +55,21 @@ def test_an_operators_day_from_ingestion_to_replay(spark, shopwire, tmp_path, ca
     assert shopwire(f"fold order_status --folder {tmp_path}/status") == ""
 
 
+def test_no_replay_brings_an_erased_customer_back(spark, shopwire, tmp_path):
+    sent = [payload(ORDERS, order_id=name, customer_id=name) for name in ("leaves", "stays")]
+    publish(tmp_path / "in", [message(number, value) for number, value in enumerate(sent)])
+    (tmp_path / "users").write_text("leaves\n\n")
+    shopwire(f"ingest SOURCE TABLES ARCHIVE --checkpoint {tmp_path}/c --clock broker")
+
+    erase = f"erase TABLES ARCHIVE --users {tmp_path}/users --new-archive {tmp_path}"
+    with pytest.raises(SystemExit, match="outside"):
+        shopwire(f"{erase}/archive/new")
+    assert shopwire(f"{erase}/new").splitlines()[-1] == f"{tmp_path}/archive"
+    shopwire(f"replay TABLES --archive {tmp_path}/new")
+    orders = spark.table(f"{tmp_path.name}.order_events").select("order_id", "customer_id")
+    assert dict(orders.collect()) == {"leaves": None, "stays": "stays"}
+
+
 def test_a_nightly_cycle_and_then_an_expiry(shopwire, tmp_path):
     sent = payload(ORDERS, order_id="a", order_date="2025-01-01", total_amount=2)
     publish(tmp_path / "in", [message(1, sent)])

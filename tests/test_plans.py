@@ -23,6 +23,7 @@ SENSITIVE_TO_EMPTY_TABLES = [
     "nightly_load_cycle",
     "restore_orders_from_archive",
     "expire_days_to_archive",
+    "erase_user_data",
     "profile_event_tables",
     "check_relationships",
     "ingestion_volume_alerts",

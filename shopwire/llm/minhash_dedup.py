@@ -250,17 +250,27 @@ def _able_to_link(
     return stage(unsettled.join(counts, "doc_id", "left").where(enough))
 
 
-def _meetings(unsettled: DataFrame) -> DataFrame:
-    """Tasks in which any two documents meet that share a bucket but not a group."""
-    stray = F.col("component") != F.col("main")
-    present = unsettled.groupBy("half").agg(
-        F.sort_array(F.collect_set("tile")).alias("tiles"),
-        F.sort_array(F.collect_set(F.when(stray, F.col("tile")))).alias("stray_tiles"),
+def _meetings(unsettled: DataFrame, tiles_per_list: int = 4096) -> DataFrame:
+    """Tasks in which any two documents meet that share a bucket but not a group.
+
+    A stray visits every tile of its buckets, and any other document just those that hold strays.
+    The tiles reach it in lists of bounded length, so no row grows with a bucket.
+    """
+    members = unsettled.withColumn("stray", F.col("component") != F.col("main"))
+    lists = 1 + unsettled.select("tile").distinct().count() // tiles_per_list
+    visitors = F.when(F.bool_or("stray"), F.lit([True, False])).otherwise(F.lit([True]))
+    hosts = (
+        members.groupBy("half", "tile")
+        .agg(visitors.alias("visitors"))
+        .withColumn("stray", F.explode("visitors"))
+        .groupBy("half", "stray", F.pmod("tile", F.lit(lists)).alias("list"))
+        .agg(F.sort_array(F.collect_list("tile")).alias("tiles"))
     )
-    wanted = F.collect_set(F.when(stray, F.col("tiles")).otherwise(F.col("stray_tiles")))
-    documents = lookup(unsettled, present, ["half"], "inner").groupBy("doc_id", "component", "tile")
-    meetings = documents.agg(F.array_distinct(F.flatten(wanted)).alias("others")).select(
-        "doc_id", "component", "tile", F.explode("others").alias("other")
+    meetings = (
+        lookup(members, hosts, ["half", "stray"], "inner")
+        .groupBy("doc_id", "component", "tile", "list")
+        .agg(F.array_distinct(F.flatten(F.collect_set("tiles"))).alias("others"))
+        .withColumn("other", F.explode("others"))
     )
     task = F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other"))
     return meetings.select(task.alias("task"), "doc_id", "component")

@@ -13,17 +13,19 @@ _DRAWS = 1 << 53
 def balanced_sample(examples: DataFrame, label: str, limit: int, seed: int) -> pa.Table:
     """At most ``limit`` distinct rows, about equally many for each label that has enough.
 
-    Rows are drawn by a hash of their content, so their order and partitioning play no role. Labels
-    must not be null, and more than a thousand different ones are refused.
+    Rows are drawn by a hash of their content, so their order, partitioning and copies play no role.
+    Labels must not be null, and more than a thousand different ones are refused.
     """
-    counts = examples.groupBy(label).count().limit(_MAX_LABELS + 1).collect()
+    content = F.xxhash64(F.lit(seed), *examples.columns)
+    distinct_rows = examples.groupBy(label).agg(F.approx_count_distinct(content))
+    counts = distinct_rows.limit(_MAX_LABELS + 1).collect()
     if len(counts) > _MAX_LABELS:
         raise ValueError(f"{label} has more than {_MAX_LABELS} different values")
     if not counts:
         return examples.limit(0).toArrow()
     rows_of = F.create_map(*[F.lit(value) for row in counts for value in row])
-    draw = F.pmod(F.xxhash64(F.lit(seed), *examples.columns), _DRAWS) / _DRAWS
-    # This estimates a row's place in a random order of its label's rows.
+    draw = F.pmod(content, _DRAWS) / _DRAWS
+    # This estimates a row's place in a random order of its label's distinct rows.
     place = draw * rows_of[F.col(label)]
     drawn = examples.where(place < limit / len(counts)).distinct()
     return drawn.orderBy(place, *examples.columns).limit(limit).toArrow()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +20,7 @@ from shopwire.operators.reshape import stack
 from shopwire.operators.validation import accepted_rows, conform
 from shopwire.session import materialize, staged
 from shopwire.sources.archive import Archive
-from shopwire.sources.event_tables import EventTable, day_name
+from shopwire.sources.event_tables import EventTable, day_name, day_name_of
 from shopwire.sources.loads import content_load_id, no_rows
 
 _COUNTS = "event_date DATE, already_archived BIGINT, newly_archived BIGINT"
@@ -35,10 +37,11 @@ def expire_days(table: EventTable, archive: Archive, keep_from: date) -> DataFra
     table.create_if_needed()
     spec, counts = table.stored_spec(), [no_rows(table.spark, _COUNTS)]
 
-    def archive_and_drop(rows: DataFrame, _: tuple[str, ...]) -> DataFrame:
+    def archive_and_drop(rows: DataFrame, days: tuple[str, ...]) -> DataFrame:
         with staged(_with_round_trip(rows, spec), "returns") as tried:
             expiring = _as_replayed(tried.where("returns"), spec)
-            counts.append(_archive_missing(expiring, spec, archive))
+            with _paired_with_archive(expiring, days, spec, archive) as copies:
+                counts.append(_archive_missing(copies, spec, archive))
             return materialize(tried.where("NOT returns").drop("returns"))
 
     old = table.read().where(F.col("event_date") < keep_from)
@@ -53,8 +56,8 @@ def _as_replayed(rows: DataFrame, spec: EventSpec, *also: str) -> DataFrame:
     return filled.select(*spec.schema.names, *also)
 
 
-def _with_body(rows: DataFrame, spec: EventSpec, name: str) -> DataFrame:
-    return rows.withColumn(name, F.to_json(F.struct(*spec.schema.names), _AS_MESSAGE))
+def _body(spec: EventSpec) -> Column:
+    return F.to_json(F.struct(*spec.schema.names), _AS_MESSAGE)
 
 
 def _with_round_trip(rows: DataFrame, spec: EventSpec) -> DataFrame:
@@ -62,22 +65,39 @@ def _with_round_trip(rows: DataFrame, spec: EventSpec) -> DataFrame:
     events = _as_replayed(rows.withColumn("stored", F.struct("*")), spec, "stored")
     # Judging adds columns of its own, so the fields to compare are set aside first.
     sent = events.withColumn("sent", F.struct(*spec.message_schema.names))
-    judged = conform(screen_messages(_with_body(sent, spec, "value"), [spec]), [spec])
+    judged = conform(screen_messages(sent.withColumn("value", _body(spec)), [spec]), [spec])
     same = F.isnull("reason") & F.equal_null(spec.event_type, "sent")
     return judged.select("stored.*", same.alias("returns"))
 
 
-def _archive_missing(expiring: DataFrame, spec: EventSpec, archive: Archive) -> DataFrame:
+@contextmanager
+def _paired_with_archive(
+    expiring: DataFrame, days: tuple[str, ...], spec: EventSpec, archive: Archive
+) -> Iterator[DataFrame]:
+    """The expiring rows, each standing for ``in_left`` copies, with the archive's ``in_right``.
+
+    Equal rows have equal stamps. So the rows ingested on a day from which the archive has no event
+    of these ``days`` have no partner, and are passed on one by one without a shuffle.
+    """
     files = archive.scan([spec.event_type], *_stamp_range(expiring))
-    copies = count_copies(expiring, accepted_rows(judge_files(files, [spec]), spec))
-    missing = F.greatest(F.col("in_left") - F.col("in_right"), F.lit(0))
-    with staged(copies.where("in_left > 0").withColumn("missing", missing)) as paired:
-        lacking = paired.where("missing > 0")
-        lines = count_up_to(_with_body(lacking, spec, "body"), "missing", "copy")
-        archive.append(lines, content_load_id(f"expired-{spec.event_type}", lacking))
-        days = partition_by_event_date(paired, spec).groupBy("event_date")
-        already = F.sum(F.col("in_left") - F.col("missing")).alias("already_archived")
-        return materialize(days.agg(already, F.sum("missing").alias("newly_archived")))
+    replayed = accepted_rows(judge_files(files, [spec]), spec)
+    with staged(replayed.where(day_name_of(spec.time_column).isin(*days))) as archived:
+        covered = [day_name(day) for day in distinct_days(archived, "ingestion_time")]
+        may_pair = day_name_of("ingestion_time").isin(covered)
+        alone = expiring.where(~may_pair).withColumns({"in_left": F.lit(1), "in_right": F.lit(0)})
+        copies = count_copies(expiring.where(may_pair), archived)
+        with staged(copies.where("in_left > 0")) as paired:
+            yield stack([paired, alone])
+
+
+def _archive_missing(copies: DataFrame, spec: EventSpec, archive: Archive) -> DataFrame:
+    copies = copies.withColumn("missing", F.expr("greatest(in_left - in_right, 0)"))
+    load_id = content_load_id(f"expired-{spec.event_type}", copies.where("missing > 0"))
+    repeated = count_up_to(copies.where("missing > 1"), "missing", "copy")
+    archive.append(stack([copies.where("missing = 1"), repeated]), load_id, _body(spec))
+    days = partition_by_event_date(copies, spec).groupBy("event_date")
+    already = F.sum(F.col("in_left") - F.col("missing")).alias("already_archived")
+    return materialize(days.agg(already, F.sum("missing").alias("newly_archived")))
 
 
 def _stamp_range(rows: DataFrame) -> tuple[datetime, datetime]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -155,11 +156,14 @@ def expire_days_to_archive(
     output_dir: str | None = None,
     keep_from: date = (PERIOD_END - WEEK).date(),
 ) -> DataFrame:
-    """Store tables and archive, move the old days into the archive, and count each day's rows."""
+    """Store tables and archive, move the old days into the archive, and count each day's rows.
+
+    The archive is compressed, since plain JSON takes over ten times the room of the days it frees.
+    """
     place = Workspace(spark, output_dir)
-    warehouse = place.warehouse
+    warehouse, archive = place.warehouse, replace(place.archive, compression="gzip")
     warehouse.seed_tables(read_all_events(spark, data_dir))
-    compact_event_files(_files(spark, data_dir), place.archive, warehouse.set_aside)
+    compact_event_files(_files(spark, data_dir), archive, warehouse.set_aside)
     day = ["table_name", "event_date"]
 
     def counted(name: str) -> DataFrame:
@@ -167,7 +171,7 @@ def expire_days_to_archive(
         return days.groupBy(day).agg(F.count("*").alias(name))
 
     before = materialize(counted("rows_before"))
-    jobs = [partial(expire_days, warehouse.table(spec), place.archive, keep_from) for spec in SPECS]
+    jobs = [partial(expire_days, warehouse.table(spec), archive, keep_from) for spec in SPECS]
     archived = per_table(dict(zip(SPECS, run_together(spark, jobs))), lambda counts, _: counts)
     return fill_with_zeros(stack([before, archived, counted("rows_after")]), before.select(day))
 

@@ -4,6 +4,9 @@ Each message is parsed once. An accepted one goes to its type's table and any ot
 log. Every routed one is archived too, even if it doesn't fit its table. Nothing is deduplicated or
 dropped for being late, and no payload can fail the job.
 
+A batch holds at least one whole source file, so it can be of any size. It is judged into shared
+storage, from where each sink reads just its own columns, in splits of bounded size.
+
 Every sink files a batch under the same load id, and takes a load only once. So after a crash
 between two sinks, a restart leaves each record stored exactly once.
 """
@@ -23,13 +26,12 @@ from shopwire.model import EVENT_TYPES, EventSpec
 from shopwire.operators.messages import PARSE_ERRORS, archive_body, is_routed, serialize_events
 from shopwire.operators.reshape import stack
 from shopwire.operators.validation import (
-    UNROUTED,
     accepted_events,
     accepted_rows,
     judge_messages,
     rejected_rows,
 )
-from shopwire.session import cached, run_together, staged
+from shopwire.session import run_together, staged
 from shopwire.sources.archive import Archive
 from shopwire.sources.event_tables import EventTable
 from shopwire.sources.files import Versions
@@ -61,8 +63,8 @@ def start_ingest(
     prepared = _prepare(messages, clock, specs, with_body=True).observe(METRICS_NAME, *_counters())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            _store(batch, specs, warehouse, archive, batch_load_id(batch, batch_id))
+        with staged(batch) as judged:
+            _store(judged, specs, warehouse, archive, batch_load_id(batch, batch_id))
 
     return start_batches(prepared, write_batch, checkpoint, interval)
 
@@ -78,8 +80,8 @@ def start_table_ingest(
     table.create_if_needed()
 
     def write_batch(events: DataFrame, batch_id: int) -> None:
-        with cached(events):
-            table.append(events, batch_load_id(events, batch_id))
+        with staged(events) as accepted:
+            table.append(accepted, batch_load_id(events, batch_id))
 
     events = accepted_events(messages, table.stored_spec(), clock)
     return start_batches(events, write_batch, checkpoint, interval)
@@ -117,7 +119,7 @@ def load_messages(
     specs = warehouse.stored_specs()
     clock = F.lit(_first_attempt_time(warehouse, load_id)) if clock is None else clock
     prepared = _prepare(messages, clock, specs, with_body=archive is not None)
-    with staged(prepared, "route") as judged:
+    with staged(prepared) as judged:
         return _store(judged, specs, warehouse, archive, load_id)
 
 
@@ -171,7 +173,6 @@ def _prepare(
         "reason",
         F.when(F.isnotnull("reason"), F.col("value")).alias("value"),
         body.alias("body"),
-        F.when(is_routed(), F.col("event_type")).otherwise(UNROUTED).alias("route"),
         *EVENT_TYPES,
     )
 
@@ -191,13 +192,10 @@ def _store(
     archive: Archive | None,
     load_id: str,
 ) -> dict[str, int]:
-    """Write a prepared batch to all sinks side by side, and return its counters."""
-    # Counting fills a cache first, or sinks that start together would each parse the batch.
+    """Write a staged batch to all sinks side by side, and return its counters."""
     counters = batch.agg(*_counters()).first().asDict()
     loads = [(archive, batch.where(F.isnotnull("body")))] if archive is not None else []
-    for spec in specs:
-        routed = batch.where(F.col("route") == spec.event_type)
-        loads.append((warehouse.table(spec), accepted_rows(routed, spec)))
+    loads += [(warehouse.table(spec), accepted_rows(batch, spec)) for spec in specs]
     loads.append((warehouse.rejects, rejected_rows(batch)))
     run_together(batch.sparkSession, [partial(sink.append, rows, load_id) for sink, rows in loads])
     _log.info("Stored load %s: %s", load_id, counters)

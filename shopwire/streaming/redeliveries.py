@@ -14,7 +14,7 @@ from shopwire.analytics.stock import PLACE
 from shopwire.functions.aggregates import total
 from shopwire.model import EVENT_TYPES, INVENTORY, SPECS
 from shopwire.operators.validation import accepted_events, judge_messages
-from shopwire.session import cached
+from shopwire.session import cached, staged
 from shopwire.sources.loads import HourlyLog
 from shopwire.sources.messages import BROKER_CLOCK
 from shopwire.sources.state_tables import StateTable
@@ -24,7 +24,7 @@ _SUM = "DECIMAL(38, 0)"
 
 
 def first_deliveries(batch: DataFrame, log: HourlyLog, load_id: str) -> DataFrame:
-    """One row for each ``message_id`` of a cached batch that no other load of the log holds.
+    """One row for each ``message_id`` of a cached or staged batch that no other logged load holds.
 
     The log is first cut down to the batch's ids, so for a small batch it is scanned, not shuffled.
     """
@@ -48,8 +48,8 @@ class UniqueEvents(LiveView):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         load_id = f"batch-{batch_id}"
-        with cached(batch):
-            self.log.append(first_deliveries(batch, self.log, load_id), load_id)
+        with staged(batch) as events:
+            self.log.append(first_deliveries(events, self.log, load_id), load_id)
 
     def read(self) -> DataFrame:
         """An index of the events; ``log`` has them in full."""

@@ -12,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from shopwire.maintenance.compaction import compact_table
 from shopwire.model import ACTIVITY, INVENTORY, ORDERS
+from shopwire.plans.catalog import PLANS
 from shopwire.plans.plain_sql import plain_sql
 from shopwire.sources.archive import Archive
 from shopwire.sources.event_tables import EventTable
 from shopwire.sources.loads import RecordLog
 from shopwire.sources.messages import BROKER_CLOCK, KAFKA_FIELDS, MessageFields, read_message_stream
 from shopwire.streaming.ingest import METRICS_NAME, load_messages, start_ingest, stored_records
-from tests.builders import STAMP, message, messages, payload, publish, read_rows
+from tests.builders import STAMP, message, messages, payload, publish, read_rows, write_data_folder
 from tests.comparing import assert_matches_sql, records
 from tests.faults import data_files, failing
 
@@ -174,3 +175,12 @@ def test_any_installed_source_is_read_through_a_mapping_of_its_fields(spark, wor
     orders = workspace.warehouse.table(ORDERS).read().collect()
     assert sorted(row.order_id for row in orders) == ["1", "2"]
     assert workspace.warehouse.rejects.read().select("message_id", "value").collect() == [(0, b"")]
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_event_stream", "ingest_order_events", "stream_drop_redeliveries"]
+)
+def test_a_batch_of_whole_events_is_never_held_by_the_executors(spark, tmp_path, name):
+    data = write_data_folder(tmp_path, raw_messages=[message(*sent) for sent in enumerate(MIXED)])
+    with failing(type(spark.range(0)), "persist"):
+        assert_matches_sql(PLANS[name](spark, data), plain_sql(name), data)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from shopwire.model import MOVEMENT_REASONS, ORDER_PROGRESS, QUANTITY_RANGE, STR
 from shopwire.operators.bags import count_copies
 from shopwire.operators.joins import lookup
 from shopwire.operators.orders import current_orders, item_count, status_rank
-from shopwire.operators.reshape import per_table, stack
+from shopwire.operators.reshape import fill_with_zeros, per_table, stack
+from shopwire.session import materialize, small_tasks
 
 # Half a cent: totals that differ by less agree.
 AMOUNT_TOLERANCE = 0.005
@@ -28,6 +31,9 @@ LABEL_FIELDS = {
     "user_activity": ("activity_type", "metadata.platform"),
 }
 
+# Even if they all differ, this many short values take only a few hundred megabytes to count.
+_VALUES_PER_TASK = 4_000_000
+
 
 def check_value_domains(inventory: DataFrame) -> DataFrame:
     """Flag the movements with a quantity or reason outside its domain. Null breaks no domain."""
@@ -39,15 +45,29 @@ def check_value_domains(inventory: DataFrame) -> DataFrame:
 
 
 def profile_tables(tables: Mapping[EventSpec, DataFrame]) -> DataFrame:
-    """Count the values, nulls, empty strings and exact distinct values of every plain field."""
-
-    def profile(events: DataFrame, spec: EventSpec) -> DataFrame:
-        return stack(
-            _profile(events.select(F.explode(name).alias(name)) if name else events, fields)
-            for name, fields in _plain_fields(spec).items()
-        )
+    """Count the values, nulls, empty strings and exact distinct values of every plain field.
 
-    return per_table(tables, profile)
+    A task keeps the distinct values that it meets in memory. So each reads just one field of a
+    small split, and larger tables get more tasks rather than larger ones.
+    """
+    labels, columns, value_count = [], [], 0
+    for spec, events in tables.items():
+        for list_name, fields in _plain_fields(spec).items():
+            rows = events.select(F.explode(list_name).alias(list_name)) if list_name else events
+            value_count += rows.count() * len(fields)
+            for name, data_type in fields.items():
+                value = F.col(name).alias(data_type.simpleString())
+                columns.append(rows.select(F.lit(len(labels)).alias("id"), value))
+                table = F.lit(spec.table).alias("table_name")
+                labels.append(F.struct(table, F.lit(name).alias("field")))
+
+    values = stack(columns)
+    spark = values.sparkSession
+    ids = spark.range(len(labels)).toDF("id")
+    with small_tasks(spark, value_count // _VALUES_PER_TASK):
+        profiles = materialize(fill_with_zeros(_count_values(values), ids))
+    labelled = profiles.withColumn("label", F.array(*labels)[F.col("id").cast("int")])
+    return labelled.select("label.*", *profiles.drop("id").columns)
 
 
 def check_relationships(orders: DataFrame, inventory: DataFrame, activity: DataFrame) -> DataFrame:
@@ -150,21 +170,18 @@ def _plain_fields(spec: EventSpec) -> dict[str | None, dict[str, DataType]]:
     return fields
 
 
-def _profile(rows: DataFrame, fields: dict[str, DataType]) -> DataFrame:
-    """A row of counts per field. All come from one scan, which shuffles only distinct values."""
-
-    def counts(name: str, data_type: DataType) -> Column:
-        empty = F.count_if(F.col(name) == "") if data_type == STRING else F.lit(0).cast("bigint")
-        return F.struct(
-            F.lit(name).alias("field"),
-            F.count("*").alias("value_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            empty.alias("empty_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-
-    profiles = F.array(*map(counts, fields, fields.values()))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+def _count_values(values: DataFrame) -> DataFrame:
+    """What each distinct value adds to its field's counts. It stands in the column of its type."""
+    kinds, copies = values.drop("id").columns, F.col("count")
+    is_null = reduce(operator.and_, map(F.isnull, kinds))
+    distinct = values.groupBy("id", *kinds).count()
+    return distinct.select(
+        "id",
+        copies.alias("value_count"),
+        F.when(is_null, copies).alias("null_count"),
+        F.when(F.col(STRING.simpleString()) == "", copies).alias("empty_count"),
+        (~is_null).cast("bigint").alias("distinct_count"),
+    )
 
 
 def _orphans(relationship: str, source: DataFrame, target: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwire.model import EVENT_TYPES, EventSpec
-from shopwire.operators.layout import distinct_days
+from shopwire.operators.layout import distinct_days, spread_messages
 from shopwire.operators.messages import archive_body
 from shopwire.operators.repair import repair_payloads
 from shopwire.operators.validation import accepted_rows, judge_messages
@@ -90,7 +90,8 @@ def _finish_latest(warehouse: Warehouse, archive: Archive | None) -> None:
     rejects = warehouse.rejects.read(distinct_days(claimed, "ingestion_date"))
     warehouse.create_missing_tables()
     specs = warehouse.stored_specs()
-    with staged(_judge_again(rejects.join(claimed, _PART, "semi"), specs)) as judged:
+    taken_on = spread_messages(rejects.join(claimed, _PART, "semi"))
+    with staged(_judge_again(taken_on, specs)) as judged:
         loads = [(warehouse.table(spec), accepted_rows(judged, spec)) for spec in specs]
         if archive is not None:
             loads.append((archive, judged.where(F.isnull("reason"))))

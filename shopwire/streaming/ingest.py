@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwire.model import EVENT_TYPES, EventSpec
+from shopwire.operators.layout import spread_messages
 from shopwire.operators.messages import PARSE_ERRORS, archive_body, is_routed, serialize_events
 from shopwire.operators.reshape import stack
 from shopwire.operators.validation import (
@@ -118,7 +119,7 @@ def load_messages(
     warehouse.create_missing_tables()
     specs = warehouse.stored_specs()
     clock = F.lit(_first_attempt_time(warehouse, load_id)) if clock is None else clock
-    prepared = _prepare(messages, clock, specs, with_body=archive is not None)
+    prepared = _prepare(spread_messages(messages), clock, specs, with_body=archive is not None)
     with staged(prepared) as judged:
         return _store(judged, specs, warehouse, archive, load_id)
 
